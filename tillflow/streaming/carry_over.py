@@ -1,0 +1,77 @@
+"""Streams whose state is a table that each batch hands on to the next.
+
+Spark's per-key state puts all rows of a key through one task, and a single country or product may
+hold a third of the stream. Keeping the state as Parquet lets a batch use ordinary DataFrame
+operators, which can spread such a key out.
+
+Each batch publishes `batch=N/results` and `batch=N/carried` in one rename, so a batch that is run
+again after a failure changes nothing. Only the last `carried` folder is ever read.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillflow.sources import folders
+from tillflow.sources.tables import no_rows, read_parquet
+from tillflow.streaming.outputs import Output, batch_folder, for_each_batch
+from tillflow.workspace import materialize
+
+
+@dataclass(frozen=True)
+class CarryOver:
+    """A computation over events that have a `timestamp`.
+
+    `settle(events, watermark)` returns the results that no event from the watermark on can change,
+    and the events to carry, among them all from the watermark on. `finish(events)` returns the
+    results of the events as if no more were to come. With `drop_late`, events from before the
+    previous batch's watermark are left out.
+    """
+
+    event_schema: str
+    result_schema: str
+    settle: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+    finish: Callable[[DataFrame], DataFrame]
+    drop_late: bool
+
+    def start(self, events: DataFrame, output: Output, delay: timedelta) -> StreamingQuery:
+        """Run on a stream. The watermark trails the greatest event time by `delay`."""
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            spark, target = batch.sparkSession, batch_folder(output, batch_id)
+            if folders.exists(spark, target):
+                return
+            if batch_id > 0:
+                carried = self._carried(spark, output, batch_id - 1)
+                if self.drop_late:
+                    late = F.col("timestamp") < _watermark(carried, delay)
+                    batch = batch.where(~late.eqNullSafe(True))
+                batch = batch.unionByName(carried)
+            batch = materialize(batch)
+            results, carried = self.settle(batch, _watermark(batch, delay))
+            with folders.published(spark, target) as staging:
+                results.write.parquet(f"{staging}/results")
+                carried.write.parquet(f"{staging}/carried")
+
+        return for_each_batch(events, output, advance)
+
+    def read(self, spark: SparkSession, output: Output) -> DataFrame:
+        """All settled results, and those still open as they stand now."""
+        batches = folders.partition_values(spark, output.path, "batch")
+        if not batches:
+            return no_rows(spark, self.result_schema)
+        settled = read_parquet(spark, f"{output.path}/batch=*/results", self.result_schema)
+        carried = self._carried(spark, output, max(map(int, batches)))
+        return settled.unionByName(self.finish(carried))
+
+    def _carried(self, spark: SparkSession, output: Output, batch_id: int) -> DataFrame:
+        return read_parquet(spark, f"{batch_folder(output, batch_id)}/carried", self.event_schema)
+
+
+def _watermark(events: DataFrame, delay: timedelta) -> Column:
+    latest = events.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("long")) - delay
