@@ -5,10 +5,11 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions import csv_records
 from tillflow.operators.skew import Lookup
-from tillflow.schemas import RETAIL_LINES
+from tillflow.schemas import RETAIL_EXPORTS, RETAIL_LINES
 from tillflow.sources import folders
 from tillflow.sources.tables import read_parquet
 
@@ -17,8 +18,7 @@ LINE_ID = ("file_name", "line_no")
 
 _HEADER_START = "InvoiceNo,"
 _STORED_SCHEMA = (
-    f"file_name string, line_no long, {RETAIL_LINES.toDDL()}, raw_line string, status string,"
-    " area string"
+    StructType([*RETAIL_EXPORTS, *RETAIL_LINES]).add("status", "string").add("area", "string")
 )
 
 
