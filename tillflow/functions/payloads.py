@@ -40,7 +40,7 @@ def replace_bare_nan(text: Column, token: str = "null") -> Column:
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The fields of `schema` if `text` is exactly one JSON object, else null.
+    """The fields of `schema`, each null if unreadable; null unless `text` is one JSON object.
 
     The text is parsed as the first element of an array that ends with a marker, so anything cut
     off or left over keeps the parser from reaching the marker as the second element.
@@ -54,6 +54,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.transform(F.array(F.from_json(framed, marked, _STRICT_JSON)), only_object)[0]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether `text` is exactly one JSON object. With no field to read, no error is passed over."""
+    return parse_object(text, StructType()).isNotNull()
+
+
 def may_quote(text: Column, field: str) -> Column:
     """Whether some member named `field`, at any depth, holds a string."""
     return text.rlike(rf'"{field}"\s*:\s*"')
@@ -66,6 +71,11 @@ def prices_are_numbers(text: Column) -> Column:
     return F.when(may_quote(text, "unit_price"), all_read).otherwise(True)
 
 
+def has_item_array(text: Column) -> Column:
+    """Whether `items` is an array at all. One entry that is no object makes the typed list null."""
+    return F.from_json(text, "items array<string>", _STRICT_JSON)["items"].isNotNull()
+
+
 def digest(value: Column) -> Column:
     """A 32-byte stand-in for a payload, for finding copies without shuffling the payloads."""
     return F.unhex(F.sha2(value, 256))

@@ -35,7 +35,9 @@ def labelled_purchases(lines: DataFrame, horizon: timedelta) -> DataFrame:
         )
 
     events = materialize(movements(lines).drop("units"))
-    purchases = scan_by_group_size(events, HISTORY, scan_backwards).where(~F.col("returned"))
+    purchases = scan_by_group_size(events, HISTORY, scan_backwards).where(
+        ~F.col("returned") & F.col("invoiceno").isNotNull()
+    )
     returned = (F.col("next_return") <= time + horizon).eqNullSafe(True).cast("int")
     return purchases.select("invoiceno", *HISTORY, "invoicedate", returned.alias("returned"))
 

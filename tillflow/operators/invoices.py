@@ -3,6 +3,9 @@
 Every step is stateless, so the same functions serve batch jobs and streams.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions import measures, payloads
 from tillflow.functions.times import parse_time
+from tillflow.session import built_once
 
 RECORD_ID = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("broker_time", *RECORD_ID)
@@ -30,33 +34,54 @@ def inspect_messages(messages: DataFrame, schema: StructType = schemas.INVOICE)
     The reason is the first of `empty`, `not_json_object`, `bad_timestamp`, `no_items` and
     `bad_item` that applies. No payload can fail the job.
     """
+    text, fields, verdict = _inspection(schema)
+    parsed = messages.withColumn("_json", text).select(*messages.columns, fields)
+    return parsed.select(*messages.columns, *schema.names, *verdict)
+
+
+@built_once
+def _inspection(schema: StructType) -> tuple[Column, Column, tuple[Column, ...]]:
+    """The expressions of the three steps: the text to parse, its fields, and the verdict."""
     text = F.col("_json")
 
     def fields(invoice: Column) -> Column:
         columns = {name: invoice[name] for name in schema.names}
         columns["timestamp"] = parse_time(invoice["timestamp"])
-        columns["_is_object"] = invoice.isNotNull()
-        columns["_is_priced"] = _is_priced(invoice["items"]) & payloads.prices_are_numbers(text)
+        columns["_flaw"] = _structural_flaw(text, invoice, schema)
         return F.struct(*(column.alias(name) for name, column in columns.items()))
 
-    decoded = messages.withColumn(
-        "_json", payloads.replace_bare_nan(F.col("msg_value").cast("string"))
-    )
-    # Catalyst would copy the parse into each later filter of a projection, but not of a generator.
-    parsed = decoded.select(
-        *messages.columns,
+    flaw, timed = F.col("_flaw"), F.col("timestamp").isNotNull()
+    accepted = timed & flaw.isNull()
+    reason = F.when(timed | flaw.isin("empty", "not_json_object"), flaw).otherwise("bad_timestamp")
+    return (
+        payloads.replace_bare_nan(F.col("msg_value").cast("string")),
+        # Catalyst copies a projection's parse into each later filter, but not a generator's.
         F.inline(F.transform(F.array(payloads.parse_object(text, schema)), fields)),
+        (accepted.alias("accepted"), reason.alias("reason")),
     )
-    accepted = F.col("timestamp").isNotNull() & F.col("_is_priced").eqNullSafe(True)
-    reason = (
-        F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
-        .when(~F.col("_is_object"), "not_json_object")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(F.col("items").isNull(), "no_items")
-        .when(~accepted, "bad_item")
+
+
+def _structural_flaw(text: Column, invoice: Column, schema: StructType) -> Column:
+    """What is wrong with a payload apart from its time, if anything.
+
+    `from_json` leaves a null wherever it passes over an error, even one of syntax. A payload
+    without nulls is therefore sound, and only the few others are parsed again to tell why.
+    """
+    items = invoice["items"]
+
+    def is_complete(value: Column, fields: StructType) -> Column:
+        return reduce(and_, (value[name].isNotNull() for name in fields.names))
+
+    complete = is_complete(invoice, schema) & F.forall(
+        items, lambda item: is_complete(item, schema["items"].dataType.elementType)
     )
-    return parsed.withColumns({"accepted": accepted, "reason": reason}).drop(
-        "_is_object", "_is_priced"
+    return (
+        F.when(complete & ~payloads.may_quote(text, "unit_price"), None)
+        .when(text.isNull() | (text == ""), "empty")
+        .when(~payloads.is_json_object(text), "not_json_object")
+        .when(_is_priced(items) & payloads.prices_are_numbers(text), None)
+        .when(payloads.has_item_array(text), "bad_item")
+        .otherwise("no_items")
     )
 
 
@@ -67,16 +92,19 @@ def parse_invoices(messages: DataFrame, schema: StructType = schemas.INVOICE) ->
 
 def enrich(invoices: DataFrame, type_column: str = "type") -> DataFrame:
     """Add `total_cost`, `total_items`, `is_order` and `is_return` to nested invoices."""
+    return invoices.withColumns(_measures(type_column))
+
+
+@built_once
+def _measures(type_column: str) -> dict[str, Column]:
     quantities, prices = F.col("items.quantity"), F.col("items.unit_price")
     invoice_type = F.col(type_column)
-    return invoices.withColumns(
-        {
-            "total_cost": measures.total_cost(quantities, prices, invoice_type),
-            "total_items": measures.total_items(quantities),
-            "is_order": measures.is_order(invoice_type),
-            "is_return": measures.is_return(invoice_type),
-        }
-    )
+    return {
+        "total_cost": measures.total_cost(quantities, prices, invoice_type),
+        "total_items": measures.total_items(quantities),
+        "is_order": measures.is_order(invoice_type),
+        "is_return": measures.is_return(invoice_type),
+    }
 
 
 def topic_invoices(messages: DataFrame) -> DataFrame:

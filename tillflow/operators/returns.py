@@ -20,7 +20,7 @@ _SEQUENCE = ("invoicedate", "returned", "invoiceno")
 
 def movements(lines: DataFrame) -> DataFrame:
     """The `units` of a product that a customer bought, or `returned`, on one invoice."""
-    moved = lines.where(filled(*HISTORY, "invoiceno", "invoicedate") & (F.col("quantity") != 0))
+    moved = lines.where(filled(*HISTORY, "invoicedate") & (F.col("quantity") != 0))
     return (
         moved.withColumn("returned", F.col("quantity") < 0)
         .groupBy(*HISTORY, *_SEQUENCE)
@@ -29,7 +29,8 @@ def movements(lines: DataFrame) -> DataFrame:
 
 
 def _histories_with_returns(lines: DataFrame) -> DataFrame:
-    """The movements of just those customers and products that have a return."""
+    """The numbered movements of just those customers and products that have a return."""
+    lines = lines.where(filled("invoiceno"))
     returned = lines.where(F.col("quantity") < 0).select(*HISTORY).distinct()
     return materialize(movements(lines.join(returned, list(HISTORY), "semi")))
 

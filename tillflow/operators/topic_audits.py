@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions import payloads
@@ -135,7 +134,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
         F.explode(
             F.array(payloads.replace_bare_nan(payloads.decode(F.col("msg_value")), "0"))
         ).alias("text"),
-    ).where(payloads.parse_object(text, StructType()).isNotNull())
+    ).where(payloads.is_json_object(text))
 
     def fields(document: Column) -> Column:
         entries = F.coalesce(F.try_variant_get(document, "$.items", "array<variant>"), F.array())

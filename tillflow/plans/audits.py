@@ -71,7 +71,7 @@ QUALIFY first_missing <= last_missing"""
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the landed topic lacks."""
-    return topic_audits.offset_gaps(invoice_messages(spark, data_dir))
+    return topic_audits.offset_gaps(invoice_messages(spark, data_dir, spread=False))
 
 
 PAYLOAD_FIELD_DRIFT_SQL = f"""{WITH_TOPIC_INVOICES}, objects AS (

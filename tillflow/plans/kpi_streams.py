@@ -149,7 +149,8 @@ def kpi_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     A third run finds no new records, and so must add no row.
     """
     folder = run_folder(spark, "restart")
-    replay = Replay.in_equal_spans(invoice_messages(spark, data_dir), 2, folder)
+    landed = invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.in_equal_spans(landed, 2, folder)
     output = Output.under(folder, "country_kpi", every=None)
     for run_no in (1, 2, 3):
         replay.deliver(run_no)
@@ -167,7 +168,8 @@ def kpi_stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide KPIs as a live run with a ten-minute trigger writes them, late invoices lost."""
     folder = run_folder(spark, "live_replay")
     output = Output.under(folder, "time_kpi", AT_ONCE)
-    replay = Replay.by_clock(invoice_messages(spark, data_dir), TEN_MINUTES, folder)
+    landed = invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.by_clock(landed, TEN_MINUTES, folder)
     replay.run(lambda messages: [kpi_streams.start_time_kpis(messages, output)])
     return _written(spark, output)
 
@@ -182,7 +184,8 @@ def hourly_delivered_country_kpis(spark: SparkSession, data_dir: str) -> DataFra
     """The country KPIs of a stream that runs hourly and keeps open minutes between its batches."""
     folder = run_folder(spark, "hourly_replay")
     output = Output.under(folder, "country_kpi", AT_ONCE)
-    replay = Replay.by_clock(invoice_messages(spark, data_dir), HOUR, folder)
+    landed = invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.by_clock(landed, HOUR, folder)
     replay.run(lambda messages: [kpi_streams.start_country_kpis(messages, output)])
     return _written(spark, output, kpis.COUNTRY_KPI_SCHEMA)
 
@@ -201,7 +204,8 @@ def kpi_stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same live run with invoices from the future quarantined, so they close no minute."""
     folder = run_folder(spark, "clock_guard")
     output, quarantine = (Output.under(folder, name, AT_ONCE) for name in ("time_kpi", "future"))
-    replay = Replay.by_clock(invoice_messages(spark, data_dir), TEN_MINUTES, folder)
+    landed = invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.by_clock(landed, TEN_MINUTES, folder)
     replay.run(lambda messages: kpi_streams.start_clock_guarded_kpis(messages, output, quarantine))
     return _written(spark, output).select("window_start", "window_end", "opm", "total_sale_volume")
 

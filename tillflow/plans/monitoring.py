@@ -175,7 +175,8 @@ def country_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Keep the table of daily country KPIs through three deliveries, and return it."""
     folder = run_folder(spark, "daily_totals")
     output = Output.under(folder, "table", AT_ONCE)
-    replay = Replay.in_equal_spans(tables.invoice_messages(spark, data_dir), 3, folder)
+    landed = tables.invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.in_equal_spans(landed, 3, folder)
     replay.run(lambda messages: [daily_totals.start_daily_totals(messages, output)])
     return daily_totals.daily_totals_table(spark, output.path).read()
 

@@ -1,11 +1,16 @@
 """Session settings that the jobs rely on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 REQUIRED_SETTINGS = {
     # Minutes, days and months are those of UTC, as are the zoneless times in the data.
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +65,12 @@ def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the column expressions that `build` returns, for as long as Spark runs.
+
+    Each node of an expression takes several calls into the JVM, and a large one tenths of a second.
+    """
+    remembered = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds `path`, such as `file` or `hdfs`."""
     return _resolve(spark, path)[0].getUri().getScheme()

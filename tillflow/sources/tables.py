@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions.times import TIME_FORMAT
 from tillflow.session import configure
+from tillflow.sources import folders
+
+# Spark gives a scan task at least 4 MB of a file, so a table below this leaves most cores idle.
+_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,7 +57,8 @@ def retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' daily CSV files: a row per text line."""
-    return read_parquet(spark, f"{data_dir}/retail_exports.parquet", schemas.RETAIL_EXPORTS)
+    path = f"{data_dir}/retail_exports.parquet"
+    return _spread_if_small(read_parquet(spark, path, schemas.RETAIL_EXPORTS), path, "line_no")
 
 
 def invoice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +66,22 @@ def invoice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/invoice_archive.parquet", schemas.INVOICE_ARCHIVE)
 
 
-def invoice_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records of the invoice topic."""
-    return read_parquet(spark, f"{data_dir}/invoice_messages.parquet", schemas.INVOICE_MESSAGES)
+def invoice_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """The landed records of the invoice topic. Jobs that parse no payloads need not `spread`."""
+    path = f"{data_dir}/invoice_messages.parquet"
+    rows = read_parquet(spark, path, schemas.INVOICE_MESSAGES)
+    return _spread_if_small(rows, path, "msg_offset") if spread else rows
 
 
 def invoice_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records of the invoice topic as a stream."""
-    return stream_landed_topic(spark, f"{data_dir}/invoice_messages.parquet")
+    path = f"{data_dir}/invoice_messages.parquet"
+    return _spread_if_small(stream_landed_topic(spark, path), path, "msg_offset")
+
+
+def _spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Hand a table too small to be split to all cores. Larger ones are worked on where they lie."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = folders.size(spark, path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores, key) if is_small else rows

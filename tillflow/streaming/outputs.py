@@ -13,10 +13,15 @@ from tillflow.functions.times import TEN_MINUTES, interval
 from tillflow.session import settings, shuffle_partitions
 from tillflow.sources import folders
 
-_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# On a mounted file system Spark's default checkpoint manager starts several processes for each
+# rename, and Spark's checksum files only repeat those that Hadoop writes.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+}
 _POLL_SECONDS = 0.05
 
 
@@ -119,10 +124,7 @@ def _start(
         writer = writer.trigger(processingTime=interval(output.every))
     overrides = dict(tuning or {})
     if folders.scheme(spark, output.checkpoint) == "file":
-        # On a mounted file system the default manager starts several processes for each rename.
-        overrides[_FILE_MANAGER_SETTING] = spark.conf.get(
-            _FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER
-        )
+        overrides |= _MOUNTED_CHECKPOINT_SETTINGS
     # A stream copies the session's settings as it starts, so the overrides hold for it alone.
     with settings(spark, overrides):
         return writer.queryName(output.path).option("checkpointLocation", output.checkpoint).start()
