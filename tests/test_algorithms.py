@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import awkward_lines, frame, line
 from tests.support import duck, in_order, rows_of, sample_dir
-from tillflow.operators import baskets, itemsets, ordered, product_network, returns
+from tillflow.operators import itemsets, ordered, product_network, returns
+from tillflow.operators.baskets import Baskets
 from tillflow.operators.similar_baskets import repeat_baskets
 from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.sources.tables import retail_lines
@@ -78,13 +79,19 @@ def basket_frame(spark, contents, customer=lambda _number: 1):
     return frame(spark, "retail_lines", rows + rows[:9] + odd)
 
 
+def pair_counts(lines, min_baskets=3):
+    baskets = Baskets.of(lines)
+    codes = F.least("stockcode", "partner").alias("a"), F.greatest("stockcode", "partner")
+    return rows_of(baskets.named(baskets.pairs(min_baskets)).select(*codes, "pair_baskets"))
+
+
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pair_counts(spark, any_limits, min_baskets):
     draw = random.Random(2)
     contents = [draw.sample("ABCDEFGHIJKLMNOPQRST", draw.choice([1, 3, 4, 12])) for _ in range(25)]
     counts = Counter(pair for codes in contents for pair in combinations(sorted(codes), 2))
-    pairs = baskets.co_purchases(baskets.basket_lines(basket_frame(spark, contents)), min_baskets)
-    assert rows_of(pairs) == in_order((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    expected = in_order((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    assert pair_counts(basket_frame(spark, contents), min_baskets) == expected
 
 
 def test_frequent_sets(spark, any_limits):
@@ -136,8 +143,7 @@ def test_centrality_on_graphs_that_mix_slowly(spark):
 
 def test_centrality_of_the_sample_ledger(spark, any_limits):
     lines = retail_lines(spark, sample_dir("sf0.001"))
-    pairs = rows_of(baskets.co_purchases(baskets.basket_lines(lines)))
-    assert_is_page_rank(rows_of(product_network.product_centrality(lines)), pairs)
+    assert_is_page_rank(rows_of(product_network.product_centrality(lines)), pair_counts(lines))
 
 
 def assert_finds_similar_baskets(found, contents):

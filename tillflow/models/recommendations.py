@@ -13,7 +13,8 @@ from tillflow.functions.measures import filled, ratio
 from tillflow.functions.times import midnight
 from tillflow.operators import baskets, ordered
 from tillflow.operators.customers import customer_orders
-from tillflow.operators.skew import Lookup
+from tillflow.operators.skew import Lookup, split_hot_groups
+from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 _NEIGHBOURS = 20
@@ -47,9 +48,14 @@ def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
 
 
 def _neighbour_votes(history: DataFrame, purchases: DataFrame) -> DataFrame:
-    partners = baskets.best_partners(baskets.basket_lines(history), _NEIGHBOURS)
+    partners = baskets.Baskets.of(history).best_partners(_NEIGHBOURS)
     neighbours = Lookup.of(partners.select("stockcode", "partner", "confidence"))
-    return neighbours.join(purchases, "stockcode").select(
+    # With a customer's purchases in one task, their votes are summed before they are shuffled.
+    ordinary, hot = split_hot_groups(purchases, ["customerid"])
+    voters = ordinary.repartition(shuffle_partitions(purchases.sparkSession), "customerid")
+    if hot is not None:
+        voters = voters.unionByName(hot.drop("group_rows"))
+    return neighbours.join(voters, "stockcode").select(
         "customerid",
         F.col("partner").alias("stockcode"),
         (F.col("times") * F.col("confidence") * _VOTE_UNITS).alias("vote"),

@@ -1,4 +1,12 @@
-"""Which products are ordered together. A basket is the set of products ordered on one invoice."""
+"""Which products are ordered together. A basket is the set of products ordered on one invoice.
+
+Products are numbered from the rarest to the most common. A basket then sends each of its products
+one *stripe*, the list of its products with higher numbers, and a product's task counts the partners
+on the stripes it gets. So a basket shuffles a row per product rather than per pair, and the most
+common products, which would be the hot keys, get the shortest stripes.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +14,107 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import filled, ratio
 from tillflow.operators.ordered import top_per_group
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_BASKET_PRODUCTS, shuffle_partitions
+from tillflow.session import MAX_BASKET_PRODUCTS, MAX_GROUP_ROWS, shuffle_partitions
 from tillflow.workspace import materialize
 
 
-def basket_lines(lines: DataFrame) -> DataFrame:
-    """The `invoiceno` and `stockcode` of each ordered line. A pair may come more than once."""
-    ordered = lines.where(filled("invoiceno", "stockcode") & (F.col("quantity") > 0))
-    return ordered.select("invoiceno", "stockcode")
-
-
-def basket_count(items: DataFrame) -> int:
-    """The number of baskets in `basket_lines`."""
-    return items.select("invoiceno").distinct().count()
+@dataclass(frozen=True)
+class Baskets:
+    """The baskets of a ledger.
 
+    `lines` has the `invoiceno` and `stockcode` of each ordered line, and `most_lines` is the most
+    of one invoice. `products` has each `stockcode`, its number `product` and its `baskets`.
+    """
 
-def product_baskets(items: DataFrame) -> DataFrame:
-    """The number of `baskets` that hold each product."""
-    return items.distinct().groupBy("stockcode").agg(F.count("*").alias("baskets"))
+    lines: DataFrame
+    products: Lookup
+    count: int
+    most_lines: int
+
+    @classmethod
+    def of(cls, ledger: DataFrame) -> "Baskets":
+        """Count the ledger's baskets and number its products."""
+        ordered = ledger.where(filled("invoiceno", "stockcode") & (F.col("quantity") > 0))
+        lines = ordered.select("invoiceno", "stockcode")
+        sizes = lines.groupBy("invoiceno").count()
+        count, most_lines = sizes.agg(F.count("*"), F.max("count")).first()
+        products = (
+            lines.distinct()
+            .groupBy("stockcode")
+            .agg(F.count("*").alias("baskets"))
+            .orderBy("baskets", "stockcode")
+            .withColumn("product", F.monotonically_increasing_id())
+        )
+        return cls(lines, Lookup.of(products), count, most_lines or 0)
+
+    def items(self, min_baskets: int) -> DataFrame:
+        """The lines of the products that are in at least `min_baskets`, with their numbers."""
+        numbered = self.products.join(self.lines, "stockcode")
+        return numbered.where(F.col("baskets") >= min_baskets).select("invoiceno", "product")
+
+    def pairs(self, min_baskets: int = 3) -> DataFrame:
+        """The exact `pair_baskets` of each `product` and higher `other`, from `min_baskets` up.
+
+        Baskets of every size count in full; see `_with_oversized` for the very large ones.
+        """
+        ordinary, oversized = self.items(min_baskets), None
+        if self.most_lines > MAX_BASKET_PRODUCTS.value(ordinary.sparkSession):
+            ordinary, oversized = split_hot_groups(ordinary, ["invoiceno"], MAX_BASKET_PRODUCTS)
+        counts, enough = self._partner_counts(ordinary), F.col("pair_baskets") >= min_baskets
+        if oversized is not None:
+            return _with_oversized(counts.drop("shards"), oversized, min_baskets).where(enough)
+        # The counts of a product with one shard are final, and most of them are too low.
+        return _add_up(counts.where(enough | (F.col("shards") > 1))).where(enough)
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """Add the codes, `stockcode` and `partner`, and their `baskets` and `partner_baskets`."""
+        partners = self.products.frame.toDF("partner", "partner_baskets", "other")
+        return self.products.join(pairs, "product").join(self.products.hinted(partners), "other")
+
+    def best_partners(self, count: int, min_baskets: int = 3) -> DataFrame:
+        """For each product the `count` products most often with it, with confidence and lift."""
+        ranked = top_per_group(
+            self.named(both_ways(self.pairs(min_baskets))),
+            ["product"],
+            [F.desc("pair_baskets"), "partner"],
+            count,
+            "partner_rank",
+        )
+        confidence = ratio("pair_baskets", "baskets")
+        return ranked.select(
+            "stockcode",
+            "partner_rank",
+            "partner",
+            "pair_baskets",
+            confidence.alias("confidence"),
+            (confidence / ratio("partner_baskets", F.lit(self.count))).alias("lift"),
+        )
+
+    def _partner_counts(self, items: DataFrame) -> DataFrame:
+        """Count the stripes of each product, in several `shards` if it is in very many baskets."""
+        spark = items.sparkSession
+        stripes = (
+            nest(items)
+            .select("*", F.posexplode("products").alias("position", "product"))
+            .select("invoiceno", "product", after("products", "position").alias("stripe"))
+        )
+        return (
+            self.products.join(stripes, "product")
+            .withColumn("shards", F.ceil(F.col("baskets") / MAX_GROUP_ROWS.value(spark)))
+            .withColumn("shard", F.pmod(F.xxhash64("invoiceno"), "shards"))
+            .repartition(shuffle_partitions(spark), "product", "shard")
+            .withColumn("other", F.explode("stripe"))
+            .groupBy("product", "shard", "shards", "other")
+            .agg(F.count("*").alias("pair_baskets"))
+            .drop("shard")
+        )
+
+
+def nest(items: DataFrame) -> DataFrame:
+    """The sorted `products` of each basket, for baskets whose size is known to be bounded."""
+    # Baskets are small next to the work they make, so their partitions must not be coalesced.
+    spread = items.repartition(shuffle_partitions(items.sparkSession), "invoiceno")
+    return spread.groupBy("invoiceno").agg(F.sort_array(F.collect_set("product")).alias("products"))
 
 
 def after(values: str, position: str) -> Column:
@@ -31,57 +122,44 @@ def after(values: str, position: str) -> Column:
     return F.slice(values, F.col(position) + 2, F.size(values))
 
 
-def co_purchases(items: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The exact `pair_baskets` of each `stockcode` and greater `partner`, from `min_baskets` up.
-
-    A task pairs at most about `MAX_BASKET_PRODUCTS` products at a time and counts as it goes, so
-    only counts are shuffled. Larger baskets count in full too; see `_with_oversized`.
-    """
-    ordinary, oversized = split_hot_groups(items, ["invoiceno"], MAX_BASKET_PRODUCTS)
-    # Baskets are small next to the work they make, so their partitions must not be coalesced.
-    spread = ordinary.repartition(shuffle_partitions(items.sparkSession), "invoiceno")
-    pairs = (
-        spread.groupBy("invoiceno")
-        .agg(F.sort_array(F.collect_set("stockcode")).alias("products"))
-        .select("products", F.posexplode("products").alias("position", "stockcode"))
-        .select("stockcode", F.explode(after("products", "position")).alias("partner"))
-    )
-    counts = _count(pairs) if oversized is None else _with_oversized(pairs, oversized, min_baskets)
-    return counts.where(F.col("pair_baskets") >= min_baskets)
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is and with `product` and `other` swapped."""
+    swapped = F.struct(F.col("other").alias("product"), F.col("product").alias("other"))
+    rest = pairs.drop("product", "other").columns
+    return pairs.select(F.inline(F.array(F.struct("product", "other"), swapped)), *rest)
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("stockcode", "partner").agg(F.count("*").alias("pair_baskets"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("product", "other").agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
-def _with_oversized(pairs: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
-    """Count `pairs` together with the pairs of the oversized baskets.
+def _with_oversized(counts: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
+    """Add to `counts` the baskets that are too large for one array.
 
     No pair reaches `min_baskets` through the `min_baskets - 1` largest baskets alone. Those are
-    therefore never paired up; they only add to pairs found elsewhere. The rest are cut into tiles.
+    therefore only looked up, for the pairs found elsewhere. The rest are counted in tiles.
     """
-    items = materialize(oversized.select("invoiceno", "stockcode").distinct())
+    items = materialize(oversized.select("invoiceno", "product").distinct())
     sizes = Lookup.of(items.groupBy("invoiceno").agg(F.count("*").alias("size")))
     largest = sizes.frame.orderBy(F.desc("size"), "invoiceno").take(min_baskets - 1)
     in_largest = F.col("invoiceno").isin([row.invoiceno for row in largest])
-    tiled = _pairs_by_tile(sizes.join(items.where(~in_largest), "invoiceno"))
-    counts = _count(pairs.unionByName(tiled))
+    tiled = _count_by_tile(sizes.join(items.where(~in_largest), "invoiceno"))
+    counts = _add_up(counts.unionByName(tiled))
 
-    held = Lookup.of(items.where(in_largest).groupBy("stockcode").agg(F.collect_set("invoiceno")))
-    for side in ("stockcode", "partner"):
+    held = Lookup.of(items.where(in_largest).groupBy("product").agg(F.collect_set("invoiceno")))
+    for side in ("product", "other"):
         counts = counts.join(held.hinted(held.frame.toDF(side, f"{side}_in")), side, "left")
-    shared = F.coalesce(F.array_size(F.array_intersect("stockcode_in", "partner_in")), F.lit(0))
-    total = F.col("pair_baskets") + shared
-    return counts.select("stockcode", "partner", total.alias("pair_baskets"))
+    shared = F.coalesce(F.array_size(F.array_intersect("product_in", "other_in")), F.lit(0))
+    return counts.select("product", "other", (F.col("pair_baskets") + shared).alias("pair_baskets"))
 
 
-def _pairs_by_tile(items: DataFrame) -> DataFrame:
-    """Hash each basket into blocks, and give each two blocks to whichever task their key picks."""
+def _count_by_tile(items: DataFrame) -> DataFrame:
+    """Hash each basket into blocks of bounded size, and spread the tiles they span over tasks."""
     spark = items.sparkSession
     blocks = (
         items.withColumn("blocks", F.ceil(F.col("size") / MAX_BASKET_PRODUCTS.value(spark)))
-        .groupBy("invoiceno", "blocks", F.pmod(F.xxhash64("stockcode"), "blocks").alias("block"))
-        .agg(F.collect_list("stockcode").alias("products"))
+        .groupBy("invoiceno", "blocks", F.pmod(F.xxhash64("product"), "blocks").alias("block"))
+        .agg(F.collect_list("product").alias("products"))
     )
     block, tile = F.col("block"), ["invoiceno", "row", "column"]
     rows = blocks.select(
@@ -91,47 +169,9 @@ def _pairs_by_tile(items: DataFrame) -> DataFrame:
         "invoiceno", F.explode(F.sequence(F.lit(0), block)), block, "products"
     ).toDF(*tile, "across")
     tiles = rows.repartition(shuffle_partitions(spark), *tile).join(columns.hint("merge"), tile)
-    cells = tiles.withColumn("one", F.explode("down")).withColumn("other", F.explode("across"))
-    return cells.where((F.col("row") < F.col("column")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("stockcode"), F.greatest("one", "other").alias("partner")
-    )
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is and with `stockcode` and `partner` swapped."""
-    swapped = F.struct(F.col("partner").alias("stockcode"), F.col("stockcode").alias("partner"))
-    others = pairs.drop("stockcode", "partner").columns
-    return pairs.select(F.inline(F.array(F.struct("stockcode", "partner"), swapped)), *others)
-
-
-def with_product_baskets(pairs: DataFrame, products: Lookup) -> DataFrame:
-    """Add each pair's `baskets` and `partner_baskets` from a lookup of `product_baskets`."""
-    partners = products.hinted(products.frame.toDF("partner", "partner_baskets"))
-    return products.join(pairs, "stockcode").join(partners, "partner")
-
-
-def best_partners(items: DataFrame, count: int, min_baskets: int = 3) -> DataFrame:
-    """For each product its `count` most frequent partners, and the share of its baskets with each."""
-    best = top_per_group(
-        both_ways(co_purchases(items, min_baskets)),
-        ["stockcode"],
-        [F.desc("pair_baskets"), "partner"],
-        count,
-        "partner_rank",
-    )
-    sized = with_product_baskets(best, Lookup.of(product_baskets(items)))
-    return sized.withColumn("confidence", ratio("pair_baskets", "baskets"))
-
-
-def bought_together(lines: DataFrame, count: int = 5, min_baskets: int = 3) -> DataFrame:
-    """The products most often ordered with each product, with confidence and lift."""
-    items = basket_lines(lines)
-    partner_share = ratio("partner_baskets", F.lit(basket_count(items)))
-    return best_partners(items, count, min_baskets).select(
-        "stockcode",
-        "partner_rank",
-        "partner",
-        "pair_baskets",
-        "confidence",
-        (F.col("confidence") / partner_share).alias("lift"),
+    cells = tiles.withColumn("x", F.explode("down")).withColumn("y", F.explode("across"))
+    return cells.where((F.col("row") < F.col("column")) | (F.col("x") < F.col("y"))).select(
+        F.least("x", "y").alias("product"),
+        F.greatest("x", "y").alias("other"),
+        F.lit(1).alias("pair_baskets"),
     )

@@ -152,9 +152,15 @@ def run_ledger_to_kpis(
     topic.publish(encode_records(assemble_invoices(lines)))
     messages = topic.read(lines.sparkSession)
     inspected = invoices.enrich(invoices.inspect_messages(messages, schemas.INVOICE_FOR_KPIS))
-    inspected = inspected.withColumn("invoice", F.struct("msg_key", "country", "timestamp", "type"))
-    whole = inspected.where(F.col("split_lines").isNull())
-    parts = inspected.where(F.col("split_lines").isNotNull())
+    is_part = F.col("split_lines").isNotNull()
+    inspected = materialize(
+        inspected.select(
+            F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
+            F.when(is_part | ~F.col("accepted"), F.col("msg_value")).alias("msg_value"),
+            *("split_lines", "reason", "timestamp", "total_cost", "is_order", "is_return"),
+        )
+    )
+    whole, parts = inspected.where(~is_part), inspected.where(is_part)
 
     measured = ["timestamp", "is_order", "is_return"]
     split_invoices = Lookup.of(
@@ -169,5 +175,5 @@ def run_ledger_to_kpis(
         records = whole.unionByName(parts.drop("reason").join(reasons, "invoice"))
 
     rejected = records.where(F.col("reason").isNotNull())
-    rejected.select("msg_key", "reason", "msg_value").write.parquet(rejects_path)
+    rejected.select("invoice.msg_key", "reason", "msg_value").write.parquet(rejects_path)
     kpis.time_kpis(verdicts.where(F.col("reason").isNull())).write.json(kpi_path)

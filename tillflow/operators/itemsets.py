@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import ratio
 from tillflow.functions.text import join_codes
-from tillflow.operators.baskets import after, basket_count, basket_lines, product_baskets
+from tillflow.operators.baskets import Baskets, after, nest
 from tillflow.operators.skew import Lookup
-from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 
@@ -65,45 +64,40 @@ def frequent_sets(
     lines: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 500)
 ) -> FrequentSets:
     """All sets, of any size, held by at least `min_baskets` and `min_support` of the baskets."""
-    items = basket_lines(lines)
-    all_baskets = basket_count(items)
-    frequent = F.col("baskets") >= max(min_baskets, ceil(min_support * all_baskets))
-    singles = Lookup.of(product_baskets(items).where(frequent))
-    levels = [singles.frame.select(F.array("stockcode").alias("products"), "baskets")]
-
-    stems = _basket_stems(items, singles)
+    baskets = Baskets.of(lines)
+    needed = max(min_baskets, ceil(min_support * baskets.count))
+    frequent = F.col("baskets") >= needed
+    levels = [baskets.products.frame.where(frequent).select(F.array("product"), "baskets")]
+
+    # A stem is a `prefix` that a basket holds and the `tail` of its products that may follow it.
+    # No more products can be frequent than the mean basket size divided by the support.
+    stems = nest(baskets.items(needed)).select(
+        F.array().cast("array<long>").alias("prefix"), F.col("products").alias("tail")
+    )
     while True:
-        stems = _lengthen(materialize(stems))
+        stems = _lengthen(materialize(stems.where(F.size("tail") > 1)))
         grown = stems.select("prefix", F.explode("tail").alias("last"))
         level = materialize(
             grown.groupBy("prefix", "last").agg(F.count("*").alias("baskets")).where(frequent)
         )
-        products = F.sort_array(F.array_append("prefix", F.col("last")))
-        levels.append(level.select(products.alias("products"), "baskets"))
+        levels.append(level.select(F.array_append("prefix", F.col("last")), "baskets"))
 
         # A longer set needs two frequent sets that differ in their last product only.
         endings = level.groupBy("prefix").agg(F.collect_list("last").alias("endings"))
         extendable = Lookup.of(endings.where(F.size("endings") > 1))
         if extendable.rows == 0:
-            return FrequentSets(reduce(DataFrame.unionByName, levels), all_baskets)
+            numbered = reduce(DataFrame.union, levels).toDF("numbers", "held_by")
+            return FrequentSets(_with_codes(numbered, baskets), baskets.count)
         stems = extendable.join(stems, "prefix").select(
             "prefix", F.array_intersect("tail", "endings").alias("tail")
         )
-        stems = stems.where(F.size("tail") > 1)
 
 
-def _basket_stems(items: DataFrame, singles: Lookup) -> DataFrame:
-    """A stem is a `prefix` that a basket holds and the `tail` of its products that may follow.
-
-    At first the tail is the basket's frequent products, rarest first, which keeps later tails
-    short. No more products can be frequent than the mean basket size divided by the support.
-    """
-    spread = singles.join(items, "stockcode").repartition(
-        shuffle_partitions(items.sparkSession), "invoiceno"
-    )
-    rarest_first = F.sort_array(F.collect_set(F.struct("baskets", "stockcode")))["stockcode"]
-    baskets = spread.groupBy("invoiceno").agg(rarest_first.alias("tail"))
-    return baskets.select(F.array().cast("array<string>").alias("prefix"), "tail")
+def _with_codes(sets: DataFrame, baskets: Baskets) -> DataFrame:
+    members = baskets.products.join(sets.withColumn("product", F.explode("numbers")), "product")
+    codes = F.sort_array(F.collect_list("stockcode")).alias("products")
+    named = members.groupBy("numbers", "held_by").agg(codes)
+    return named.select("products", F.col("held_by").alias("baskets"))
 
 
 def _lengthen(stems: DataFrame) -> DataFrame:

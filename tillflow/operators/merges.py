@@ -27,13 +27,14 @@ QUARANTINE_SCHEMA = "file_name string, line_no long, status string, raw_line str
 
 def archive_table(spark: SparkSession, path: str) -> DatedTable:
     """The merged archive at `path`, partitioned by day."""
-    return DatedTable(spark, path, f"{INVOICE_ARCHIVE.toDDL()}, action string, day date")
+    schema = f"{INVOICE_ARCHIVE.toDDL()}, action string, day date"
+    return DatedTable(spark, path, schema, compact=False)
 
 
 def ledger_table(spark: SparkSession, path: str) -> DatedTable:
     """The merged ledger at `path`, partitioned by month."""
     schema = f"{RETAIL_LINES.toDDL()}, source_file string, action string, month date"
-    return DatedTable(spark, path, schema, date_column="month")
+    return DatedTable(spark, path, schema, date_column="month", compact=False)
 
 
 def merge_into_archive(messages: DataFrame, archive: DataFrame, table: DatedTable) -> None:

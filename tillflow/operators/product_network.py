@@ -8,8 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators import baskets
-from tillflow.operators.baskets import both_ways
+from tillflow.operators.baskets import Baskets, both_ways
 from tillflow.operators.skew import Lookup
 from tillflow.workspace import materialize
 
@@ -24,20 +23,20 @@ def product_families(
     A link is strong if the baskets holding both products number at least `min_baskets` and make up
     `min_overlap` of those holding either. A family is named after its least code.
     """
-    items = baskets.basket_lines(lines)
-    products = Lookup.of(baskets.product_baskets(items))
-    pairs = baskets.with_product_baskets(baskets.co_purchases(items, min_baskets), products)
+    baskets = Baskets.of(lines)
     either = F.col("baskets") + F.col("partner_baskets") - F.col("pair_baskets")
     strong = F.col("pair_baskets") * min_overlap.denominator >= either * min_overlap.numerator
-    links = materialize(pairs.where(strong).select("stockcode", "partner"))
+    pairs = baskets.named(baskets.pairs(min_baskets)).where(strong)
+    links = materialize(pairs.select("stockcode", "partner").toDF("product", "other"))
 
     facts = (
-        products.frame.select("stockcode", F.col("stockcode").alias("root"))
-        .unionByName(component_roots(links), allowMissingColumns=True)
+        baskets.products.frame.select("stockcode", "stockcode")
+        .toDF("product", "root")
+        .unionByName(component_roots(links))
         .unionByName(both_ways(links), allowMissingColumns=True)
     )
-    members = facts.groupBy("stockcode").agg(
-        F.min("root").alias("family_id"), F.count("partner").alias("links")
+    members = facts.groupBy(F.col("product").alias("stockcode")).agg(
+        F.min("root").alias("family_id"), F.count("other").alias("links")
     )
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return members.join(sizes, "family_id").select("stockcode", "family_id", "family_size", "links")
@@ -50,79 +49,81 @@ def component_roots(links: DataFrame) -> DataFrame:
     of passes even on a long chain, and never gathers a product's neighbours in one place.
     """
     edges = links.select(
-        F.greatest("stockcode", "partner").alias("stockcode"),
-        F.least("stockcode", "partner").alias("partner"),
+        F.greatest("product", "other").alias("product"),
+        F.least("product", "other").alias("other"),
     )
     while not _is_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("partner", "root")
+    return edges.withColumnRenamed("other", "root")
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("stockcode").agg(F.min(F.least("stockcode", "partner")).alias("least"))
-    return edges.join(least, "stockcode")
+    least = edges.groupBy("product").agg(F.min(F.least("product", "other")).alias("least"))
+    return edges.join(least, "product")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each product's greater neighbours at the least of itself and its neighbours."""
-    upward = _with_least_neighbour(both_ways(edges)).where(F.col("partner") > F.col("stockcode"))
-    return upward.select("partner", "least").toDF("stockcode", "partner").distinct()
+    upward = _with_least_neighbour(both_ways(edges)).where(F.col("other") > F.col("product"))
+    return upward.select("other", "least").toDF("product", "other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each product and its lesser neighbours at the least of them."""
-    partner = F.col("partner")
-    mover = F.when(partner == F.col("least"), F.col("stockcode")).otherwise(partner)
+    other = F.col("other")
+    mover = F.when(other == F.col("least"), F.col("product")).otherwise(other)
     moved = _with_least_neighbour(edges).select(mover, "least")
-    return moved.toDF("stockcode", "partner").distinct()
+    return moved.toDF("product", "other").distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether each product that points at a lesser one has no other edge."""
-    products = both_ways(edges).groupBy("stockcode")
-    unsettled = (F.count("*") > 1) & (F.min("partner") < F.col("stockcode"))
+    products = both_ways(edges).groupBy("product")
+    unsettled = (F.count("*") > 1) & (F.min("other") < F.col("product"))
     return products.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def product_centrality(
-    lines: DataFrame, min_baskets: int = 3, damping: float = 0.85, tolerance: float = 5e-4
+    lines: DataFrame, min_baskets: int = 3, damping: float = 0.85, tolerance: float = 9e-4
 ) -> DataFrame:
-    """Each linked product's PageRank, with links weighted by the baskets that hold both ends."""
-    pairs = materialize(baskets.co_purchases(baskets.basket_lines(lines), min_baskets))
-    return page_rank(pairs, damping, tolerance)
+    """Each linked product's PageRank, with links weighted by the baskets that hold both ends.
 
+    Every `score` is off by at most `tolerance` of itself.
+    """
+    baskets = Baskets.of(lines)
+    scores = _page_rank(materialize(baskets.pairs(min_baskets)), damping, tolerance)
+    return baskets.products.join(scores, "product").select("stockcode", "strength", "score")
 
-def page_rank(pairs: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The `strength` and `score` of each product, each score within `tolerance` of its own value.
 
-    The iteration runs on `rate`, the score per unit of strength. A step averages the neighbours'
-    rates and so shrinks the greatest error by `damping`, which turns the greatest change into a
-    proven bound on the error that is left.
-    """
-    edges, weight = both_ways(pairs), F.col("pair_baskets")
-    nodes = Lookup.of(edges.groupBy("stockcode").agg(F.sum(weight).alias("strength")))
+def _page_rank(pairs: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    weight, score, strength = map(F.col, ("pair_baskets", "score", "strength"))
+    links = both_ways(pairs)
+    nodes = Lookup.of(links.groupBy("product").agg(F.sum(weight).alias("strength")))
     if nodes.rows == 0:
         return nodes.frame.withColumn("score", F.lit(0.0))
     restart = (1 - damping) / nodes.rows
-    total_strength = nodes.frame.agg(F.sum("strength")).first()[0]
-
-    def step(rates: DataFrame) -> DataFrame:
-        neighbours = nodes.hinted(rates.select(F.col("stockcode").alias("partner"), "rate"))
-        score = restart + damping * F.sum(weight * F.col("rate"))
-        return (
-            edges.join(neighbours, "partner")
-            .groupBy("stockcode")
-            .agg(F.sum(weight).alias("strength"), (score / F.sum(weight)).alias("rate"))
-        )
-
-    rates = nodes.frame.withColumn("rate", restart / F.col("strength") + damping / total_strength)
-    shrink = damping**_STEPS_PER_CHECK
-    while True:
-        before = nodes.hinted(rates.select("stockcode", F.col("rate").alias("before")))
-        for _ in range(_STEPS_PER_CHECK):
-            rates = step(rates)
-        rates = materialize(rates)
-        change = F.max(F.abs(F.col("rate") - F.col("before"))) / F.min("rate")
-        if rates.join(before, "stockcode").agg(change).first()[0] * shrink <= tolerance * (1 - shrink):
-            score = F.col("rate") * F.col("strength")
-            return rates.select("stockcode", "strength", score.alias("score"))
+    # A weightless loop brings each product its own last score, for measuring the change.
+    edges = links.union(nodes.frame.select("product", "product", F.lit(0))).persist()
+
+    sent = F.col("product").alias("other"), (score / strength).alias("rate")
+    received = (
+        F.sum(weight).alias("strength"),
+        (restart + damping * F.sum(weight * F.col("rate"))).alias("score"),
+        F.max(F.when(weight == 0, F.col("rate"))).alias("last_rate"),
+    )
+    # Changes within a share of the restart add up, over all later steps, to at most that share of
+    # each score. So do changes in proportion to strength, scaled to the least score per strength.
+    change = F.abs(score - F.col("last_rate") * strength)
+    total_strength = nodes.frame.agg(F.sum(strength)).first()[0]
+    scores = nodes.frame.withColumn("score", restart + damping * strength / total_strength)
+    try:
+        while True:
+            for _ in range(_STEPS_PER_CHECK):
+                votes = edges.join(nodes.hinted(scores.select(*sent)), "other")
+                scores = votes.groupBy("product").agg(*received)
+            scores = materialize(scores)
+            floor = (1 - damping) * scores.agg(F.min(score / strength)).first()[0] * strength
+            if 2 * scores.agg(F.max(change / (restart + floor))).first()[0] <= tolerance:
+                return scores
+    finally:
+        edges.unpersist()

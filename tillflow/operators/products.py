@@ -214,13 +214,13 @@ def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
 def price_elasticity(lines: DataFrame, min_observations: int = 20) -> DataFrame:
     """For each product, the least-squares line of log quantity on log price over its orders."""
     sales = lines.where(filled("stockcode") & (F.col("quantity") > 0) & (F.col("unitprice") > 0))
-    y, x = F.log("quantity"), F.log("unitprice")
+    sales = sales.withColumns({"y": F.log("quantity"), "x": F.log("unitprice")})
     varies = (F.min("unitprice") < F.max("unitprice")) & (F.min("quantity") < F.max("quantity"))
     fits = sales.groupBy("stockcode").agg(
         F.count("*").alias("observations"),
-        F.round(F.regr_slope(y, x), 6).alias("elasticity"),
-        F.round(F.regr_intercept(y, x), 6).alias("intercept"),
-        F.round(F.regr_r2(y, x), 6).alias("r_squared"),
+        F.round(F.regr_slope("y", "x"), 6).alias("elasticity"),
+        F.round(F.regr_intercept("y", "x"), 6).alias("intercept"),
+        F.round(F.regr_r2("y", "x"), 6).alias("r_squared"),
         varies.alias("varies"),
     )
     return fits.where(F.col("varies") & (F.col("observations") >= min_observations)).drop("varies")

@@ -32,8 +32,12 @@ def repeat_baskets(lines: DataFrame) -> DataFrame:
     Similarity is Jaccard's: the shared products over the products of either basket.
     """
     ordered = lines.where(filled(*_BASKET, "stockcode") & (F.col("quantity") > 0))
-    items = ordered.select(*_BASKET, "stockcode").distinct()
+    items = ordered.select(*_BASKET, "stockcode")
     ordinary, oversized = split_hot_groups(items, _BASKET)
+    if oversized is not None:
+        # An invoice with too many lines may still have few enough different products.
+        items = materialize(items.distinct())
+        ordinary, oversized = split_hot_groups(items, _BASKET)
     pairs = _pairs_by_signature(ordinary)
     if oversized is not None:
         pairs = pairs.unionByName(_pairs_with_oversized(items))
@@ -55,22 +59,22 @@ def _pairs_by_signature(items: DataFrame) -> DataFrame:
     """Compare each distinct `content` of a customer once, then name the invoices that have it."""
     baskets = materialize(
         items.groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("stockcode")).alias("products"))
+        .agg(F.sort_array(F.collect_set("stockcode")).alias("products"))
         .where(F.size("products") >= MIN_PRODUCTS)
         .withColumn("content", digest(F.to_json(F.struct("customerid", "products"))))
     )
-    contents = baskets.select("content", "customerid", "products").distinct()
+    distinct = baskets.select("content", "customerid", "products").distinct()
+    contents = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     compared = _candidates(contents)
     for side in "ab":
-        products = contents.drop("customerid").toDF(f"content_{side}", f"products_{side}")
-        compared = compared.join(products, f"content_{side}")
+        compared = compared.join(_as_side(contents, side), f"id_{side}")
     shared = F.size(F.array_intersect("products_a", "products_b"))
     sizes = F.size("products_a"), F.size("products_b")
-    similar = compared.where(_reaches(shared, sum(sizes) - shared)).select(
-        "content_a", "content_b", *sizes, shared.cast("long")
-    )
-    equal = contents.select("content", "content", *[F.size("products")] * 3)
-    matches = similar.union(equal).toDF(
+    similar = compared.where(
+        (F.col("customerid_a") == F.col("customerid_b")) & _reaches(shared, sum(sizes) - shared)
+    ).select("content_a", "content_b", *sizes, shared.cast("long"))
+    copied = baskets.groupBy("content", F.size("products").alias("size")).count().where("count > 1")
+    matches = similar.union(copied.select("content", "content", "size", "size", "size")).toDF(
         "content_a", "content_b", "size_a", "size_b", "shared_products"
     )
 
@@ -81,23 +85,34 @@ def _pairs_by_signature(items: DataFrame) -> DataFrame:
     return named.where(once).drop("content_a", "content_b")
 
 
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+
+
 def _candidates(contents: DataFrame) -> DataFrame:
-    """The pairs of contents that share a signature and are close enough in size."""
+    """The ids of the contents that share a signature and are close enough in size."""
 
     def signature(order: Column) -> Column:
-        ranks = F.transform("products", lambda product: F.xxhash64("customerid", order, product))
+        ranks = F.transform("hashes", lambda product: F.xxhash64(order, product))
         return F.xxhash64(F.slice(F.sort_array(ranks), 1, _SIGNATURE_PRODUCTS))
 
-    signatures = F.transform(F.sequence(F.lit(1), F.lit(_SIGNATURES)), signature)
-    spread = contents.repartition(shuffle_partitions(contents.sparkSession), "content")
-    signed = spread.select("customerid", F.explode(signatures), "content", F.size("products"))
-    key = ["customerid", "signature"]
-    first, second = (signed.toDF(*key, f"content_{side}", f"size_{side}") for side in "ab")
+    # Hashing in the customer keeps different customers' baskets apart.
+    hashes = F.transform("products", lambda product: F.xxhash64("customerid", product))
+    signed = (
+        contents.select("id", hashes.alias("hashes"))
+        .repartition(shuffle_partitions(contents.sparkSession), "id")
+        .select(
+            "id",
+            F.size("hashes").alias("size"),
+            F.explode(F.transform(F.lit(list(range(_SIGNATURES))), signature)).alias("signature"),
+        )
+    )
+    first, second = _as_side(signed, "a"), _as_side(signed, "b").hint("merge")
     close = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
     return (
-        first.join(second.hint("merge"), key)
-        .where((F.col("content_a") < F.col("content_b")) & close)
-        .select("content_a", "content_b")
+        first.join(second, F.col("signature_a") == F.col("signature_b"))
+        .where((F.col("id_a") < F.col("id_b")) & close)
+        .select("id_a", "id_b")
         .distinct()
     )
 

@@ -136,14 +136,11 @@ def field_usage(messages: DataFrame) -> DataFrame:
         ).alias("text"),
     ).where(payloads.is_json_object(text))
 
-    def fields(document: Column) -> Column:
-        entries = F.coalesce(F.try_variant_get(document, "$.items", "array<variant>"), F.array())
-        inner = F.flatten(F.transform(entries, lambda entry: _fields_of(entry, "items.")))
-        return F.array_union(_fields_of(document, ""), inner)
-
-    used = objects.select(
-        "broker_time", F.inline(F.flatten(F.transform(F.array(F.try_parse_json(text)), fields)))
-    )
+    entries = F.try_variant_get("document", "$.items", "array<variant>")
+    parsed = objects.withColumn("document", F.explode(F.array(F.try_parse_json(text))))
+    inner = F.transform(F.coalesce(entries, F.array()), lambda entry: _fields_of(entry, "items."))
+    fields = F.array_union(_fields_of(F.col("document"), ""), F.flatten(inner))
+    used = parsed.select("broker_time", F.inline(fields))
     return (
         used.groupBy("field_name", "value_kind")
         .agg(

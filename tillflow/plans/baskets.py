@@ -33,7 +33,7 @@ FROM sized_pairs QUALIFY partner_rank <= 5"""
 
 def bought_together_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product the five products most often ordered with it."""
-    return baskets.bought_together(retail_lines(spark, data_dir), count=5)
+    return baskets.Baskets.of(retail_lines(spark, data_dir)).best_partners(count=5)
 
 
 _WITH_FREQUENT_SETS = rf"""{_WITH_BASKETS}, frequent AS (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.session import shuffle_partitions
 from tillflow.sources import folders
 from tillflow.sources.tables import no_rows
 
@@ -32,12 +33,17 @@ def partition_name(date: Column) -> Column:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """The table at `path`. `schema` includes the date column."""
+    """The table at `path`. `schema` includes the date column.
+
+    A `compact` table shuffles each write by date, to get one file a date. That suits KPIs, of
+    which a date has a bounded number. Other tables are written by the tasks that have their rows.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     date_column: str = "day"
+    compact: bool = True
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -61,11 +67,11 @@ class DatedTable:
 
         The partitions in `emptied` are replaced even if no row falls into them.
         """
+        if self.compact:
+            rows = rows.repartition(shuffle_partitions(self.spark), self.date_column)
         revision = max(self._revisions(), default=0) + 1
         with folders.published(self.spark, f"{self.path}/revision={revision}") as staging:
-            # Rebalancing gives a small date one file and splits a large one over tasks.
-            compact = rows.hint("rebalance", self.date_column)
-            compact.write.partitionBy(self.date_column).parquet(staging)
+            rows.write.partitionBy(self.date_column).parquet(staging)
             for name in emptied:
                 folders.create(self.spark, f"{staging}/{self.date_column}={name}")
 
