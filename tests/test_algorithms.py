@@ -17,25 +17,29 @@ from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.sources.tables import retail_lines
 
 
-def test_a_sliced_scan_equals_a_window(spark):
+def test_a_sliced_scan_equals_a_window(spark, tight_limits):
     draw = random.Random(1)
-    rows = [(draw.choice(["a", "a", None]), n, draw.choice([None, -3, 1, n])) for n in range(200)]
+    rows = [(draw.choice(["a", str(n), None]), n, draw.choice([None, -3, 1, n])) for n in range(200)]
     values = spark.createDataFrame(rows, "key string, position int, value int")
 
-    def scan(slices):
-        return ordered.running(
+    def scanned(scan, *slices):
+        result = scan(
             values,
-            by=["key"],
-            order=["position"],
-            slices=slices,
+            ["key"],
+            ["position"],
+            *slices,
             total=ordered.sum_so_far("value"),
             highest=ordered.max_so_far("value"),
             lowest=ordered.min_so_far("value"),
             earlier=ordered.max_before("value"),
             overall=ordered.group_sum("value"),
         )
+        return rows_of(result)
 
-    assert rows_of(scan(F.floor(F.col("position") / 7))) == rows_of(scan(None))
+    expected = scanned(ordered.scan_small_groups)
+    assert scanned(ordered.scan_in_slices, F.floor(F.col("position") / 7)) == expected
+    assert scanned(ordered.scan_large_groups) == expected
+    assert scanned(ordered.scan_mixed_groups) == expected
 
 
 def test_a_null_key_can_be_hot(spark, tight_limits):
@@ -115,7 +119,7 @@ def test_components_of_long_chains_and_a_hub(spark):
     chains, spokes = [codes[:150], codes[150:200]], codes[200:]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])]
     links += [(spokes[0], code) for code in spokes[1:]]
-    roots = product_network.component_roots(spark.createDataFrame(links, ["stockcode", "partner"]))
+    roots = product_network.component_roots(spark.createDataFrame(links, ["product", "other"]))
     assert dict(rows_of(roots)) == {
         code: min(group) for group in (*chains, spokes) for code in group if code != min(group)
     }

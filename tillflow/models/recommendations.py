@@ -66,11 +66,10 @@ def _popularity_votes(purchases: DataFrame, count: int) -> DataFrame:
     """Votes for just so many best sellers that `count` of them are new to the customer."""
     order = [F.desc("buyers"), "stockcode"]
     products = purchases.groupBy("stockcode").agg(F.count("*").alias("buyers"))
-    ranked = ordered.running(
-        ordered.with_even_slices(products, order),
+    ranked = ordered.scan_large_groups(
+        products,
         by=[],
         order=order,
-        slices=F.col("slice"),
         place=ordered.sum_so_far(F.lit(1)),
         all_buyers=ordered.group_sum("buyers"),
     )

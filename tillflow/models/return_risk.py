@@ -10,10 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR, midnight, period_start
-from tillflow.operators.ordered import min_so_far, running
+from tillflow.functions.times import midnight
+from tillflow.operators.ordered import min_so_far, scan_mixed_groups
 from tillflow.operators.returns import HISTORY, movements
-from tillflow.operators.skew import Lookup, scan_by_group_size
+from tillflow.operators.skew import Lookup
 from tillflow.workspace import materialize
 
 # How many returns of ordinary behaviour are credited to each product and customer in advance.
@@ -24,20 +24,13 @@ _CUSTOMER_PRIOR = 3.0
 def labelled_purchases(lines: DataFrame, horizon: timedelta) -> DataFrame:
     """Each purchase, with `returned` 1 if its customer sent the product back within `horizon`."""
     time = F.col("invoicedate")
-
-    def scan_backwards(rows: DataFrame, hot: bool) -> DataFrame:
-        return running(
-            rows,
-            by=HISTORY,
-            order=[time.desc(), F.desc("returned")],
-            slices=-F.unix_seconds(period_start(time, HOUR)) if hot else None,
-            next_return=min_so_far(F.when(F.col("returned"), time)),
-        )
-
-    events = materialize(movements(lines).drop("units"))
-    purchases = scan_by_group_size(events, HISTORY, scan_backwards).where(
-        ~F.col("returned") & F.col("invoiceno").isNotNull()
+    events = scan_mixed_groups(
+        materialize(movements(lines).drop("units")),
+        HISTORY,
+        [time.desc(), F.desc("returned"), "invoiceno"],
+        next_return=min_so_far(F.when(F.col("returned"), time)),
     )
+    purchases = events.where(~F.col("returned") & F.col("invoiceno").isNotNull())
     returned = (F.col("next_return") <= time + horizon).eqNullSafe(True).cast("int")
     return purchases.select("invoiceno", *HISTORY, "invoicedate", returned.alias("returned"))
 

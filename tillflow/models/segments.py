@@ -30,7 +30,7 @@ def segment_customers(lines: DataFrame, segments: int = 5, max_moving: float = 0
     customers = recency_frequency_monetary(sales).withColumnRenamed("monetary", "spend")
     order = ["spend", "customerid"]
     points = ordered.with_even_slices(_standardized(customers), order)
-    ranked = ordered.running(
+    ranked = ordered.scan_in_slices(
         points,
         by=[],
         order=order,

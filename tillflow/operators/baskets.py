@@ -112,9 +112,7 @@ class Baskets:
 
 def nest(items: DataFrame) -> DataFrame:
     """The sorted `products` of each basket, for baskets whose size is known to be bounded."""
-    # Baskets are small next to the work they make, so their partitions must not be coalesced.
-    spread = items.repartition(shuffle_partitions(items.sparkSession), "invoiceno")
-    return spread.groupBy("invoiceno").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    return items.groupBy("invoiceno").agg(F.sort_array(F.collect_set("product")).alias("products"))
 
 
 def after(values: str, position: str) -> Column:

@@ -17,6 +17,7 @@ from tillflow.functions.measures import ratio
 from tillflow.functions.text import join_codes
 from tillflow.operators.baskets import Baskets, after, nest
 from tillflow.operators.skew import Lookup
+from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 
@@ -69,9 +70,11 @@ def frequent_sets(
     frequent = F.col("baskets") >= needed
     levels = [baskets.products.frame.where(frequent).select(F.array("product"), "baskets")]
 
+    # No more products can be frequent than the mean basket size divided by the support. Baskets
+    # are small next to the work they make, so their partitions must not be coalesced.
+    nested = nest(baskets.items(needed)).repartition(shuffle_partitions(lines.sparkSession))
     # A stem is a `prefix` that a basket holds and the `tail` of its products that may follow it.
-    # No more products can be frequent than the mean basket size divided by the support.
-    stems = nest(baskets.items(needed)).select(
+    stems = nested.select(
         F.array().cast("array<long>").alias("prefix"), F.col("products").alias("tail")
     )
     while True:

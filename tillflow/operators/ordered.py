@@ -1,8 +1,9 @@
 """Running totals, ranks and quantiles over groups that may be too large for one task.
 
-A window function sorts each group in a single task. `running` cuts a group into consecutive
-slices instead, works out what each slice inherits from those before it, and then scans all slices
-in parallel.
+A window function sorts each group in a single task. The scans here cut a large group into
+consecutive slices instead, work out what each slice inherits from those before it, and then go
+through all slices in parallel. Each adds a column for each of its `aggregates`, taken in `order`
+within each group of `by`; they differ in what they assume about the groups.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,8 +14,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import split_hot_groups
+from tillflow.session import MAX_GROUP_ROWS
 from tillflow.workspace import materialize
 
+Order = Sequence[Column | str]
+
 # Amounts within about a thousandth of each other share a slice.
 _SLICES_PER_E_FOLD = 1000
 
@@ -61,29 +66,46 @@ def group_sum(value: Column | str) -> Running:
     return Running(F.sum, value, _Reach.WHOLE_GROUP)
 
 
-def running(
-    frame: DataFrame,
-    *,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    slices: Column | None,
-    **aggregates: Running,
+def scan_small_groups(
+    frame: DataFrame, by: Sequence[str], order: Order, **aggregates: Running
 ) -> DataFrame:
-    """Add a column for each of `aggregates`, taken in `order` within each group of `by`.
+    """Scan groups that each fit one task."""
+    window = Window.partitionBy(*by).orderBy(*order)
+    return frame.withColumns(
+        {
+            name: each.combine(each.value).over(_up_to(window, each.reach))
+            for name, each in aggregates.items()
+        }
+    )
 
-    `slices` must never fall as `order` rises, like the hour of a time. A task then holds one slice
-    of a group, or one summary row for each of its slices. Pass None for groups known to be small.
-    With slices, `frame` is read twice.
-    """
-    if slices is None:
-        window = Window.partitionBy(*by).orderBy(*order)
-        return frame.withColumns(
-            {
-                name: each.combine(each.value).over(_up_to(window, each.reach))
-                for name, each in aggregates.items()
-            }
-        )
 
+def scan_large_groups(
+    frame: DataFrame, by: Sequence[str], order: Order, **aggregates: Running
+) -> DataFrame:
+    """Scan groups of any size, however their values cluster, at the price of a full sort."""
+    sliced = with_even_slices(frame, [*by, *order])
+    return scan_in_slices(sliced, by, order, F.col("slice"), **aggregates).drop("slice")
+
+
+def scan_mixed_groups(
+    frame: DataFrame, by: Sequence[str], order: Order, **aggregates: Running
+) -> DataFrame:
+    """Scan many small groups and perhaps a few hot ones, which alone pay for being cut up."""
+    ordinary, hot = split_hot_groups(frame, by)
+    result = scan_small_groups(ordinary, by, order, **aggregates)
+    if hot is None:
+        return result
+    return result.unionByName(scan_large_groups(hot.drop("group_rows"), by, order, **aggregates))
+
+
+def scan_in_slices(
+    frame: DataFrame, by: Sequence[str], order: Order, slices: Column, **aggregates: Running
+) -> DataFrame:
+    """Scan groups that `slices` cuts into parts of bounded size. `frame` is read twice.
+
+    `slices` must never fall as `order` rises, like the day of a time. A task then holds one slice
+    of a group, or one summary row for each of its slices.
+    """
     sliced = frame.withColumn("_slice", slices)
     values = {
         name: F.col(each.value) if isinstance(each.value, str) else each.value
@@ -123,16 +145,19 @@ def _up_to(window: WindowSpec, reach: _Reach) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, reach.value)
 
 
-def with_even_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `slice`, which cuts the rows into near-equal runs of `order` however values cluster.
+def with_even_slices(frame: DataFrame, order: Order) -> DataFrame:
+    """Add `slice`, which cuts the rows into runs of `order` no longer than `MAX_GROUP_ROWS`.
 
-    Spark picks the cuts from a sample, so the result is materialized to fix them.
+    A sort draws its partitions from a sample, so the result is materialized to fix them.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    position = F.col("slice")
+    numbered = frame.orderBy(*order).withColumn("slice", F.monotonically_increasing_id())
+    length = MAX_GROUP_ROWS.value(frame.sparkSession)
+    return materialize(numbered.withColumn("slice", position - position % length))
 
 
 def top_per_group(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    frame: DataFrame, by: Sequence[str], order: Order, count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
@@ -149,7 +174,7 @@ def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFram
     them, from 1, and `group_size` counts the rows of the group.
     """
     number = F.col(value).cast("double")
-    return running(
+    return scan_in_slices(
         frame.groupBy(*by, value).agg(F.count("*").alias("copies")),
         by=by,
         order=[value],

@@ -135,11 +135,10 @@ def abc_classes(lines: DataFrame) -> DataFrame:
         .where(F.col("net_sales") > 0)
     )
     order = [F.desc("net_sales"), "stockcode"]
-    ranked = ordered.running(
-        ordered.with_even_slices(products, order),
+    ranked = ordered.scan_large_groups(
+        products,
         by=[],
         order=order,
-        slices=F.col("slice"),
         sales_rank=ordered.sum_so_far(F.lit(1)),
         cumulative=ordered.sum_so_far("net_sales"),
         total=ordered.group_sum("net_sales"),

@@ -4,14 +4,15 @@ Both methods scan a customer's history of one product in time order, so they nev
 return with every purchase. The history of a very large account is scanned in slices.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import filled, units
-from tillflow.functions.times import HOUR, period_start
-from tillflow.operators.ordered import max_before, max_so_far, running, sum_so_far
-from tillflow.operators.skew import scan_by_group_size
-from tillflow.session import MAX_GROUP_ROWS
+from tillflow.operators import ordered
+from tillflow.operators.ordered import max_before, max_so_far, sum_so_far
+from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.workspace import materialize
 
 HISTORY = ("customerid", "stockcode")
@@ -31,24 +32,16 @@ def movements(lines: DataFrame) -> DataFrame:
 def _histories_with_returns(lines: DataFrame) -> DataFrame:
     """The numbered movements of just those customers and products that have a return."""
     lines = lines.where(filled("invoiceno"))
-    returned = lines.where(F.col("quantity") < 0).select(*HISTORY).distinct()
-    return materialize(movements(lines.join(returned, list(HISTORY), "semi")))
-
-
-def _hours(hot: bool) -> Column | None:
-    return period_start("invoicedate", HOUR) if hot else None
+    returned = Lookup.of(lines.where(F.col("quantity") < 0).select(*HISTORY).distinct())
+    return materialize(movements(returned.join(lines, HISTORY, "semi")))
 
 
 def match_to_latest_purchase(lines: DataFrame) -> DataFrame:
     """Each return with the customer's latest purchase of the product up to then, if any."""
     purchase = F.when(~F.col("returned"), F.struct("invoicedate", "invoiceno", "units"))
-
-    def scan(rows: DataFrame, hot: bool) -> DataFrame:
-        return running(
-            rows, by=HISTORY, order=_SEQUENCE, slices=_hours(hot), latest=max_so_far(purchase)
-        )
-
-    matched = scan_by_group_size(_histories_with_returns(lines), HISTORY, scan)
+    matched = ordered.scan_mixed_groups(
+        _histories_with_returns(lines), HISTORY, _SEQUENCE, latest=max_so_far(purchase)
+    )
     return matched.where("returned").select(
         *HISTORY,
         F.col("invoiceno").alias("return_invoice"),
@@ -69,32 +62,27 @@ def allocate_oldest_first(lines: DataFrame) -> DataFrame:
     Number a history's purchased units from 0. A purchase is then a span of numbers, and so is the
     covered part of a return; the allocation is the overlaps of the two kinds of span.
     """
+    ordinary, hot = split_hot_groups(_histories_with_returns(lines), HISTORY)
+    small, large = ordered.scan_small_groups, ordered.scan_large_groups
+    allocation = _overlaps(_spans(ordinary, small), small)
+    if hot is None:
+        return allocation
+    return allocation.unionByName(_overlaps(_spans(hot, large), large))
 
-    def scan(rows: DataFrame, hot: bool) -> DataFrame:
-        return _overlaps(_spans(rows, hot), hot)
-
-    return scan_by_group_size(_histories_with_returns(lines), HISTORY, scan)
 
-
-def _spans(rows: DataFrame, hot: bool) -> DataFrame:
+def _spans(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
     """Add each movement's span of unit numbers, from `start` up to but not including `end`."""
     returned, size = F.col("returned"), F.col("units")
-    totals = running(
+    totals = scan(
         rows,
-        by=HISTORY,
-        order=_SEQUENCE,
-        slices=_hours(hot),
+        HISTORY,
+        _SEQUENCE,
         bought=sum_so_far(F.when(returned, 0).otherwise(size)),
         sent_back=sum_so_far(F.when(returned, size).otherwise(0)),
     )
     # The units left uncovered so far are the most by which returns ever exceeded purchases.
-    shortfalls = running(
-        materialize(totals) if hot else totals,
-        by=HISTORY,
-        order=_SEQUENCE,
-        slices=_hours(hot),
-        uncovered=max_before(F.col("sent_back") - F.col("bought")),
-    )
+    excess = F.col("sent_back") - F.col("bought")
+    shortfalls = scan(totals, HISTORY, _SEQUENCE, uncovered=max_before(excess))
     wanted_end = F.col("sent_back") - F.greatest("uncovered", F.lit(0))
     return shortfalls.select(
         *rows.columns,
@@ -103,19 +91,15 @@ def _spans(rows: DataFrame, hot: bool) -> DataFrame:
     )
 
 
-def _overlaps(spans: DataFrame, hot: bool) -> DataFrame:
+def _overlaps(spans: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
     """An overlap begins where a span does, and lies in the latest purchase and the latest return."""
     returned, start = F.col("returned"), F.col("start")
     covered = F.col("end") - start
     span = F.struct("start", "end", "invoiceno", "invoicedate")
-    # Wholly uncovered returns have no span and can share one start, so each is a group by itself.
-    spans = spans.withColumn("apart", F.when(F.lit(hot) & (covered == 0), F.hash(*_SEQUENCE)))
-    block = MAX_GROUP_ROWS.value(spans.sparkSession)
-    current = running(
-        materialize(spans) if hot else spans,
-        by=[*HISTORY, "apart"],
-        order=["start", "returned"],
-        slices=start - start % block if hot else None,
+    current = scan(
+        spans,
+        HISTORY,
+        ["start", "returned", "invoicedate", "invoiceno"],
         purchase=max_so_far(F.when(~returned, span)),
         refund=max_so_far(F.when(returned, span)),
     )

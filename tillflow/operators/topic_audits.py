@@ -11,7 +11,7 @@ from tillflow.functions import payloads
 from tillflow.functions.measures import ratio, sum_or_zero
 from tillflow.functions.times import MINUTE, TEN_MINUTES, period_start
 from tillflow.operators.invoices import ARRIVAL_ORDER, RECORD_ID, topic_invoices
-from tillflow.operators.ordered import max_before, max_so_far, running
+from tillflow.operators.ordered import max_before, max_so_far, scan_in_slices, scan_large_groups
 from tillflow.operators.skew import Lookup
 from tillflow.workspace import materialize
 
@@ -32,7 +32,7 @@ def late_invoices(
     invoices = topic_invoices(messages).withColumn(
         "delivery", period_start("broker_time", delivery)
     )
-    deliveries = running(
+    deliveries = scan_in_slices(
         materialize(invoices.groupBy("delivery").agg(F.max("timestamp").alias("latest"))),
         by=[],
         order=["delivery"],
@@ -62,13 +62,8 @@ def delay_losses(
         )
     )
     # Among equal arrivals the earlier minutes go first, so none of them closes another's minute.
-    marked = running(
-        materialize(arrivals),
-        by=[],
-        order=["broker_time", "minute_end"],
-        slices=period_start("broker_time", MINUTE),
-        high_mark=max_so_far("latest"),
-    )
+    order = ["broker_time", "minute_end"]
+    marked = scan_large_groups(arrivals, [], order, high_mark=max_so_far("latest"))
 
     def loss(minutes: int) -> Column:
         lost = F.col("minute_end") <= F.col("high_mark") - minutes * MINUTE
@@ -106,7 +101,7 @@ def resent_invoices(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the records of each partition."""
-    neighbours = running(
+    neighbours = scan_in_slices(
         messages.select(*ARRIVAL_ORDER),
         by=["msg_partition"],
         order=["msg_offset"],

@@ -14,7 +14,7 @@ from tillflow.functions import kpis, text
 from tillflow.functions.measures import ratio, sum_or_zero
 from tillflow.functions.times import HOUR, MINUTE, period_start
 from tillflow.operators.kpis import period_totals
-from tillflow.operators.ordered import quantile, running, sum_so_far, value_positions
+from tillflow.operators.ordered import quantile, scan_in_slices, sum_so_far, value_positions
 from tillflow.workspace import materialize
 
 _DAY = timedelta(days=1)
@@ -193,7 +193,7 @@ def return_waves(invoices: DataFrame, min_minutes: int = 2) -> DataFrame:
     """Longest runs of adjacent minutes that have a return and no more orders than returns."""
     minutes = period_totals(invoices, MINUTE)
     high = minutes.where((F.col("returns") > 0) & (F.col("orders") <= F.col("returns")))
-    numbered = running(
+    numbered = scan_in_slices(
         materialize(high),
         by=[],
         order=["start"],

@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A payload that repeats a member is still JSON; the last value counts, as in `from_json`.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A shuffled join splits the partition of a hot key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -40,7 +42,7 @@ MAX_BASKET_PRODUCTS = Limit("spark.tillflow.maxBasketProducts", 1_500)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. The readers in `sources` call this."""
+    """Apply the settings that the jobs depend on. The readers in `sources` call this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions import measures
-from tillflow.functions.times import MINUTE, period_start
+from tillflow.functions.times import MINUTE
 from tillflow.operators.invoices import RECORD_ID, item_lines, parse_invoices
-from tillflow.operators.ordered import max_so_far, running
-from tillflow.operators.skew import scan_by_group_size
+from tillflow.operators.ordered import max_so_far, scan_mixed_groups
 from tillflow.streaming.carry_over import CarryOver
 from tillflow.streaming.outputs import Output
 
@@ -52,17 +51,9 @@ def read_quick_returns(spark: SparkSession, output: Output) -> DataFrame:
 
 def _match(events: DataFrame) -> DataFrame:
     """Carry the latest order time forward along each item, so that no pairs are formed."""
-
-    def scan(rows: DataFrame, hot: bool) -> DataFrame:
-        return running(
-            rows,
-            by=_ITEM,
-            order=["timestamp", "returned"],
-            slices=period_start("timestamp", timedelta(seconds=1)) if hot else None,
-            ordered=max_so_far(F.when(~F.col("returned"), F.col("timestamp"))),
-        )
-
-    returns = scan_by_group_size(events, _ITEM, scan).where("returned")
+    ordered = max_so_far(F.when(~F.col("returned"), F.col("timestamp")))
+    sequence = ["timestamp", "returned", *RECORD_ID]
+    returns = scan_mixed_groups(events, _ITEM, sequence, ordered=ordered).where("returned")
     recent = F.col("ordered") >= F.col("timestamp") - LOOK_BACK
     return returns.select(
         *RECORD_ID,

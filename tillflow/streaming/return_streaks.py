@@ -2,8 +2,8 @@
 
 The unit of work is a *run*: an optional opening order and the returns that follow it, summarised
 in one row. An invoice is the shortest run, and neighbouring runs join into longer ones. Runs are
-joined within each minute first; only a minute's first and last run can reach beyond it, so a busy
-country sends two rows a minute to the task that joins the rest.
+joined within slices of bounded size first; only a slice's first and last run can reach beyond it, so
+a busy country sends two rows a slice to the task that joins the rest.
 """
 
 from datetime import timedelta
@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions import measures
-from tillflow.functions.times import MINUTE, period_start
+from tillflow.functions.times import MINUTE
 from tillflow.operators.invoices import RECORD_ID, parse_invoices
+from tillflow.operators.ordered import with_even_slices
 from tillflow.streaming.carry_over import CarryOver
 from tillflow.streaming.outputs import Output
 from tillflow.workspace import materialize
@@ -78,10 +79,10 @@ def _join_within(runs: DataFrame, stretch: Column) -> DataFrame:
 
 def _longest_runs(runs: DataFrame) -> DataFrame:
     """The runs that may be streaks. `is_open` marks each country's last."""
-    by_minute = _join_within(runs, period_start("timestamp", MINUTE))
+    by_slice = _join_within(with_even_slices(runs, ["country", *_SEQUENCE]), F.col("slice"))
     enclosed = F.col("opens_with_order") & ~F.col("is_open")
-    candidates = by_minute.where(~enclosed | (F.col("return_count") >= ALERT_LENGTH))
-    # A run between two orders of one minute is complete, and makes a stretch by itself.
+    candidates = by_slice.where(~enclosed | (F.col("return_count") >= ALERT_LENGTH))
+    # A run between two orders of one slice is complete, and makes a stretch by itself.
     joined = _join_within(candidates, F.when(enclosed, F.struct(*_SEQUENCE)))
     is_open = F.col("is_open") & F.col("stretch").isNull()
     return joined.withColumn("is_open", is_open).drop("stretch")
