@@ -131,7 +131,8 @@ def awkward_lines(draw: random.Random, invoices=160) -> list[dict]:
         time = datetime(2023, 11, 1) + timedelta(
             days=draw.randrange(0, 150, 5), microseconds=draw.choice([0, 0, 0, -1, 500_000])
         )
-        header = {"customer": draw.choice([1] * 6 + [*range(12)]), "country": draw.choice(_COUNTRIES)}
+        customer = draw.choice([1] * 6 + [*range(12)])
+        header = {"customer": customer, "country": draw.choice(_COUNTRIES)}
         for _ in range(draw.choice([1, 2, 4, 8, 30])):
             values = draw.choice(_CODES), draw.choice(_QUANTITIES), time, draw.choice(_PRICES)
             row = line(number, *values, description=draw.choice(_TITLES), **header)
@@ -181,13 +182,14 @@ def _awkward_messages(draw: random.Random) -> list[dict]:
             for _ in range(draw.choice([0, 1, 1, 2, 5]))
         ]
         if draw.random() < 0.08:
-            entries.append(draw.choice([None, 3, item("2.5"), item(1, 3.0), item(float("nan")), {}]))
+            unusable = [None, 3, item("2.5"), item(1, 3.0), item(float("nan")), {}]
+            entries.append(draw.choice(unusable))
         number = draw.choice([draw.randrange(120)] * 5 + ["C7", "12", 7.5, True, None])
         extra = draw.choice([{}] * 9 + [{"channel": {"unit_price": "1"}}, {"Type": [1], "": False}])
-        text = payload(
-            str(arrival - lag), draw.choice(_KINDS), entries, draw.choice(_COUNTRIES), number, **extra
-        )
-        damaged = [None, "", "42", "{}", text[:-9], text + " x", f"[{text}]", text.replace(" 2", "T2")]
+        kind, country = draw.choice(_KINDS), draw.choice(_COUNTRIES)
+        text = payload(str(arrival - lag), kind, entries, country, number, **extra)
+        iso_time = text.replace("-01 ", "-01T")
+        damaged = [None, "", "42", "{}", text[:-9], text + " x", f"[{text}]", iso_time]
         value = draw.choice([text] * 12 + [value, draw.choice(damaged)])
         partition = draw.randrange(3)
         offsets[partition] += draw.choice([1] * 9 + [2, 30])
@@ -204,7 +206,8 @@ def _awkward_archive(draw: random.Random) -> list[dict]:
             seconds=draw.choice([-61, -60, -30, 0, 0, 30, 59, 60, 540, 3600]),
             microseconds=draw.choice([0, 0, -1]),
         )
-        row = archived(draw.randrange(50), str(time), 1, draw.choice(_KINDS), draw.choice(_COUNTRIES))
+        number, kind, country = draw.randrange(50), draw.choice(_KINDS), draw.choice(_COUNTRIES)
+        row = archived(number, str(time), 1, kind, country)
         entries = [
             {
                 "sku": draw.choice(_CODES),

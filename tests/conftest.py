@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import builders
 from tillflow import session
@@ -8,12 +7,12 @@ from tillflow import session
 @pytest.fixture(scope="session")
 def spark():
     active = (
-        SparkSession.builder.master("local[*]")
+        session.session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     active.sparkContext.setLogLevel("ERROR")

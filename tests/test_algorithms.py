@@ -19,7 +19,8 @@ from tillflow.sources.tables import retail_lines
 
 def test_a_sliced_scan_equals_a_window(spark, tight_limits):
     draw = random.Random(1)
-    rows = [(draw.choice(["a", str(n), None]), n, draw.choice([None, -3, 1, n])) for n in range(200)]
+    keys = [draw.choice(["a", str(n), None]) for n in range(200)]
+    rows = [(key, n, draw.choice([None, -3, 1, n])) for n, key in enumerate(keys)]
     values = spark.createDataFrame(rows, "key string, position int, value int")
 
     def scanned(scan, *slices):

@@ -7,6 +7,7 @@ from tillflow.cli import main
 from tillflow.operators import kpis
 from tillflow.plans.catalog import PLANS
 from tillflow.sources import folders, tables
+from tillflow.streaming import monitors
 
 
 def run(command):
@@ -35,6 +36,15 @@ def test_a_stop_file_ends_the_stream(spark, tmp_path, awkward_dir):
     assert spark.streams.active == []
 
 
+def test_all_monitors_run_side_by_side(spark, tmp_path, awkward_dir):
+    source = f"--landed {awkward_dir}/invoice_messages.parquet --max-batch-bytes 1"
+    names = " ".join(monitors.NAMES)
+    run(f"watch {names} {source} --data-dir {awkward_dir} --output {tmp_path} --once")
+    for name in monitors.NAMES:
+        assert list((tmp_path / name).rglob("part-*"))
+        assert (tmp_path / "checkpoints" / name / "commits" / "1").exists()
+
+
 def test_backfill_of_some_days(spark, tmp_path, awkward_dir):
     days = "--since 2023-12-14 --before 2023-12-16"
     run(f"backfill --data-dir {awkward_dir} --output {tmp_path} {days}")

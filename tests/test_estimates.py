@@ -51,7 +51,8 @@ def test_order_value_percentiles(spark, data_dir):
         GROUP BY opens ORDER BY opens"""
     )
     estimates = rows_of(monitoring.approx_order_value_stream(spark, data_dir))
-    for (start, orders, *percentiles), (opens, costs) in zip(estimates, exact.fetchall(), strict=True):
+    for estimate, (opens, costs) in zip(estimates, exact.fetchall(), strict=True):
+        start, orders, *percentiles = estimate
         values = [float(cost) for cost in costs]
         assert (start, orders) == (opens, len(values))
         for share, value in zip((0.5, 0.95), percentiles):
@@ -67,7 +68,8 @@ def test_heavy_products(spark, data_dir):
         FROM retail_lines WHERE stockcode IS NOT NULL AND invoicedate IS NOT NULL
         GROUP BY first_day, stockcode"""
     )
-    estimates = {row[:3]: row[3] for row in rows_of(products.approx_heavy_products(spark, data_dir))}
+    heavy = products.approx_heavy_products(spark, data_dir)
+    estimates = {row[:3]: row[3] for row in rows_of(heavy)}
     for month, code, month_lines, lines in exact.fetchall():
         estimate = estimates.pop((month, code, month_lines), None)
         if estimate is None:

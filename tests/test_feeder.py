@@ -31,7 +31,8 @@ def ledger(spark, tmp_path):
 
 
 def costs(assembled):
-    rows = rows_of(invoices.enrich(assembled).select("invoice_no", "type", "timestamp", "total_cost"))
+    enriched = invoices.enrich(assembled)
+    rows = rows_of(enriched.select("invoice_no", "type", "timestamp", "total_cost"))
     return [float(row[-1]) for row in rows]
 
 
@@ -105,7 +106,8 @@ def test_kafka_options():
 
 
 def test_records_have_the_shapes_of_the_kafka_connector(spark):
-    records = spark.createDataFrame([(b"1", b"{}", None), (b"2", b"{}", 9)], schemas.INVOICE_RECORDS)
+    rows = [(b"1", b"{}", None), (b"2", b"{}", 9)]
+    records = spark.createDataFrame(rows, schemas.INVOICE_RECORDS)
     outgoing = topic.to_kafka_records(records)
     assert rows_of(outgoing) == [
         (b"1", b"{}", None),

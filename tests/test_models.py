@@ -86,7 +86,8 @@ def test_return_risk(spark, data_dir, has_patterns):
         avg(returned) FILTER (invoicedate < '2024-01-01') OVER (PARTITION BY stockcode),
         avg(returned) FILTER (invoicedate < '2024-01-01') OVER ()) AS product_rate
     FROM purchases QUALIFY date_trunc('month', invoicedate) = '2024-02-01'"""
-    assert_matches_sql(result.drop("risk"), f"SELECT * EXCLUDE product_rate FROM ({facts})", data_dir)
+    outcomes = f"SELECT * EXCLUDE product_rate FROM ({facts})"
+    assert_matches_sql(result.drop("risk"), outcomes, data_dir)
     mine, simple = as_pandas(result), duck(data_dir).sql(facts).df()
     assert mine.risk.between(0, 1).all()
     if has_patterns:
@@ -106,7 +107,8 @@ def test_repeat_purchase(spark, data_dir, has_patterns):
     if has_patterns:
         by_recency = area_under_curve(mine.last_order, mine.ordered_again)
         assert area_under_curve(mine.probability, mine.ordered_again) >= by_recency
-        assert ((mine.probability - mine.ordered_again) ** 2).mean() < mine.ordered_again.var(ddof=0)
+        by_constant = mine.ordered_again.var(ddof=0)
+        assert ((mine.probability - mine.ordered_again) ** 2).mean() < by_constant
 
 
 def test_recommendations(spark, data_dir, has_patterns):
@@ -178,7 +180,8 @@ def test_later_rows_change_no_prediction(spark, predict):
 
 def test_later_returns_change_no_risk(spark, any_limits):
     def risks(lines):
-        return rows_of(return_risk.score_purchases(lines, JANUARY, FEBRUARY, MARCH).drop("returned"))
+        scored = return_risk.score_purchases(lines, JANUARY, FEBRUARY, MARCH)
+        return rows_of(scored.drop("returned"))
 
     lines = retail_lines(spark, sample_dir("sf0.001"))
     assert risks(lines) == risks(lines.where("invoicedate < '2024-02-01' OR quantity > 0"))
@@ -187,7 +190,8 @@ def test_later_returns_change_no_risk(spark, any_limits):
 
 
 def test_planted_errors_are_picked_out_with_their_reason(spark):
-    history = frame(spark, "invoice_archive", [archived(quantity=2 ** (n % 9)) for n in range(3000)])
+    normal = [archived(quantity=2 ** (n % 9)) for n in range(3000)]
+    history = frame(spark, "invoice_archive", normal)
     sent = messages(
         payload(items=[item(2.5, 4)]),
         payload(items=[item(250, 1)]),

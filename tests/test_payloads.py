@@ -71,7 +71,8 @@ REASONS = [
 
 
 def reasons(spark, texts, schema=schemas.INVOICE):
-    inspected = invoices.inspect_messages(frame(spark, "invoice_messages", messages(*texts)), schema)
+    records = frame(spark, "invoice_messages", messages(*texts))
+    inspected = invoices.inspect_messages(records, schema)
     rows = rows_of(inspected.select("msg_offset", "accepted", "reason"))
     assert all(accepted == (reason is None) for _, accepted, reason in rows)
     return [(text, row[2]) for text, row in zip(texts, rows, strict=True)]
@@ -131,10 +132,11 @@ def test_fields_keep_their_values(spark):
         item(3, 2**31 - 1, None, "NaN"),
         item(1, 1, "é\\", '"NaN" ' + "🎁\\" * 20_000),
     ]
-    text = payload("10:00:00.25", items=entries, number="7").replace(": 3,", ": 99999999999999.9999,")
+    text = payload("10:00:00.25", items=entries, number="7")
+    text = text.replace(": 3,", ": 99999999999999.9999,")
     parsed = invoices.parse_invoices(frame(spark, "invoice_messages", messages(text)))
     lines = invoices.item_lines(parsed)
-    assert rows_of(lines.select("invoice_no", "timestamp").distinct()) == [(None, at("10:00:00.25"))]
+    assert rows_of(parsed.select("invoice_no", "timestamp")) == [(None, at("10:00:00.25"))]
     assert rows_of(lines.select("item_no", "sku", "title", "unit_price", "quantity")) == [
         (1, "71", None, Decimal("0.0001"), -2),
         (2, None, "NaN", Decimal("99999999999999.9999"), 2**31 - 1),

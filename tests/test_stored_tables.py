@@ -9,8 +9,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import EXPORT_HEADER, archived, csv_line, export, frame, item, line
-from tests.builders import messages, payload
+from tests.builders import (
+    EXPORT_HEADER,
+    archived,
+    csv_line,
+    export,
+    frame,
+    item,
+    line,
+    messages,
+    payload,
+)
 from tests.support import at, rows_of
 from tillflow.operators import exports, invoices, kpi_tables, kpis, merges
 from tillflow.schemas import RETAIL_LINES
@@ -76,7 +85,8 @@ def test_any_text_survives_a_csv_record(spark):
     quoting = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     lines = [csv_line([*row[:3], "", "", "", "", row[3]], draw.choice(quoting)) for row in texts]
     parsed = exports.parse_exports(frame(spark, "retail_exports", export("a.csv", *lines)))
-    assert rows_of(parsed.select("line_no", "invoiceno", "stockcode", "description", "country")) == [
+    read = parsed.select("line_no", "invoiceno", "stockcode", "description", "country")
+    assert rows_of(read) == [
         (number, *(text or None for text in row)) for number, row in enumerate(texts, 1)
     ]
 
@@ -104,7 +114,8 @@ def test_merging_exports_again_and_later(spark, tmp_path):
         merges.merge_into_ledger(frame(spark, "retail_exports", rows), ledger, table, quarantine)
         return rows_of(table.read().select(*RETAIL_LINES.names, "source_file"))
 
-    files = export("b", record("1", "5"), record("3"), "junk") + export("c", record("1", "6"), record(""))
+    files = export("b", record("1", "5"), record("3"), "junk")
+    files += export("c", record("1", "6"), record(""))
     merged = merge(files)
     assert [(row[0], row[3], row[8]) for row in merged] == [
         (None, 1, None),
@@ -128,10 +139,11 @@ def test_merging_the_topic_again_and_later(spark, tmp_path):
     table = merges.archive_table(spark, str(tmp_path))
 
     def merge(*payloads):
-        merges.merge_into_archive(frame(spark, "invoice_messages", messages(*payloads)), archive, table)
-        return rows_of(table.read().select("invoice_no", F.col("items")[0]["quantity"], "items.sku"))
+        records = frame(spark, "invoice_messages", messages(*payloads))
+        merges.merge_into_archive(records, archive, table)
+        return rows_of(table.read().select("invoice_no", F.col("items.quantity")[0], "items.sku"))
 
-    sent = [payload(number=number, items=[item(quantity=n)]) for number, n in [(1, 5), (1, 6), (9, 7)]]
+    sent = [payload(number=key, items=[item(quantity=n)]) for key, n in [(1, 5), (1, 6), (9, 7)]]
     merged = merge(*sent)
     assert merged == [(number, n, ["A"]) for number, n in [(1, 6), (2, 1), (3, 1), (4, 1), (9, 7)]]
     assert merge(*sent) == merged
@@ -172,7 +184,8 @@ def test_combining_kpi_folders_checks_them_and_can_be_repeated(spark, awkward_di
     combined = kpi_tables.combine_kpi_folders(spark, *paths).read()
     for scope, rows in (("global", worldwide), ("country", countries)):
         flat = kpis.flatten_window(rows)
-        assert rows_of(combined.where(F.col("scope") == scope).select(flat.columns)) == rows_of(flat)
+        stored = combined.where(F.col("scope") == scope).select(flat.columns)
+        assert rows_of(stored) == rows_of(flat)
 
     countries.where("OPM > 0").limit(1).write.mode("append").json(paths[1])
     with pytest.raises(kpi_tables.KpiMismatchError):

@@ -16,8 +16,15 @@ from tests.support import assert_matches_sql, at, in_order, rows_of
 from tillflow.operators import kpis
 from tillflow.plans import monitoring
 from tillflow.sources import folders, tables
-from tillflow.streaming import app, daily_totals, dashboards, kpi_streams, landing
-from tillflow.streaming import quick_returns, return_streaks
+from tillflow.streaming import (
+    app,
+    daily_totals,
+    dashboards,
+    kpi_streams,
+    landing,
+    quick_returns,
+    return_streaks,
+)
 from tillflow.streaming.outputs import Output, for_each_batch, stop_gracefully
 from tillflow.streaming.replay import AT_ONCE
 

@@ -3,10 +3,11 @@
 import argparse
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
@@ -14,10 +15,12 @@ from tillflow.functions.times import MINUTE, TEN_MINUTES, midnight
 from tillflow.operators import exports, feeder, kpi_tables, kpis, merges
 from tillflow.operators.invoices import archived_invoices
 from tillflow.plans.catalog import PLANS
+from tillflow.session import session_builder
 from tillflow.sources import folders, tables
 from tillflow.sources.topic import FolderTopic, KafkaTopic, Topic
-from tillflow.streaming import app
+from tillflow.streaming import app, monitors
 from tillflow.streaming.kpi_streams import Windowing
+from tillflow.streaming.outputs import run_until
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -32,30 +35,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if getattr(args, "kafka", None) and not args.topic:
         parser.error("--kafka needs --topic")
-    args.job(SparkSession.builder.appName(f"tillflow {args.command}").getOrCreate(), args)
+    args.job(session_builder(f"tillflow {args.command}").getOrCreate(), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print invoice summaries and write both KPI folders until told to stop."""
-    if args.landed:
-        messages = tables.stream_landed_topic(spark, args.landed)
-    else:
-        messages = _topic(args).subscribe(spark)
     intervals = (None, None) if args.once else (args.summary_every, args.kpis_every)
-    stop_file = args.stop_file or f"{args.output}/stop"
-    terminated = threading.Event()
-    usual_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())
-    print(f"To stop after the batches in hand, create {stop_file}")
-    try:
-        app.run_invoice_app(
-            messages,
-            app.AppOutputs.under(args.output, *intervals),
-            lambda: terminated.is_set() or folders.exists(spark, stop_file),
-            Windowing(args.window, args.delay),
-            args.rows,
-        )
-    finally:
-        signal.signal(signal.SIGTERM, usual_handler)
+    outputs = app.AppOutputs.under(args.output, *intervals)
+    windowing = Windowing(args.window, args.delay)
+    with _stop_request(spark, args) as requested:
+        app.run_invoice_app(_messages(spark, args), outputs, requested, windowing, args.rows)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run further streams on the topic, each into a folder of its name, until told to stop."""
+    messages, every = _messages(spark, args), None if args.once else args.every
+    starting = (
+        query
+        for name in args.names
+        for query in monitors.start(name, messages, args.output, every, args.data_dir)
+    )
+    with _stop_request(spark, args) as requested:
+        run_until(starting, requested)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +119,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.landed:
+        return tables.stream_landed_topic(spark, args.landed, args.max_batch_bytes)
+    return _topic(args).subscribe(spark)
+
+
+@contextmanager
+def _stop_request(spark: SparkSession, args: argparse.Namespace) -> Iterator[Callable[[], bool]]:
+    """Yield a test of whether the stop file exists or SIGTERM has come."""
+    stop_file = args.stop_file or f"{args.output}/stop"
+    print(f"To stop after the batches in hand, create {stop_file}", flush=True)
+    terminated = threading.Event()
+    usual_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())
+    try:
+        yield lambda: terminated.is_set() or folders.exists(spark, stop_file)
+    finally:
+        signal.signal(signal.SIGTERM, usual_handler)
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     if args.topic_folder:
         return FolderTopic(args.topic_folder)
@@ -141,8 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     stream = add("stream", _stream, "--output")
-    _add_topic_arguments(stream, allow_landed=True)
-    stream.add_argument("--starting-offsets", default="latest", help="of a first run on Kafka")
+    _add_stream_arguments(stream)
     for name, default, meaning in (
         ("--summary-every", MINUTE, "between printed summaries"),
         ("--kpis-every", TEN_MINUTES, "between KPI files"),
@@ -151,12 +170,18 @@ def _parser() -> argparse.ArgumentParser:
     ):
         text = f"seconds {meaning} (default {default.seconds})"
         stream.add_argument(name, type=_seconds, default=default, metavar="SECONDS", help=text)
-    stream.add_argument("--once", action="store_true", help="work off what is there, then end")
     stream.add_argument("--rows", type=int, default=app.PRINTED_ROWS, help="printed per batch")
-    stream.add_argument("--stop-file", metavar="PATH", help="default: stop in the output folder")
+
+    watch = add("watch", _watch, "--output")
+    _add_stream_arguments(watch)
+    watch.add_argument(
+        "names", nargs="+", choices=monitors.NAMES, metavar="NAME", help="%(choices)s"
+    )
+    watch.add_argument("--every", type=_seconds, default=MINUTE, metavar="SECONDS")
+    watch.add_argument("--data-dir", metavar="PATH", help="for price_check and unusual_invoices")
 
     feed = add("feed", _feed, "--lines")
-    _add_topic_arguments(feed, allow_landed=False)
+    _add_topic_arguments(feed)
     feed.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     feed.add_argument(
         "--conserve-money",
@@ -180,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_topic_arguments(command: argparse.ArgumentParser, allow_landed: bool) -> None:
+def _add_topic_arguments(command: argparse.ArgumentParser, allow_landed: bool = False) -> None:
     where = command.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", metavar="PATH", help="a folder in place of a topic")
@@ -188,3 +213,11 @@ def _add_topic_arguments(command: argparse.ArgumentParser, allow_landed: bool) -
         where.add_argument("--landed", metavar="PATH", help="topic records stored as Parquet")
     command.add_argument("--topic", help="the name of the Kafka topic")
     command.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+
+
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+    _add_topic_arguments(command, allow_landed=True)
+    command.add_argument("--starting-offsets", default="latest", help="of a first run on Kafka")
+    command.add_argument("--max-batch-bytes", type=int, help="of landed files, oldest first")
+    command.add_argument("--once", action="store_true", help="work off what is there, then end")
+    command.add_argument("--stop-file", metavar="PATH", help="default: stop in the output folder")

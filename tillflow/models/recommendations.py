@@ -14,7 +14,6 @@ from tillflow.functions.times import midnight
 from tillflow.operators import baskets, ordered
 from tillflow.operators.customers import customer_orders
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 _NEIGHBOURS = 20
@@ -52,7 +51,7 @@ def _neighbour_votes(history: DataFrame, purchases: DataFrame) -> DataFrame:
     neighbours = Lookup.of(partners.select("stockcode", "partner", "confidence"))
     # With a customer's purchases in one task, their votes are summed before they are shuffled.
     ordinary, hot = split_hot_groups(purchases, ["customerid"])
-    voters = ordinary.repartition(shuffle_partitions(purchases.sparkSession), "customerid")
+    voters = ordinary.repartition("customerid")
     if hot is not None:
         voters = voters.unionByName(hot.drop("group_rows"))
     return neighbours.join(voters, "stockcode").select(

@@ -42,7 +42,7 @@ def score_purchases(
     score_before: date,
     horizon: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """The `risk` of each purchase in the scored period, beside whether it was in fact `returned`."""
+    """The `risk` of each purchase in the scored period, beside whether it was `returned`."""
     if train_before + horizon > score_from:
         raise ValueError("The outcomes of training purchases would reach into the scored period")
     time = F.col("invoicedate")

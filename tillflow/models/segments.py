@@ -89,7 +89,9 @@ def _means(points: DataFrame, segment: Column, previous: Column) -> tuple[Centre
     return {row.segment: row.centre for row in rows}, moved / max(members, 1)
 
 
-def _fill_empty_segments(points: DataFrame, centres: Centres, segments: int) -> tuple[Centres, bool]:
+def _fill_empty_segments(
+    points: DataFrame, centres: Centres, segments: int
+) -> tuple[Centres, bool]:
     """Restart each empty segment at the point farthest from all centres, while there is one."""
     filled = dict(centres)
     for segment in sorted(set(range(segments)) - set(centres)):

@@ -90,7 +90,8 @@ def _traits(invoices: DataFrame, usual_prices: Lookup) -> DataFrame:
         "item_price": ratio("item.unit_price", "usual_price"),
     }
     bands = [_band(value).alias(name) for name, value in traits.items()]
-    return priced.select(*header, *bands).unpivot(header, None, "trait", "band").where(filled("band"))
+    rows = priced.select(*header, *bands).unpivot(header, None, "trait", "band")
+    return rows.where(filled("band"))
 
 
 def _band(value: Column) -> Column:

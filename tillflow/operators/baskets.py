@@ -102,7 +102,7 @@ class Baskets:
             self.products.join(stripes, "product")
             .withColumn("shards", F.ceil(F.col("baskets") / MAX_GROUP_ROWS.value(spark)))
             .withColumn("shard", F.pmod(F.xxhash64("invoiceno"), "shards"))
-            .repartition(shuffle_partitions(spark), "product", "shard")
+            .repartition("product", "shard")
             .withColumn("other", F.explode("stripe"))
             .groupBy("product", "shard", "shards", "other")
             .agg(F.count("*").alias("pair_baskets"))

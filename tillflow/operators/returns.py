@@ -92,7 +92,7 @@ def _spans(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
 
 
 def _overlaps(spans: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
-    """An overlap begins where a span does, and lies in the latest purchase and the latest return."""
+    """An overlap begins where a span does, within the latest purchase and the latest return."""
     returned, start = F.col("returned"), F.col("start")
     covered = F.col("end") - start
     span = F.struct("start", "end", "invoiceno", "invoicedate")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import filled, ratio
 from tillflow.functions.payloads import digest
 from tillflow.operators.skew import split_hot_groups
-from tillflow.session import MAX_GROUP_ROWS, shuffle_partitions
+from tillflow.session import MAX_GROUP_ROWS
 from tillflow.workspace import materialize
 
 MIN_PRODUCTS = 5
@@ -98,14 +98,10 @@ def _candidates(contents: DataFrame) -> DataFrame:
 
     # Hashing in the customer keeps different customers' baskets apart.
     hashes = F.transform("products", lambda product: F.xxhash64("customerid", product))
-    signed = (
-        contents.select("id", hashes.alias("hashes"))
-        .repartition(shuffle_partitions(contents.sparkSession), "id")
-        .select(
-            "id",
-            F.size("hashes").alias("size"),
-            F.explode(F.transform(F.lit(list(range(_SIGNATURES))), signature)).alias("signature"),
-        )
+    signed = contents.select("id", hashes.alias("hashes")).select(
+        "id",
+        F.size("hashes").alias("size"),
+        F.explode(F.transform(F.lit(list(range(_SIGNATURES))), signature)).alias("signature"),
     )
     first, second = _as_side(signed, "a"), _as_side(signed, "b").hint("merge")
     close = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))

@@ -23,7 +23,7 @@ _DAY = timedelta(days=1)
 def rollup(invoices: DataFrame) -> DataFrame:
     """The KPIs per hour, per day and for all time, each per country and worldwide."""
     hours = period_totals(invoices, HOUR, "country").withColumnRenamed("start", "hour")
-    levels = [[*period, *scope] for period in (["hour"], ["day"], []) for scope in (["country"], [])]
+    levels = [["hour", "country"], ["day", "country"], ["country"], ["hour"], ["day"], []]
     level = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day") == 0, "day")
     scope = F.when(F.grouping("country") == 0, "country").otherwise("global")
     totals = (

@@ -175,7 +175,8 @@ def _series(spark: SparkSession, data_dir: str, kpi: Column) -> DataFrame:
 
 
 def _series_sql(kpi: str) -> str:
-    return f"{WITH_TOPIC_INVOICES} SELECT window_start, window_end, {kpi} FROM invoices GROUP BY ALL"
+    return f"""{WITH_TOPIC_INVOICES}
+SELECT window_start, window_end, {kpi} FROM invoices GROUP BY ALL"""
 
 
 KPI_OPM_SQL = _series_sql(f"{ORDERS} AS opm")

@@ -165,7 +165,7 @@ GROUP BY ALL"""
 
 
 def kpi_stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worldwide KPIs as a live run with a ten-minute trigger writes them, late invoices lost."""
+    """The worldwide KPIs of a live run with a ten-minute trigger, which loses late invoices."""
     folder = run_folder(spark, "live_replay")
     output = Output.under(folder, "time_kpi", AT_ONCE)
     landed = invoice_messages(spark, data_dir, spread=False)

@@ -36,11 +36,13 @@ WITH records AS (
     SELECT *, {
         'invoiceno': f[1], 'stockcode': f[2], 'description': f[3],
         'quantity': CASE WHEN regexp_full_match(f[4], '[+-]?\d+') THEN TRY_CAST(f[4] AS INT) END,
-        'invoicedate': CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
+        'invoicedate': CASE
+            WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
             THEN TRY_CAST(f[5] AS TIMESTAMP) END,
         'unitprice': CASE WHEN regexp_full_match(f[6], '[+-]?(\d+\.?|\d*\.\d{1,4}0*)')
             THEN TRY_CAST(f[6] AS DECIMAL(18, 4)) END,
-        'customerid': CASE WHEN regexp_full_match(f[7], '[+-]?\d+') THEN TRY_CAST(f[7] AS BIGINT) END,
+        'customerid': CASE WHEN regexp_full_match(f[7], '[+-]?\d+')
+            THEN TRY_CAST(f[7] AS BIGINT) END,
         'country': f[8]
     } AS line
     FROM records
@@ -116,7 +118,8 @@ MERGE_TOPIC_INTO_ARCHIVE_SQL = f"""{WITH_TOPIC_INVOICES}, incoming AS (
     SELECT struct_pack(invoice_no, country, event_time, invoice_type) AS header, items
     FROM invoice_archive
 ), merged AS (
-    SELECT *, CASE WHEN EXISTS (FROM stored WHERE stored.header IS NOT DISTINCT FROM incoming.header)
+    SELECT *, CASE
+        WHEN EXISTS (FROM stored WHERE stored.header IS NOT DISTINCT FROM incoming.header)
         THEN 'replaced' ELSE 'inserted' END AS action
     FROM incoming
     UNION ALL

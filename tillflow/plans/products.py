@@ -124,7 +124,7 @@ FROM (
 
 
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose price is far from the product's median of the month, such as typing errors."""
+    """The lines priced far from the product's median of the month, such as keying errors."""
     return money_as_double(products.price_outliers(retail_lines(spark, data_dir)))
 
 

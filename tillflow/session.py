@@ -16,6 +16,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A payload that repeats a member is still JSON; the last value counts, as in `from_json`.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Applied unless the session has a value of its own.
+PREFERRED_SETTINGS = {
+    # Lets the row groups of a file of a few megabytes go to different tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A shuffled join splits the partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -41,10 +47,23 @@ MAX_BROADCAST_BYTES = Limit("spark.tillflow.maxBroadcastBytes", 64 * 1024 * 1024
 MAX_BASKET_PRODUCTS = Limit("spark.tillflow.maxBasketProducts", 1_500)
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the helpful settings that cannot be changed once Spark has started."""
+    return (
+        SparkSession.builder.appName(name)
+        # Lets Spark remove the checkpoints of this run that a long stream no longer needs.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        # Recording a Python call site for every column expression slows down building plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+    )
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on. The readers in `sources` call this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

@@ -6,7 +6,7 @@ rename, and a reader takes each date from the last revision that has it. No file
 `superseded` names the folders that a retention policy may remove. One job writes at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,15 +52,16 @@ class DatedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         empty = no_rows(self.spark, self.schema)
-        paths = [
-            versions[-1]
-            for name, versions in self._versions().items()
-            if partitions is None or name in partitions
-        ]
+        paths: dict[str, str] = {}
+        for name, path in self._folders():
+            if partitions is None or name in partitions:
+                paths.setdefault(name, path)
+            if partitions is not None and len(paths) == len(partitions):
+                break
         if not paths:
             return empty
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*empty.columns)
+        return reader.parquet(*paths.values()).select(*empty.columns)
 
     def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that `rows` cover and leave the others alone.
@@ -88,15 +89,15 @@ class DatedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        return [path for versions in self._versions().values() for path in versions[:-1]]
+        current: dict[str, str] = {}
+        return [path for name, path in self._folders() if current.setdefault(name, path) != path]
 
     def _revisions(self) -> list[int]:
         return sorted(map(int, folders.partition_values(self.spark, self.path, "revision")))
 
-    def _versions(self) -> dict[str, list[str]]:
-        versions: dict[str, list[str]] = {}
-        for revision in self._revisions():
+    def _folders(self) -> Iterator[tuple[str, str]]:
+        """The name and path of every partition of every revision, newest first."""
+        for revision in reversed(self._revisions()):
             folder = f"{self.path}/revision={revision}"
             for name in folders.partition_values(self.spark, folder, self.date_column):
-                versions.setdefault(name, []).append(f"{folder}/{self.date_column}={name}")
-        return versions
+                yield name, f"{folder}/{self.date_column}={name}"

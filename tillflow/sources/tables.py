@@ -11,7 +11,7 @@ from tillflow.functions.times import TIME_FORMAT
 from tillflow.session import configure
 from tillflow.sources import folders
 
-# Spark gives a scan task at least 4 MB of a file, so a table below this leaves most cores idle.
+# A table below this has too few row groups for its scan to keep the cores busy.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
@@ -41,12 +41,20 @@ def read_lines_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     return reader.csv(path, timestampFormat=f"{TIME_FORMAT}[.SSSSSS]")
 
 
-def stream_landed_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Topic records that were landed as Parquet at `path`, as a stream that takes up new files."""
+def stream_landed_topic(
+    spark: SparkSession, path: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Topic records that were landed as Parquet at `path`, as a stream that takes up new files.
+
+    All files that are present make one batch, so that none of their records is late. If the files
+    were written in time order, `max_batch_bytes` works a backlog off in smaller batches.
+    """
     parent, separator, name = path.rstrip("/").rpartition("/")
     # A streaming source must be a folder or a pattern; as a pattern, a single file will do too.
     pattern = f"{parent}{separator}{{{name}}}"
     reader = configure(spark).readStream.schema(schemas.INVOICE_MESSAGES)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.option("recursiveFileLookup", True).parquet(pattern)
 
 

@@ -22,6 +22,7 @@ from tillflow.streaming.outputs import (
     Output,
     append_files,
     for_each_batch,
+    large_state,
     small_state,
     write_batch,
 )
@@ -156,7 +157,7 @@ def start_top_products(
         best = top_per_group(products, ["interval_start"], order, count, "sales_rank")
         write_batch(best, output, batch_id)
 
-    return for_each_batch(sales, output, write_best)
+    return for_each_batch(sales, output, write_best, tuning=large_state())
 
 
 def _entries(messages: DataFrame, delay: timedelta) -> DataFrame:

@@ -12,7 +12,7 @@ from tillflow.functions.kpis import invoice_totals
 from tillflow.functions.times import MINUTE, interval
 from tillflow.operators import kpis
 from tillflow.operators.invoices import topic_invoices
-from tillflow.streaming.outputs import Output, append_files, small_state
+from tillflow.streaming.outputs import Output, append_files, large_state, small_state
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def start_deduplicated_kpis(
         "total_cost",
     ).count()
     totals = distinct.groupBy(F.window("window", interval(windowing.length))).agg(*invoice_totals())
-    return append_files(kpis.as_time_kpis(totals), output, "json")
+    return append_files(kpis.as_time_kpis(totals), output, "json", tuning=large_state())
 
 
 def start_clock_guarded_kpis(

@@ -1,7 +1,7 @@
 """Where and how often a stream writes, and how it is started and stopped."""
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
@@ -22,6 +22,7 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
 }
+_WATCH_SECONDS = 0.5
 _POLL_SECONDS = 0.05
 
 
@@ -52,6 +53,16 @@ def small_state(spark: SparkSession) -> dict[str, object]:
     return {"spark.sql.shuffle.partitions": min(partitions, shuffle_partitions(spark))}
 
 
+def large_state() -> dict[str, object]:
+    """Settings for a stream whose state grows with its input, and so must be able to spill."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+
+
 def append_files(
     rows: DataFrame,
     output: Output,
@@ -94,6 +105,24 @@ def write_batch(rows: DataFrame, output: Output, batch_id: int) -> str:
     return target
 
 
+def run_until(starting: Iterable[StreamingQuery], stop_requested: Callable[[], bool]) -> None:
+    """Run streams side by side until they end, one fails, or `stop_requested` says so.
+
+    However the run ends, all of them finish the batch in hand and stop. If `starting` is a
+    generator, that includes the streams it had started before it failed.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        for query in starting:
+            queries.append(query)
+        running = queries
+        while running and not stop_requested():
+            # `awaitTermination` raises the error of a stream that has failed.
+            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+    finally:
+        stop_gracefully(queries)
+
+
 def stop_gracefully(queries: Sequence[StreamingQuery]) -> None:
     """Let each stream finish its batch in hand, then end it. Open windows stay in checkpoints."""
     with ThreadPoolExecutor() as pool:

@@ -2,8 +2,8 @@
 
 The unit of work is a *run*: an optional opening order and the returns that follow it, summarised
 in one row. An invoice is the shortest run, and neighbouring runs join into longer ones. Runs are
-joined within slices of bounded size first; only a slice's first and last run can reach beyond it, so
-a busy country sends two rows a slice to the task that joins the rest.
+joined within slices of bounded size first; only a slice's first and last run can reach beyond it,
+so a busy country sends two rows a slice to the task that joins the rest.
 """
 
 from datetime import timedelta
