@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import awkward_lines, frame, line
-from tests.support import duck, in_order, rows_of, sample_dir
+from tests.support import in_order, rows_of, sample_dir
 from tillflow.operators import itemsets, ordered, product_network, returns
 from tillflow.operators.baskets import Baskets
 from tillflow.operators.similar_baskets import repeat_baskets
@@ -151,36 +151,17 @@ def test_centrality_of_the_sample_ledger(spark, any_limits):
     assert_is_page_rank(rows_of(product_network.product_centrality(lines)), pair_counts(lines))
 
 
-def assert_finds_similar_baskets(found, contents):
-    by_customer, expected = defaultdict(list), set()
-    for customer, invoice, codes in sorted(contents):
-        if len(codes) >= 5:
-            by_customer[customer].append((invoice, set(codes)))
-    for customer, own in by_customer.items():
-        for (first, one), (second, other) in combinations(own, 2):
-            shared, either = len(one & other), len(one | other)
-            if 5 * shared >= 4 * either:
-                expected.add((customer, first, second, shared, shared / either))
-    missed = expected - set(found)
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(missed) <= 0.02 * len(expected) and all(row[-1] < 1 for row in missed)
-    assert any(row[-1] < 1 for row in found)
-
-
-def test_similar_baskets(spark, any_limits):
+def test_similar_baskets_of_every_size(spark, any_limits):
     draw = random.Random(6)
-    contents = [draw.sample("ABCDEFGHIJ", draw.randint(4, 10)) for _ in range(150)]
+    contents = [set(draw.sample("ABCDEFGHIJ", draw.randint(4, 10))) for _ in range(150)]
+    for size in (15, 18, 25, 30, 45, 52, 150, 170):
+        codes = [f"{size}-{number}" for number in range(size)]
+        contents += [set(draw.sample(codes, draw.randint(size * 3 // 4, size))) for _ in range(20)]
+        contents += [set(codes)] * 2 + [set(codes[size // 5 :])] * 2
+    expected = [
+        (first % 2, f"{first:03}", f"{second:03}", len(a & b), len(a & b) / len(a | b))
+        for (first, a), (second, b) in combinations(enumerate(contents), 2)
+        if first % 2 == second % 2 and min(len(a), len(b)) >= 5 and 5 * len(a & b) >= 4 * len(a | b)
+    ]
     found = repeat_baskets(basket_frame(spark, contents, customer=lambda number: number % 2))
-    listed = [(number % 2, f"{number:03}", codes) for number, codes in enumerate(contents)]
-    assert_finds_similar_baskets(rows_of(found), listed)
-
-
-def test_similar_baskets_of_the_sample_ledger(spark):
-    data_dir = sample_dir("sf0.01")
-    contents = duck(data_dir).sql(
-        """SELECT customerid, invoiceno, list(DISTINCT stockcode) FROM retail_lines
-        WHERE customerid + length(invoiceno || stockcode) IS NOT NULL AND quantity > 0
-        GROUP BY ALL"""
-    )
-    found = repeat_baskets(retail_lines(spark, data_dir))
-    assert_finds_similar_baskets(rows_of(found), contents.fetchall())
+    assert rows_of(found) == in_order(expected)

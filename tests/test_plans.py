@@ -23,6 +23,7 @@ WITH_SIZE_CHECKS = [
     "returns_fifo_allocation",
     "bought_together_top5",
     "product_families",
+    "repeat_basket_pairs",
 ]
 
 

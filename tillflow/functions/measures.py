@@ -1,5 +1,6 @@
 """Measures of one invoice or sales line."""
 
+from fractions import Fraction
 from functools import reduce
 from operator import and_
 
@@ -88,3 +89,8 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` as a double; null if `whole` is 0."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether `part` is at least `share` of `whole`, compared exactly."""
+    return part * share.denominator >= whole * share.numerator

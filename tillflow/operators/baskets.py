@@ -38,14 +38,7 @@ class Baskets:
         lines = ordered.select("invoiceno", "stockcode")
         sizes = lines.groupBy("invoiceno").count()
         count, most_lines = sizes.agg(F.count("*"), F.max("count")).first()
-        products = (
-            lines.distinct()
-            .groupBy("stockcode")
-            .agg(F.count("*").alias("baskets"))
-            .orderBy("baskets", "stockcode")
-            .withColumn("product", F.monotonically_increasing_id())
-        )
-        return cls(lines, Lookup.of(products), count, most_lines or 0)
+        return cls(lines, numbered_by_rarity(lines.distinct()), count, most_lines or 0)
 
     def items(self, min_baskets: int) -> DataFrame:
         """The lines of the products that are in at least `min_baskets`, with their numbers."""
@@ -110,6 +103,13 @@ class Baskets:
         )
 
 
+def numbered_by_rarity(rows: DataFrame) -> Lookup:
+    """Each `stockcode`, its rows as `baskets`, and a number `product` that rises with them."""
+    counts = rows.groupBy("stockcode").agg(F.count("*").alias("baskets"))
+    rarest_first = counts.orderBy("baskets", "stockcode")
+    return Lookup.of(rarest_first.withColumn("product", F.monotonically_increasing_id()))
+
+
 def nest(items: DataFrame) -> DataFrame:
     """The sorted `products` of each basket, for baskets whose size is known to be bounded."""
     return items.groupBy("invoiceno").agg(F.sort_array(F.collect_set("product")).alias("products"))

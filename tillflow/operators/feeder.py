@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
@@ -58,18 +58,25 @@ def nest_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     `MAX_GROUP_ROWS` would not fit one value. It comes out as several rows, its parts, each of
     which has the size of the whole group in `split_lines`; in all other rows that is null.
     """
-    items = F.sort_array(F.collect_list(F.struct(*schemas.ITEM.names))).alias("items")
     ordinary, oversized = split_hot_groups(rows, keys)
-    nested = ordinary.groupBy(*keys).agg(items, F.lit(None).cast("long").alias("split_lines"))
-    if oversized is None:
-        return nested
+    nested = ordinary.groupBy(*keys).agg(_items()).withColumn("split_lines", _not_split())
+    return nested if oversized is None else nested.unionByName(_in_parts(oversized, keys))
+
+
+def _items() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*schemas.ITEM.names))).alias("items")
+
+
+def _not_split() -> Column:
+    return F.lit(None).cast("long")
+
+
+def _in_parts(oversized: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Parts go by position, which spreads equal lines too. Materializing fixes the positions.
-    position, max_items = F.col("position"), MAX_GROUP_ROWS.value(rows.sparkSession)
+    position, max_items = F.col("position"), MAX_GROUP_ROWS.value(oversized.sparkSession)
     numbered = materialize(oversized.withColumn("position", F.monotonically_increasing_id()))
-    parts = numbered.groupBy(*keys, position - position % max_items).agg(
-        items, F.max("group_rows").alias("split_lines")
-    )
-    return nested.unionByName(parts.select(*nested.columns))
+    parts = numbered.groupBy(*keys, (position - position % max_items).alias("part"))
+    return parts.agg(_items(), F.max("group_rows").alias("split_lines")).drop("part")
 
 
 def assemble_invoices(lines: DataFrame) -> DataFrame:
@@ -90,9 +97,21 @@ def assemble_by_number(lines: DataFrame) -> DataFrame:
     invoice that has several headers, and a return ends up negated twice;
     `ledger_audits.feeder_distortion` measures the effect. A null number matches no line.
     """
-    nested = nest_items(item_rows(lines).dropna(subset="invoice_no"), ["invoice_no"])
-    joined = invoice_headers(lines).join(nested.hint("merge"), "invoice_no", "left")
-    return joined.withColumn("items", F.coalesce("items", F.array()))
+    numbered = F.col("invoiceno").isNotNull()
+    rows = rename_columns(classify_lines(lines.where(numbered)))
+    ordinary, oversized = split_hot_groups(rows, ["invoice_no"])
+    whole = (
+        ordinary.groupBy("invoice_no")
+        .agg(F.collect_set(F.struct(*HEADER[1:])).alias("headers"), _items())
+        .select("invoice_no", F.inline("headers"), "items")
+    )
+    empty = invoice_headers(lines.where(~numbered)).withColumn("items", F.array())
+    assembled = whole.unionByName(empty).withColumn("split_lines", _not_split())
+    if oversized is None:
+        return assembled
+    parts = _in_parts(oversized.drop(*HEADER[1:], "customerid"), ["invoice_no"])
+    headers = Lookup.of(oversized.select(*HEADER).distinct())
+    return assembled.unionByName(headers.join(parts, "invoice_no"))
 
 
 def invoice_figures(assembled: DataFrame) -> DataFrame:

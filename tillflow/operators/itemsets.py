@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import ratio
+from tillflow.functions.measures import ratio, reaches
 from tillflow.functions.text import join_codes
 from tillflow.operators.baskets import Baskets, after, nest
 from tillflow.operators.skew import Lookup
@@ -47,8 +47,7 @@ class FrequentSets:
             F.col("products")[0].alias("consequent"), F.col("baskets").alias("consequent_baskets")
         )
         confident = splits.join(self.sets.toDF("rest", "rest_baskets"), "rest").where(
-            F.col("baskets") * min_confidence.denominator
-            >= F.col("rest_baskets") * min_confidence.numerator
+            reaches(F.col("baskets"), F.col("rest_baskets"), min_confidence)
         )
         confidence = ratio("baskets", "rest_baskets")
         return confident.join(singles, "consequent").select(

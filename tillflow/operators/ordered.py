@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillflow.functions.measures import reaches
 from tillflow.operators.skew import split_hot_groups
 from tillflow.session import MAX_GROUP_ROWS
 from tillflow.workspace import materialize
@@ -186,7 +187,7 @@ def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFram
 
 def quantile(value: str, share: Fraction) -> Column:
     """Over `value_positions`: the value at position `share` times the group's size, or the next."""
-    reached = F.col("last_position") * share.denominator >= F.col("group_size") * share.numerator
+    reached = reaches(F.col("last_position"), F.col("group_size"), share)
     return F.min(F.when(reached, F.col(value)))
 
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.measures import reaches
 from tillflow.operators.baskets import Baskets, both_ways
 from tillflow.operators.skew import Lookup
 from tillflow.workspace import materialize
@@ -25,7 +26,7 @@ def product_families(
     """
     baskets = Baskets.of(lines)
     either = F.col("baskets") + F.col("partner_baskets") - F.col("pair_baskets")
-    strong = F.col("pair_baskets") * min_overlap.denominator >= either * min_overlap.numerator
+    strong = reaches(F.col("pair_baskets"), either, min_overlap)
     pairs = baskets.named(baskets.pairs(min_baskets)).where(strong)
     links = materialize(pairs.select("stockcode", "partner").toDF("product", "other"))
 

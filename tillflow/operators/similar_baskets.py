@@ -1,10 +1,11 @@
 """Invoices on which one customer ordered nearly the same products.
 
-A marketplace account has far too many baskets to compare them all. Each basket gets a few
-signatures instead, and only baskets that share one are compared, exactly. A signature is the four
-products that come first in one random order, so two baskets share it only if the first four of
-their union lie in both. At a similarity of 0.8 that happens one time in three or more, which over
-sixteen orders misses under 0.2% of the pairs. Equal baskets are never missed.
+A marketplace account has far too many baskets to compare them all, so this is a prefix-filter join
+(Xiao et al., 2008; Wang et al., 2012). With products sorted from rare to common, the first few
+products that two similar baskets share must stand near the front of both, since each has only a
+little *slack*: products that the other lacks. Every way to choose them is a signature, and only
+baskets that share a signature are compared. No pair is missed, and popular products, which would
+bring unrelated baskets together, rarely get into a signature.
 """
 
 from fractions import Fraction
@@ -12,8 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, ratio
+from tillflow.functions.measures import filled, ratio, reaches
 from tillflow.functions.payloads import digest
+from tillflow.operators.baskets import numbered_by_rarity
 from tillflow.operators.skew import split_hot_groups
 from tillflow.session import MAX_GROUP_ROWS
 from tillflow.workspace import materialize
@@ -21,18 +23,19 @@ from tillflow.workspace import materialize
 MIN_PRODUCTS = 5
 MIN_SIMILARITY = Fraction(4, 5)
 
-_SIGNATURES = 16
-_SIGNATURE_PRODUCTS = 4
+# The products in a signature, for pairs whose larger basket is below each size; beyond them, one.
+# More products make fewer false candidates, but too many signatures for a large basket.
+_SIGNATURE_LENGTHS = {15: 5, 25: 4, 45: 3, 150: 2}
 _BASKET = ("customerid", "invoiceno")
 
 
 def repeat_baskets(lines: DataFrame) -> DataFrame:
-    """Pairs of a customer's baskets of `MIN_PRODUCTS` or more that reach `MIN_SIMILARITY`.
+    """All pairs of a customer's baskets of `MIN_PRODUCTS` or more that reach `MIN_SIMILARITY`.
 
     Similarity is Jaccard's: the shared products over the products of either basket.
     """
     ordered = lines.where(filled(*_BASKET, "stockcode") & (F.col("quantity") > 0))
-    items = ordered.select(*_BASKET, "stockcode")
+    items = numbered_by_rarity(ordered).join(ordered, "stockcode").select(*_BASKET, "product")
     ordinary, oversized = split_hot_groups(items, _BASKET)
     if oversized is not None:
         # An invoice with too many lines may still have few enough different products.
@@ -41,92 +44,111 @@ def repeat_baskets(lines: DataFrame) -> DataFrame:
     pairs = _pairs_by_signature(ordinary)
     if oversized is not None:
         pairs = pairs.unionByName(_pairs_with_oversized(items))
-    either = F.col("size_a") + F.col("size_b") - F.col("shared_products")
-    return pairs.where(_reaches(F.col("shared_products"), either)).select(
+    return pairs.select(
         "customerid",
-        F.least("invoice_a", "invoice_b").alias("invoice_a"),
-        F.greatest("invoice_a", "invoice_b").alias("invoice_b"),
-        "shared_products",
-        ratio("shared_products", either).alias("similarity"),
+        F.least("invoiceno_a", "invoiceno_b").alias("invoice_a"),
+        F.greatest("invoiceno_a", "invoiceno_b").alias("invoice_b"),
+        F.col("shared").cast("long").alias("shared_products"),
+        ratio("shared", "either").alias("similarity"),
     )
 
 
-def _reaches(part: Column, whole: Column) -> Column:
-    return part * MIN_SIMILARITY.denominator >= whole * MIN_SIMILARITY.numerator
-
-
 def _pairs_by_signature(items: DataFrame) -> DataFrame:
     """Compare each distinct `content` of a customer once, then name the invoices that have it."""
     baskets = materialize(
         items.groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_set("stockcode")).alias("products"))
+        .agg(F.sort_array(F.collect_set("product")).alias("products"))
         .where(F.size("products") >= MIN_PRODUCTS)
         .withColumn("content", digest(F.to_json(F.struct("customerid", "products"))))
     )
-    distinct = baskets.select("content", "customerid", "products").distinct()
-    contents = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-    compared = _candidates(contents)
-    for side in "ab":
-        compared = compared.join(_as_side(contents, side), f"id_{side}")
+    contents = materialize(
+        baskets.groupBy("content", "customerid", "products")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"id": F.monotonically_increasing_id(), "size": F.size("products")})
+    )
+    compared = _candidates(contents).join(_side(contents, "a"), "id_a")
+    compared = compared.join(_side(contents, "b"), "id_b")
     shared = F.size(F.array_intersect("products_a", "products_b"))
-    sizes = F.size("products_a"), F.size("products_b")
-    similar = compared.where(
-        (F.col("customerid_a") == F.col("customerid_b")) & _reaches(shared, sum(sizes) - shared)
-    ).select("content_a", "content_b", *sizes, shared.cast("long"))
-    copied = baskets.groupBy("content", F.size("products").alias("size")).count().where("count > 1")
-    matches = similar.union(copied.select("content", "content", "size", "size", "size")).toDF(
-        "content_a", "content_b", "size_a", "size_b", "shared_products"
+    similar = _similar(compared.withColumn("shared", shared), "content_a", "content_b")
+    equal = contents.where(F.col("copies") > 1).select("content", "content", "size", "size")
+
+    invoices = baskets.drop("products")
+    named = similar.union(equal).join(_side(invoices, "a"), "content_a")
+    named = named.join(_side(invoices, "b"), "content_b")
+    differ = F.col("content_a") != F.col("content_b")
+    once = differ | (F.col("invoiceno_a") < F.col("invoiceno_b"))
+    return named.where(once & (F.col("customerid_a") == F.col("customerid_b"))).select(
+        F.col("customerid_a").alias("customerid"), "invoiceno_a", "invoiceno_b", "shared", "either"
     )
 
-    first = baskets.select("content", *_BASKET).toDF("content_a", "customerid", "invoice_a")
-    second = baskets.select("content", "invoiceno").toDF("content_b", "invoice_b")
-    once = (F.col("content_a") != F.col("content_b")) | (F.col("invoice_a") < F.col("invoice_b"))
-    named = matches.join(first, "content_a").join(second, "content_b")
-    return named.where(once).drop("content_a", "content_b")
-
-
-def _as_side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
-
 
 def _candidates(contents: DataFrame) -> DataFrame:
-    """The ids of the contents that share a signature and are close enough in size."""
-
-    def signature(order: Column) -> Column:
-        ranks = F.transform("hashes", lambda product: F.xxhash64(order, product))
-        return F.xxhash64(F.slice(F.sort_array(ranks), 1, _SIGNATURE_PRODUCTS))
-
-    # Hashing in the customer keeps different customers' baskets apart.
-    hashes = F.transform("products", lambda product: F.xxhash64("customerid", product))
-    signed = contents.select("id", hashes.alias("hashes")).select(
-        "id",
-        F.size("hashes").alias("size"),
-        F.explode(F.transform(F.lit(list(range(_SIGNATURES))), signature)).alias("signature"),
-    )
-    first, second = _as_side(signed, "a"), _as_side(signed, "b").hint("merge")
-    close = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
+    """The ids of each content and a larger one, close in size, with which it shares a signature."""
+    smaller = _signatures(contents, (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY), 1 / MIN_SIMILARITY)
+    larger = _signatures(contents, 1 - MIN_SIMILARITY, Fraction(1))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
     return (
-        first.join(second, F.col("signature_a") == F.col("signature_b"))
-        .where((F.col("id_a") < F.col("id_b")) & close)
+        _side(smaller, "a")
+        .join(_side(larger, "b").hint("merge"), F.col("signature_a") == F.col("signature_b"))
+        .where(in_order & reaches(size_a, size_b, MIN_SIMILARITY))
         .select("id_a", "id_b")
         .distinct()
     )
 
 
+def _signatures(contents: DataFrame, slack_share: Fraction, growth: Fraction) -> DataFrame:
+    """The signatures for pairs whose larger basket is up to `growth` times a content's size."""
+
+    def share_of_size(share: Fraction) -> Column:
+        return F.floor(F.col("size") * share.numerator / share.denominator).cast("int")
+
+    lengths = F.array(_signature_length(F.col("size")), _signature_length(share_of_size(growth)))
+    rows = contents.withColumn("length", F.explode(F.array_distinct(lengths)))
+    # Even the smallest similar baskets share `MIN_PRODUCTS`.
+    slack = F.least(share_of_size(slack_share), F.col("size") - MIN_PRODUCTS)
+    chosen, last = [], F.lit(-1)
+    for step in range(max(_SIGNATURE_LENGTHS.values())):
+        onward = F.sequence(last + 1, slack + step)
+        choices = F.when(F.col("length") > step, onward).otherwise(F.array(last))
+        rows = rows.withColumn(f"position_{step}", F.explode(choices))
+        last = F.col(f"position_{step}")
+        chosen.append(F.col("products")[last])
+    return rows.select("id", "size", F.xxhash64("customerid", *chosen).alias("signature"))
+
+
+def _signature_length(larger_size: Column) -> Column:
+    options = (F.when(larger_size < size, length) for size, length in _SIGNATURE_LENGTHS.items())
+    return F.coalesce(*options, F.lit(1))
+
+
 def _pairs_with_oversized(items: DataFrame) -> DataFrame:
     """Overlaps of the baskets too large for one array, counted product by product.
 
     Only the few baskets of nearly that size can be similar to them, and only those take part.
     """
-    limit = F.lit(MAX_GROUP_ROWS.value(items.sparkSession))
-    large = items.groupBy(*_BASKET).count().where(_reaches(F.col("count"), limit))
-    large = large.where(F.col("count") >= MIN_PRODUCTS)
-    key = ["customerid", "stockcode"]
-    rows = materialize(items.join(large, list(_BASKET)).select(*key, "invoiceno", "count"))
-    first, second = (rows.toDF(*key, f"invoice_{side}", f"size_{side}") for side in "ab")
-    return (
+    limit, size = F.lit(MAX_GROUP_ROWS.value(items.sparkSession)), F.col("size")
+    sizes = items.groupBy(*_BASKET).agg(F.count("*").alias("size"))
+    large = sizes.where(reaches(size, limit, MIN_SIMILARITY) & (size >= MIN_PRODUCTS))
+    key = ["customerid", "product"]
+    rows = materialize(items.join(large, list(_BASKET)).select(*key, "invoiceno", "size"))
+    first, second = (rows.toDF(*key, f"invoiceno_{side}", f"size_{side}") for side in "ab")
+    pair = ("customerid", "invoiceno_a", "invoiceno_b")
+    overlaps = (
         first.join(second, key)
-        .where((F.col("invoice_a") < F.col("invoice_b")) & (F.greatest("size_a", "size_b") > limit))
-        .groupBy("customerid", "invoice_a", "invoice_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_products"))
+        .where(F.col("invoiceno_a") < F.col("invoiceno_b"))
+        .where(F.greatest("size_a", "size_b") > limit)
+        .groupBy(*pair, "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
     )
+    return _similar(overlaps, *pair)
+
+
+def _similar(overlaps: DataFrame, *names: str) -> DataFrame:
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    kept = overlaps.where(reaches(F.col("shared"), either, MIN_SIMILARITY))
+    return kept.select(*names, "shared", either.alias("either"))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))

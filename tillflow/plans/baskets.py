@@ -98,6 +98,21 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_network.product_centrality(retail_lines(spark, data_dir))
 
 
+REPEAT_BASKET_PAIRS_SQL = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY customerid, invoiceno) AS size
+    FROM (
+        SELECT DISTINCT customerid, invoiceno, stockcode FROM retail_lines
+        WHERE stockcode IS NOT NULL AND quantity > 0
+    ) QUALIFY size >= 5
+)
+SELECT customerid, a.invoiceno AS invoice_a, b.invoiceno AS invoice_b, count(*) AS shared_products,
+    count(*) / (a.size + b.size - count(*)) AS similarity
+FROM items a JOIN items b USING (customerid, stockcode) WHERE a.invoiceno < b.invoiceno
+GROUP BY customerid, invoice_a, invoice_b, a.size, b.size
+HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))"""
+
+
 def repeat_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a customer's invoices with nearly the same products, such as standing orders."""
     return similar_baskets.repeat_baskets(retail_lines(spark, data_dir))
