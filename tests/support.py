@@ -49,8 +49,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = plain(frame.toArrow()), plain(duck(data_dir).sql(sql).to_arrow_table())
     assert actual.schema == expected.schema, f"{actual.schema}\n---\n{expected.schema}"
     for mine, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert mine == theirs or all(map(_close, mine, theirs)), f"{mine} != {theirs}"
-    assert actual.num_rows == expected.num_rows
+        assert mine == theirs or all(map(_close, mine, theirs)), f"{data_dir}: {mine} != {theirs}"
+    assert actual.num_rows == expected.num_rows, data_dir
 
 
 def at(text: str) -> datetime:

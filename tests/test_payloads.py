@@ -23,6 +23,7 @@ REASONS = [
     (VALID, None),
     (f" \n{VALID}\n", None),
     (payload(items=[]), None),
+    (VALID.replace("2.5", "25E-1"), None),
     (payload("10:00:00.000001"), None),
     (payload(number="C7"), None),
     (payload(number=2**70), None),
@@ -67,6 +68,8 @@ REASONS = [
     (payload(items=[item(NAN)]), "bad_item"),
     (payload(items=[item(), item("2.5")]), "bad_item"),
     (payload(items=[item(1e30)]), "bad_item"),
+    (payload(items=[item("9" * 10**6)]), "bad_item"),
+    (VALID.replace("2.5", "1e99999999"), "bad_item"),
 ]
 
 

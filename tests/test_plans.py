@@ -1,5 +1,8 @@
 """Every plan against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import repeat
+
 import pytest
 
 from tests import builders
@@ -36,14 +39,19 @@ def check(spark, name, data_dir):
     assert_matches_sql(PLANS[name].run(spark, data_dir), PLANS[name].sql, data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
+@pytest.fixture(scope="module")
+def sessions(spark, empty_dir):
+    """Separate sessions, so that a plan can run on three sets of tables at once."""
+    # PySpark sets up its callbacks for batch handlers on first use, which is not thread-safe.
+    check(spark, "invoice_summary_stream", empty_dir)
+    return [spark.newSession() for _ in range(3)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables(spark, name, awkward_dir):
-    check(spark, name, awkward_dir)
+def test_sample_awkward_and_empty_tables(sessions, name, awkward_dir, empty_dir):
+    data_dirs = [sample_dir("sf0.01"), awkward_dir, empty_dir]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, sessions, repeat(name), data_dirs))
 
 
 @pytest.mark.parametrize("name", WITH_SIZE_CHECKS)
@@ -51,11 +59,6 @@ def test_hot_groups_and_large_lookups_change_no_result(spark, name, awkward_dir,
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_empty_tables_give_no_estimates(spark, name, empty_dir):
     assert PLANS[name].run(spark, empty_dir).collect() == []

@@ -17,6 +17,11 @@ _END_MARK = "end_of_payload"
 # Everything up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+# A price that is a string, or whose exponent would keep the decimal reader busy for minutes.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ABSURD_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+[eE][+-]?\d{4,}"
+_UNUSABLE_PRICE = rf'"unit_price"(\s*+:\s*+)(?:{_JSON_STRING}|{_ABSURD_NUMBER})'
+
 # How Spark's type names for JSON values other than numbers begin.
 _KIND_BY_TYPE_START = {
     "STRI": "string",
@@ -39,6 +44,12 @@ def replace_bare_nan(text: Column, token: str = "null") -> Column:
     ).otherwise(text)
 
 
+def null_out_non_numbers(text: Column) -> Column:
+    """Put null in place of each bare NaN and unusable price. Most payloads pass as they are."""
+    cleaned = F.regexp_replace(replace_bare_nan(text), _UNUSABLE_PRICE, '"unit_price"$1null ')
+    return F.when(text.contains("NaN") | text.rlike(_UNUSABLE_PRICE), cleaned).otherwise(text)
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of `schema`, each null if unreadable; null unless `text` is one JSON object.
 
@@ -64,13 +75,6 @@ def may_quote(text: Column, field: str) -> Column:
     return text.rlike(rf'"{field}"\s*:\s*"')
 
 
-def prices_are_numbers(text: Column) -> Column:
-    """False if an item's price is a string. Only payloads that might hold one are parsed again."""
-    items = F.from_json(text, "items array<struct<unit_price: double>>", _STRICT_JSON)["items"]
-    all_read = F.forall(items, lambda item: item["unit_price"].isNotNull())
-    return F.when(may_quote(text, "unit_price"), all_read).otherwise(True)
-
-
 def has_item_array(text: Column) -> Column:
     """Whether `items` is an array at all. One entry that is no object makes the typed list null."""
     return F.from_json(text, "items array<string>", _STRICT_JSON)["items"].isNotNull()

@@ -54,7 +54,7 @@ def _inspection(schema: StructType) -> tuple[Column, Column, tuple[Column, ...]]
     accepted = timed & flaw.isNull()
     reason = F.when(timed | flaw.isin("empty", "not_json_object"), flaw).otherwise("bad_timestamp")
     return (
-        payloads.replace_bare_nan(F.col("msg_value").cast("string")),
+        payloads.null_out_non_numbers(F.col("msg_value").cast("string")),
         # Catalyst copies a projection's parse into each later filter, but not a generator's.
         F.inline(F.transform(F.array(payloads.parse_object(text, schema)), fields)),
         (accepted.alias("accepted"), reason.alias("reason")),
@@ -76,10 +76,10 @@ def _structural_flaw(text: Column, invoice: Column, schema: StructType) -> Colum
         items, lambda item: is_complete(item, schema["items"].dataType.elementType)
     )
     return (
-        F.when(complete & ~payloads.may_quote(text, "unit_price"), None)
+        F.when(complete, None)
         .when(text.isNull() | (text == ""), "empty")
         .when(~payloads.is_json_object(text), "not_json_object")
-        .when(_is_priced(items) & payloads.prices_are_numbers(text), None)
+        .when(_is_priced(items), None)
         .when(payloads.has_item_array(text), "bad_item")
         .otherwise("no_items")
     )

@@ -7,7 +7,7 @@ that they touch. A stored row's `action` says what the merge that last wrote it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import month_start
@@ -17,7 +17,7 @@ from tillflow.operators.ordered import top_per_group
 from tillflow.operators.skew import Lookup
 from tillflow.schemas import INVOICE_ARCHIVE, RETAIL_LINES
 from tillflow.sources import folders
-from tillflow.sources.dated_table import DatedTable, partitions_of
+from tillflow.sources.dated_table import DatedTable, partition_name, partitions_of
 from tillflow.sources.tables import read_parquet
 from tillflow.workspace import materialize
 
@@ -53,8 +53,10 @@ def merge_into_archive(messages: DataFrame, archive: DataFrame, table: DatedTabl
     latest = top_per_group(invoices, ARCHIVE_HEADER, list(map(F.desc, ARRIVAL_ORDER)), 1, "rank")
     incoming = materialize(latest.select(*INVOICE_ARCHIVE.names))
     day = F.to_date("event_time")
-    stored = table.read(partitions_of(incoming, day)) if table.exists() else archive
-    table.replace(_replace_by_key(stored, incoming, ARCHIVE_HEADER).withColumn("day", day))
+    days = partitions_of(incoming, day)
+    stored = table.read(days) if table.exists() else archive
+    merged = _replace_by_key(stored, incoming, ARCHIVE_HEADER, partition_name(day).isin(days))
+    table.replace(merged.withColumn("day", day))
 
 
 def merge_into_ledger(
@@ -74,7 +76,7 @@ def merge_into_ledger(
         *RETAIL_LINES.names, F.col("file_name").alias("source_file")
     )
     month = month_start("invoicedate")
-    stored, versions = ledger, offered
+    stored, versions, touched = ledger, offered, []
     if table.exists():
         numbers = Lookup.of(offered.select("invoiceno").distinct())
         known = materialize(numbers.join(table.read(), "invoiceno", "semi"))
@@ -82,23 +84,32 @@ def merge_into_ledger(
         # A correction can move an invoice to another month, and leave the old one empty.
         touched = partitions_of(versions, month)
         stored = table.read(touched)
-    else:
-        touched = []
     winners = versions.groupBy("invoiceno").agg(F.max("source_file").alias("source_file"))
     incoming = offered.join(winners, ["invoiceno", "source_file"], "semi")
-    merged = _replace_by_key(stored, incoming, ["invoiceno"])
+    merged = _replace_by_key(stored, incoming, ["invoiceno"], numbered)
     table.replace(merged.withColumn("month", month), emptied=touched)
 
 
-def _replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`incoming` and the stored rows with other keys. As fields of a struct, nulls are equal."""
+def _replace_by_key(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], may_match: Column
+) -> DataFrame:
+    """`incoming` and the stored rows with other keys. As fields of a struct, nulls are equal.
+
+    If the keys are too many to broadcast, only the stored rows that `may_match` are shuffled.
+    """
     stored, incoming = (side.withColumn("key", F.struct(*keys)) for side in (stored, incoming))
     incoming_keys = Lookup.of(incoming.select("key").distinct())
-    kept = incoming_keys.join(stored, "key", "anti").withColumn("action", F.lit("kept"))
-    found = incoming_keys.join(stored.select("key"), "key", "semi").distinct()
+    if incoming_keys.fits_broadcast:
+        kept = incoming_keys.join(stored, "key", "anti")
+    else:
+        kept = incoming_keys.join(stored.where(may_match), "key", "anti")
+        kept = kept.unionByName(stored.where(~may_match))
+    stored_keys = stored.where(may_match).select("key")
+    found = incoming_keys.join(stored_keys, "key", "semi").distinct()
     replaced = incoming_keys.hinted(found.withColumn("action", F.lit("replaced")))
     applied = incoming.join(replaced, "key", "left").fillna({"action": "inserted"})
-    return kept.unionByName(applied, allowMissingColumns=True).drop("key")
+    merged = kept.withColumn("action", F.lit("kept")).unionByName(applied, allowMissingColumns=True)
+    return merged.drop("key")
 
 
 def _quarantine(unusable: DataFrame, path: str) -> None:
