@@ -194,7 +194,8 @@ def _awkward_messages(draw: random.Random) -> list[dict]:
         partition = draw.randrange(3)
         offsets[partition] += draw.choice([1] * 9 + [2, 30])
         (row,) = messages(value, first_offset=offsets[partition], arrival=str(arrival))
-        rows.append({**row, "msg_partition": partition})
+        key = None if partition == 2 else (None, None, b"till", b"", b"%d" % step)[step % 5]
+        rows.append({**row, "msg_partition": partition, "msg_key": key})
     return rows + messages(payload("23:31:00"), payload("23:31:00", None, [], None, None))
 
 

@@ -10,6 +10,7 @@ from tests.builders import EXPORT_HEADER, frame, line
 from tests.support import at, rows_of
 from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
+from tillflow.session import settings
 from tillflow.sources import tables, topic
 
 LEDGER_CSV = f'''{EXPORT_HEADER}
@@ -105,6 +106,13 @@ def test_kafka_options():
     assert kafka.writer_options()["topic"] == "invoices"
 
 
+def test_the_session_may_name_a_kafka_topic(spark):
+    assert topic.configured_kafka(spark) is None
+    named = {"spark.tillflow.kafka.servers": "broker.invalid", "spark.tillflow.kafka.topic": "try"}
+    with settings(spark, named):
+        assert topic.configured_kafka(spark) == topic.KafkaTopic("broker.invalid", "try", "latest")
+
+
 def test_records_have_the_shapes_of_the_kafka_connector(spark):
     rows = [(b"1", b"{}", None), (b"2", b"{}", 9)]
     records = spark.createDataFrame(rows, schemas.INVOICE_RECORDS)

@@ -3,9 +3,11 @@
 import json
 import random
 import re
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tests.builders import frame, item, line, messages, payload
 from tests.support import at, in_order, rows_of
 from tillflow import schemas
 from tillflow.functions import payloads
-from tillflow.operators import feeder, invoices
+from tillflow.operators import feeder, invoices, topic_audits
 from tillflow.session import settings as spark_settings
 
 VALID = payload(items=[item(2.5, 4)])
@@ -113,7 +115,8 @@ def reason_by_python(text):
     return None if all(usable) else "bad_item"
 
 
-def test_mutated_payloads_are_judged_as_a_strict_parser_judges_them(spark):
+@pytest.fixture(scope="module")
+def mutated():
     draw = random.Random(1)
     tokens = [*'{}[]",:\\\t -.0', "NaN", "null", "true", "\\u", '"x"', "[1]", '{"a":1}', ""]
     original = payload(items=[item(), item(3, 2, 71, NAN)], channel={"app": [1, "v2"]})
@@ -124,11 +127,34 @@ def test_mutated_payloads_are_judged_as_a_strict_parser_judges_them(spark):
             start = draw.randrange(len(pieces) + 1)
             pieces[start : start + draw.choice([0, 0, 1, 1, 3])] = [draw.choice(tokens)]
         texts.append("".join(pieces))
+    return texts
+
+
+def test_mutated_payloads_are_judged_as_a_strict_parser_judges_them(spark, mutated):
     for schema in (schemas.INVOICE, schemas.INVOICE_FOR_KPIS):
-        judged = reasons(spark, texts, schema)
+        judged = reasons(spark, mutated, schema)
         assert [pair for pair in judged if pair[1] != reason_by_python(pair[0])] == []
 
 
+def test_the_fields_of_mutated_payloads_are_those_that_python_finds(spark, mutated):
+    kinds = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    expected = Counter()
+    for text in mutated:
+        if reason_by_python(text) != "not_json_object":
+            document = json.loads(text)
+            entries = document["items"] if isinstance(document.get("items"), list) else []
+            objects = [("", document), *(("items.", e) for e in entries if isinstance(e, dict))]
+            expected.update(
+                {
+                    (prefix + name, kinds.get(type(value), "number"))
+                    for prefix, members in objects
+                    for name, value in members.items()
+                }
+            )
+    usage = topic_audits.field_usage(frame(spark, "invoice_messages", messages(*mutated)))
+    assert {row[:2]: row[2] for row in rows_of(usage)} == expected
+
+
 def test_fields_keep_their_values(spark):
     entries = [
         item(0.0001, -2, 71, NAN),

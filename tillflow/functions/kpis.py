@@ -7,7 +7,7 @@ store and roll up the totals and take ratios last, so that a ratio is right at e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import ratio
+from tillflow.functions.general import ratio
 
 TOTALS = ("orders", "returns", "volume")
 

@@ -14,13 +14,21 @@ from tillflow.functions.times import format_time
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_payload"
 
+# JSON's grammar for a string, and for a number up to its exponent.
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_MANTISSA = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+"
+
 # Everything up to the next NaN that stands outside a string.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
+
+# Everything up to the next string or number that is a value rather than a member's name.
+_UP_TO_VALUE = (
+    rf'\G(?<before>(?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)'
+    rf'(?:(?<quote>"){_STRING_BODY}"|{_MANTISSA}(?:[eE][+-]?\d++)?)'
+)
 
 # A price that is a string, or whose exponent would keep the decimal reader busy for minutes.
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_ABSURD_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+[eE][+-]?\d{4,}"
-_UNUSABLE_PRICE = rf'"unit_price"(\s*+:\s*+)(?:{_JSON_STRING}|{_ABSURD_NUMBER})'
+_UNUSABLE_PRICE = rf'"unit_price"(\s*+:\s*+)(?:"{_STRING_BODY}"|{_MANTISSA}[eE][+-]?\d{{4,}})'
 
 # How Spark's type names for JSON values other than numbers begin.
 _KIND_BY_TYPE_START = {
@@ -104,6 +112,11 @@ def encode_invoice(
     return F.to_json(invoice, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def outline(text: Column) -> Column:
+    """The text with every string value made "0" and every number 0. Errors stay errors."""
+    return F.regexp_replace(text, _UP_TO_VALUE, "${before}${quote}0${quote} ")
+
+
 def value_kind(value: Column) -> Column:
     """The JSON kind of a variant: string, number, boolean, null, array or object."""
     kinds = F.create_map(*(F.lit(word) for pair in _KIND_BY_TYPE_START.items() for word in pair))

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import ORDER, filled, line_type
+from tillflow.functions.general import filled
+from tillflow.functions.measures import ORDER, line_type
 from tillflow.functions.times import midnight
 from tillflow.workspace import materialize
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, ratio
+from tillflow.functions.general import filled, ratio
 from tillflow.functions.times import midnight
 from tillflow.operators import baskets, ordered
 from tillflow.operators.customers import customer_orders

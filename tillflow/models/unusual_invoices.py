@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
-from tillflow.functions.measures import basket_value, filled, ratio
+from tillflow.functions.general import filled, ratio
+from tillflow.functions.measures import basket_value
 from tillflow.operators.invoices import RECORD_ID, item_lines, parse_invoices
 from tillflow.operators.skew import Lookup
 from tillflow.streaming.outputs import Output, for_each_batch, write_batch

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, ratio
+from tillflow.functions.general import filled, ratio
 from tillflow.operators.ordered import top_per_group
 from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.session import MAX_BASKET_PRODUCTS, MAX_GROUP_ROWS, shuffle_partitions

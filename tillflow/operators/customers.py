@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, line_amount, ratio, sum_or_zero
+from tillflow.functions.general import filled, ratio, sum_or_zero
+from tillflow.functions.measures import line_amount
 from tillflow.functions.sketches import distinct_sketch
 from tillflow.functions.times import month_start
 from tillflow.operators.ordered import quantile, value_positions

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions import csv_records
+from tillflow.functions.general import evaluated_once
 from tillflow.operators.skew import Lookup
 from tillflow.schemas import RETAIL_EXPORTS, RETAIL_LINES
 from tillflow.sources import folders
@@ -40,10 +41,8 @@ def parse_exports(exports: DataFrame) -> DataFrame:
             for field in RETAIL_LINES
         )
     )
-    # As generators, the two steps run once a line whatever is later asked about their results.
-    read = records.withColumn("text", F.explode(F.array(split))).withColumn(
-        "value", F.explode(F.array(typed))
-    )
+    read = records.withColumn("text", evaluated_once(split))
+    read = read.withColumn("value", evaluated_once(typed))
     unreadable = reduce(
         or_, ((text[name] != "") & value[name].isNull() for name in RETAIL_LINES.names)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import measures, payloads
+from tillflow.functions.general import sum_or_null
 from tillflow.operators import invoices, kpis
 from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.session import MAX_GROUP_ROWS
@@ -23,6 +24,9 @@ MESSAGE_NAMES = {
 }
 HEADER = ("invoice_no", "country", "timestamp", "type")
 
+# What the KPIs take from an invoice once, however many parts it has.
+_COUNTED = ("timestamp", "is_order", "is_return")
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `type`, which the sign of its quantity decides."""
@@ -129,8 +133,8 @@ def invoice_figures(assembled: DataFrame) -> DataFrame:
     rejoined = lines.groupBy(*HEADER).agg(
         F.count("*").alias("item_count"),
         F.count_distinct("SKU").alias("distinct_skus"),
-        measures.sum_or_null(F.col("quantity")).alias("total_items"),
-        measures.sum_or_null(cost).alias("total_cost"),
+        sum_or_null(F.col("quantity")).alias("total_items"),
+        sum_or_null(cost).alias("total_cost"),
     )
     return whole.unionByName(rejoined)
 
@@ -171,28 +175,37 @@ def run_ledger_to_kpis(
     topic.publish(encode_records(assemble_invoices(lines)))
     messages = topic.read(lines.sparkSession)
     inspected = invoices.enrich(invoices.inspect_messages(messages, schemas.INVOICE_FOR_KPIS))
-    is_part = F.col("split_lines").isNotNull()
-    inspected = materialize(
-        inspected.select(
-            F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
-            F.when(is_part | ~F.col("accepted"), F.col("msg_value")).alias("msg_value"),
-            *("split_lines", "reason", "timestamp", "total_cost", "is_order", "is_return"),
+    may_be_rejected = F.col("split_lines").isNotNull() | ~F.col("accepted")
+    records, verdicts = _judge_whole(
+        materialize(
+            inspected.select(
+                F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
+                F.when(may_be_rejected, F.col("msg_value")).alias("msg_value"),
+                "split_lines",
+                "reason",
+                "total_cost",
+                *_COUNTED,
+            )
         )
     )
-    whole, parts = inspected.where(~is_part), inspected.where(is_part)
+    rejected = records.where(F.col("reason").isNotNull())
+    rejected.select("invoice.msg_key", "reason", "msg_value").write.parquet(rejects_path)
+    kpis.time_kpis(verdicts.where(F.col("reason").isNull())).write.json(kpi_path)
+
 
-    measured = ["timestamp", "is_order", "is_return"]
-    split_invoices = Lookup.of(
-        parts.groupBy("invoice", *measured).agg(
+def _judge_whole(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with the `reason` of their whole invoice, and a row for each invoice."""
+    is_part = F.col("split_lines").isNotNull()
+    whole, parts = records.where(~is_part), records.where(is_part)
+    rejoined = Lookup.of(
+        parts.groupBy("invoice", *_COUNTED).agg(
             F.sum("total_cost").alias("total_cost"), F.max("reason").alias("reason")
         )
     )
-    verdicts = records = whole
-    if split_invoices.rows:
-        verdicts = whole.unionByName(split_invoices.frame, allowMissingColumns=True)
-        reasons = split_invoices.hinted(split_invoices.frame.select("invoice", "reason"))
-        records = whole.unionByName(parts.drop("reason").join(reasons, "invoice"))
-
-    rejected = records.where(F.col("reason").isNotNull())
-    rejected.select("invoice.msg_key", "reason", "msg_value").write.parquet(rejects_path)
-    kpis.time_kpis(verdicts.where(F.col("reason").isNull())).write.json(kpi_path)
+    if rejoined.rows == 0:
+        return records, records
+    reasons = rejoined.hinted(rejoined.frame.select("invoice", "reason"))
+    return (
+        whole.unionByName(parts.drop("reason").join(reasons, "invoice")),
+        whole.unionByName(rejoined.frame, allowMissingColumns=True),
+    )

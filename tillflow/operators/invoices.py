@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions import measures, payloads
+from tillflow.functions.general import filled
 from tillflow.functions.times import parse_time
 from tillflow.session import built_once
 
@@ -114,13 +115,13 @@ def topic_invoices(messages: DataFrame) -> DataFrame:
 
 def archived_invoices(archive: DataFrame) -> DataFrame:
     """The archive rows that have a time and a cost, enriched and named like the topic's."""
-    usable = archive.where(F.col("event_time").isNotNull() & _is_priced(F.col("items")))
+    usable = archive.where(filled("event_time") & _is_priced(F.col("items")))
     return enrich(usable.withColumnsRenamed({"event_time": "timestamp", "invoice_type": "type"}))
 
 
 def archived_orders(archive: DataFrame) -> DataFrame:
     """The `country` and `timestamp` of every archived order that has a time, whatever its items."""
-    orders = archive.where(F.col("invoice_type") == measures.ORDER).dropna(subset="event_time")
+    orders = archive.where(filled("event_time") & (F.col("invoice_type") == measures.ORDER))
     return orders.select("country", F.col("event_time").alias("timestamp"))
 
 

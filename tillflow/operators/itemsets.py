@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import ratio, reaches
+from tillflow.functions.general import ratio, reaches
 from tillflow.functions.text import join_codes
 from tillflow.operators.baskets import Baskets, after, nest
 from tillflow.operators.skew import Lookup

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tillflow import schemas
 from tillflow.functions import measures, payloads
-from tillflow.functions.measures import sum_or_zero
+from tillflow.functions.general import sum_or_zero
 from tillflow.functions.text import is_blank
 from tillflow.functions.times import month_start
 from tillflow.operators.feeder import classify_lines

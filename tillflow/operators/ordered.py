@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import reaches
+from tillflow.functions.general import reaches
 from tillflow.operators.skew import split_hot_groups
 from tillflow.session import MAX_GROUP_ROWS
 from tillflow.workspace import materialize

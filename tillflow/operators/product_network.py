@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import reaches
+from tillflow.functions.general import reaches
 from tillflow.operators.baskets import Baskets, both_ways
 from tillflow.operators.skew import Lookup
 from tillflow.workspace import materialize

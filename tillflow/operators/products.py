@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, line_amount, ratio, sum_or_zero, units
+from tillflow.functions.general import filled, ratio, sum_or_zero
+from tillflow.functions.measures import line_amount, units
 from tillflow.functions.text import clean_text
 from tillflow.functions.times import month_start
 from tillflow.operators import ordered

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, units
+from tillflow.functions.general import filled
+from tillflow.functions.measures import units
 from tillflow.operators import ordered
 from tillflow.operators.ordered import max_before, max_so_far, sum_so_far
 from tillflow.operators.skew import Lookup, split_hot_groups

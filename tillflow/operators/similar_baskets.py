@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import filled, ratio, reaches
+from tillflow.functions.general import filled, ratio, reaches
 from tillflow.functions.payloads import digest
 from tillflow.operators.baskets import numbered_by_rarity
 from tillflow.operators.skew import split_hot_groups

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import payloads
-from tillflow.functions.measures import ratio, sum_or_zero
-from tillflow.functions.times import MINUTE, TEN_MINUTES, period_start
+from tillflow.functions.general import evaluated_once, ratio, sum_or_zero
+from tillflow.functions.measures import basket_value, units
+from tillflow.functions.times import HOUR, MINUTE, TEN_MINUTES, period_start
 from tillflow.operators.invoices import ARRIVAL_ORDER, RECORD_ID, topic_invoices
 from tillflow.operators.ordered import max_before, max_so_far, scan_in_slices, scan_large_groups
 from tillflow.operators.skew import Lookup
@@ -118,31 +119,78 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's share of the topic, and the key that fills most of it.
+
+    A sender that uses one constant key sends everything through one partition, which then sets the
+    pace of every consumer. Records without a key count towards the load but name no key.
+    """
+    keys = messages.groupBy("msg_partition", "msg_key").agg(
+        F.count("*").alias("sent"), sum_or_zero(F.octet_length("msg_value")).alias("bytes")
+    )
+    keyed = F.when(F.col("msg_key").isNotNull(), F.struct(-F.col("sent"), "msg_key", "sent"))
+    partitions = materialize(
+        keys.groupBy("msg_partition").agg(
+            F.sum("sent").alias("records"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.count("msg_key").alias("distinct_keys"),
+            F.min(keyed).alias("busiest"),
+        )
+    )
+    return partitions.select(
+        "msg_partition",
+        "records",
+        ratio("records", partitions.agg(F.sum("records")).scalar()).alias("topic_share"),
+        "payload_bytes",
+        "distinct_keys",
+        payloads.decode(F.col("busiest.msg_key")).alias("busiest_key"),
+        ratio("busiest.sent", "records").alias("busiest_key_share"),
+    )
+
+
+def wrongly_signed_returns(messages: DataFrame) -> DataFrame:
+    """Per hour and country, the returns that carry negative quantities, and the sales they fake.
+
+    The type already makes a return a loss, so a negative quantity turns it into a gain, and net
+    sales come out too high by twice its amount.
+    """
+    returns = topic_invoices(messages).where(F.col("is_return") == 1)
+    quantities = F.col("items.quantity")
+    intended_loss = basket_value(F.transform(quantities, units), F.col("items.unit_price"))
+    hours = returns.groupBy(period_start("timestamp", HOUR).alias("hour_start"), "country").agg(
+        F.count("*").alias("return_count"),
+        F.count_if(F.array_min(quantities) < 0).alias("signed_returns"),
+        F.sum(F.col("total_cost") + intended_loss).alias("overstatement"),
+    )
+    return hours.where(F.col("signed_returns") > 0)
+
+
 def field_usage(messages: DataFrame) -> DataFrame:
     """Each field and kind of value in the payloads that are JSON objects, declared or not.
 
-    Fields are the top-level members and those of the objects in `items`.
+    Fields are the top-level members and those of the objects in `items`. Payloads that differ only
+    in their values are counted together first, so that each outline is taken apart just once.
     """
-    text = F.col("text")
-    objects = messages.select(
-        "broker_time",
-        F.explode(
-            F.array(payloads.replace_bare_nan(payloads.decode(F.col("msg_value")), "0"))
-        ).alias("text"),
-    ).where(payloads.is_json_object(text))
-
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    outline = payloads.outline(F.col("msg_value").cast("string"))
+    outlines = messages.groupBy(outline.alias("outline")).agg(
+        F.count("*").alias("records"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )
+    text = payloads.replace_bare_nan(F.col("outline"), "0")
+    parsed = (
+        outlines.withColumn("text", evaluated_once(text))
+        .where(payloads.is_json_object(F.col("text")))
+        .withColumn("document", evaluated_once(F.try_parse_json("text")))
+    )
     entries = F.try_variant_get("document", "$.items", "array<variant>")
-    parsed = objects.withColumn("document", F.explode(F.array(F.try_parse_json(text))))
     inner = F.transform(F.coalesce(entries, F.array()), lambda entry: _fields_of(entry, "items."))
     fields = F.array_union(_fields_of(F.col("document"), ""), F.flatten(inner))
-    used = parsed.select("broker_time", F.inline(fields))
     return (
-        used.groupBy("field_name", "value_kind")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
-        )
+        parsed.select("records", "first_seen", "last_seen", F.inline(fields))
+        .groupBy("field_name", "value_kind")
+        .agg(F.sum("records").alias("record_count"), *seen)
         .withColumn("declared", F.col("field_name").isin(*DECLARED_FIELDS))
     )
 

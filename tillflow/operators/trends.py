@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import kpis, text
-from tillflow.functions.measures import ratio, sum_or_zero
+from tillflow.functions.general import ratio, sum_or_zero
 from tillflow.functions.times import HOUR, MINUTE, period_start
 from tillflow.operators.kpis import period_totals
 from tillflow.operators.ordered import quantile, scan_in_slices, sum_so_far, value_positions

@@ -74,6 +74,38 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.offset_gaps(invoice_messages(spark, data_dir, spread=False))
 
 
+TOPIC_PARTITION_LOAD_SQL = """
+SELECT msg_partition, count(*) AS records, count(*) / sum(count(*)) OVER () AS topic_share,
+    coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes,
+    count(DISTINCT msg_key) AS distinct_keys,
+    decode(first(msg_key ORDER BY same_key DESC, msg_key)) AS busiest_key,
+    nullif(max(same_key), 0) / count(*) AS busiest_key_share
+FROM (
+    SELECT *, count(msg_key) OVER (PARTITION BY msg_partition, msg_key) AS same_key
+    FROM invoice_messages
+) GROUP BY msg_partition"""
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly records spread over the topic's partitions, and each one's busiest key."""
+    return topic_audits.partition_load(invoice_messages(spark, data_dir, spread=False))
+
+
+SIGNED_RETURN_AUDIT_SQL = f"""{WITH_TOPIC_INVOICES}
+SELECT date_trunc('hour', timestamp) AS hour_start, country, count(*) AS return_count,
+    count(*) FILTER (len(negative) > 0) AS signed_returns,
+    sum(list_sum(list_transform(
+        negative, lambda i: (-2 * i.quantity::BIGINT)::DECIMAL(20, 0) * i.unit_price
+    )))::DOUBLE AS overstatement
+FROM (SELECT *, list_filter(items, lambda i: i.quantity < 0) AS negative FROM invoices)
+WHERE type = 'RETURN' GROUP BY hour_start, country HAVING signed_returns > 0"""
+
+
+def signed_return_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much returns sent with negative quantities inflate each hour's net sales."""
+    return money_as_double(topic_audits.wrongly_signed_returns(invoice_messages(spark, data_dir)))
+
+
 PAYLOAD_FIELD_DRIFT_SQL = f"""{WITH_TOPIC_INVOICES}, objects AS (
     SELECT msg_partition, msg_offset, broker_time, '' AS prefix, doc AS object FROM documents
     UNION ALL

@@ -23,12 +23,15 @@ from tillflow.plans.common import (
 from tillflow.plans.invoices import INVOICE_SUMMARY_SQL
 from tillflow.schemas import MONEY
 from tillflow.sources.tables import invoice_message_stream, invoice_messages, read_json
+from tillflow.sources.topic import FolderTopic, configured_kafka
 from tillflow.streaming import app, kpi_streams
 from tillflow.streaming.kpi_streams import Windowing
-from tillflow.streaming.outputs import Output, stop_gracefully
+from tillflow.streaming.outputs import Output, catch_up, stop_gracefully
 from tillflow.streaming.replay import AT_ONCE, Replay
 from tillflow.workspace import run_folder
 
+_SHORT_TIMER = timedelta(milliseconds=100)
+
 
 def _written(spark: SparkSession, output: Output, schema: str = kpis.TIME_KPI_SCHEMA) -> DataFrame:
     return kpis.flatten_window(read_json(spark, output.path, schema))
@@ -43,6 +46,35 @@ def invoice_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(app.read_summary(spark, output))
 
 
+LIVE_TOPIC_SUBSCRIPTION_SQL = INVOICE_SUMMARY_SQL
+
+
+def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to a topic's end, publish the landed records to it, and return what arrives.
+
+    This is a smoke test for a deployment: the result should be the summary of the landed records.
+    It uses the Kafka topic that the session names, which should be one set aside for testing.
+    Without one, a new folder stands in for the topic and no broker is exercised.
+    """
+    folder = run_folder(spark, "subscription")
+    topic = configured_kafka(spark) or FolderTopic(f"{folder}/topic")
+    records = invoice_messages(spark, data_dir).select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.lit(None).cast("long").alias("split_lines"),
+    )
+    output = Output.under(folder, "summary", _SHORT_TIMER)
+    query = app.start_summary(topic.subscribe(spark), output)
+    try:
+        # The first trigger fixes the offsets from which the stream reads.
+        catch_up([query])
+        topic.publish(records)
+        catch_up([query])
+    finally:
+        stop_gracefully([query])
+    return money_as_double(app.read_summary(spark, output))
+
+
 _CLOSED = f"FROM invoices WHERE window_end <= {WATERMARK} GROUP BY ALL"
 TIME_KPI_STREAM_SQL = f"{WITH_TOPIC_INVOICES} SELECT {TIME_KPIS} {_CLOSED}"
 
@@ -77,7 +109,7 @@ TIMED_KPI_STREAM_SQL = TIME_KPI_STREAM_SQL
 
 def timed_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide KPIs from an unbounded stream on a timer, stopped once it has caught up."""
-    output = Output.under(run_folder(spark, "timed"), "time_kpi", timedelta(milliseconds=100))
+    output = Output.under(run_folder(spark, "timed"), "time_kpi", _SHORT_TIMER)
     query = kpi_streams.start_time_kpis(invoice_message_stream(spark, data_dir), output)
     try:
         query.processAllAvailable()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import measures
+from tillflow.functions.general import sum_or_zero
 from tillflow.operators import exports, kpi_tables, kpis, merges
 from tillflow.operators.invoices import archived_invoices, topic_invoices
 from tillflow.plans.common import (
@@ -102,7 +103,7 @@ def merge_exports_into_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("invoiceno", "action", "source_file")
         .agg(
             F.count("*").alias("line_count"),
-            measures.sum_or_zero(measures.line_amount()).alias("net_amount"),
+            sum_or_zero(measures.line_amount()).alias("net_amount"),
         )
     )
     return money_as_double(invoices)

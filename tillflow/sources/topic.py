@@ -110,3 +110,9 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def configured_kafka(spark: SparkSession) -> KafkaTopic | None:
+    """The topic named by `spark.tillflow.kafka.servers` and `spark.tillflow.kafka.topic`."""
+    servers = spark.conf.get("spark.tillflow.kafka.servers", None)
+    return KafkaTopic(servers, spark.conf.get("spark.tillflow.kafka.topic")) if servers else None

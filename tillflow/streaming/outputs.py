@@ -105,6 +105,13 @@ def write_batch(rows: DataFrame, output: Output, batch_id: int) -> str:
     return target
 
 
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams have processed all input that was there before this call."""
+    # The first wait can be ended by a trigger that looked for input just before it came.
+    for query in [*queries, *queries]:
+        query.processAllAvailable()
+
+
 def run_until(starting: Iterable[StreamingQuery], stop_requested: Callable[[], bool]) -> None:
     """Run streams side by side until they end, one fails, or `stop_requested` says so.
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.times import period_start
 from tillflow.session import settings
 from tillflow.sources import folders, tables
+from tillflow.streaming.outputs import catch_up
 
 # The interval to give the outputs of a replayed stream.
 AT_ONCE = timedelta(0)
@@ -66,16 +67,10 @@ class Replay:
             waiting = folders.partition_values(self._spark, self._waiting, "delivery")
             for number in sorted(map(int, waiting)):
                 self.deliver(number)
-                _catch_up(queries)
+                catch_up(queries)
             with folders.published(self._spark, f"{self._inbox}/end") as staging:
                 self._no_messages.write.parquet(staging)
-            _catch_up(queries)
+            catch_up(queries)
         finally:
             for query in queries:
                 query.stop()
-
-
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    # The first wait can be ended by a trigger that listed the inbox just before the delivery.
-    for query in [*queries, *queries]:
-        query.processAllAvailable()
