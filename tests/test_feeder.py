@@ -12,6 +12,8 @@ from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
 from tillflow.session import settings
 from tillflow.sources import tables, topic
+from tillflow.streaming.kpi_streams import start_time_kpis
+from tillflow.streaming.outputs import Output
 
 LEDGER_CSV = f'''{EXPORT_HEADER}
 100,A,mug,4,2024-01-01 10:00:00,2.50,1,FR
@@ -89,6 +91,17 @@ def test_an_invoice_is_counted_or_rejected_whole(spark, tmp_path, any_limits):
     assert sum(len(json.loads(row.msg_value)["items"]) for row in kept) == 22
 
 
+def test_the_kpi_stream_counts_an_invoice_in_parts_once(spark, tmp_path, tight_limits):
+    lines = [line("1")] * 20 + [line("2", quantity=-1)] * 10 + [line("3", time="10:05:00")]
+    folder = topic.FolderTopic(str(tmp_path / "topic"))
+    feeder.publish_invoices(frame(spark, "retail_lines", lines), folder, conserve_money=True)
+    output = Output.under(str(tmp_path), "kpi", every=None)
+    start_time_kpis(folder.subscribe(spark), output).awaitTermination()
+    assert folder.read(spark).count() > 3
+    written = tables.read_json(spark, output.path, kpis.TIME_KPI_SCHEMA)
+    assert rows_of(written.drop("window")) == [(1, 25.0, 12.5, 0.5)]
+
+
 def test_the_least_quantity_has_an_absolute_value(spark):
     lines = frame(spark, "retail_lines", [line(quantity=-(2**31), price="1")])
     figures = feeder.invoice_figures(feeder.assemble_invoices(lines))
@@ -101,6 +114,7 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "invoices",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
         "minPartitions": "64",
     }
     assert kafka.writer_options()["topic"] == "invoices"
@@ -114,15 +128,19 @@ def test_the_session_may_name_a_kafka_topic(spark):
 
 
 def test_records_have_the_shapes_of_the_kafka_connector(spark):
-    rows = [(b"1", b"{}", None), (b"2", b"{}", 9)]
-    records = spark.createDataFrame(rows, schemas.INVOICE_RECORDS)
-    outgoing = topic.to_kafka_records(records)
-    assert rows_of(outgoing) == [
-        (b"1", b"{}", None),
-        (b"2", b"{}", [{"key": "split_lines", "value": b"9"}]),
-    ]
-    incoming = outgoing.withColumns(
-        {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(at("10:00"))}
+    rows = [(b"1", b"{}", None, False), (b"2", b"{}", 9, False), (b"3", b"{}", 9, True)]
+    outgoing = topic.to_kafka_records(spark.createDataFrame(rows, schemas.INVOICE_RECORDS))
+    whole, _, part = rows_of(outgoing)
+    assert whole == (b"1", b"{}", None)
+    assert {header["key"]: header["value"] for header in part[2]} == {
+        "split_lines": b"9",
+        "continued": b"true",
+    }
+    incoming = topic.from_kafka_records(
+        outgoing.withColumns(
+            {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(at("10:00"))}
+        )
     )
-    schema = topic.from_kafka_records(incoming).schema
+    assert rows_of(incoming.where("continued").select("msg_key")) == [(b"3",)]
+    schema = incoming.drop("continued").schema
     assert schema.simpleString() == schemas.INVOICE_MESSAGES.simpleString()

@@ -42,8 +42,10 @@ class Baskets:
 
     def items(self, min_baskets: int) -> DataFrame:
         """The lines of the products that are in at least `min_baskets`, with their numbers."""
-        numbered = self.products.join(self.lines, "stockcode")
-        return numbered.where(F.col("baskets") >= min_baskets).select("invoiceno", "product")
+        common, products = F.col("baskets") >= min_baskets, self.products
+        if not products.fits_broadcast:
+            products = Lookup.of(products.frame.where(common))
+        return products.join(self.lines, "stockcode").where(common).select("invoiceno", "product")
 
     def pairs(self, min_baskets: int = 3) -> DataFrame:
         """The exact `pair_baskets` of each `product` and higher `other`, from `min_baskets` up.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import measures, payloads
-from tillflow.functions.general import sum_or_null
+from tillflow.functions.general import filled, sum_or_null
 from tillflow.operators import invoices, kpis
 from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.session import MAX_GROUP_ROWS
@@ -24,9 +24,6 @@ MESSAGE_NAMES = {
 }
 HEADER = ("invoice_no", "country", "timestamp", "type")
 
-# What the KPIs take from an invoice once, however many parts it has.
-_COUNTED = ("timestamp", "is_order", "is_return")
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `type`, which the sign of its quantity decides."""
@@ -59,28 +56,34 @@ def nest_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack the item fields of each group of `keys` into an array, `items`, keeping repeats.
 
     Items are sorted, so that a retried task writes the same bytes. A group of more than
-    `MAX_GROUP_ROWS` would not fit one value. It comes out as several rows, its parts, each of
-    which has the size of the whole group in `split_lines`; in all other rows that is null.
+    `MAX_GROUP_ROWS` would not fit one value and comes out as several rows, its parts. Each has the
+    size of the whole group in `split_lines`, and all but the first are `continued`.
     """
     ordinary, oversized = split_hot_groups(rows, keys)
-    nested = ordinary.groupBy(*keys).agg(_items()).withColumn("split_lines", _not_split())
+    nested = as_whole(ordinary.groupBy(*keys).agg(_items()))
     return nested if oversized is None else nested.unionByName(_in_parts(oversized, keys))
 
 
-def _items() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*schemas.ITEM.names))).alias("items")
+def as_whole(rows: DataFrame) -> DataFrame:
+    """Mark each row as a whole invoice rather than a part of one."""
+    return rows.withColumns({"split_lines": F.lit(None).cast("long"), "continued": F.lit(False)})
 
 
-def _not_split() -> Column:
-    return F.lit(None).cast("long")
+def _items() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*schemas.ITEM.names))).alias("items")
 
 
 def _in_parts(oversized: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Parts go by position, which spreads equal lines too. Materializing fixes the positions.
     position, max_items = F.col("position"), MAX_GROUP_ROWS.value(oversized.sparkSession)
     numbered = materialize(oversized.withColumn("position", F.monotonically_increasing_id()))
-    parts = numbered.groupBy(*keys, (position - position % max_items).alias("part"))
-    return parts.agg(_items(), F.max("group_rows").alias("split_lines")).drop("part")
+    start = F.min(position).alias("start")
+    parts = numbered.groupBy(*keys, (position - position % max_items).alias("part")).agg(
+        _items(), F.max("group_rows").alias("split_lines"), start
+    )
+    firsts = Lookup.of(numbered.groupBy(*keys).agg(start, F.lit(False).alias("continued")))
+    marked = parts.join(firsts.hinted(firsts.frame.drop(*keys)), "start", "left")
+    return marked.fillna({"continued": True}).drop("part", "start")
 
 
 def assemble_invoices(lines: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def assemble_by_number(lines: DataFrame) -> DataFrame:
         .select("invoice_no", F.inline("headers"), "items")
     )
     empty = invoice_headers(lines.where(~numbered)).withColumn("items", F.array())
-    assembled = whole.unionByName(empty).withColumn("split_lines", _not_split())
+    assembled = as_whole(whole.unionByName(empty))
     if oversized is None:
         return assembled
     parts = _in_parts(oversized.drop(*HEADER[1:], "customerid"), ["invoice_no"])
@@ -144,7 +147,7 @@ def encode_records(assembled: DataFrame) -> DataFrame:
     return assembled.select(
         F.col("invoice_no").cast("binary").alias("key"),
         payloads.encode_invoice(*map(F.col, HEADER), F.col("items")).alias("value"),
-        "split_lines",
+        *schemas.PART_COLUMNS,
     )
 
 
@@ -154,7 +157,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return messages.select(
         payloads.decode(F.col("msg_key")).alias("msg_key"),
         F.inline(F.array(invoice)),
-        "split_lines",
+        *schemas.PART_COLUMNS,
     )
 
 
@@ -176,36 +179,27 @@ def run_ledger_to_kpis(
     messages = topic.read(lines.sparkSession)
     inspected = invoices.enrich(invoices.inspect_messages(messages, schemas.INVOICE_FOR_KPIS))
     may_be_rejected = F.col("split_lines").isNotNull() | ~F.col("accepted")
-    records, verdicts = _judge_whole(
-        materialize(
-            inspected.select(
-                F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
-                F.when(may_be_rejected, F.col("msg_value")).alias("msg_value"),
-                "split_lines",
-                "reason",
-                "total_cost",
-                *_COUNTED,
-            )
-        )
+    slim = inspected.select(
+        F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
+        F.when(may_be_rejected, F.col("msg_value")).alias("msg_value"),
+        "split_lines",
+        "reason",
+        "timestamp",
+        "total_cost",
+        "is_order",
+        "is_return",
     )
+    records = _share_reasons(materialize(slim))
     rejected = records.where(F.col("reason").isNotNull())
     rejected.select("invoice.msg_key", "reason", "msg_value").write.parquet(rejects_path)
-    kpis.time_kpis(verdicts.where(F.col("reason").isNull())).write.json(kpi_path)
+    kpis.time_kpis(records.where(F.col("reason").isNull())).write.json(kpi_path)
 
 
-def _judge_whole(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records with the `reason` of their whole invoice, and a row for each invoice."""
-    is_part = F.col("split_lines").isNotNull()
-    whole, parts = records.where(~is_part), records.where(is_part)
-    rejoined = Lookup.of(
-        parts.groupBy("invoice", *_COUNTED).agg(
-            F.sum("total_cost").alias("total_cost"), F.max("reason").alias("reason")
-        )
-    )
-    if rejoined.rows == 0:
-        return records, records
-    reasons = rejoined.hinted(rejoined.frame.select("invoice", "reason"))
-    return (
-        whole.unionByName(parts.drop("reason").join(reasons, "invoice")),
-        whole.unionByName(rejoined.frame, allowMissingColumns=True),
-    )
+def _share_reasons(records: DataFrame) -> DataFrame:
+    """Give all parts of an invoice the `reason` for which any of them was rejected."""
+    bad_parts = records.where(filled("split_lines", "reason"))
+    spoiled = Lookup.of(bad_parts.groupBy("invoice").agg(F.max("reason").alias("shared")))
+    if spoiled.rows == 0:
+        return records
+    joined = spoiled.join(records, "invoice", "left")
+    return joined.withColumn("reason", F.coalesce("reason", "shared"))

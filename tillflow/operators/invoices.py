@@ -92,8 +92,15 @@ def parse_invoices(messages: DataFrame, schema: StructType = schemas.INVOICE) ->
 
 
 def enrich(invoices: DataFrame, type_column: str = "type") -> DataFrame:
-    """Add `total_cost`, `total_items`, `is_order` and `is_return` to nested invoices."""
-    return invoices.withColumns(_measures(type_column))
+    """Add `total_cost`, `total_items`, `is_order` and `is_return` to nested invoices.
+
+    Where rows are marked as `continued` parts of an invoice, they add their amounts but no count.
+    """
+    columns = dict(_measures(type_column))
+    if "continued" in invoices.columns:
+        for flag in ("is_order", "is_return"):
+            columns[flag] = F.when(F.col("continued"), 0).otherwise(columns[flag]).cast("tinyint")
+    return invoices.withColumns(columns)
 
 
 @built_once

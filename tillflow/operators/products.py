@@ -191,12 +191,12 @@ def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """The products that fill at least `share` of a month's lines, with estimated counts.
 
     Each task sends one frequent-items sketch a month through the shuffle, however many products
-    there are. The cut is a quarter below `share`, far more than the sketch's error, so no heavy
-    product is missed and a few just short of it may appear.
+    there are. The cut is a quarter below `share`, which is more than the sketch's error, so no
+    heavy product is missed and a few just short of it may appear.
     """
     cut = 0.75 * share
     # The sketch overcounts by at most 3.5 / tracked of a month's lines.
-    listed, tracked = F.lit(int(2 / share)), F.lit(int(100 / share))
+    listed, tracked = F.lit(int(2 / share)), F.lit(int(25 / share))
     most_frequent = F.call_function("approx_top_k", F.col("stockcode"), listed, tracked)
     months = (
         lines.where(filled("stockcode", "invoicedate"))

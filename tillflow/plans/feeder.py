@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import format_time
 from tillflow.operators import feeder, kpis
 from tillflow.plans.common import LINE_AMOUNT, LINE_TYPE, TIME_KPIS, money_as_double
+from tillflow.schemas import PART_COLUMNS
 from tillflow.sources.tables import read_json, read_parquet, retail_lines
 from tillflow.sources.topic import FolderTopic
 from tillflow.workspace import run_folder
@@ -165,7 +166,7 @@ def lines_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def _item_by_item(nested: DataFrame) -> DataFrame:
     """A row per item with its invoice's `item_count`; one row of nulls for an empty invoice."""
     rows = nested.select(
-        *nested.drop("items", "split_lines").columns,
+        *nested.drop("items", *PART_COLUMNS).columns,
         F.coalesce("split_lines", F.size("items")).alias("item_count"),
         F.inline_outer("items"),
     )

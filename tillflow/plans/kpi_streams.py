@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, MINUTE, TEN_MINUTES, period_start
 from tillflow.operators import kpis
+from tillflow.operators.feeder import as_whole
 from tillflow.plans.common import (
     COUNTRY_KPIS,
     ORDERS,
@@ -58,11 +59,8 @@ def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "subscription")
     topic = configured_kafka(spark) or FolderTopic(f"{folder}/topic")
-    records = invoice_messages(spark, data_dir).select(
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
-        F.lit(None).cast("long").alias("split_lines"),
-    )
+    landed = invoice_messages(spark, data_dir).select("msg_key", "msg_value")
+    records = as_whole(landed.toDF("key", "value"))
     output = Output.under(folder, "summary", _SHORT_TIMER)
     query = app.start_summary(topic.subscribe(spark), output)
     try:

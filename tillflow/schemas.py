@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -59,8 +60,12 @@ INVOICE_ARCHIVE = _struct(
     ),
 )
 
-# What the feeder publishes. `split_lines` is null unless the invoice was too long for one record.
-INVOICE_RECORDS = _struct(key=BinaryType(), value=BinaryType(), split_lines=LongType())
+# What the feeder publishes. An invoice too long for one record goes in parts, each of which has the
+# whole's line count in `split_lines`. All parts but the first are `continued`.
+INVOICE_RECORDS = _struct(
+    key=BinaryType(), value=BinaryType(), split_lines=LongType(), continued=BooleanType()
+)
+PART_COLUMNS = ("split_lines", "continued")
 
 ITEM = _struct(SKU=StringType(), title=StringType(), unit_price=PRICE, quantity=IntegerType())
 

@@ -6,10 +6,10 @@ Kafka needs Spark's connector, `org.apache.spark:spark-sql-kafka-0-10_2.13`, on
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import INVOICE_RECORDS
+from tillflow.schemas import INVOICE_RECORDS, PART_COLUMNS
 from tillflow.session import configure
 from tillflow.sources import folders, tables
 
@@ -22,17 +22,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        F.array_contains("headers", _header("continued", F.lit(True))).alias("continued"),
     )
 
 
 def to_kafka_records(records: DataFrame) -> DataFrame:
     """Give the feeder's records the columns that the Kafka connector writes."""
-    split_lines = F.col("split_lines")
-    header = F.struct(
-        F.lit("split_lines").alias("key"), split_lines.cast("string").cast("binary").alias("value")
-    )
-    headers = F.when(split_lines.isNotNull(), F.array(header))
-    return records.select("key", "value", headers.alias("headers"))
+    headers = F.array(*(_header(name, F.col(name)) for name in PART_COLUMNS))
+    is_part = F.col("split_lines").isNotNull()
+    return records.select("key", "value", F.when(is_part, headers).alias("headers"))
+
+
+def _header(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
+            "includeHeaders": "true",
             "minPartitions": str(min_partitions),
             **self.options,
         }
@@ -105,7 +108,7 @@ class FolderTopic:
             F.col("_metadata.file_modification_time").alias("broker_time"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            "split_lines",
+            *PART_COLUMNS,
         )
 
 
