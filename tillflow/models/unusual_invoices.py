@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions.general import filled, ratio
-from tillflow.functions.measures import basket_value
+from tillflow.functions.measures import basket_value, units
 from tillflow.operators.invoices import RECORD_ID, item_lines, parse_invoices
 from tillflow.operators.skew import Lookup
 from tillflow.streaming.outputs import Output, for_each_batch, write_batch
@@ -43,8 +43,9 @@ class InvoiceProfile:
         prices = items.where(filled("sku") & (F.col("unit_price") > 0)).groupBy("sku", "unit_price")
         usual_price = F.max_by("unit_price", F.struct("count", "unit_price")).alias("usual_price")
         usual_prices = Lookup.of(prices.count().groupBy("sku").agg(usual_price))
+        bands = _bands(invoices.select("items"), usual_prices).unpivot([], None, "trait", "band")
         # The range of a decimal holds only a few hundred bands.
-        counts = _traits(invoices.select("items"), usual_prices).groupBy("trait", "band").count()
+        counts = bands.groupBy("trait", "band").count().where(filled("band"))
         histograms: dict[str, dict[int, int]] = {}
         for trait, band, count in counts.collect():
             histograms.setdefault(trait, {})[band] = count
@@ -52,15 +53,13 @@ class InvoiceProfile:
 
     def score(self, invoices: DataFrame, review_from: float = 3.0) -> DataFrame:
         """Score parsed topic invoices. A score of 3 means that one in a thousand is like this."""
-        rarity = F.lit(0.0)
-        for trait, histogram in self.histograms.items():
-            counts = F.map_from_arrays(F.lit(list(histogram)), F.lit(list(histogram.values())))
-            seen = F.coalesce(counts[F.col("band")], F.lit(0))
-            surprise = F.log10((sum(histogram.values()) + 1) / (seen + 1))
-            rarity = F.when(F.col("trait") == trait, surprise).otherwise(rarity)
-        rarest = F.max(F.struct(rarity.alias("score"), F.col("trait").alias("reason")))
-        traits = _traits(invoices.select(*_INVOICE, "items"), self.usual_prices)
-        scored = traits.groupBy(*_INVOICE).agg(rarest.alias("rarest")).select(*_INVOICE, "rarest.*")
+        bands = _bands(invoices.select(*_INVOICE, "items"), self.usual_prices)
+        findings = (
+            F.struct(F.max(self._rarity(trait)).alias("score"), F.lit(trait).alias("reason"))
+            for trait in bands.drop(*_INVOICE).columns
+        )
+        rarest = bands.groupBy(*_INVOICE).agg(F.greatest(*findings).alias("rarest"))
+        scored = rarest.select(*_INVOICE, "rarest.*")
         return scored.withColumn("needs_review", F.col("score") >= review_from)
 
     def start_scoring(self, messages: DataFrame, output: Output) -> StreamingQuery:
@@ -72,27 +71,31 @@ class InvoiceProfile:
         invoices = parse_invoices(messages, schemas.invoice_schema(skip={"title"}))
         return for_each_batch(invoices.select(*_INVOICE, "items"), output, write_scores)
 
+    def _rarity(self, trait: str) -> Column:
+        histogram = self.histograms.get(trait, {_ZERO_BAND: 0})
+        counts = F.map_from_arrays(F.lit(list(histogram)), F.lit(list(histogram.values())))
+        seen = F.coalesce(counts[F.col(trait)], F.lit(0))
+        return F.when(filled(trait), F.log10((sum(histogram.values()) + 1) / (seen + 1)))
 
-def _traits(invoices: DataFrame, usual_prices: Lookup) -> DataFrame:
-    """A row with `trait` and `band` for each trait of each invoice and of each of its items."""
+
+def _bands(invoices: DataFrame, usual_prices: Lookup) -> DataFrame:
+    """A row per item with each trait's band. Only an invoice's first row has the invoice's own."""
     header = invoices.drop("items").columns
-    entries = invoices.withColumns(
-        {
-            "value": basket_value(F.col("items.quantity"), F.col("items.unit_price")),
-            "lines": F.size("items"),
-        }
-    ).select(*header, "value", "lines", F.posexplode_outer("items").alias("position", "item"))
-    priced = usual_prices.join(entries.withColumn("sku", F.col("item.sku")), "sku", "left")
-    once = F.coalesce("position", F.lit(0)) == 0
-    traits = {
-        "invoice_value": F.when(once, F.abs("value")),
-        "line_count": F.when(once, F.col("lines")),
-        "item_quantity": F.abs(F.col("item.quantity").cast("double")),
-        "item_price": ratio("item.unit_price", "usual_price"),
-    }
-    bands = [_band(value).alias(name) for name, value in traits.items()]
-    rows = priced.select(*header, *bands).unpivot(header, None, "trait", "band")
-    return rows.where(filled("band"))
+    value = basket_value(F.col("items.quantity"), F.col("items.unit_price"))
+    entries = (
+        invoices.withColumns({"value": value, "lines": F.size("items")})
+        .select(*header, "value", "lines", F.posexplode_outer("items").alias("position", "item"))
+        .select("*", "item.*")
+        .withColumnRenamed("SKU", "sku")
+    )
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    return usual_prices.join(entries, "sku", "left").select(
+        *header,
+        F.when(is_first, _band(F.abs("value"))).alias("invoice_value"),
+        F.when(is_first, _band(F.col("lines"))).alias("line_count"),
+        _band(units(F.col("quantity"))).alias("item_quantity"),
+        _band(ratio("unit_price", "usual_price")).alias("item_price"),
+    )
 
 
 def _band(value: Column) -> Column:
