@@ -15,6 +15,7 @@ from tillflow.operators.customers import recency_frequency_monetary
 
 _MEASURES = ("recency_days", "frequency", "spend")
 _AXES = tuple(f"scaled_{name}" for name in _MEASURES)
+_MAX_STEPS = 100
 # Squared distances below this are rounding noise.
 _SAME_POINT = 1e-20
 
@@ -42,7 +43,7 @@ def segment_customers(lines: DataFrame, segments: int = 5, max_moving: float = 0
     centres, _ = _means(ranked, band, band)
 
     segment = F.lit(-1)
-    while centres:
+    for _ in range(_MAX_STEPS if centres else 0):
         centres, reseeded = _fill_empty_segments(points, centres, segments)
         nearest = _nearest(centres)["segment"]
         centres, moving = _means(points, nearest, segment)

@@ -31,7 +31,7 @@ def movements(lines: DataFrame) -> DataFrame:
 
 
 def _histories_with_returns(lines: DataFrame) -> DataFrame:
-    """The numbered movements of just those customers and products that have a return."""
+    """The movements with an invoice number, of just the histories that have a return."""
     lines = lines.where(filled("invoiceno"))
     returned = Lookup.of(lines.where(F.col("quantity") < 0).select(*HISTORY).distinct())
     return materialize(movements(returned.join(lines, HISTORY, "semi")))
