@@ -25,7 +25,7 @@ from tillflow.streaming import (
     quick_returns,
     return_streaks,
 )
-from tillflow.streaming.outputs import Output, for_each_batch, stop_gracefully
+from tillflow.streaming.outputs import Output, for_each_batch, stopped_gracefully, supervise
 from tillflow.streaming.replay import AT_ONCE
 
 
@@ -132,11 +132,10 @@ def test_a_graceful_stop_lets_the_batch_in_hand_commit(feed):
         time.sleep(1)
 
     feed.send(sale("10:00:05", 10))
-    query = for_each_batch(feed.stream(), Output.under(str(feed.folder), "out"), slow)
-    while query.isActive and not steps:
-        time.sleep(0.02)
-    stop_gracefully([query])
-    assert not query.isActive
+    with stopped_gracefully() as queries:
+        queries.append(for_each_batch(feed.stream(), Output.under(str(feed.folder), "out"), slow))
+        supervise(queries, lambda: bool(steps))
+    assert not queries[0].isActive
     assert Path(feed.output.checkpoint, "commits", "0").exists()
 
 
@@ -179,15 +178,16 @@ def test_items_land_once_by_day(spark, feed):
     assert sorted(days) == ["2024-01-01", "2024-01-02"]
 
 
+def move_and_die(*arguments, move=folders.move):
+    move(*arguments)
+    raise OSError("made-up crash")
+
+
 @pytest.fixture
 def crash_after_writing(feed, monkeypatch):
     """Run a stream that dies between writing a batch and committing it, then run it again."""
 
     def run(start, *payloads):
-        def move_and_die(*arguments, move=folders.move):
-            move(*arguments)
-            raise OSError("made-up crash")
-
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(folders, "move", move_and_die)
             feed.run(start, *payloads)
@@ -196,6 +196,19 @@ def crash_after_writing(feed, monkeypatch):
     return run
 
 
+def test_the_app_counts_a_batch_once_wherever_it_crashes(spark, feed, monkeypatch):
+    outputs = app.AppOutputs.under(str(feed.folder), None, None)
+    feed.send(sale("10:00:05", 10), sale("10:00:50", 5, country="DE"), sale("10:02:00", 1))
+    # The first crash follows the summary's write and the second that of the subtotals.
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(folders, "move", move_and_die)
+            app.run_invoice_app(feed.stream(), outputs)
+    app.run_invoice_app(feed.stream(), outputs)
+    assert app.read_summary(spark, outputs.summary).count() == 3
+    assert feed.volumes(outputs.time_kpi) == [(at("10:00"), 15)]
+
+
 def test_daily_totals_take_late_invoices_and_no_batch_twice(spark, feed, crash_after_writing):
     start = daily_totals.start_daily_totals
     feed.run(start, sale("10:00:00", 1), sale("10:00:00", 2, country=None), sale("2024-02-01", 4))

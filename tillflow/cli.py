@@ -20,7 +20,7 @@ from tillflow.sources import folders, tables
 from tillflow.sources.topic import FolderTopic, KafkaTopic, Topic
 from tillflow.streaming import app, monitors
 from tillflow.streaming.kpi_streams import Windowing
-from tillflow.streaming.outputs import run_until
+from tillflow.streaming.outputs import stopped_gracefully, supervise
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -50,13 +50,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run further streams on the topic, each into a folder of its name, until told to stop."""
     messages, every = _messages(spark, args), None if args.once else args.every
-    starting = (
-        query
-        for name in args.names
-        for query in monitors.start(name, messages, args.output, every, args.data_dir)
-    )
-    with _stop_request(spark, args) as requested:
-        run_until(starting, requested)
+    with _stop_request(spark, args) as requested, stopped_gracefully() as queries:
+        for name in args.names:
+            queries += monitors.start(name, messages, args.output, every, args.data_dir)
+        supervise(queries, requested)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -66,7 +66,7 @@ class InvoiceProfile:
         """Write a score for each invoice of the stream."""
 
         def write_scores(batch: DataFrame, batch_id: int) -> None:
-            write_batch(self.score(batch), output, batch_id)
+            write_batch(self.score(batch), output.path, batch_id)
 
         invoices = parse_invoices(messages, schemas.invoice_schema(skip={"title"}))
         return for_each_batch(invoices.select(*_INVOICE, "items"), output, write_scores)

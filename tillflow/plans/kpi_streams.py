@@ -1,6 +1,5 @@
 """The streaming application and its KPI streams, run to the end of the landed topic."""
 
-from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +26,10 @@ from tillflow.sources.tables import invoice_message_stream, invoice_messages, re
 from tillflow.sources.topic import FolderTopic, configured_kafka
 from tillflow.streaming import app, kpi_streams
 from tillflow.streaming.kpi_streams import Windowing
-from tillflow.streaming.outputs import Output, catch_up, stop_gracefully
+from tillflow.streaming.outputs import SHORT_TIMER, Output, catch_up, stopped_gracefully
 from tillflow.streaming.replay import AT_ONCE, Replay
 from tillflow.workspace import run_folder
 
-_SHORT_TIMER = timedelta(milliseconds=100)
-
 
 def _written(spark: SparkSession, output: Output, schema: str = kpis.TIME_KPI_SCHEMA) -> DataFrame:
     return kpis.flatten_window(read_json(spark, output.path, schema))
@@ -61,15 +58,13 @@ def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = configured_kafka(spark) or FolderTopic(f"{folder}/topic")
     landed = invoice_messages(spark, data_dir).select("msg_key", "msg_value")
     records = as_whole(landed.toDF("key", "value"))
-    output = Output.under(folder, "summary", _SHORT_TIMER)
-    query = app.start_summary(topic.subscribe(spark), output)
-    try:
+    output = Output.under(folder, "summary", SHORT_TIMER)
+    with stopped_gracefully() as queries:
+        queries.append(app.start_summary(topic.subscribe(spark), output))
         # The first trigger fixes the offsets from which the stream reads.
-        catch_up([query])
+        catch_up(queries)
         topic.publish(records)
-        catch_up([query])
-    finally:
-        stop_gracefully([query])
+        catch_up(queries)
     return money_as_double(app.read_summary(spark, output))
 
 
@@ -107,12 +102,10 @@ TIMED_KPI_STREAM_SQL = TIME_KPI_STREAM_SQL
 
 def timed_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide KPIs from an unbounded stream on a timer, stopped once it has caught up."""
-    output = Output.under(run_folder(spark, "timed"), "time_kpi", _SHORT_TIMER)
-    query = kpi_streams.start_time_kpis(invoice_message_stream(spark, data_dir), output)
-    try:
-        query.processAllAvailable()
-    finally:
-        stop_gracefully([query])
+    output = Output.under(run_folder(spark, "timed"), "time_kpi", SHORT_TIMER)
+    with stopped_gracefully() as queries:
+        queries.append(kpi_streams.start_time_kpis(invoice_message_stream(spark, data_dir), output))
+        catch_up(queries)
     return _written(spark, output)
 
 

@@ -42,7 +42,7 @@ class CarryOver:
         """Run on a stream. The watermark trails the greatest event time by `delay`."""
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            spark, target = batch.sparkSession, batch_folder(output, batch_id)
+            spark, target = batch.sparkSession, batch_folder(output.path, batch_id)
             if folders.exists(spark, target):
                 return
             if batch_id > 0:
@@ -69,7 +69,8 @@ class CarryOver:
         return settled.unionByName(self.finish(carried))
 
     def _carried(self, spark: SparkSession, output: Output, batch_id: int) -> DataFrame:
-        return read_parquet(spark, f"{batch_folder(output, batch_id)}/carried", self.event_schema)
+        folder = batch_folder(output.path, batch_id)
+        return read_parquet(spark, f"{folder}/carried", self.event_schema)
 
 
 def _watermark(events: DataFrame, delay: timedelta) -> Column:

@@ -155,7 +155,7 @@ def start_top_products(
         order = [F.desc("net_sales"), "sku"]
         products = closed.dropna(subset="sku")
         best = top_per_group(products, ["interval_start"], order, count, "sales_rank")
-        write_batch(best, output, batch_id)
+        write_batch(best, output.path, batch_id)
 
     return for_each_batch(sales, output, write_best, tuning=large_state())
 

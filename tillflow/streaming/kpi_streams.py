@@ -28,7 +28,7 @@ def watermarked(invoices: DataFrame, delay: timedelta = MINUTE) -> DataFrame:
     return invoices.withWatermark("timestamp", interval(delay))
 
 
-def append_kpis(rows: DataFrame, output: Output) -> StreamingQuery:
+def _append_kpis(rows: DataFrame, output: Output) -> StreamingQuery:
     """Write the result of a single windowed aggregation as JSON lines.
 
     By default Spark judges lateness by the watermark of one batch earlier, so whether an invoice
@@ -40,21 +40,33 @@ def append_kpis(rows: DataFrame, output: Output) -> StreamingQuery:
     return append_files(rows, output, "json", tuning=tuning)
 
 
+def write_time_kpis(invoices: DataFrame, output: Output, windowing: Windowing) -> StreamingQuery:
+    """Write the worldwide KPIs of a stream of enriched invoices, or of their subtotals."""
+    rows = kpis.time_kpis(watermarked(invoices, windowing.delay), windowing.length)
+    return _append_kpis(rows, output)
+
+
+def write_country_kpis(
+    invoices: DataFrame, output: Output, windowing: Windowing, **labels: object
+) -> StreamingQuery:
+    """The same for each country. `labels` are constants to add to the rows of this run."""
+    rows = kpis.country_kpis(watermarked(invoices, windowing.delay), windowing.length)
+    constants = (F.lit(value).alias(name) for name, value in labels.items())
+    return _append_kpis(rows.select("*", *constants), output)
+
+
 def start_time_kpis(
     messages: DataFrame, output: Output, windowing: Windowing = Windowing()
 ) -> StreamingQuery:
-    """Stream the worldwide KPIs."""
-    invoices = watermarked(topic_invoices(messages), windowing.delay)
-    return append_kpis(kpis.time_kpis(invoices, windowing.length), output)
+    """Stream the worldwide KPIs of the topic."""
+    return write_time_kpis(topic_invoices(messages), output, windowing)
 
 
 def start_country_kpis(
     messages: DataFrame, output: Output, windowing: Windowing = Windowing(), **labels: object
 ) -> StreamingQuery:
-    """Stream each country's KPIs. `labels` are constants to add to the rows of this run."""
-    invoices = watermarked(topic_invoices(messages), windowing.delay)
-    rows = kpis.country_kpis(invoices, windowing.length)
-    return append_kpis(rows.select("*", *(F.lit(v).alias(k) for k, v in labels.items())), output)
+    """Stream each country's KPIs of the topic."""
+    return write_country_kpis(topic_invoices(messages), output, windowing, **labels)
 
 
 def start_deduplicated_kpis(
@@ -91,9 +103,8 @@ def start_clock_guarded_kpis(
     """
     invoices = topic_invoices(messages)
     from_future = F.col("timestamp") > F.col("broker_time") + max_lead
-    trusted = watermarked(invoices.where(~from_future), windowing.delay)
     set_aside = invoices.where(from_future).select(*messages.columns, "timestamp")
     return [
-        append_kpis(kpis.time_kpis(trusted, windowing.length), output),
+        write_time_kpis(invoices.where(~from_future), output, windowing),
         append_files(set_aside, quarantine),
     ]

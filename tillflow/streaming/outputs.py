@@ -1,8 +1,9 @@
 """Where and how often a stream writes, and how it is started and stopped."""
 
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,9 @@ from tillflow.functions.times import TEN_MINUTES, interval
 from tillflow.session import settings, shuffle_partitions
 from tillflow.sources import folders
 
+# An interval for a stream that should follow its input closely.
+SHORT_TIMER = timedelta(milliseconds=100)
+
 # On a mounted file system Spark's default checkpoint manager starts several processes for each
 # rename, and Spark's checksum files only repeat those that Hadoop writes.
 _MOUNTED_CHECKPOINT_SETTINGS = {
@@ -88,14 +92,14 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, output, tuning)
 
 
-def batch_folder(output: Output, batch_id: int) -> str:
+def batch_folder(path: str, batch_id: int) -> str:
     """The folder for what one batch writes."""
-    return f"{output.path}/batch={batch_id}"
+    return f"{path}/batch={batch_id}"
 
 
-def write_batch(rows: DataFrame, output: Output, batch_id: int) -> str:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> str:
     """Write a batch's rows as Parquet, unless an earlier attempt did, and return their folder."""
-    spark, target = rows.sparkSession, batch_folder(output, batch_id)
+    spark, target = rows.sparkSession, batch_folder(path, batch_id)
     if folders.exists(spark, target):
         # A stateful stream saves its state only if the batch is computed.
         rows.write.format("noop").mode("append").save()
@@ -112,28 +116,30 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def run_until(starting: Iterable[StreamingQuery], stop_requested: Callable[[], bool]) -> None:
-    """Run streams side by side until they end, one fails, or `stop_requested` says so.
+def supervise(queries: Sequence[StreamingQuery], done: Callable[[], bool]) -> None:
+    """Wait until the streams have ended or `done` says so. Raise the error of one that fails."""
+    while True:
+        running = [] if done() else [query for query in queries if query.isActive]
+        for query in queries:
+            if error := query.exception():
+                raise error
+        if not running:
+            return
+        running[0].awaitTermination(_WATCH_SECONDS)
+
+
+@contextmanager
+def stopped_gracefully() -> Iterator[list[StreamingQuery]]:
+    """Yield a list for started streams, and end them however the block ends.
 
-    However the run ends, all of them finish the batch in hand and stop. If `starting` is a
-    generator, that includes the streams it had started before it failed.
+    Each finishes its batch in hand first. Open windows stay in the checkpoints.
     """
     queries: list[StreamingQuery] = []
     try:
-        for query in starting:
-            queries.append(query)
-        running = queries
-        while running and not stop_requested():
-            # `awaitTermination` raises the error of a stream that has failed.
-            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+        yield queries
     finally:
-        stop_gracefully(queries)
-
-
-def stop_gracefully(queries: Sequence[StreamingQuery]) -> None:
-    """Let each stream finish its batch in hand, then end it. Open windows stay in checkpoints."""
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(_stop_after_batch, queries))
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(_stop_after_batch, queries))
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
