@@ -105,7 +105,7 @@ def test_loading_adds_only_new_lines(spark, tmp_path):
     ]
 
 
-def test_merging_exports_again_and_later(spark, tmp_path):
+def test_merging_exports_again_and_later(spark, tmp_path, any_limits):
     stored = [line("1"), line("1"), line("2", time="2023-12-01"), line(None, time=None)]
     ledger = frame(spark, "retail_lines", stored)
     table, quarantine = merges.ledger_table(spark, f"{tmp_path}/lines"), f"{tmp_path}/quarantine"
@@ -133,7 +133,7 @@ def test_merging_exports_again_and_later(spark, tmp_path):
     assert [row[4] for row in moved_out_of_december] == [None, *[at("10:00")] * 3]
 
 
-def test_merging_the_topic_again_and_later(spark, tmp_path):
+def test_merging_the_topic_again_and_later(spark, tmp_path, any_limits):
     stored = [archived(1), archived(1), archived(2), archived(3, "2023-12-31"), archived(4, None)]
     archive = frame(spark, "invoice_archive", stored)
     table = merges.archive_table(spark, str(tmp_path))
