@@ -66,7 +66,7 @@ def retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' daily CSV files: a row per text line."""
     path = f"{data_dir}/retail_exports.parquet"
-    return _spread_if_small(read_parquet(spark, path, schemas.RETAIL_EXPORTS), path, "line_no")
+    return spread_if_small(read_parquet(spark, path, schemas.RETAIL_EXPORTS), path, "line_no")
 
 
 def invoice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +78,16 @@ def invoice_messages(spark: SparkSession, data_dir: str, spread: bool = True) ->
     """The landed records of the invoice topic. Jobs that parse no payloads need not `spread`."""
     path = f"{data_dir}/invoice_messages.parquet"
     rows = read_parquet(spark, path, schemas.INVOICE_MESSAGES)
-    return _spread_if_small(rows, path, "msg_offset") if spread else rows
+    return spread_if_small(rows, path, "msg_offset") if spread else rows
 
 
 def invoice_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records of the invoice topic as a stream."""
     path = f"{data_dir}/invoice_messages.parquet"
-    return _spread_if_small(stream_landed_topic(spark, path), path, "msg_offset")
+    return spread_if_small(stream_landed_topic(spark, path), path, "msg_offset")
 
 
-def _spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Hand a table too small to be split to all cores. Larger ones are worked on where they lie."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -9,7 +9,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +37,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of a large `frame` by writing it to the shared folder as Parquet.
+
+    Unlike a checkpoint the table is compressed and can be read by column. Spark releases the
+    shuffles behind it as soon as it is written.
+    """
+    spark = frame.sparkSession
+    path = run_folder(spark, name)
+    with settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
