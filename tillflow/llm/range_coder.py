@@ -16,6 +16,8 @@ _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
 _REFRESH_STEPS = 64
 _MAX_STREAK = 3
+_SITUATIONS = 2 * (_MAX_STREAK + 1) ** 2
+_FULL_CREDIT = 256
 
 MAX_VOCABULARY = 1 << (_FREQUENCY_BITS - 1)
 
@@ -25,15 +27,15 @@ class _Model:
 
     Order 0 is how often each id has come. Orders 1 and 2 each name the id that has been following
     the last id, or the last two, with the length of its winning streak. The weights of the three
-    depend on the streaks and on whether the orders agree, and follow how often each was right.
+    depend on the streaks and on whether the orders agree, and are re-estimated as ids come.
     """
 
     def __init__(self, vocabulary: int, lanes: int):
         self.counts = np.zeros(vocabulary, np.int64)
-        self.wins = np.ones((3, 2 * (_MAX_STREAK + 1) ** 2), np.int64)
+        self.credit = np.full((3, _SITUATIONS), _FULL_CREDIT, np.int64)
         self.tables = [np.zeros(size, np.int32) for size in (vocabulary, 1 << _ORDER_2_SLOT_BITS)]
         self.slots = [np.zeros(lanes, np.int64)] * 2
-        self.unlearned: list[tuple[np.ndarray, np.ndarray]] = []
+        self.unlearned: list[tuple[np.ndarray, ...]] = []
         self.steps = 0
         self._refresh()
 
@@ -75,8 +77,7 @@ class _Model:
         ):
             streak = np.minimum(streak + 2 * hit.view(np.int8) - 1, _MAX_STREAK)
             table[slots] = np.where(streak < 0, ids << 2, (guess << 2) + streak)
-        winner = np.maximum(hits[0].view(np.int8), 2 * hits[1].view(np.int8))
-        self.unlearned.append((ids, self.situation + winner * self.wins.shape[1]))
+        self.unlearned.append((ids, self.situation, *hits))
         pair = (self.slots[0] * MAX_VOCABULARY + ids).view(np.uint64) * 0x9E3779B97F4A7C15
         self.slots = [ids, (pair >> (64 - _ORDER_2_SLOT_BITS)).view(np.int64)]
         self.steps += 1
@@ -86,18 +87,29 @@ class _Model:
     def _refresh(self) -> None:
         """Turn counts into frequencies and weights: often at first, then at a steady pace."""
         if self.unlearned:
-            ids, wins = map(np.concatenate, zip(*self.unlearned))
+            ids, situations, *hits = map(np.concatenate, zip(*self.unlearned))
             self.counts += np.bincount(ids, minlength=len(self.counts))
-            self.wins += np.bincount(wins, minlength=self.wins.size).reshape(self.wins.shape)
+            self.credit += self._credit(ids, situations, hits) - self.credit // 2
             self.unlearned = []
         smoothed = self.counts * 64 + 1
         self.frequencies = smoothed * ((1 << _FREQUENCY_BITS) - len(smoothed)) // smoothed.sum() + 1
         self.below = np.cumsum(self.frequencies) - self.frequencies
         self.id_at = None
-        self.weights = self.wins * ((1 << _WEIGHT_BITS) - 1) // self.wins.sum(axis=0)
+        self.weights = self.credit * ((1 << _WEIGHT_BITS) - 1) // self.credit.sum(axis=0)
         self.weights[0] = (1 << _WEIGHT_BITS) - self.weights[1:].sum(axis=0)
         self.weights[1:] <<= _FREQUENCY_BITS
 
+    def _credit(self, ids: np.ndarray, situations: np.ndarray, hits: list) -> np.ndarray:
+        """Each order's summed share in the probabilities that the ids were given, by situation."""
+        credit = np.zeros_like(self.credit)
+        guessed = np.flatnonzero(hits[0] | hits[1])
+        where = situations[guessed]
+        parts = self.weights[:, where] * [self.frequencies[ids[guessed]], *(h[guessed] for h in hits)]
+        for row, shares in zip(credit[1:], parts[1:] * _FULL_CREDIT // parts.sum(axis=0)):
+            np.add.at(row, where, shares)
+        credit[0] = np.bincount(situations, minlength=_SITUATIONS) * _FULL_CREDIT - credit.sum(axis=0)
+        return credit
+
 
 def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     """The code of one or more ids below `vocabulary`: each lane's length, then each lane's words."""
