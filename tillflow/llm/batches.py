@@ -76,3 +76,8 @@ def rebatch(
 def bytes_of(column: str, per_row: int = 64) -> Weigh:
     """Weigh rows by the size of a text or binary column; `per_row` bounds runs of empty ones."""
     return lambda batch: pc.binary_length(batch[column]).fill_null(0).to_numpy() + per_row
+
+
+def entries_of(column: str, per_row: int = 0) -> Weigh:
+    """Weigh rows by the length of a list column."""
+    return lambda batch: batch[column].value_lengths().to_numpy().astype(np.int64) + per_row
