@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from tillflow.llm import (
     chat_format,
     corpus,
+    decontamination,
     packing,
     quality_rules,
     secret_scan,
     sharding,
+    simhash,
+    substring_dedup,
     token_files,
     url_filters,
 )
+from tillflow.llm.text import total_length
 from tillflow.llm.tokenizing import vocabulary_path
 from tillflow.workspace import run_folder
 
@@ -35,6 +39,23 @@ def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_format.format_chats(corpus.conversations(spark, data_dir))
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    found = decontamination.find_contamination(
+        corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir)
+    )
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 1,024 tokens."""
     return pack(corpus.documents(spark, data_dir)).drop("ids")
@@ -66,6 +87,12 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.ablations(quality_rules.build_ledger(corpus.documents(spark, data_dir)))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(corpus.documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by its host's reputation."""
     pages = corpus.pages(spark, data_dir)
@@ -95,6 +122,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    return substring_dedup.remove_repeats(corpus.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of eight with near equal bytes, and its `slot`: its place there."""
     documents = corpus.documents(spark, data_dir)
