@@ -75,6 +75,11 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[expand_ranges(starts, lengths)], offsets_of(lengths))
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """These rows, then the other's."""
+        offsets = np.append(self.offsets, other.offsets[1:] + len(self.values))
+        return Ragged(np.append(self.values, other.values), offsets)
+
     def to_binary(self) -> pa.Array:
         """Each row as the little-endian bytes of its values."""
         values = np.ascontiguousarray(self.values, self.values.dtype.newbyteorder("<"))

@@ -18,7 +18,9 @@ from tillflow.llm.ragged import Ragged, offsets_of
 
 _REMEMBERED_FRAGMENTS = 1_000_000
 _REMEMBERED_BYTES = 32 << 20
-_FRAGMENTS_PER_CALL = 2_000
+_FRAGMENTS_PER_CALL = 64
+# A rare word to stand between fragments. There is a safe cut on either side of it.
+_DIVIDER = b" q"
 # The word-splitting pattern of vocabularies with word ends. Byte-level ones have theirs built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
@@ -45,6 +47,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._splits_words = _splits_words(json.loads(definition))
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._divider = self._encode_each(pa.array([_DIVIDER])).values
         self._known = pa.array([], pa.binary())
         self._known_ids = self._encode_each(self._known)
 
@@ -62,16 +65,34 @@ class Encoder:
         is_new = rows < 0
         rows[is_new] = len(self._known) + np.arange(np.count_nonzero(is_new))
         new = fragments.dictionary.filter(is_new)
-        known, added = self._known_ids, self._encode_each(new)
-        table = Ragged(
-            np.concatenate([known.values, added.values]),
-            np.concatenate([known.offsets, added.offsets[1:] + len(known.values)]),
-        )
+        table = self._known_ids.followed_by(self._encode_fragments(new))
         if len(table) <= _REMEMBERED_FRAGMENTS and table.values.nbytes <= _REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
         ids = table.take(rows[fragments.indices.to_numpy()])
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
 
+    def _encode_fragments(self, fragments: pa.Array) -> Ragged:
+        """A call of the tokenizer costs more than a word, so most fragments go in joined runs."""
+        data = Ragged.from_binary(fragments)
+        opens_safely = np.isin(data.values[data.offsets[:-1]], list(b" \n.,"))
+        joinable = np.flatnonzero(opens_safely & _ends_visible(data.values)[data.offsets[1:] - 1])
+        if len(self._divider) != 1 or not len(joinable):
+            return self._encode_each(fragments)
+        bounds = np.append(np.arange(0, len(joinable), _FRAGMENTS_PER_CALL), len(joinable))
+        divided = pc.binary_join_element_wise(fragments.take(joinable), b"", _DIVIDER)
+        runs = self._encode_each(pc.binary_join(Ragged(divided, bounds).to_lists(), b""))
+
+        # A run in which some fragment has the divider's id itself cannot be taken apart.
+        dividers = np.diff(offsets_of(runs.values == self._divider)[runs.offsets])
+        is_sound = dividers == np.diff(bounds)
+        ids = runs.take(np.flatnonzero(is_sound)).values
+        ends = np.flatnonzero(ids == self._divider)
+        joined = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        is_left = np.ones(len(data), bool)
+        is_left[joinable[np.repeat(is_sound, np.diff(bounds))]] = False
+        every = joined.followed_by(self._encode_each(fragments.filter(is_left)))
+        return every.take(np.argsort(np.argsort(is_left, kind="stable"), kind="stable"))
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, np.uint32)], []
         for first in range(0, len(texts), _FRAGMENTS_PER_CALL):
@@ -122,12 +143,16 @@ def _safe_cuts(data: Ragged) -> np.ndarray:
     """
     text = data.values
     is_letter = ((text | 0x20) - ord("a")) < 26
-    ends_visible = (text - ord("!")) < 94
-    # No character of two bytes with a lead from C3 on is white space.
-    ends_visible[1:] |= (text[:-1] - 0xC3) < 29
     is_gap = (text == ord(" ")) | (text == ord("\n"))
     is_stop = (text == ord(".")) | (text == ord(","))
     is_cut = np.zeros(len(text) + 1, bool)
-    is_cut[1:-1] = (ends_visible[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:])
+    is_cut[1:-1] = (_ends_visible(text)[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:])
     is_cut[data.offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _ends_visible(text: np.ndarray) -> np.ndarray:
+    """Marks bytes that end a character known not to be white space: ASCII, or two bytes from C3."""
+    marks = (text - ord("!")) < 94
+    marks[1:] |= ((text[:-1] - 0xC3) < 29) & (text[1:] > 127)
+    return marks
