@@ -31,7 +31,7 @@ RULES = {
     "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
     "few_letters": "100 * n_letters < 60 * word_chars",
     "shouting": "100 * n_capitals > 50 * n_letters",
-    "insults": "n_blocked_words >= 2 AND 1000 * n_blocked_words > 5 * n_words",
+    "insults": "1000 * n_blocked_words > 4 * n_words",
 }
 
 
@@ -58,8 +58,8 @@ class Policy:
 BASE_POLICY = Policy(1, fatal=("too_few_words", "repeated_phrases"))
 CURRENT_POLICY = Policy(
     2,
-    fatal=(*BASE_POLICY.fatal, "many_symbols", "duplicate_lines", "shouting", "insults"),
-    minor=("odd_word_length", "few_letters"),
+    fatal=(*BASE_POLICY.fatal, "many_symbols", "shouting", "insults"),
+    minor=("odd_word_length", "duplicate_lines", "few_letters"),
     tolerated=1,
 )
 POLICIES = (BASE_POLICY, CURRENT_POLICY)
