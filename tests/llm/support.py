@@ -14,7 +14,7 @@ from tests.support import sample_dir
 CLASHING_NAMES = (
     *("size", "shard", "slot", "position", "part", "start", "end", "length", "offset", "pool"),
     *("ids", "data", "origin", "spans", "words", "items", "kept", "failures", "n_words", "count"),
-    *("document", "order", "fingerprint", "component_id", "text_hash", "host", "site", "bad"),
+    *("document", "order", "fingerprint", "component_id", "text_hash", "host", "site", "rule"),
     *("_group", "_slice", "group_rows", "a.b", "with space"),
 )
 
@@ -25,7 +25,7 @@ AWKWARD_TEXTS = [
     "one",
     "One two THREE",
     "ÄÖ äö İ ß nbsp   \u0085 ΟΔΟΣ. é, 日本語 \U0001f600 \x00 it's  <|endoftext|>",
-    "a" * 700,
+    "z" * 700,
     "again and " * 90,
     "line\r\nline\r\n\n\n \nline\nline",
 ]

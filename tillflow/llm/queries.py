@@ -93,6 +93,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+URL_RULE_VERDICTS_SQL = """
+WITH rules (verdict, rule_host, rule_path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), rests AS (
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest FROM pages
+), parts AS (
+    SELECT page_id, split_part(split_part(rest, '#', 1), '?', 1) AS address,
+        translate(split_part(address, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz') AS host,
+        address[len(host) + 1:] AS path
+    FROM rests
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY len(rule) DESC) = 1"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by its host's reputation."""
     pages = corpus.pages(spark, data_dir)
