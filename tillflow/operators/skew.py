@@ -10,6 +10,8 @@ from tillflow.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, Limit
 from tillflow.workspace import materialize
 
 _SALTS = 16
+# A group at the limit has about this many rows in the sample, and is a suspect from half as many.
+_SAMPLED_AT_LIMIT = 200
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,27 @@ def split_hot_groups(
     """Separate the rows of groups that one task can hold from those of larger groups.
 
     The second frame is None if no group exceeds `limit`; otherwise its rows carry their
-    group's size in `group_rows`. Null keys equal each other.
+    group's size in `group_rows`. Null keys equal each other. Every row is in exactly one frame.
+
+    To spare a shuffle of all keys, only the groups that stand out in a thin sample are counted. The
+    chance to overlook a hot one, which would cost time but no row, is below one in 10^14.
     """
     max_rows = limit.value(frame.sparkSession)
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    group = F.struct(*keys).alias("_group")
-    hot = Lookup.of(sizes.where(F.col("group_rows") > max_rows).select(group, "group_rows"))
+    keyed = frame.select("*", F.struct(*keys).alias("_group"))
+
+    def larger_than(size: int, groups: DataFrame) -> Lookup:
+        sizes = groups.groupBy("_group").agg(F.count("*").alias("group_rows"))
+        return Lookup.of(sizes.where(F.col("group_rows") > size))
+
+    groups = keyed.select("_group")
+    if max_rows > _SAMPLED_AT_LIMIT:
+        suspects = larger_than(_SAMPLED_AT_LIMIT // 2, groups.sample(_SAMPLED_AT_LIMIT / max_rows, 0))
+        if suspects.rows == 0:
+            return frame, None
+        groups = suspects.join(groups, "_group", "semi")
+    hot = larger_than(max_rows, groups)
     if hot.rows == 0:
         return frame, None
-    keyed = frame.select("*", group)
     return (
         hot.join(keyed, "_group", "anti").drop("_group"),
         hot.join(keyed, "_group").drop("_group"),
