@@ -10,9 +10,9 @@ from tests.builders import EXPORT_HEADER, frame, line
 from tests.support import at, rows_of
 from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
-from tillflow.session import settings
+from tillflow.session import MAX_GROUP_ROWS, MAX_MESSAGE_BYTES, settings
 from tillflow.sources import tables, topic
-from tillflow.streaming.kpi_streams import start_time_kpis
+from tillflow.streaming.kpi_streams import start_deduplicated_kpis
 from tillflow.streaming.outputs import Output
 
 LEDGER_CSV = f'''{EXPORT_HEADER}
@@ -65,14 +65,33 @@ def test_published_records(spark, ledger, tmp_path):
     assert [entry["title"] for entry in sent[b"104"]["items"]] == ["mug", 'lamp, 9" tall']
 
 
-def test_an_oversized_invoice_is_cut_into_bounded_parts(spark, tight_limits):
-    lines = frame(spark, "retail_lines", [line("1")] * 100 + [line("2")]).coalesce(1)
-    parts = feeder.assemble_invoices(lines).select("invoice_no", F.size("items"), "split_lines")
-    *large, small = rows_of(parts)
-    assert small == ("2", 1, None)
-    assert {whole for _, _, whole in large} == {100}
-    assert sum(size for _, size, _ in large) == 100
-    assert max(size for _, size, _ in large) == 6
+@pytest.fixture
+def long_ledger(spark):
+    """Two long invoices, one of them with three headers, among short ones."""
+    long = [line("1", code=f"[{n % 7}]", quantity=n % 3, price=f"{n % 5}") for n in range(60)]
+    mixed = [line("2", code=None, quantity=n - 9, country=f"}}{n // 15}") for n in range(30)]
+    return frame(spark, "retail_lines", [*long, *mixed, line("3"), *[line(None)] * 9]).coalesce(2)
+
+
+def test_a_long_invoice_is_stored_in_bounded_chunks_and_read_whole(spark, long_ledger):
+    whole = feeder.whole_invoices(feeder.assemble_invoices(long_ledger))
+    with settings(spark, {MAX_GROUP_ROWS.key: 6}):
+        chunks = feeder.assemble_invoices(long_ledger)
+    assert chunks.agg(F.max(F.size("items"))).first()[0] == 6
+    assert rows_of(feeder.whole_invoices(chunks)) == rows_of(whole)
+
+
+@pytest.mark.parametrize("assemble", [feeder.assemble_invoices, feeder.assemble_by_number])
+def test_the_size_of_chunks_changes_no_published_byte(spark, long_ledger, assemble):
+    records = rows_of(feeder.encode_records(assemble(long_ledger)))
+    assert [key for key, _ in records] == [None, b"1", b"2", b"2", b"2", b"3"]
+    with settings(spark, {MAX_GROUP_ROWS.key: 6}):
+        assert rows_of(feeder.encode_records(assemble(long_ledger))) == records
+
+
+def test_an_invoice_too_large_for_a_message_is_named(spark, long_ledger, tight_limits):
+    with settings(spark, {MAX_MESSAGE_BYTES.key: 3_000}), pytest.raises(Exception, match="Invoice 1 "):
+        feeder.encode_records(feeder.assemble_invoices(long_ledger)).collect()
 
 
 def test_an_invoice_is_counted_or_rejected_whole(spark, tmp_path, any_limits):
@@ -91,56 +110,29 @@ def test_an_invoice_is_counted_or_rejected_whole(spark, tmp_path, any_limits):
     assert sum(len(json.loads(row.msg_value)["items"]) for row in kept) == 22
 
 
-def test_the_kpi_stream_counts_an_invoice_in_parts_once(spark, tmp_path, tight_limits):
-    lines = [line("1")] * 20 + [line("2", quantity=-1)] * 10 + [line("3", time="10:05:00")]
+def test_an_invoice_of_300000_lines_is_one_message_and_one_order(spark, tmp_path):
+    one = frame(spark, "retail_lines", [line("1", price="1")]).coalesce(1)
+    many = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300_000)))).drop("copy")
+    lines = many.union(frame(spark, "retail_lines", [line("2", time="10:05:00")]))
     folder = topic.FolderTopic(str(tmp_path / "topic"))
-    feeder.publish_invoices(frame(spark, "retail_lines", lines), folder, conserve_money=True)
+    feeder.publish_invoices(lines, folder)
+    folder.read(spark).write.parquet(f"{tmp_path}/landed")
+
+    landed = tables.read_parquet(spark, f"{tmp_path}/landed", schemas.INVOICE_MESSAGES)
+    summary = invoices.summarize(landed).select("invoice_no", "total_cost")
+    assert rows_of(summary) == [(1, 300_000), (2, Decimal("2.5"))]
     output = Output.under(str(tmp_path), "kpi", every=None)
-    start_time_kpis(folder.subscribe(spark), output).awaitTermination()
-    assert folder.read(spark).count() > 3
+    stream = tables.stream_landed_topic(spark, f"{tmp_path}/landed")
+    start_deduplicated_kpis(stream, output).awaitTermination()
     written = tables.read_json(spark, output.path, kpis.TIME_KPI_SCHEMA)
-    assert rows_of(written.drop("window")) == [(1, 25.0, 12.5, 0.5)]
+    assert rows_of(written.drop("window")) == [(1, 300_000.0, 300_000.0, 0.0)]
 
 
-def test_the_least_quantity_has_an_absolute_value(spark):
+def test_the_least_quantity_has_an_absolute_value_and_reaches_the_kpis(spark, tmp_path):
     lines = frame(spark, "retail_lines", [line(quantity=-(2**31), price="1")])
     figures = feeder.invoice_figures(feeder.assemble_invoices(lines))
     assert rows_of(figures.select("total_items", "total_cost")) == [(2**31, Decimal(-(2**31)))]
-
-
-def test_kafka_options():
-    kafka = topic.KafkaTopic("broker.invalid:9092", "invoices", options={"minPartitions": "64"})
-    assert kafka.reader_options(8) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "invoices",
-        "startingOffsets": "latest",
-        "includeHeaders": "true",
-        "minPartitions": "64",
-    }
-    assert kafka.writer_options()["topic"] == "invoices"
-
-
-def test_the_session_may_name_a_kafka_topic(spark):
-    assert topic.configured_kafka(spark) is None
-    named = {"spark.tillflow.kafka.servers": "broker.invalid", "spark.tillflow.kafka.topic": "try"}
-    with settings(spark, named):
-        assert topic.configured_kafka(spark) == topic.KafkaTopic("broker.invalid", "try", "latest")
-
-
-def test_records_have_the_shapes_of_the_kafka_connector(spark):
-    rows = [(b"1", b"{}", None, False), (b"2", b"{}", 9, False), (b"3", b"{}", 9, True)]
-    outgoing = topic.to_kafka_records(spark.createDataFrame(rows, schemas.INVOICE_RECORDS))
-    whole, _, part = rows_of(outgoing)
-    assert whole == (b"1", b"{}", None)
-    assert {header["key"]: header["value"] for header in part[2]} == {
-        "split_lines": b"9",
-        "continued": b"true",
-    }
-    incoming = topic.from_kafka_records(
-        outgoing.withColumns(
-            {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(at("10:00"))}
-        )
-    )
-    assert rows_of(incoming.where("continued").select("msg_key")) == [(b"3",)]
-    schema = incoming.drop("continued").schema
-    assert schema.simpleString() == schemas.INVOICE_MESSAGES.simpleString()
+    folder, kpi_path, rejects = (str(tmp_path / name) for name in ("topic", "kpi", "rejects"))
+    feeder.run_ledger_to_kpis(lines, topic.FolderTopic(folder), kpi_path, rejects)
+    written = tables.read_json(spark, kpi_path, kpis.TIME_KPI_SCHEMA)
+    assert rows_of(written.select("total_sale_volume")) == [(-(2**31),)]

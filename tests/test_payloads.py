@@ -46,6 +46,10 @@ REASONS = [
     (VALID + "]", "not_json_object"),
     (VALID + VALID, "not_json_object"),
     (f"{VALID},{VALID}", "not_json_object"),
+    (VALID + ',{"end_of_payload":true}] junk', "not_json_object"),
+    (payload(items=[item("2,5")]).replace("unit_price", r"unit\u005fprice"), "bad_item"),
+    (payload(items=[item("2,5")]).replace("unit_price", r"u\u006Eit_pric\u0065"), "bad_item"),
+    (VALID.replace("unit_price", r"unit\u005fprice"), None),
     (VALID.replace('"', "'"), "not_json_object"),
     (VALID.replace("4}", "4,}"), "not_json_object"),
     (payload(items=[item(float("inf"))]), "not_json_object"),

@@ -5,14 +5,18 @@ value, takes single quotes and reads "2,5" as the price 25. These expressions cl
 still parse an ordinary payload only once.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
-from tillflow.functions.times import format_time
+from tillflow.functions.times import TIME_FORMAT, format_time
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_of_payload"
+_WITH_NULLS = {"ignoreNullFields": "false"}
+# Drawn anew by each process, so that no sender can put it into a payload.
+_END_MARK = f"end_{secrets.token_hex(16)}"
 
 # JSON's grammar for a string, and for a number up to its exponent.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
@@ -27,8 +31,10 @@ _UP_TO_VALUE = (
     rf'(?:(?<quote>"){_STRING_BODY}"|{_MANTISSA}(?:[eE][+-]?\d++)?)'
 )
 
+# The name of the price, with any of its characters written as an escape.
+_PRICE_NAME = "".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in "unit_price")
 # A price that is a string, or whose exponent would keep the decimal reader busy for minutes.
-_UNUSABLE_PRICE = rf'"unit_price"(\s*+:\s*+)(?:"{_STRING_BODY}"|{_MANTISSA}[eE][+-]?\d{{4,}})'
+_UNUSABLE_PRICE = rf'"{_PRICE_NAME}"(\s*+:\s*+)(?:"{_STRING_BODY}"|{_MANTISSA}[eE][+-]?\d{{4,}})'
 
 # How Spark's type names for JSON values other than numbers begin.
 _KIND_BY_TYPE_START = {
@@ -98,18 +104,30 @@ def invoice_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("long"))
 
 
+def encode_items(items: Column) -> Column:
+    """Items as comma-separated JSON objects, with nulls written out."""
+    return F.btrim(F.to_json(items, _WITH_NULLS), F.lit("[]"))
+
+
 def encode_invoice(
-    invoice_no: Column, country: Column, time: Column, invoice_type: Column, items: Column
+    invoice_no: Column, country: Column, time: Column, invoice_type: Column, encoded_items: Column
 ) -> Column:
-    """One invoice as a UTF-8 JSON object, with nulls written out."""
-    invoice = F.struct(
+    """One invoice as a UTF-8 JSON object, given its items as `encode_items` writes them."""
+    header = F.struct(
         invoice_number(invoice_no).alias("invoice_no"),
         country.alias("country"),
         format_time(time).alias("timestamp"),
         invoice_type.alias("type"),
-        items.alias("items"),
     )
-    return F.to_json(invoice, {"ignoreNullFields": "false"}).cast("binary")
+    opening = F.rtrim(F.to_json(header, _WITH_NULLS), F.lit("}"))
+    return F.concat(opening, F.lit(',"items":['), encoded_items, F.lit("]}")).cast("binary")
+
+
+def may_be_stamped_after(text: Column, limit: Column) -> Column:
+    """False only if no time in the payload lies after `limit`. This needs no parse."""
+    times = F.regexp_extract_all(text, F.lit(r'"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)'))
+    has_escaped_digits = text.contains(r"\u002") | text.contains(r"\u003")
+    return has_escaped_digits | (F.array_max(times) >= F.date_format(limit, TIME_FORMAT))
 
 
 def outline(text: Column) -> Column:

@@ -1,18 +1,28 @@
-"""The feeder: from flat sales lines to nested invoices and keyed JSON records."""
+"""The feeder: from flat sales lines to nested invoices and keyed JSON records.
 
-from collections.abc import Sequence
+Nested invoices are held and stored as *chunks*, in one layout whatever their size: the invoice's
+keys, its `item_count`, a `chunk` number and at most `MAX_GROUP_ROWS` sorted `items`. An invoice
+that fits one chunk has the number 0. Those of a longer one have ascending positive numbers, and are
+built and encoded in parallel. `whole_invoices` and `encode_records` join them last, so that neither
+an invoice nor a record depends on the size of a chunk.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillflow import schemas
 from tillflow.functions import measures, payloads
-from tillflow.functions.general import filled, sum_or_null
+from tillflow.functions.general import sum_or_null
 from tillflow.operators import invoices, kpis
+from tillflow.operators.ordered import with_even_slices
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_GROUP_ROWS
+from tillflow.session import MAX_MESSAGE_BYTES
+from tillflow.sources.tables import read_lines_csv
 from tillflow.sources.topic import FolderTopic, Topic
-from tillflow.workspace import materialize
+from tillflow.workspace import stored
 
 # Ledger columns and the names they have in a message.
 MESSAGE_NAMES = {
@@ -24,6 +34,9 @@ MESSAGE_NAMES = {
 }
 HEADER = ("invoice_no", "country", "timestamp", "type")
 
+# The least 32-bit quantity has no 32-bit opposite, so the feeder's own messages are read wider.
+_OWN_INVOICE = schemas.invoice_schema({"invoice_no", "SKU", "title"}, quantity_type=LongType())
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `type`, which the sign of its quantity decides."""
@@ -53,41 +66,50 @@ def invoice_dates(lines: DataFrame) -> DataFrame:
 
 
 def nest_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack the item fields of each group of `keys` into an array, `items`, keeping repeats.
+    """Pack the item fields of each group of `keys` into chunks, keeping repeats.
 
-    Items are sorted, so that a retried task writes the same bytes. A group of more than
-    `MAX_GROUP_ROWS` would not fit one value and comes out as several rows, its parts. Each has the
-    size of the whole group in `split_lines`, and all but the first are `continued`.
+    Items are sorted, so that a retried task writes the same bytes.
     """
-    ordinary, oversized = split_hot_groups(rows, keys)
-    nested = as_whole(ordinary.groupBy(*keys).agg(_items()))
-    return nested if oversized is None else nested.unionByName(_in_parts(oversized, keys))
+    ordinary, long = split_hot_groups(rows, keys)
+    chunks = _as_only_chunk(ordinary.groupBy(*keys).agg(_items()))
+    return chunks if long is None else chunks.unionByName(_in_chunks(long, keys))
 
 
-def as_whole(rows: DataFrame) -> DataFrame:
-    """Mark each row as a whole invoice rather than a part of one."""
-    return rows.withColumns({"split_lines": F.lit(None).cast("long"), "continued": F.lit(False)})
+def whole_invoices(chunks: DataFrame) -> DataFrame:
+    """Read chunks as a row per invoice: its keys, `item_count` and all its `items`."""
+    return _rejoin(chunks, F.flatten)
 
 
 def _items() -> Column:
     return F.sort_array(F.collect_list(F.struct(*schemas.ITEM.names))).alias("items")
 
 
-def _in_parts(oversized: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Parts go by position, which spreads equal lines too. Materializing fixes the positions.
-    position, max_items = F.col("position"), MAX_GROUP_ROWS.value(oversized.sparkSession)
-    numbered = materialize(oversized.withColumn("position", F.monotonically_increasing_id()))
-    start = F.min(position).alias("start")
-    parts = numbered.groupBy(*keys, (position - position % max_items).alias("part")).agg(
-        _items(), F.max("group_rows").alias("split_lines"), start
-    )
-    firsts = Lookup.of(numbered.groupBy(*keys).agg(start, F.lit(False).alias("continued")))
-    marked = parts.join(firsts.hinted(firsts.frame.drop(*keys)), "start", "left")
-    return marked.fillna({"continued": True}).drop("part", "start")
+def _as_only_chunk(nested: DataFrame) -> DataFrame:
+    count, zero = F.size("items").cast("long"), F.lit(0).cast("long")
+    return nested.withColumns({"item_count": count, "chunk": zero})
+
+
+def _in_chunks(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    order = [*keys, *schemas.ITEM.names]
+    sliced = with_even_slices(long.select(*order, F.col("group_rows").alias("item_count")), order)
+    return sliced.groupBy(*keys, "item_count", (F.col("slice") + 1).alias("chunk")).agg(_items())
+
+
+def _rejoin(
+    chunks: DataFrame, join: Callable[[Column], Column], items: Column | None = None
+) -> DataFrame:
+    """A row per invoice. `join` gets the `items` of an invoice's several chunks, in order."""
+    keys = chunks.drop("chunk", "items").columns
+    several = chunks.where(F.col("chunk") > 0)
+    if items is not None:
+        several = several.withColumn("items", items)
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "items")))["items"]
+    joined = several.groupBy(*keys).agg(join(in_order).alias("items"))
+    return chunks.where(F.col("chunk") == 0).select(*keys, "items").union(joined)
 
 
 def assemble_invoices(lines: DataFrame) -> DataFrame:
-    """An invoice per header, holding just its own lines, with quantities made positive.
+    """Chunks of an invoice per header, holding just its own lines, with quantities made positive.
 
     Every line lands in exactly one invoice and a return is negated once, by its type, so the
     invoices' costs add up to the ledger.
@@ -98,7 +120,7 @@ def assemble_invoices(lines: DataFrame) -> DataFrame:
 
 
 def assemble_by_number(lines: DataFrame) -> DataFrame:
-    """An invoice per header, holding all lines of its invoice number with their signs.
+    """Chunks of an invoice per header, holding all lines of its invoice number with their signs.
 
     This is the layout that existing consumers of the topic expect. It repeats the lines of an
     invoice that has several headers, and a return ends up negated twice;
@@ -106,32 +128,30 @@ def assemble_by_number(lines: DataFrame) -> DataFrame:
     """
     numbered = F.col("invoiceno").isNotNull()
     rows = rename_columns(classify_lines(lines.where(numbered)))
-    ordinary, oversized = split_hot_groups(rows, ["invoice_no"])
+    ordinary, long = split_hot_groups(rows, ["invoice_no"])
     whole = (
         ordinary.groupBy("invoice_no")
         .agg(F.collect_set(F.struct(*HEADER[1:])).alias("headers"), _items())
         .select("invoice_no", F.inline("headers"), "items")
     )
     empty = invoice_headers(lines.where(~numbered)).withColumn("items", F.array())
-    assembled = as_whole(whole.unionByName(empty))
-    if oversized is None:
-        return assembled
-    parts = _in_parts(oversized.drop(*HEADER[1:], "customerid"), ["invoice_no"])
-    headers = Lookup.of(oversized.select(*HEADER).distinct())
-    return assembled.unionByName(headers.join(parts, "invoice_no"))
-
-
-def invoice_figures(assembled: DataFrame) -> DataFrame:
-    """Line, product and unit counts and the cost of each assembled invoice, parts rejoined."""
-    enriched = invoices.enrich(assembled)
-    whole = enriched.where(F.col("split_lines").isNull()).select(
+    chunks = _as_only_chunk(whole.unionByName(empty))
+    if long is None:
+        return chunks
+    headers = Lookup.of(long.select(*HEADER).distinct())
+    return chunks.unionByName(headers.join(_in_chunks(long, ["invoice_no"]), "invoice_no"))
+
+
+def invoice_figures(chunks: DataFrame) -> DataFrame:
+    """Line, product and unit counts and the cost of each invoice. No task holds a long one."""
+    whole = invoices.enrich(chunks.where(F.col("chunk") == 0)).select(
         *HEADER,
-        F.size("items").cast("long").alias("item_count"),
+        "item_count",
         F.size(F.array_distinct(F.array_compact("items.SKU"))).cast("long").alias("distinct_skus"),
         "total_items",
         "total_cost",
     )
-    lines = assembled.where(F.col("split_lines").isNotNull()).select(*HEADER, F.inline("items"))
+    lines = chunks.where(F.col("chunk") > 0).select(*HEADER, F.inline("items"))
     cost = measures.signed(F.col("quantity") * F.col("unit_price"), F.col("type"))
     rejoined = lines.groupBy(*HEADER).agg(
         F.count("*").alias("item_count"),
@@ -142,23 +162,40 @@ def invoice_figures(assembled: DataFrame) -> DataFrame:
     return whole.unionByName(rejoined)
 
 
-def encode_records(assembled: DataFrame) -> DataFrame:
-    """A binary `key` and `value` per invoice. Keying by invoice spreads them over partitions."""
-    return assembled.select(
+def encode_records(chunks: DataFrame) -> DataFrame:
+    """One binary `key` and `value` per invoice. Keying by invoice spreads them over partitions.
+
+    An invoice whose chunks add up to more than `MAX_MESSAGE_BYTES` fails the job, which names it.
+    """
+    limit = MAX_MESSAGE_BYTES.value(chunks.sparkSession)
+    size = F.sum(F.octet_length("items") + 1).over(Window.partitionBy(*HEADER))
+    error = F.format_string("Invoice %s needs %d bytes, too many for a message", "invoice_no", size)
+    joined = _rejoin(
+        chunks.withColumn("items", payloads.encode_items(F.col("items"))),
+        join=lambda texts: F.array_join(texts, ","),
+        items=F.when(size > limit, F.raise_error(error)).otherwise(F.col("items")),
+    )
+    return joined.select(
         F.col("invoice_no").cast("binary").alias("key"),
         payloads.encode_invoice(*map(F.col, HEADER), F.col("items")).alias("value"),
-        *schemas.PART_COLUMNS,
     )
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
     """The key and the fields of published messages as they were sent, without any validation."""
     invoice = F.from_json(F.col("msg_value").cast("string"), schemas.INVOICE)
-    return messages.select(
-        payloads.decode(F.col("msg_key")).alias("msg_key"),
-        F.inline(F.array(invoice)),
-        *schemas.PART_COLUMNS,
+    key = payloads.decode(F.col("msg_key")).alias("msg_key")
+    return messages.select(key, F.inline(F.array(invoice)))
+
+
+def item_by_item(nested: DataFrame) -> DataFrame:
+    """A row per item with the length of its list, `item_count`; a row of nulls for an empty one."""
+    rows = nested.select(
+        *nested.drop("items", "item_count").columns,
+        F.size("items").cast("long").alias("item_count"),
+        F.inline_outer("items"),
     )
+    return rows.withColumnRenamed("SKU", "sku")
 
 
 def publish_invoices(lines: DataFrame, topic: Topic, conserve_money: bool = False) -> None:
@@ -167,39 +204,31 @@ def publish_invoices(lines: DataFrame, topic: Topic, conserve_money: bool = Fals
     topic.publish(encode_records(assemble(lines)))
 
 
+def publish_csv_ledger(
+    spark: SparkSession,
+    path: str,
+    topic: Topic,
+    conserve_money: bool = False,
+    multiline: bool = False,
+) -> None:
+    """Publish a ledger of CSV files. With `multiline`, quoted fields may hold line breaks."""
+    publish_invoices(read_lines_csv(spark, path, multiline), topic, conserve_money)
+
+
 def run_ledger_to_kpis(
     lines: DataFrame, topic: FolderTopic, kpi_path: str, rejects_path: str
 ) -> None:
     """Publish the ledger, read the messages back and write their per-minute KPIs as JSON lines.
 
-    An invoice without a time, a quantity or a price is rejected whole, and its messages are kept
-    with their payloads at `rejects_path`.
+    An invoice without a time, a quantity or a price is rejected whole, and its message is kept
+    with its payload at `rejects_path`.
     """
     topic.publish(encode_records(assemble_invoices(lines)))
     messages = topic.read(lines.sparkSession)
-    inspected = invoices.enrich(invoices.inspect_messages(messages, schemas.INVOICE_FOR_KPIS))
-    may_be_rejected = F.col("split_lines").isNotNull() | ~F.col("accepted")
-    slim = inspected.select(
-        F.struct("msg_key", "country", "timestamp", "type").alias("invoice"),
-        F.when(may_be_rejected, F.col("msg_value")).alias("msg_value"),
-        "split_lines",
-        "reason",
-        "timestamp",
-        "total_cost",
-        "is_order",
-        "is_return",
-    )
-    records = _share_reasons(materialize(slim))
-    rejected = records.where(F.col("reason").isNotNull())
-    rejected.select("invoice.msg_key", "reason", "msg_value").write.parquet(rejects_path)
-    kpis.time_kpis(records.where(F.col("reason").isNull())).write.json(kpi_path)
-
-
-def _share_reasons(records: DataFrame) -> DataFrame:
-    """Give all parts of an invoice the `reason` for which any of them was rejected."""
-    bad_parts = records.where(filled("split_lines", "reason"))
-    spoiled = Lookup.of(bad_parts.groupBy("invoice").agg(F.max("reason").alias("shared")))
-    if spoiled.rows == 0:
-        return records
-    joined = spoiled.join(records, "invoice", "left")
-    return joined.withColumn("reason", F.coalesce("reason", "shared"))
+    inspected = invoices.enrich(invoices.inspect_messages(messages, _OWN_INVOICE))
+    rejected = F.col("reason").isNotNull()
+    record = (F.when(rejected, F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
+    slim = inspected.select(*record, "reason", "timestamp", "total_cost", "is_order", "is_return")
+    parsed = stored(slim, "parsed-ledger")
+    parsed.where(rejected).select("msg_key", "reason", "msg_value").write.parquet(rejects_path)
+    kpis.time_kpis(parsed.where(~rejected)).write.json(kpi_path)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import format_time
 from tillflow.operators import feeder, kpis
 from tillflow.plans.common import LINE_AMOUNT, LINE_TYPE, TIME_KPIS, money_as_double
-from tillflow.schemas import PART_COLUMNS
 from tillflow.sources.tables import read_json, read_parquet, retail_lines
 from tillflow.sources.topic import FolderTopic
 from tillflow.workspace import run_folder
@@ -90,7 +89,7 @@ FROM ({PROJECT_ITEMS_SQL})"""
 def nest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice number's lines packed into a list, shown item by item with the list's length."""
     rows = feeder.item_rows(retail_lines(spark, data_dir))
-    return _item_by_item(feeder.nest_items(rows, ["invoice_no"]))
+    return _item_by_item(feeder.whole_invoices(feeder.nest_items(rows, ["invoice_no"])))
 
 
 _ASSEMBLED = f"""
@@ -164,10 +163,4 @@ def lines_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _item_by_item(nested: DataFrame) -> DataFrame:
-    """A row per item with its invoice's `item_count`; one row of nulls for an empty invoice."""
-    rows = nested.select(
-        *nested.drop("items", *PART_COLUMNS).columns,
-        F.coalesce("split_lines", F.size("items")).alias("item_count"),
-        F.inline_outer("items"),
-    )
-    return money_as_double(rows.withColumnRenamed("SKU", "sku"))
+    return money_as_double(feeder.item_by_item(nested))

@@ -1,5 +1,6 @@
 """The streaming application and its KPI streams, run to the end of the landed topic."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, MINUTE, TEN_MINUTES, period_start
 from tillflow.operators import kpis
-from tillflow.operators.feeder import as_whole
+from tillflow.operators.invoices import RECORD_ID, topic_invoices
 from tillflow.plans.common import (
     COUNTRY_KPIS,
     ORDERS,
@@ -22,11 +23,22 @@ from tillflow.plans.common import (
 )
 from tillflow.plans.invoices import INVOICE_SUMMARY_SQL
 from tillflow.schemas import MONEY
-from tillflow.sources.tables import invoice_message_stream, invoice_messages, read_json
-from tillflow.sources.topic import FolderTopic, configured_kafka
+from tillflow.sources.tables import (
+    invoice_message_stream,
+    invoice_messages,
+    read_json,
+    read_parquet,
+)
+from tillflow.sources.topic import FolderTopic, LandedTopic, configured_kafka
 from tillflow.streaming import app, kpi_streams
 from tillflow.streaming.kpi_streams import Windowing
-from tillflow.streaming.outputs import SHORT_TIMER, Output, catch_up, stopped_gracefully
+from tillflow.streaming.outputs import (
+    SHORT_TIMER,
+    Output,
+    append_files,
+    catch_up,
+    stopped_gracefully,
+)
 from tillflow.streaming.replay import AT_ONCE, Replay
 from tillflow.workspace import run_folder
 
@@ -51,16 +63,18 @@ def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to a topic's end, publish the landed records to it, and return what arrives.
 
     This is a smoke test for a deployment: the result should be the summary of the landed records.
+    They are also published once beforehand, as a backlog that the subscriber must not receive.
     It uses the Kafka topic that the session names, which should be one set aside for testing.
     Without one, a new folder stands in for the topic and no broker is exercised.
     """
     folder = run_folder(spark, "subscription")
     topic = configured_kafka(spark) or FolderTopic(f"{folder}/topic")
     landed = invoice_messages(spark, data_dir).select("msg_key", "msg_value")
-    records = as_whole(landed.toDF("key", "value"))
+    records = landed.toDF("key", "value")
+    topic.publish(records)
     output = Output.under(folder, "summary", SHORT_TIMER)
     with stopped_gracefully() as queries:
-        queries.append(app.start_summary(topic.subscribe(spark), output))
+        queries.append(app.start_summary(topic.subscribe(spark, f"{folder}/position"), output))
         # The first trigger fixes the offsets from which the stream reads.
         catch_up(queries)
         topic.publish(records)
@@ -68,6 +82,43 @@ def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(app.read_summary(spark, output))
 
 
+SUBSCRIBE_FROM_LATEST_STREAM_SQL = f"""{WITH_TOPIC_INVOICES}
+SELECT msg_partition, msg_offset, CASE WHEN msg_offset <= at_stop THEN 1 ELSE 2 END AS run_no,
+    timestamp, country, total_cost::DOUBLE AS total_cost
+FROM invoices JOIN (
+    SELECT msg_partition, max(msg_offset) FILTER (broker_time < '2024-04-30 23:00:00') AS at_start,
+        max(msg_offset) FILTER (broker_time < '2024-05-01 00:00:00') AS at_stop
+    FROM invoice_messages GROUP BY ALL
+) USING (msg_partition)
+WHERE coalesce(msg_offset > at_start, true)"""
+
+
+def subscribe_from_latest_stream(
+    spark: SparkSession,
+    data_dir: str,
+    starting_offsets: str = "latest",
+    start_and_stop: Sequence[str] = ("2024-04-30 23:00:00", "2024-05-01 00:00:00"),
+) -> DataFrame:
+    """The invoices that a subscriber gets who joins the topic late, stops for a time and resumes.
+
+    The topic is replayed as it stood at the start, at the stop and in the end. The subscriber sees
+    only the topic. A third run finds no new records, and so must add no row.
+    """
+    folder = run_folder(spark, "late_subscriber")
+    landed = invoice_messages(spark, data_dir, spread=False)
+    replay = Replay.as_of(landed, start_and_stop, folder)
+    topic = LandedTopic(replay.inbox, starting_offsets)
+    output = Output.under(folder, "invoices", every=None)
+    replay.deliver(0)
+    for run_no in (1, 2, 3):
+        invoices = topic_invoices(topic.subscribe(spark, f"{folder}/position"))
+        run = F.lit(run_no).alias("run_no")
+        rows = invoices.select(*RECORD_ID, run, "timestamp", "country", "total_cost")
+        replay.deliver(run_no)
+        append_files(rows, output).awaitTermination()
+    return money_as_double(read_parquet(spark, output.path, rows.schema))
+
+
 _CLOSED = f"FROM invoices WHERE window_end <= {WATERMARK} GROUP BY ALL"
 TIME_KPI_STREAM_SQL = f"{WITH_TOPIC_INVOICES} SELECT {TIME_KPIS} {_CLOSED}"
 

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -60,28 +59,29 @@ INVOICE_ARCHIVE = _struct(
     ),
 )
 
-# What the feeder publishes. An invoice too long for one record goes in parts, each of which has the
-# whole's line count in `split_lines`. All parts but the first are `continued`.
-INVOICE_RECORDS = _struct(
-    key=BinaryType(), value=BinaryType(), split_lines=LongType(), continued=BooleanType()
-)
-PART_COLUMNS = ("split_lines", "continued")
+# What the feeder publishes.
+INVOICE_RECORDS = _struct(key=BinaryType(), value=BinaryType())
 
 ITEM = _struct(SKU=StringType(), title=StringType(), unit_price=PRICE, quantity=IntegerType())
 
 
-def invoice_schema(skip: Collection[str] = (), number_type: DataType = LongType()) -> StructType:
+def invoice_schema(
+    skip: Collection[str] = (),
+    number_type: DataType = LongType(),
+    quantity_type: DataType = IntegerType(),
+) -> StructType:
     """The JSON payload, less the fields in `skip`, which the parser then passes over undecoded.
 
     `timestamp` is text here because Spark's JSON reader accepts many more time formats than the
     senders may use.
     """
+    item = _without(ITEM, {"quantity"}).add("quantity", quantity_type)
     schema = _struct(
         invoice_no=number_type,
         country=StringType(),
         timestamp=StringType(),
         type=StringType(),
-        items=ArrayType(_without(ITEM, skip)),
+        items=ArrayType(_without(item, skip)),
     )
     return _without(schema, skip)
 

@@ -39,8 +39,10 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows of one group that go to a single task, or into a single nested value.
+# The most rows of one group that go to a single task, or into a single stored chunk.
 MAX_GROUP_ROWS = Limit("spark.tillflow.maxGroupRows", 100_000)
+# The largest message that the feeder builds. Spark's values end a little above the default.
+MAX_MESSAGE_BYTES = Limit("spark.tillflow.maxMessageBytes", 2_000_000_000)
 # The largest table that is broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.tillflow.maxBroadcastBytes", 64 * 1024 * 1024)
 # The most products of one basket that are paired in a single task.

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +36,7 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder in one step. The target must be new."""
+    """Rename a file or folder in one step. The target must be new."""
     file_system, destination = _resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
@@ -44,13 +44,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly under `path`, as text."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, which must be new."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly under `path`; none if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")]
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the `column=value` folders directly under `path`, as text."""
+    return [name.split("=", 1)[1] for name in names(spark, path) if name.startswith(f"{column}=")]
 
 
 @contextmanager

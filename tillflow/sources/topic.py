@@ -6,13 +6,16 @@ Kafka needs Spark's connector, `org.apache.spark:spark-sql-kafka-0-10_2.13`, on
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import INVOICE_RECORDS, PART_COLUMNS
+from tillflow.operators.skew import Lookup
+from tillflow.schemas import INVOICE_MESSAGES, INVOICE_RECORDS
 from tillflow.session import configure
 from tillflow.sources import folders, tables
 
+_POSITION_SCHEMA = "msg_partition long, last_skipped long"
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's rows the columns that the jobs read."""
@@ -22,21 +25,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.array_contains("headers", _header("continued", F.lit(True))).alias("continued"),
     )
 
 
-def to_kafka_records(records: DataFrame) -> DataFrame:
-    """Give the feeder's records the columns that the Kafka connector writes."""
-    headers = F.array(*(_header(name, F.col(name)) for name in PART_COLUMNS))
-    is_part = F.col("split_lines").isNotNull()
-    return records.select("key", "value", F.when(is_part, headers).alias("headers"))
-
-
-def _header(name: str, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster.
@@ -56,7 +47,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
-            "includeHeaders": "true",
             "minPartitions": str(min_partitions),
             **self.options,
         }
@@ -65,15 +55,16 @@ class KafkaTopic:
         """Connector options to publish."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as an unbounded stream."""
+    def subscribe(self, spark: SparkSession, position: str) -> DataFrame:
+        """The messages as a stream. Its checkpoint keeps where it began; `position` is not used."""
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         reader = configure(spark).readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load())
 
     def publish(self, records: DataFrame) -> None:
         """Send the records from all executors at once, each at least once."""
-        to_kafka_records(records).write.format("kafka").options(**self.writer_options()).save()
+        writer = records.select(*INVOICE_RECORDS.names).write
+        writer.format("kafka").options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
@@ -85,6 +76,7 @@ class FolderTopic:
     """
 
     path: str
+    starting_offsets: str = "latest"
 
     def publish(self, records: DataFrame) -> None:
         """Add the records to the folder."""
@@ -92,13 +84,14 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
+        folders.create(spark, self.path)
         return self._messages(tables.read_parquet(spark, self.path, INVOICE_RECORDS))
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest."""
+    def subscribe(self, spark: SparkSession, position: str) -> DataFrame:
+        """The messages as a stream. The folder `position` keeps where the subscriber began."""
         folders.create(spark, self.path)
-        reader = configure(spark).readStream.schema(INVOICE_RECORDS)
-        return self._messages(reader.parquet(self.path)).drop("split_lines")
+        stream = configure(spark).readStream.schema(INVOICE_RECORDS).parquet(self.path)
+        return _from_position(self._messages(stream), self, position)
 
     @staticmethod
     def _messages(records: DataFrame) -> DataFrame:
@@ -108,13 +101,54 @@ class FolderTopic:
             F.col("_metadata.file_modification_time").alias("broker_time"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            *PART_COLUMNS,
         )
 
 
+@dataclass(frozen=True)
+class LandedTopic:
+    """A topic's records, with their own partitions and offsets, that arrive as Parquet files."""
+
+    path: str
+    starting_offsets: str = "latest"
+    max_batch_bytes: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that have arrived so far."""
+        reader = configure(spark).read.schema(INVOICE_MESSAGES)
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
+
+    def subscribe(self, spark: SparkSession, position: str) -> DataFrame:
+        """The messages as a stream. The folder `position` keeps where the subscriber began."""
+        stream = tables.stream_landed_topic(spark, self.path, self.max_batch_bytes)
+        return _from_position(stream, self, position)
+
+
 Topic = KafkaTopic | FolderTopic
 
 
+def _from_position(stream: DataFrame, topic: FolderTopic | LandedTopic, position: str) -> DataFrame:
+    """Skip what the topic held when a subscriber first joined it at its `latest` offsets.
+
+    As with Kafka, only the first start counts. It is stored before the stream runs, so nothing is
+    lost that arrives during a later stop, and a partition that is new by then is read whole.
+    """
+    spark = stream.sparkSession
+    if topic.starting_offsets not in ("earliest", "latest"):
+        raise ValueError(f"A folder starts at earliest or latest, not {topic.starting_offsets}")
+    if not folders.exists(spark, position):
+        with folders.published(spark, position) as staging:
+            if topic.starting_offsets == "latest":
+                last = F.max("msg_offset").alias("last_skipped")
+                topic.read(spark).groupBy("msg_partition").agg(last).write.parquet(staging)
+            folders.create(spark, staging)
+    if not folders.names(spark, position):
+        return stream
+    skipped = Lookup.of(tables.read_parquet(spark, position, _POSITION_SCHEMA))
+    is_backlog = F.col("msg_offset") <= F.col("last_skipped")
+    joined = skipped.join(stream, "msg_partition", "left")
+    return joined.where(~is_backlog.eqNullSafe(True)).select(*stream.columns)
+
+
 def configured_kafka(spark: SparkSession) -> KafkaTopic | None:
     """The topic named by `spark.tillflow.kafka.servers` and `spark.tillflow.kafka.topic`."""
     servers = spark.conf.get("spark.tillflow.kafka.servers", None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import period_start
+from tillflow.operators.skew import Lookup
 from tillflow.session import settings
 from tillflow.sources import folders, tables
 from tillflow.streaming.outputs import catch_up
@@ -28,10 +29,10 @@ class Replay:
         self._spark = messages.sparkSession
         self._no_messages = messages.where(F.lit(False))
         self._waiting = f"{folder}/waiting"
-        self._inbox = f"{folder}/inbox"
+        self.inbox = f"{folder}/inbox"
         numbered = messages.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(self._waiting)
-        folders.create(self._spark, self._inbox)
+        folders.create(self._spark, self.inbox)
 
     @classmethod
     def by_clock(cls, messages: DataFrame, length: timedelta, folder: str) -> "Replay":
@@ -48,15 +49,28 @@ class Replay:
         span = F.call_function("div", (arrival - first) * count, F.lit(last - first))
         return cls(messages, F.least(span + 1, F.lit(count)), folder)
 
+    @classmethod
+    def as_of(cls, messages: DataFrame, times: Sequence[str], folder: str) -> "Replay":
+        """Deliveries from 0 on that bring each partition to where it stood at each of the UTC times.
+
+        The last one has the rest.
+        """
+        offset, arrival = F.col("msg_offset"), F.col("broker_time")
+        ends = (F.max(F.when(arrival < F.to_timestamp(F.lit(time)), offset)) for time in times)
+        partitions = Lookup.of(messages.groupBy("msg_partition").agg(F.array(*ends).alias("ends")))
+        held_at = F.size(F.filter("ends", lambda end: offset <= end))
+        numbered = partitions.join(messages, "msg_partition").withColumn("ends", len(times) - held_at)
+        return cls(numbered.withColumnRenamed("ends", "delivery"), F.col("delivery"), folder)
+
     def stream(self) -> DataFrame:
         """The records delivered so far, and those still to come."""
-        return tables.stream_landed_topic(self._spark, self._inbox)
+        return tables.stream_landed_topic(self._spark, self.inbox)
 
     def deliver(self, number: int) -> None:
         """Let all files of a delivery appear to the stream at once."""
         source = f"{self._waiting}/delivery={number}"
         if folders.exists(self._spark, source):
-            folders.move(self._spark, source, f"{self._inbox}/{number}")
+            folders.move(self._spark, source, f"{self.inbox}/{number}")
 
     def run(self, start: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
         """Start streams on the replay, give them each delivery as one batch, and stop them."""
@@ -68,7 +82,7 @@ class Replay:
             for number in sorted(map(int, waiting)):
                 self.deliver(number)
                 catch_up(queries)
-            with folders.published(self._spark, f"{self._inbox}/end") as staging:
+            with folders.published(self._spark, f"{self.inbox}/end") as staging:
                 self._no_messages.write.parquet(staging)
             catch_up(queries)
         finally:
