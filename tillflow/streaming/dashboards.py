@@ -24,6 +24,7 @@ from tillflow.streaming.outputs import (
     for_each_batch,
     large_state,
     small_state,
+    with_opening_batch,
     write_batch,
 )
 
@@ -38,7 +39,7 @@ def start_view(view: DataFrame, output: Output) -> StreamingQuery:
     tuning = small_state(view.sparkSession)
     # Without this, all invoices of a country would be shuffled to the task that has its session.
     tuning["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = True
-    return append_files(view, output, tuning=tuning)
+    return append_files(with_opening_batch(view, output), output, tuning=tuning)
 
 
 def sliding_country_kpis(
@@ -157,6 +158,7 @@ def start_top_products(
         best = top_per_group(products, ["interval_start"], order, count, "sales_rank")
         write_batch(best, output.path, batch_id)
 
+    sales = with_opening_batch(sales, output)
     return for_each_batch(sales, output, write_best, tuning=large_state())
 
 

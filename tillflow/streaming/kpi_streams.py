@@ -12,7 +12,13 @@ from tillflow.functions.kpis import invoice_totals
 from tillflow.functions.times import MINUTE, interval
 from tillflow.operators import kpis
 from tillflow.operators.invoices import topic_invoices
-from tillflow.streaming.outputs import Output, append_files, large_state, small_state
+from tillflow.streaming.outputs import (
+    Output,
+    append_files,
+    large_state,
+    small_state,
+    with_opening_batch,
+)
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ def _append_kpis(rows: DataFrame, output: Output) -> StreamingQuery:
     """
     tuning = small_state(rows.sparkSession)
     tuning["spark.sql.streaming.statefulOperator.allowMultiple"] = False
-    return append_files(rows, output, "json", tuning=tuning)
+    return append_files(with_opening_batch(rows, output), output, "json", tuning=tuning)
 
 
 def write_time_kpis(invoices: DataFrame, output: Output, windowing: Windowing) -> StreamingQuery:
@@ -86,7 +92,8 @@ def start_deduplicated_kpis(
         "total_cost",
     ).count()
     totals = distinct.groupBy(F.window("window", interval(windowing.length))).agg(*invoice_totals())
-    return append_files(kpis.as_time_kpis(totals), output, "json", tuning=large_state())
+    rows = with_opening_batch(kpis.as_time_kpis(totals), output)
+    return append_files(rows, output, "json", tuning=large_state())
 
 
 def start_clock_guarded_kpis(
@@ -99,12 +106,14 @@ def start_clock_guarded_kpis(
     """Stream the worldwide KPIs of invoices stamped at most `max_lead` after they arrived.
 
     One sender's fast clock would move the watermark and close minutes early for everyone. Its
-    invoices go to `quarantine` with their payloads instead.
+    invoices go to `quarantine` with their payloads instead. That stream parses only the few
+    payloads that hold a late enough time.
     """
-    invoices = topic_invoices(messages)
-    from_future = F.col("timestamp") > F.col("broker_time") + max_lead
-    set_aside = invoices.where(from_future).select(*messages.columns, "timestamp")
+    limit = F.col("broker_time") + max_lead
+    from_future = F.col("timestamp") > limit
+    suspect = payloads.may_be_stamped_after(F.col("msg_value").cast("string"), limit)
+    set_aside = topic_invoices(messages.where(suspect)).where(from_future)
     return [
-        write_time_kpis(invoices.where(~from_future), output, windowing),
-        append_files(set_aside, quarantine),
+        write_time_kpis(topic_invoices(messages).where(~from_future), output, windowing),
+        append_files(set_aside.select(*messages.columns, "timestamp"), quarantine),
     ]

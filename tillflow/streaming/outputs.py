@@ -1,6 +1,7 @@
 """Where and how often a stream writes, and how it is started and stopped."""
 
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.functions.times import TEN_MINUTES, interval
-from tillflow.session import settings, shuffle_partitions
+from tillflow.session import Limit, settings, shuffle_partitions
 from tillflow.sources import folders
 
 # An interval for a stream that should follow its input closely.
 SHORT_TIMER = timedelta(milliseconds=100)
 
+# The partitions of a stream that keeps only sums, unless the session's shuffles have fewer.
+STATE_PARTITIONS = Limit("spark.tillflow.statePartitions", 4)
+
 # On a mounted file system Spark's default checkpoint manager starts several processes for each
 # rename, and Spark's checksum files only repeat those that Hadoop writes.
 _MOUNTED_CHECKPOINT_SETTINGS = {
@@ -53,8 +57,8 @@ def small_state(spark: SparkSession) -> dict[str, object]:
     Tasks sum before the shuffle, so little reaches the state store, while each of its partitions
     costs a checkpoint file in every batch. A stream keeps the number it was first started with.
     """
-    partitions = max(2, spark.sparkContext.defaultParallelism // 4)
-    return {"spark.sql.shuffle.partitions": min(partitions, shuffle_partitions(spark))}
+    partitions = min(STATE_PARTITIONS.value(spark), shuffle_partitions(spark))
+    return {"spark.sql.shuffle.partitions": partitions}
 
 
 def large_state() -> dict[str, object]:
@@ -67,6 +71,19 @@ def large_state() -> dict[str, object]:
     }
 
 
+def with_opening_batch(rows: DataFrame, output: Output) -> DataFrame:
+    """The rows of a stream with a watermark, which now runs a batch whenever it is started.
+
+    Spark writes a closed window in the batch after the one that moved the watermark. If a stop or
+    crash falls between the two, a restart would hold the window back until more input came. So each
+    start leaves an empty file for a second source, which has no rows but makes a batch due.
+    """
+    starts = f"{output.checkpoint}/starts"
+    folders.write_text(rows.sparkSession, f"{starts}/{uuid.uuid4().hex}", "")
+    nothing = rows.sparkSession.readStream.text(starts).select()
+    return rows.unionByName(nothing, allowMissingColumns=True)
+
+
 def append_files(
     rows: DataFrame,
     output: Output,
@@ -97,7 +114,7 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> str:
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     """Write a batch's rows as Parquet, unless an earlier attempt did, and return their folder."""
     spark, target = rows.sparkSession, batch_folder(path, batch_id)
     if folders.exists(spark, target):
@@ -105,7 +122,7 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> str:
         rows.write.format("noop").mode("append").save()
     else:
         with folders.published(spark, target) as staging:
-            rows.write.parquet(staging)
+            rows.write.partitionBy(*partition_by).parquet(staging)
     return target
 
 
