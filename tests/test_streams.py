@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.builders import item, payload
-from tests.support import assert_matches_sql, at, in_order, rows_of
+from tests.support import assert_matches_sql, at, in_order, rows_of, sample_dir
+from tillflow.functions.times import TEN_MINUTES
 from tillflow.operators import kpis
 from tillflow.plans import monitoring
+from tillflow.session import settings
 from tillflow.sources import folders, tables
 from tillflow.streaming import (
     app,
@@ -26,7 +28,7 @@ from tillflow.streaming import (
     return_streaks,
 )
 from tillflow.streaming.outputs import Output, for_each_batch, stopped_gracefully, supervise
-from tillflow.streaming.replay import AT_ONCE
+from tillflow.streaming.replay import AT_ONCE, Replay
 
 
 class Feed:
@@ -78,6 +80,54 @@ def test_a_minute_counts_late_invoices_until_it_closes_and_is_written_once(feed)
     assert feed.volumes() == [(at("10:00"), 4), (at("10:01"), 6), (at("10:02"), 15)]
 
 
+@pytest.fixture
+def stopped_early(spark):
+    """A run that ends after the batch that closes a minute, before the one that would write it."""
+    return settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False})
+
+
+@pytest.mark.parametrize(
+    "start",
+    [kpi_streams.start_time_kpis, kpi_streams.start_country_kpis, kpi_streams.start_deduplicated_kpis],
+)
+def test_a_restart_without_input_writes_the_minutes_that_had_closed(feed, stopped_early, start):
+    with stopped_early:
+        feed.run(start, sale("10:00:05", 10), sale("10:02:00", 1))
+    assert feed.volumes() == []
+    for _ in range(2):
+        feed.run(start)
+        assert feed.volumes() == [(at("10:00"), 10)]
+
+
+def test_a_restarted_app_writes_the_minutes_that_had_closed(feed, stopped_early):
+    outputs = app.AppOutputs.under(str(feed.folder), None, None)
+    feed.send(sale("10:00:05", 10), sale("10:02:00", 1))
+    with stopped_early:
+        app.run_invoice_app(feed.stream(), outputs)
+    assert feed.volumes(outputs.time_kpi) == feed.volumes(outputs.country_kpi) == []
+    for _ in range(2):
+        app.run_invoice_app(feed.stream(), outputs)
+        for output in (outputs.time_kpi, outputs.country_kpi):
+            assert feed.volumes(output) == [(at("10:00"), 10)]
+
+
+def test_the_app_lists_only_subtotals_that_are_not_yet_committed(spark, feed):
+    subtotals = feed.folder / "subtotals"
+    # Folders of made-up old batches, whose files would fail any stream that found them.
+    for number in range(-300, 0):
+        (subtotals / "sent" / f"batch={number}").mkdir(parents=True)
+        (subtotals / "sent" / f"batch={number}" / "old.parquet").write_text("not Parquet")
+    outputs = app.AppOutputs.under(str(feed.folder), None, None)
+    waiting = []
+    with settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": 0}):
+        for minute in range(4):
+            feed.send(sale(f"10:0{minute}:00", 1))
+            app.run_invoice_app(feed.stream(), outputs)
+            waiting.append(len(list((subtotals / "inbox").glob("*/part-*"))))
+    assert max(waiting) <= 2 and len(list((subtotals / "archive").rglob("part-*"))) >= 6
+    assert feed.volumes(outputs.time_kpi) == [(at("10:00"), 1), (at("10:01"), 1)]
+
+
 def test_kpi_files_are_json_lines(feed):
     feed.run(kpi_streams.start_country_kpis, sale("10:00:05", 10), sale("10:05:00", 1))
     text = "".join(path.read_text() for path in Path(feed.output.path).glob("*.json"))
@@ -240,12 +290,13 @@ def test_a_session_spans_restarts_and_a_gap_of_exactly_five_minutes(spark, feed)
 
 
 def jumbled_deliveries(seed):
-    """Three hours of invoices in five deliveries, out of order by less than a minute."""
+    """Three hours of invoices in five deliveries, out of order by up to two days."""
     draw = random.Random(seed)
+    lateness = [0] * 12 + [20, 40, 150, 150, -480, 2400, 172_800]
     invoices = [
         payload(
-            str(at("10:00") + timedelta(seconds=step * 20 - draw.choice([0, 0, 20, 40]))),
-            "RETURN" if 180 < step < 350 else draw.choice(["ORDER", "RETURN", "RETURN", "GIFT"]),
+            str(at("10:00") + timedelta(seconds=step * 20 - draw.choice(lateness))),
+            "RETURN" if 130 < step < 480 else draw.choice(["ORDER", "RETURN", "RETURN", "GIFT"]),
             [item(draw.choice([1, 2]), draw.choice([1, -1, 2]), draw.choice(["A", "B", None]))],
             draw.choice(["FR", "FR", None]),
         )
@@ -261,13 +312,53 @@ def test_returns_match_orders_of_other_deliveries(spark, feed, crash_after_writi
         feed.run(quick_returns.start_quick_returns, *delivery)
     matches = quick_returns.read_quick_returns(spark, feed.output)
     assert_matches_sql(matches, monitoring.QUICK_RETURN_MATCH_STREAM_SQL, str(feed.folder))
-    carried = rows_of(spark.read.parquet(f"{feed.output.path}/batch=4/carried").select("timestamp"))
-    assert carried[-1][0] - carried[0][0] <= timedelta(minutes=31)
+    items = spark.read.parquet(f"{feed.output.path}/items/period=*/batch=*")
+    assert items.count() == items.select("msg_offset", "item_no").distinct().count()
+
+
+def test_orders_too_old_to_match_are_not_read_again(spark, feed):
+    start = quick_returns.start_quick_returns
+    feed.run(start, sale("08:00:00", 1), sale("10:00:00", 1))
+    oldest = min(Path(feed.output.path, "items").glob("period=*"))
+    # Damaged on purpose: reading this period would fail the stream.
+    (oldest / "batch=0" / "damaged.parquet").write_text("not Parquet")
+    feed.run(start, sale("10:30:00", 1, "RETURN"), sale("10:30:00.000001", 1, "RETURN"))
+    matches = quick_returns.read_quick_returns(spark, feed.output)
+    assert rows_of(matches.select("msg_offset", "order_time")) == [(2, at("10:00")), (3, None)]
+
+
+@pytest.mark.parametrize(
+    "cut, size", [(Replay.in_equal_spans, 4), (Replay.by_clock, TEN_MINUTES)], ids=["four", "many"]
+)
+def test_deliveries_change_neither_return_stream(spark, tmp_path, cut, size):
+    data_dir, folder = sample_dir("sf0.01"), str(tmp_path)
+    streaks, matches = (Output.under(folder, name, AT_ONCE) for name in ("streaks", "matches"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        cut(tables.invoice_messages(spark, data_dir, spread=False), size, folder).run(
+            lambda messages: [
+                return_streaks.start_return_streaks(messages, streaks),
+                quick_returns.start_quick_returns(messages, matches),
+            ]
+        )
+    found = return_streaks.read_return_streaks(spark, streaks)
+    assert_matches_sql(found, monitoring.RETURN_STREAK_STREAM_SQL, data_dir)
+    found = quick_returns.read_quick_returns(spark, matches)
+    assert_matches_sql(found, monitoring.QUICK_RETURN_MATCH_STREAM_SQL, data_dir)
+
+
+def test_a_late_order_breaks_a_streak_and_only_its_period_is_rewritten(spark, feed):
+    start = return_streaks.start_return_streaks
+    feed.run(start, *(sale(f"{hour}:00:00", 1, "RETURN") for hour in range(10, 15)))
+    feed.run(start, sale("11:05:00", 1))
+    streaks = return_streaks.read_return_streaks(spark, feed.output)
+    assert rows_of(streaks.select("streak_start", "return_count")) == [(at("12:00"), 3)]
+    assert len(list(Path(feed.output.path, "runs").glob("period=*/batch=1"))) == 1
 
 
-def test_streaks_continue_through_deliveries_and_restarts(spark, feed):
+def test_streaks_continue_through_deliveries_and_restarts(spark, feed, crash_after_writing):
     deliveries = jumbled_deliveries(seed=2)
-    for delivery in deliveries:
+    crash_after_writing(return_streaks.start_return_streaks, *deliveries[0])
+    for delivery in deliveries[1:]:
         feed.run(return_streaks.start_return_streaks, *delivery)
 
     sent = [json.loads(text) for delivery in deliveries for text in delivery]
@@ -286,4 +377,3 @@ def test_streaks_continue_through_deliveries_and_restarts(spark, feed):
         ]
     assert rows_of(return_streaks.read_return_streaks(spark, feed.output)) == in_order(expected)
     assert max(row[-1] for row in expected) > 100
-    assert spark.read.parquet(f"{feed.output.path}/batch=2/carried").count() < 10

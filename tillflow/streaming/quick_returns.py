@@ -1,33 +1,40 @@
-"""Instant cancellations: returned items whose equal was ordered just before."""
+"""Instant cancellations: returned items whose equal was ordered just before.
 
+Each item is appended once to a log by event time, and the stream holds no state. A batch reads the
+periods within half an hour of its own items, and appends the matches that involve one of them.
+Orders that are too old to match anything in the batch are not read again. A later match can only
+be a better one, so the result does not depend on how the records were delivered.
+"""
+
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions import measures
-from tillflow.functions.times import MINUTE
 from tillflow.operators.invoices import RECORD_ID, item_lines, parse_invoices
 from tillflow.operators.ordered import max_so_far, scan_mixed_groups
-from tillflow.streaming.carry_over import CarryOver
-from tillflow.streaming.outputs import Output
+from tillflow.sources import folders
+from tillflow.sources.tables import read_parquet
+from tillflow.streaming.outputs import Output, for_each_batch, write_batch
+from tillflow.streaming.period_log import PERIOD, PeriodLog, with_period
 
 LOOK_BACK = timedelta(minutes=30)
 
 _ITEM = ("country", "sku", "unit_price", "units")
+_RETURNED_ITEM = "msg_partition long, msg_offset long, item_no int, sku string"
+_EVENT_SCHEMA = (
+    f"{_RETURNED_ITEM}, country string, unit_price decimal(18,4), units long, timestamp timestamp,"
+    " returned boolean, period long, batch_id long"
+)
+_MATCH_SCHEMA = f"{_RETURNED_ITEM}, return_time timestamp, order_time timestamp"
 
 
-def start_quick_returns(
-    messages: DataFrame, output: Output, delay: timedelta = MINUTE
-) -> StreamingQuery:
-    """Match each returned item to the latest equal item ordered in its country in `LOOK_BACK`.
-
-    A return stays open for `delay` of event time, in case its order arrives after it. Orders are
-    forgotten once no punctual return can reach them. A late return is still reported, matched
-    against the orders that are left.
-    """
+def start_quick_returns(messages: DataFrame, output: Output) -> StreamingQuery:
+    """Match each returned item to the latest equal item ordered in its country in `LOOK_BACK`."""
     lines = item_lines(parse_invoices(messages, schemas.INVOICE_FOR_PRODUCTS))
     returned = F.col("type") == measures.RETURN
     matchable = F.col("country").isNotNull() & F.col("sku").isNotNull()
@@ -41,43 +48,39 @@ def start_quick_returns(
         "timestamp",
         returned.alias("returned"),
     )
-    return _MATCHING.start(events, output, delay)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        log = PeriodLog(batch.sparkSession, f"{output.path}/items", _EVENT_SCHEMA)
+        touched = log.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        reach = math.ceil(LOOK_BACK / PERIOD)
+        nearby = log.read({each + step for each in touched for step in range(-reach, reach + 1)})
+        write_batch(_new_matches(nearby, batch_id), f"{output.path}/matches", batch_id)
+
+    folders.create(messages.sparkSession, f"{output.path}/matches")
+    return for_each_batch(with_period(events), output, advance)
 
 
 def read_quick_returns(spark: SparkSession, output: Output) -> DataFrame:
-    """Every returned item so far, with the `order_time` of its match or null."""
-    return _MATCHING.read(spark, output)
+    """Every returned item so far, with the `order_time` of its best match or null."""
+    matches = read_parquet(spark, f"{output.path}/matches", _MATCH_SCHEMA)
+    items = matches.groupBy(*RECORD_ID, "item_no", "sku", "return_time")
+    return items.agg(F.max("order_time").alias("order_time"))
+
 
+def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
+    """The returns that came with this batch, or whose latest order did.
 
-def _match(events: DataFrame) -> DataFrame:
-    """Carry the latest order time forward along each item, so that no pairs are formed."""
-    ordered = max_so_far(F.when(~F.col("returned"), F.col("timestamp")))
+    The latest order is carried forward along each item, so that no pairs are formed.
+    """
+    latest = max_so_far(F.when(~F.col("returned"), F.struct("timestamp", "batch_id")))
     sequence = ["timestamp", "returned", *RECORD_ID]
-    returns = scan_mixed_groups(events, _ITEM, sequence, ordered=ordered).where("returned")
-    recent = F.col("ordered") >= F.col("timestamp") - LOOK_BACK
-    return returns.select(
+    returns = scan_mixed_groups(events, _ITEM, sequence, latest=latest).where("returned")
+    recent = F.col("latest.timestamp") >= F.col("timestamp") - LOOK_BACK
+    is_news = (F.col("batch_id") == batch_id) | (recent & (F.col("latest.batch_id") == batch_id))
+    return returns.where(is_news).select(
         *RECORD_ID,
         "item_no",
         "sku",
         F.col("timestamp").alias("return_time"),
-        F.when(recent, F.col("ordered")).alias("order_time"),
-    )
-
-
-def _settle(events: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
-    needed_from = F.when(F.col("returned"), watermark).otherwise(watermark - LOOK_BACK)
-    return (
-        _match(events.where(F.col("timestamp") < watermark)),
-        events.where(F.col("timestamp") >= needed_from),
+        F.when(recent, F.col("latest.timestamp")).alias("order_time"),
     )
-
-
-_RETURNED_ITEM = "msg_partition long, msg_offset long, item_no int, sku string"
-_MATCHING = CarryOver(
-    event_schema=f"{_RETURNED_ITEM}, country string, unit_price decimal(18,4), units long,"
-    " timestamp timestamp, returned boolean",
-    result_schema=f"{_RETURNED_ITEM}, return_time timestamp, order_time timestamp",
-    settle=_settle,
-    finish=_match,
-    drop_late=False,
-)

@@ -4,9 +4,11 @@ The unit of work is a *run*: an optional opening order and the returns that foll
 in one row. An invoice is the shortest run, and neighbouring runs join into longer ones. Runs are
 joined within slices of bounded size first; only a slice's first and last run can reach beyond it,
 so a busy country sends two rows a slice to the task that joins the rest.
-"""
 
-from datetime import timedelta
+Each invoice is appended once to a log by event time. A batch works out anew the runs of just the
+periods that it touches, so an invoice takes its place in a streak, or breaks one, however late it
+comes. Runs that reach the edge of their period are stored too, and joined when alerts are read.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,26 +16,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions import measures
-from tillflow.functions.times import MINUTE
 from tillflow.operators.invoices import RECORD_ID, parse_invoices
 from tillflow.operators.ordered import with_even_slices
-from tillflow.streaming.carry_over import CarryOver
-from tillflow.streaming.outputs import Output
-from tillflow.workspace import materialize
+from tillflow.streaming.outputs import Output, for_each_batch
+from tillflow.streaming.period_log import PeriodLog, with_period
 
 ALERT_LENGTH = 3
 
 _SEQUENCE = ("timestamp", *RECORD_ID)
+_POSITION = "timestamp timestamp, msg_partition long, msg_offset long"
+_RUN_SCHEMA = (
+    f"country string, period long, {_POSITION}, opens_with_order boolean,"
+    f" first_returns array<struct<{_POSITION}>>, last_time timestamp, return_count long"
+)
 
 
-def start_return_streaks(
-    messages: DataFrame, output: Output, delay: timedelta = MINUTE
-) -> StreamingQuery:
-    """Find streaks of at least `ALERT_LENGTH` returns in event-time order.
-
-    Invoices may arrive in any order within `delay`; later ones are dropped, as in the KPI streams.
-    An open streak is carried as one row, for as long as it lasts.
-    """
+def start_return_streaks(messages: DataFrame, output: Output) -> StreamingQuery:
+    """Find streaks of at least `ALERT_LENGTH` returns in event-time order, whatever the arrival."""
     invoices = parse_invoices(messages, schemas.INVOICE_FOR_KPIS)
     is_order = F.col("type") == measures.ORDER
     runs = invoices.where(F.col("type").isin(measures.ORDER, measures.RETURN)).select(
@@ -44,12 +43,28 @@ def start_return_streaks(
         F.col("timestamp").alias("last_time"),
         (~is_order).cast("long").alias("return_count"),
     )
-    return _STREAKS.start(runs, output, delay)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        log = PeriodLog(batch.sparkSession, f"{output.path}/invoices", _RUN_SCHEMA)
+        touched = log.read(log.append(batch, batch_id))
+        _run_log(batch.sparkSession, output).append(_runs_of_periods(touched), batch_id)
+
+    return for_each_batch(with_period(runs), output, advance)
 
 
 def read_return_streaks(spark: SparkSession, output: Output) -> DataFrame:
     """Every streak so far, unfinished ones included, named by its first record."""
-    return _STREAKS.read(spark, output)
+    runs = _run_log(spark, output).read_latest()
+    # A run between two orders of one slice is complete, and makes a stretch by itself.
+    return _alerts(_join_within(runs, F.when(_is_enclosed(), F.struct(*_SEQUENCE))))
+
+
+def _run_log(spark: SparkSession, output: Output) -> PeriodLog:
+    return PeriodLog(spark, f"{output.path}/runs", f"{_RUN_SCHEMA}, is_open boolean")
+
+
+def _is_enclosed() -> Column:
+    return F.col("opens_with_order") & ~F.col("is_open")
 
 
 def _join_within(runs: DataFrame, stretch: Column) -> DataFrame:
@@ -77,15 +92,12 @@ def _join_within(runs: DataFrame, stretch: Column) -> DataFrame:
     return joined.select("*", "start.*").drop("start", "run_no")
 
 
-def _longest_runs(runs: DataFrame) -> DataFrame:
-    """The runs that may be streaks. `is_open` marks each country's last."""
-    by_slice = _join_within(with_even_slices(runs, ["country", *_SEQUENCE]), F.col("slice"))
-    enclosed = F.col("opens_with_order") & ~F.col("is_open")
-    candidates = by_slice.where(~enclosed | (F.col("return_count") >= ALERT_LENGTH))
-    # A run between two orders of one slice is complete, and makes a stretch by itself.
-    joined = _join_within(candidates, F.when(enclosed, F.struct(*_SEQUENCE)))
-    is_open = F.col("is_open") & F.col("stretch").isNull()
-    return joined.withColumn("is_open", is_open).drop("stretch")
+def _runs_of_periods(runs: DataFrame) -> DataFrame:
+    """Within each slice of each period: the streaks, and the runs that may go on beyond it."""
+    sliced = with_even_slices(runs, ["country", *_SEQUENCE])
+    joined = _join_within(sliced, F.struct("period", "slice"))
+    candidates = joined.where(~_is_enclosed() | (F.col("return_count") >= ALERT_LENGTH))
+    return candidates.withColumn("period", F.col("stretch.period")).drop("stretch")
 
 
 def _alerts(runs: DataFrame) -> DataFrame:
@@ -98,24 +110,3 @@ def _alerts(runs: DataFrame) -> DataFrame:
         F.col("last_time").alias("streak_end"),
         "return_count",
     )
-
-
-def _settle(runs: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
-    settled = materialize(_longest_runs(runs.where(F.col("timestamp") < watermark)))
-    recent = runs.where(F.col("timestamp") >= watermark)
-    return (
-        _alerts(settled.where(~F.col("is_open"))),
-        settled.where("is_open").drop("is_open").unionByName(recent),
-    )
-
-
-_POSITION = "timestamp timestamp, msg_partition long, msg_offset long"
-_STREAKS = CarryOver(
-    event_schema=f"country string, {_POSITION}, opens_with_order boolean,"
-    f" first_returns array<struct<{_POSITION}>>, last_time timestamp, return_count long",
-    result_schema="msg_partition long, msg_offset long, country string, streak_start timestamp,"
-    " alert_time timestamp, streak_end timestamp, return_count long",
-    settle=_settle,
-    finish=lambda runs: _alerts(_longest_runs(runs)),
-    drop_late=True,
-)
