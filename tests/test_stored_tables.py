@@ -2,7 +2,9 @@
 
 import csv
 import random
+import shutil
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -23,7 +25,7 @@ from tests.builders import (
 from tests.support import at, rows_of
 from tillflow.operators import exports, invoices, kpi_tables, kpis, merges
 from tillflow.schemas import RETAIL_LINES
-from tillflow.sources import tables
+from tillflow.sources import folders, tables
 from tillflow.sources.dated_table import DatedTable
 
 DAYS = [date(2024, 1, day) for day in (1, 2, 3)]
@@ -42,6 +44,26 @@ def test_a_write_replaces_only_its_own_dates(spark, tmp_path):
     assert sorted(table.superseded()) == [f"{tmp_path}/revision=1/day={day}" for day in DAYS[1:]]
 
 
+def test_an_upsert_costs_the_same_after_hundreds_of_revisions(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, str(tmp_path), "value int, day date")
+    table.replace(spark.createDataFrame([(0, DAYS[0])], table.schema))
+    calls = Mock(wraps=folders._resolve)
+    monkeypatch.setattr(folders, "_resolve", calls)
+
+    def file_system_calls(day: date) -> int:
+        calls.reset_mock()
+        table.upsert(spark.createDataFrame([(day.day, day)], table.schema), ["value"])
+        assert table.path not in [call.args[1] for call in calls.call_args_list]
+        return calls.call_count
+
+    when_young = file_system_calls(DAYS[1])
+    for number in range(3, 400):
+        (tmp_path / f"revision={number}").mkdir()
+        shutil.copy(tmp_path / "revision=2" / "_manifest.json", tmp_path / f"revision={number}")
+    assert file_system_calls(DAYS[2]) == when_young
+    assert rows_of(table.read()) == list(zip([0, 2, 3], DAYS))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), "value int, day date")
     rows = spark.createDataFrame(list(enumerate(DAYS)), table.schema)
@@ -190,3 +212,14 @@ def test_combining_kpi_folders_checks_them_and_can_be_repeated(spark, awkward_di
     countries.where("OPM > 0").limit(1).write.mode("append").json(paths[1])
     with pytest.raises(kpi_tables.KpiMismatchError):
         kpi_tables.combine_kpi_folders(spark, *paths)
+
+
+def test_combining_stops_where_the_slower_stream_is(spark, tmp_path, caplog):
+    sent = messages(*(payload(f"10:0{minute}:00") for minute in range(3)))
+    topic = invoices.topic_invoices(frame(spark, "invoice_messages", sent))
+    paths = [str(tmp_path / name) for name in ("time", "country", "table")]
+    kpis.time_kpis(topic).write.json(paths[0])
+    kpis.country_kpis(topic.where("msg_offset = 0")).write.json(paths[1])
+    combined = kpi_tables.combine_kpi_folders(spark, *paths).read()
+    assert rows_of(combined.select("window_start")) == [(at("10:00"),)] * 2
+    assert "2 minutes are in only one folder" in caplog.text

@@ -1,5 +1,6 @@
 """Stored KPI tables: backfilled from the archive, combined from JSON files, or repaired."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,19 +42,26 @@ def combine_kpi_folders(
 ) -> DatedTable:
     """Compact both folders of JSON lines into one table, with `scope` telling them apart.
 
-    Raises `KpiMismatchError`, and writes nothing, if the folders disagree on a minute. They do
-    while one stream is ahead of the other.
+    One stream may be a batch ahead of the other, so the table ends with the last minute that both
+    have reached, and a warning counts the rest. Raises `KpiMismatchError`, and writes nothing, if
+    they disagree up to there.
     """
     worldwide = read_json(spark, time_path, kpis.TIME_KPI_SCHEMA)
     countries = read_json(spark, country_path, kpis.COUNTRY_KPI_SCHEMA)
     both = worldwide.withColumn("scope", F.lit("global")).unionByName(
         countries.withColumn("scope", F.lit("country")), allowMissingColumns=True
     )
-    rows = materialize(kpis.flatten_window(both))
+    found = materialize(kpis.flatten_window(both))
+    minute = F.unix_micros("window_start")
+    ends = [end for _, end in found.groupBy("scope").agg(F.max(minute)).collect()]
+    reached = minute <= min(ends) if len(ends) == 2 else F.lit(False)
+    rows = found.where(reached)
     examples = unbalanced_minutes(rows).select(F.col("window_start").cast("string")).take(5)
     if examples:
         minutes = ", ".join(row.window_start for row in examples)
         raise KpiMismatchError(f"Countries do not add up to the worldwide row, as at {minutes}")
+    if ahead := found.where(~reached).select("window_start").distinct().count():
+        logging.getLogger(__name__).warning("%d minutes are in only one folder so far", ahead)
     return store_by_day(rows, table_path)
 
 

@@ -2,11 +2,13 @@
 
 Overwriting Parquet in place loses data if the job fails half way, and a job cannot overwrite what
 it is reading. So each write adds a folder, `revision=N/<date column>=<date>/`, that appears in one
-rename, and a reader takes each date from the last revision that has it. No file is ever deleted;
-`superseded` names the folders that a retention policy may remove. One job writes at a time.
+rename. Its manifest names the revision that holds each date, so a reader opens only the newest one.
+No file is ever deleted; `superseded` names the folders that a retention policy may remove, while
+the revisions' own folders must stay. One job writes at a time.
 """
 
-from collections.abc import Collection, Iterator
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from tillflow.sources.tables import no_rows
 
 # The name Spark gives the partition of rows without a date.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_MANIFEST = "_manifest.json"
+_REVISION_BITS = 24
 
 
 def partitions_of(frame: DataFrame, date: Column) -> list[str]:
@@ -36,7 +40,7 @@ class DatedTable:
     """The table at `path`. `schema` includes the date column.
 
     A `compact` table shuffles each write by date, to get one file a date. That suits KPIs, of
-    which a date has a bounded number. Other tables are written by the tasks that have their rows.
+    which a date has a bounded number. Other tables are rebalanced, which splits a large date.
     """
 
     spark: SparkSession
@@ -47,21 +51,20 @@ class DatedTable:
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return bool(self._revisions())
+        return folders.exists(self.spark, self._folder(1))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         empty = no_rows(self.spark, self.schema)
-        paths: dict[str, str] = {}
-        for name, path in self._folders():
-            if partitions is None or name in partitions:
-                paths.setdefault(name, path)
-            if partitions is not None and len(paths) == len(partitions):
-                break
+        paths = [
+            self._folder(revision, name)
+            for name, revision in self._manifest(self._newest()).items()
+            if partitions is None or name in partitions
+        ]
         if not paths:
             return empty
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths.values()).select(*empty.columns)
+        return reader.parquet(*paths).select(*empty.columns)
 
     def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that `rows` cover and leave the others alone.
@@ -70,11 +73,16 @@ class DatedTable:
         """
         if self.compact:
             rows = rows.repartition(shuffle_partitions(self.spark), self.date_column)
-        revision = max(self._revisions(), default=0) + 1
-        with folders.published(self.spark, f"{self.path}/revision={revision}") as staging:
+        else:
+            rows = rows.hint("rebalance", self.date_column)
+        revision = self._newest() + 1
+        with folders.published(self.spark, self._folder(revision)) as staging:
             rows.write.partitionBy(self.date_column).parquet(staging)
             for name in emptied:
                 folders.create(self.spark, f"{staging}/{self.date_column}={name}")
+            written = folders.partition_values(self.spark, staging, self.date_column)
+            manifest = self._manifest(revision - 1) | dict.fromkeys(written, revision)
+            folders.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
 
     def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
         """Put `rows` in place of the stored rows with their keys, rewriting only their dates.
@@ -89,15 +97,28 @@ class DatedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        current: dict[str, str] = {}
-        return [path for name, path in self._folders() if current.setdefault(name, path) != path]
-
-    def _revisions(self) -> list[int]:
-        return sorted(map(int, folders.partition_values(self.spark, self.path, "revision")))
-
-    def _folders(self) -> Iterator[tuple[str, str]]:
-        """The name and path of every partition of every revision, newest first."""
-        for revision in reversed(self._revisions()):
-            folder = f"{self.path}/revision={revision}"
-            for name in folders.partition_values(self.spark, folder, self.date_column):
-                yield name, f"{folder}/{self.date_column}={name}"
+        newest = self._newest()
+        current = self._manifest(newest)
+        return [
+            self._folder(revision, name)
+            for revision in range(1, newest)
+            for name in folders.partition_values(self.spark, self._folder(revision), self.date_column)
+            if current[name] != revision
+        ]
+
+    def _newest(self) -> int:
+        """The last revision, or 0. They have no gaps, so bisection finds it without a listing."""
+        newest = 0
+        for bit in reversed(range(_REVISION_BITS if self.exists() else 0)):
+            if folders.exists(self.spark, self._folder(newest + (1 << bit))):
+                newest += 1 << bit
+        return newest
+
+    def _manifest(self, revision: int) -> dict[str, int]:
+        if not revision:
+            return {}
+        return json.loads(folders.read_text(self.spark, f"{self._folder(revision)}/{_MANIFEST}"))
+
+    def _folder(self, revision: int, partition: str | None = None) -> str:
+        folder = f"{self.path}/revision={revision}"
+        return f"{folder}/{self.date_column}={partition}" if partition else folder
