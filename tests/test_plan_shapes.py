@@ -1,12 +1,17 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import EXPORT_HEADER
 from tests.support import sample_dir
-from tillflow.operators import invoices, kpis, products, trends
+from tillflow.functions import payloads
+from tillflow.operators import feeder, invoices, kpis, products, topic_audits, trends
 from tillflow.operators.skew import Lookup
+from tillflow.session import settings
 from tillflow.sources import tables
 
 
@@ -50,3 +55,43 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, explain, any_limits):
     prices = Lookup.of(products.latest_prices(lines))
     plan = explain(prices.join(lines, "stockcode"))
     assert nodes(plan, "BroadcastExchange") == prices.fits_broadcast
+
+
+def test_the_feeder_shuffles_lines_once_and_a_sample_of_keys(spark, explain, monkeypatch):
+    plans = []
+
+    def measure(frame, of=Lookup.of):
+        plans.append(explain(frame))
+        return of(frame)
+
+    monkeypatch.setattr(Lookup, "of", measure)
+    lines = tables.retail_lines(spark, sample_dir("sf0.001"))
+    assert nodes(explain(feeder.encode_records(feeder.assemble_invoices(lines))), "Exchange") == 1
+    assert [nodes(plan, "Sample") for plan in plans] == [1]
+
+
+def test_the_late_report_fetches_payloads_without_parsing_them_again(spark, explain):
+    plan = explain(topic_audits.late_invoices(tables.invoice_messages(spark, sample_dir("sf0.001"))))
+    assert "msg_value" in plan and "from_json" not in plan
+
+
+def test_the_clock_guard_parses_few_payloads_a_second_time(spark):
+    messages = tables.invoice_messages(spark, sample_dir("sf0.01"))
+    limit = F.col("broker_time") + timedelta(minutes=1)
+    suspects = messages.where(payloads.may_be_stamped_after(F.col("msg_value").cast("string"), limit))
+    ahead = [invoices.topic_invoices(m).where(F.col("timestamp") > limit) for m in (messages, suspects)]
+    assert 0 < ahead[0].count() == ahead[1].count() <= suspects.count() < 0.05 * messages.count()
+
+
+def test_a_busy_minute_is_scanned_in_slices(spark, explain):
+    orders = invoices.archived_orders(tables.invoice_archive(spark, sample_dir("sf0.001")))
+    plan = explain(trends.busiest_sixty_seconds(orders))
+    assert re.search(r"hashpartitioning\(country#\d+, minute#\d+, _slice#", plan)
+
+
+def test_a_csv_file_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_text(EXPORT_HEADER + "\n1,A,mug,1,,2.5,1,FR" * 3_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        lines = tables.read_lines_csv(spark, str(tmp_path))
+        sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 2 and sum(sizes) == 3_000

@@ -14,7 +14,7 @@ from tillflow.functions.times import HOUR, MINUTE, TEN_MINUTES, period_start
 from tillflow.operators.invoices import ARRIVAL_ORDER, RECORD_ID, topic_invoices
 from tillflow.operators.ordered import max_before, max_so_far, scan_in_slices, scan_large_groups
 from tillflow.operators.skew import Lookup
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, stored
 
 DECLARED_FIELDS = (*schemas.INVOICE.names, *(f"items.{name}" for name in schemas.ITEM.names))
 
@@ -28,13 +28,14 @@ def late_invoices(
     """The invoices, with their records, that a KPI stream triggered every `delivery` drops.
 
     An invoice is late if its minute ends at or before the `watermark`: the greatest invoice time
-    of all earlier deliveries, less `delay`.
+    of all earlier deliveries, less `delay`. The topic is parsed once; the payloads of the late
+    invoices are then fetched by their offsets.
     """
-    invoices = topic_invoices(messages).withColumn(
-        "delivery", period_start("broker_time", delivery)
-    )
+    period = period_start("broker_time", delivery).alias("delivery")
+    slim = topic_invoices(messages).select(*RECORD_ID, period, "country", "timestamp", "total_cost")
+    invoices = stored(slim, "parsed-topic")
     deliveries = scan_in_slices(
-        materialize(invoices.groupBy("delivery").agg(F.max("timestamp").alias("latest"))),
+        invoices.groupBy("delivery").agg(F.max("timestamp").alias("latest")),
         by=[],
         order=["delivery"],
         slices=F.to_date("delivery"),
@@ -42,11 +43,9 @@ def late_invoices(
     )
     watermarks = Lookup.of(deliveries.select("delivery", "watermark"))
     late = period_start("timestamp", MINUTE) + MINUTE <= F.col("watermark")
-    return (
-        watermarks.join(invoices, "delivery")
-        .where(late)
-        .select(*messages.columns, "country", "timestamp", "watermark", "total_cost")
-    )
+    lost = Lookup.of(watermarks.join(invoices, "delivery").where(late))
+    records = lost.join(messages, RECORD_ID)
+    return records.select(*messages.columns, "country", "timestamp", "watermark", "total_cost")
 
 
 def delay_losses(

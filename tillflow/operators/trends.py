@@ -14,7 +14,13 @@ from tillflow.functions import kpis, text
 from tillflow.functions.general import ratio, sum_or_zero
 from tillflow.functions.times import HOUR, MINUTE, period_start
 from tillflow.operators.kpis import period_totals
-from tillflow.operators.ordered import quantile, scan_in_slices, sum_so_far, value_positions
+from tillflow.operators.ordered import (
+    group_sum,
+    quantile,
+    scan_in_slices,
+    sum_so_far,
+    value_positions,
+)
 from tillflow.workspace import materialize
 
 _DAY = timedelta(days=1)
@@ -220,7 +226,8 @@ def busiest_sixty_seconds(orders: DataFrame) -> DataFrame:
     """Each country's greatest number of orders in any sixty seconds of each day.
 
     An order enters the load at its time and leaves it a minute later. A clock minute thus begins
-    with as many orders as leave during it, and each minute can be scanned by itself.
+    with as many orders as leave during it, and each minute can be scanned by itself. A task holds
+    a tenth of a second of it, which has at most 100,000 different instants however busy it is.
     """
     time = F.col("timestamp")
     changes = F.array(
@@ -235,12 +242,15 @@ def busiest_sixty_seconds(orders: DataFrame) -> DataFrame:
         .agg(F.sum("entering").alias("entering"), F.sum("leaving").alias("leaving"))
         .withColumn("minute", period_start("instant", MINUTE))
     )
-    so_far = Window.partitionBy("country", "minute").orderBy("instant")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    change = F.sum(F.col("entering") - F.col("leaving")).over(so_far)
-    loads = instants.withColumns(
-        {"load": F.sum("leaving").over(whole) + change, "opm": F.sum("entering").over(whole)}
-    )
+    loads = scan_in_slices(
+        instants,
+        by=["country", "minute"],
+        order=["instant"],
+        slices=period_start("instant", timedelta(milliseconds=100)),
+        change=sum_so_far(F.col("entering") - F.col("leaving")),
+        at_start=group_sum("leaving"),
+        opm=group_sum("entering"),
+    ).withColumn("load", F.col("at_start") + F.col("change"))
     return (
         loads.where(F.col("entering") > 0)
         .groupBy("country", F.to_date("instant").alias("sale_date"))
