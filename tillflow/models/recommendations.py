@@ -1,7 +1,7 @@
 """Products to recommend, by item-to-item collaborative filtering.
 
-Each product a customer has bought votes for the products most often ordered with it. Work grows
-with the purchases, not with customers times products as scoring a factor model would.
+Each product a customer has bought votes for every product that was ever ordered with it, by how
+often. Work grows with the purchases and their partners, not with customers times all products.
 """
 
 from datetime import date
@@ -17,7 +17,6 @@ from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
-_NEIGHBOURS = 20
 # The vote that each purchase gives to popular products, shared by their numbers of buyers.
 _POPULARITY_VOTE = 1.0
 # Votes are summed as whole millionths, so that scores do not depend on the order of the rows.
@@ -48,8 +47,10 @@ def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
 
 
 def _neighbour_votes(history: DataFrame, purchases: DataFrame) -> DataFrame:
-    partners = baskets.Baskets.of(history).best_partners(_NEIGHBOURS)
-    neighbours = Lookup.of(partners.select("stockcode", "partner", "confidence"))
+    orders = baskets.Baskets.of(history)
+    partners = orders.named(baskets.both_ways(orders.pairs(min_baskets=1)))
+    confidence = ratio("pair_baskets", "baskets").alias("confidence")
+    neighbours = Lookup.of(partners.select("stockcode", "partner", confidence))
     # With a customer's purchases in one task, their votes are summed before they are shuffled.
     ordinary, hot = split_hot_groups(purchases, ["customerid"])
     voters = ordinary.repartition(shuffle_partitions(purchases.sparkSession), "customerid")

@@ -15,7 +15,6 @@ from tillflow.operators.customers import recency_frequency_monetary
 
 _MEASURES = ("recency_days", "frequency", "spend")
 _AXES = tuple(f"scaled_{name}" for name in _MEASURES)
-_MAX_STEPS = 100
 # Squared distances below this are rounding noise.
 _SAME_POINT = 1e-20
 
@@ -25,7 +24,8 @@ Centres = Mapping[int, Sequence[float]]
 def segment_customers(lines: DataFrame, segments: int = 5, max_moving: float = 0.02) -> DataFrame:
     """Each buying customer's measures and `segment`, numbered from 0.
 
-    The search ends when at most `max_moving` of the customers lie nearer to another segment's mean.
+    The search ends when at most `max_moving` of the customers lie nearer to another segment's mean,
+    and no sooner. Every step lowers the summed squared distances, so that point is reached.
     """
     sales = lines.where((F.col("quantity") > 0) & (F.col("unitprice") > 0))
     customers = recency_frequency_monetary(sales).withColumnRenamed("monetary", "spend")
@@ -43,7 +43,7 @@ def segment_customers(lines: DataFrame, segments: int = 5, max_moving: float = 0
     centres, _ = _means(ranked, band, band)
 
     segment = F.lit(-1)
-    for _ in range(_MAX_STEPS if centres else 0):
+    while centres:
         centres, reseeded = _fill_empty_segments(points, centres, segments)
         nearest = _nearest(centres)["segment"]
         centres, moving = _means(points, nearest, segment)
