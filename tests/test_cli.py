@@ -1,7 +1,10 @@
 """The command line, from end to end."""
 
+import json
+
 import pytest
 
+from tests.builders import EXPORT_HEADER
 from tests.support import assert_matches_sql, rows_of, sample_dir
 from tillflow.cli import main
 from tillflow.operators import kpis
@@ -9,6 +12,8 @@ from tillflow.plans.catalog import PLANS
 from tillflow.sources import folders, tables
 from tillflow.streaming import monitors
 
+FROM_EARLIEST = "--starting-offsets earliest"
+
 
 def run(command):
     main(command.split())
@@ -17,7 +22,7 @@ def run(command):
 def test_feed_stream_and_combine(spark, tmp_path, capsys):
     data_dir, topic, out = sample_dir("sf0.001"), tmp_path / "topic", tmp_path / "out"
     run(f"feed --lines {data_dir}/retail_lines.parquet --topic-folder {topic} --conserve-money")
-    run(f"stream --topic-folder {topic} --output {out} --once --rows 3")
+    run(f"stream --topic-folder {topic} --output {out} --once --rows 3 {FROM_EARLIEST}")
     assert "only showing top 3 rows" in capsys.readouterr().out
 
     streamed = tables.read_json(spark, f"{out}/time_kpi", kpis.TIME_KPI_SCHEMA)
@@ -37,7 +42,7 @@ def test_a_stop_file_ends_the_stream(spark, tmp_path, awkward_dir):
 
 
 def test_all_monitors_run_side_by_side(spark, tmp_path, awkward_dir):
-    source = f"--landed {awkward_dir}/invoice_messages.parquet --max-batch-bytes 1"
+    source = f"--landed {awkward_dir}/invoice_messages.parquet --max-batch-bytes 1 {FROM_EARLIEST}"
     names = " ".join(monitors.NAMES)
     run(f"watch {names} {source} --data-dir {awkward_dir} --output {tmp_path} --once")
     for name in monitors.NAMES:
@@ -52,12 +57,27 @@ def test_backfill_of_some_days(spark, tmp_path, awkward_dir):
     assert sorted(written) == ["2023-12-14", "2023-12-15"]
 
 
-@pytest.mark.parametrize("job", ["load-exports", "merge-ledger", "merge-archive"])
+@pytest.mark.parametrize("job", ["load-exports", "merge-ledger", "merge-archive", "log-changes"])
 def test_table_jobs_write_their_output(spark, tmp_path, awkward_dir, job):
     run(f"{job} --data-dir {awkward_dir} --output {tmp_path}")
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_recovery_and_warehouse_loads(spark, tmp_path, awkward_dir):
+    run(f"recover --data-dir {awkward_dir} --topic-folder {tmp_path}/to --output {tmp_path}/journal")
+    run(f"load-warehouse --lines {awkward_dir}/retail_lines.parquet --output {tmp_path} --name a")
+    for name in ("to", "journal", "load=a/facts"):
+        assert list((tmp_path / name).rglob("*.parquet"))
+
+
+def test_feeding_titles_with_line_breaks(spark, tmp_path):
+    text = f'{EXPORT_HEADER}\n1,A,"one\ntwo\r\n""three""",1,2024-01-01 10:00:00,2.5,1,FR\n'
+    (tmp_path / "ledger.csv").write_bytes(text.encode())
+    run(f"feed --lines {tmp_path}/ledger.csv --format csv --multiline --topic-folder {tmp_path}/to")
+    (record,) = spark.read.parquet(f"{tmp_path}/to").collect()
+    assert json.loads(record.value)["items"][0]["title"] == 'one\ntwo\r\n"three"'
+
+
 def test_list_and_query(spark, tmp_path, awkward_dir, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

@@ -19,6 +19,8 @@ WITH_SIZE_CHECKS = [
     "late_invoice_report",
     "merge_topic_into_archive",
     "merge_exports_into_lines",
+    "invoice_change_log",
+    "recover_rejected_messages",
     "price_check_stream",
     "quick_return_match_stream",
     "price_outlier_lines",

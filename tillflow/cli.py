@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.times import MINUTE, TEN_MINUTES, midnight
-from tillflow.operators import exports, feeder, kpi_tables, kpis, merges
+from tillflow.operators import change_log, exports, feeder, kpi_tables, kpis, merges, recovery
 from tillflow.operators.invoices import archived_invoices
+from tillflow.operators.warehouse import Warehouse
 from tillflow.plans.catalog import PLANS
 from tillflow.session import session_builder
 from tillflow.sources import folders, tables
-from tillflow.sources.topic import FolderTopic, KafkaTopic, Topic
+from tillflow.sources.topic import FolderTopic, KafkaTopic, LandedTopic, Topic
 from tillflow.streaming import app, monitors
 from tillflow.streaming.kpi_streams import Windowing
 from tillflow.streaming.outputs import stopped_gracefully, supervise
@@ -58,11 +59,29 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn sales lines into JSON invoices and publish them."""
+    topic = _topic(args)
     if args.format == "csv":
-        lines = tables.read_lines_csv(spark, args.lines)
+        feeder.publish_csv_ledger(spark, args.lines, topic, args.conserve_money, args.multiline)
     else:
         lines = tables.read_parquet(spark, args.lines, schemas.RETAIL_LINES)
-    feeder.publish_invoices(lines, _topic(args), args.conserve_money)
+        feeder.publish_invoices(lines, topic, args.conserve_money)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the landed topic's rejected records where possible, and publish them again."""
+    recovery.recover_rejects(tables.invoice_messages(spark, args.data_dir), _topic(args), args.output)
+
+
+def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add sales lines to the reporting warehouse, as one named load."""
+    lines = tables.read_parquet(spark, args.lines, schemas.RETAIL_LINES)
+    Warehouse(spark, args.output).load(lines, args.name)
+
+
+def _log_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append what new CSV exports add, alter or remove to the change log."""
+    files = tables.retail_exports(spark, args.data_dir)
+    change_log.append_changes(files, tables.retail_lines(spark, args.data_dir), args.output)
 
 
 def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,9 +136,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.landed:
-        return tables.stream_landed_topic(spark, args.landed, args.max_batch_bytes)
-    return _topic(args).subscribe(spark)
+    landed = args.landed and LandedTopic(args.landed, args.starting_offsets, args.max_batch_bytes)
+    return (landed or _topic(args)).subscribe(spark, f"{args.output}/checkpoints/position")
 
 
 @contextmanager
@@ -136,10 +154,11 @@ def _stop_request(spark: SparkSession, args: argparse.Namespace) -> Iterator[Cal
 
 
 def _topic(args: argparse.Namespace) -> Topic:
+    starting_offsets = getattr(args, "starting_offsets", "latest")
     if args.topic_folder:
-        return FolderTopic(args.topic_folder)
+        return FolderTopic(args.topic_folder, starting_offsets)
     options = dict(option.split("=", 1) for option in args.kafka_option)
-    return KafkaTopic(args.kafka, args.topic, getattr(args, "starting_offsets", "latest"), options)
+    return KafkaTopic(args.kafka, args.topic, starting_offsets, options)
 
 
 def _seconds(text: str) -> timedelta:
@@ -180,12 +199,21 @@ def _parser() -> argparse.ArgumentParser:
     feed = add("feed", _feed, "--lines")
     _add_topic_arguments(feed)
     feed.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    feed.add_argument(
+        "--multiline",
+        action="store_true",
+        help="quoted CSV fields may hold line breaks; each file is then read by one task",
+    )
     feed.add_argument(
         "--conserve-money",
         action="store_true",
         help="send each line once, under its own header and with a positive quantity",
     )
 
+    _add_topic_arguments(add("recover", _recover, "--data-dir", "--output"))
+    load = add("load-warehouse", _load_warehouse, "--lines", "--output")
+    load.add_argument("--name", required=True, help="a load of this name is applied only once")
+    add("log-changes", _log_changes, "--data-dir", "--output")
     add("load-exports", _load_exports, "--data-dir", "--output")
     add("merge-ledger", _merge_ledger, "--data-dir", "--output")
     add("merge-archive", _merge_archive, "--data-dir", "--output")
@@ -214,7 +242,7 @@ def _add_topic_arguments(command: argparse.ArgumentParser, allow_landed: bool =
 
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     _add_topic_arguments(command, allow_landed=True)
-    command.add_argument("--starting-offsets", default="latest", help="of a first run on Kafka")
+    command.add_argument("--starting-offsets", default="latest", help="or earliest; of a first run")
     command.add_argument("--max-batch-bytes", type=int, help="of landed files, oldest first")
     command.add_argument("--once", action="store_true", help="work off what is there, then end")
     command.add_argument("--stop-file", metavar="PATH", help="default: stop in the output folder")

@@ -1,14 +1,16 @@
 """Jobs that load, merge, backfill and repair stored tables."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import measures
 from tillflow.functions.general import sum_or_zero
-from tillflow.operators import exports, kpi_tables, kpis, merges
-from tillflow.operators.invoices import archived_invoices, topic_invoices
+from tillflow.functions.times import midnight
+from tillflow.operators import change_log, exports, kpi_tables, kpis, merges, recovery, warehouse
+from tillflow.operators.invoices import RECORD_ID, archived_invoices, topic_invoices
 from tillflow.plans.common import (
     COUNTRY_KPIS,
     LINE_AMOUNT,
@@ -22,6 +24,7 @@ from tillflow.plans.common import (
 )
 from tillflow.schemas import RETAIL_LINES
 from tillflow.sources import tables
+from tillflow.sources.topic import FolderTopic
 from tillflow.workspace import run_folder
 
 _WITH_EXPORT_LINES = r"""
@@ -190,3 +193,96 @@ def kpi_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table = kpi_tables.store_punctual_kpis(punctual, run_folder(spark, "repaired_kpi"))
     kpi_tables.repair_kpis(table, late)
     return table.read().drop("punctual", "day")
+
+
+INVOICE_CHANGE_LOG_SQL = f"""{_WITH_EXPORT_LINES}, items AS (
+    SELECT file_name, invoiceno, stockcode, unitprice, coalesce(sum(quantity), 0)::BIGINT AS units
+    FROM (FROM export_lines UNION ALL BY NAME FROM retail_lines)
+    WHERE invoiceno IS NOT NULL GROUP BY ALL
+), versions AS (
+    SELECT *, lag(file_name) OVER (PARTITION BY invoiceno ORDER BY file_name) AS previous
+    FROM (SELECT DISTINCT file_name, invoiceno FROM items WHERE file_name IS NOT NULL)
+), earlier AS (
+    SELECT v.file_name, v.invoiceno, {{'code': stockcode, 'price': unitprice}} AS item,
+        units AS old_units
+    FROM versions v
+    JOIN items i ON i.invoiceno = v.invoiceno AND i.file_name IS NOT DISTINCT FROM previous
+), later AS (
+    SELECT file_name, invoiceno, {{'code': stockcode, 'price': unitprice}} AS item,
+        units AS new_units
+    FROM items WHERE file_name IS NOT NULL
+)
+SELECT file_name, invoiceno, item['code'] AS stockcode, item['price']::DOUBLE AS unitprice,
+    CASE WHEN old_units IS NULL THEN 'insert' WHEN new_units IS NULL THEN 'delete' ELSE 'update' END
+        AS action,
+    old_units, new_units
+FROM (FROM earlier FULL JOIN later USING (file_name, invoiceno, item))
+WHERE old_units IS DISTINCT FROM new_units"""
+
+
+def invoice_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the items that each daily file adds, alters or removes, and return the stored log."""
+    path = run_folder(spark, "change_log")
+    files, ledger = tables.retail_exports(spark, data_dir), tables.retail_lines(spark, data_dir)
+    change_log.append_changes(files, ledger, path)
+    return money_as_double(change_log.read_changes(spark, path))
+
+
+RECOVER_REJECTED_MESSAGES_SQL = f"""{WITH_TOPIC_INVOICES}, offers AS (
+    SELECT sku, broker_time, min(unit_price) AS latest
+    FROM (SELECT broker_time, unnest(items, recursive := true) FROM invoices)
+    WHERE unit_price > 0 GROUP BY ALL
+), entries AS (
+    SELECT msg_partition, msg_offset, broker_time, unnest(items, recursive := true),
+        unnest(json_extract(doc, '$.items[*]'))->'quantity' AS sent
+    FROM inspected WHERE reason IS NOT NULL AND items IS NOT NULL
+), amounts AS (
+    SELECT msg_partition, msg_offset, coalesce(unit_price, latest) * CASE
+        WHEN json_type(sent) = 'DOUBLE' AND TRY_CAST(sent AS DOUBLE) % 1 = 0
+        THEN TRY_CAST(TRY_CAST(sent AS DOUBLE) AS INT) ELSE quantity END::DECIMAL(20, 0) AS amount
+    FROM entries ASOF LEFT JOIN offers
+        ON entries.sku = offers.sku AND entries.broker_time > offers.broker_time
+), judged AS (
+    SELECT *, items IS NOT NULL AND coalesce(complete, true) AS recovered
+    FROM inspected LEFT JOIN (
+        SELECT msg_partition, msg_offset, count(amount) = count(*) AS complete, sum(amount) AS amount
+        FROM amounts GROUP BY ALL
+    ) USING (msg_partition, msg_offset)
+    WHERE reason IS NOT NULL
+)
+SELECT msg_partition, msg_offset, if(recovered, 'recovered', 'unrecoverable') AS status,
+    CASE WHEN recovered THEN coalesce(timestamp, broker_time) END AS timestamp,
+    CASE WHEN recovered THEN if(type = 'ORDER', 1, -1) * coalesce(amount, 0) END::DOUBLE
+        AS total_cost
+FROM judged"""
+
+
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend and republish rejected records, and return what became of each of them."""
+    folder = run_folder(spark, "recovery")
+    topic, journal = FolderTopic(f"{folder}/topic"), f"{folder}/journal"
+    recovery.recover_rejects(tables.invoice_messages(spark, data_dir), topic, journal)
+    recovered = recovery.recovered_invoices(topic.read(spark)).withColumn("status", F.lit("recovered"))
+    lost = recovery.read_unrecoverable(spark, journal).withColumn("status", F.lit("unrecoverable"))
+    both = recovered.unionByName(lost, allowMissingColumns=True)
+    return money_as_double(both.select(*RECORD_ID, "status", "timestamp", "total_cost"))
+
+
+def sales_star_schema(
+    spark: SparkSession, data_dir: str, second_load_from: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Fill a warehouse in two loads, and return its daily sales by product, customer and country."""
+    lines = tables.retail_lines(spark, data_dir)
+    store = warehouse.Warehouse(spark, run_folder(spark, "warehouse"))
+    is_early = F.col("invoicedate") < midnight(second_load_from)
+    store.load(lines.where(is_early), "first")
+    store.load(lines.where(~is_early | F.col("invoicedate").isNull()), "second")
+    figures = {
+        "line_count": F.count("*"),
+        "net_units": sum_or_zero(F.col("quantity")),
+        "net_sales": sum_or_zero(measures.line_amount()),
+    }
+    days = store.facts().groupBy(F.to_date("invoicedate").alias("sale_date"), *warehouse.KEYS)
+    named = store.with_members(days.agg(*(each.alias(name) for name, each in figures.items())))
+    columns = ("sale_date", *warehouse.DIMENSIONS.values(), *warehouse.KEYS, *figures)
+    return money_as_double(named.select(*columns))

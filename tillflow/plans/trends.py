@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import trends
+from tillflow.operators import sales_bridge, trends
 from tillflow.operators.invoices import archived_invoices, archived_orders, topic_invoices
 from tillflow.plans.common import (
     AVERAGE,
+    LINE_AMOUNT,
     ORDERS,
     RETURN_RATE,
     VOLUME,
@@ -13,7 +14,7 @@ from tillflow.plans.common import (
     WITH_TOPIC_INVOICES,
     money_as_double,
 )
-from tillflow.sources.tables import invoice_archive, invoice_messages
+from tillflow.sources.tables import invoice_archive, invoice_messages, retail_lines
 
 _TOTALS = f"{ORDERS} AS orders, sum(is_return) AS returns, sum(total_cost) AS volume"
 _WITH_ORDERS = """
@@ -186,3 +187,36 @@ FROM (
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of order value per country, which huge baskets do not distort."""
     return money_as_double(trends.order_value_percentiles(_archived(spark, data_dir)))
+
+
+NET_SALES_BRIDGE_SQL = f"""
+WITH monthly AS (
+    SELECT {{'name': country}} AS land, stockcode, date_trunc('month', invoicedate)::DATE AS month,
+        sum(quantity) FILTER (quantity > 0) AS q,
+        (sum({LINE_AMOUNT}) FILTER (quantity > 0) * 10000)::HUGEINT AS s,
+        (sum({LINE_AMOUNT}) FILTER (quantity < 0) * 10000)::HUGEINT AS r,
+        (sum({LINE_AMOUNT}) * 10000)::HUGEINT AS n
+    FROM retail_lines
+    WHERE stockcode IS NOT NULL AND invoicedate IS NOT NULL AND {LINE_AMOUNT} IS NOT NULL
+    GROUP BY ALL
+), effects AS (
+    SELECT land, month, (a.q - b.q) * b.s AS product,
+        coalesce(sign(product) * ((2 * abs(product) + b.q) // (2 * b.q)), 0) AS volume_effect,
+        coalesce(a.s - b.s, 0) - volume_effect AS price_effect,
+        if(b.s IS NULL, coalesce(a.s, 0), 0) AS gained_effect,
+        if(a.s IS NULL, -coalesce(b.s, 0), 0) AS lost_effect,
+        coalesce(a.r, 0) - coalesce(b.r, 0) AS returns_effect,
+        coalesce(a.n, 0) - coalesce(b.n, 0) AS net_change
+    FROM monthly a FULL JOIN (
+        SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM monthly
+    ) b USING (land, stockcode, month)
+)
+SELECT land.name AS country, month AS month_start, sum(COLUMNS('_effect|_change')) / 10000
+FROM effects
+WHERE month > (SELECT min(month) FROM monthly) AND month <= (SELECT max(month) FROM monthly)
+GROUP BY ALL"""
+
+
+def net_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's monthly change in net sales, by volume, price, range and returns."""
+    return money_as_double(sales_bridge.net_sales_bridge(retail_lines(spark, data_dir)))
