@@ -1,7 +1,7 @@
 """Products to recommend, by item-to-item collaborative filtering.
 
-Each product a customer has bought votes for every product that was ever ordered with it, by how
-often. Work grows with the purchases and their partners, not with customers times all products.
+Each product a customer has bought votes for its k nearest neighbours, the products most often
+ordered with it. Work grows with k times the purchases, not with customers times products.
 """
 
 from datetime import date
@@ -23,16 +23,24 @@ _POPULARITY_VOTE = 1.0
 _VOTE_UNITS = 1_000_000
 
 
-def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each customer, `count` products that others bought before `cutoff` and they did not."""
+def recommend(
+    lines: DataFrame, cutoff: date, count: int = 10, neighbours: int = 20, min_baskets: int = 3
+) -> DataFrame:
+    """For each customer, `count` products that others bought before `cutoff` and they did not.
+
+    `neighbours` is the model's k, and a neighbour shares at least `min_baskets` with its product.
+    Neighbours are ranked on exact counts over all baskets. Weaker partners mostly echo what is
+    popular anyway, which has a vote of its own.
+    """
     history = customer_orders(lines).where(
         filled("stockcode") & (F.col("invoicedate") < midnight(cutoff))
     )
     purchases = materialize(
         history.groupBy("customerid", "stockcode").agg(F.count("*").alias("times"))
     )
+    partners = baskets.Baskets.of(history).best_partners(neighbours, min_baskets)
     votes = (
-        _neighbour_votes(history, purchases)
+        _neighbour_votes(partners, purchases)
         .unionByName(_popularity_votes(purchases, count))
         .unionByName(purchases, allowMissingColumns=True)
     )
@@ -46,11 +54,8 @@ def recommend(lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     return best.select("customerid", "rec_rank", "stockcode", score.alias("score"))
 
 
-def _neighbour_votes(history: DataFrame, purchases: DataFrame) -> DataFrame:
-    orders = baskets.Baskets.of(history)
-    partners = orders.named(baskets.both_ways(orders.pairs(min_baskets=1)))
-    confidence = ratio("pair_baskets", "baskets").alias("confidence")
-    neighbours = Lookup.of(partners.select("stockcode", "partner", confidence))
+def _neighbour_votes(partners: DataFrame, purchases: DataFrame) -> DataFrame:
+    neighbours = Lookup.of(partners.select("stockcode", "partner", "confidence"))
     # With a customer's purchases in one task, their votes are summed before they are shuffled.
     ordinary, hot = split_hot_groups(purchases, ["customerid"])
     voters = ordinary.repartition(shuffle_partitions(purchases.sparkSession), "customerid")
