@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.general import reaches
 from tillflow.operators.baskets import Baskets, both_ways
 from tillflow.operators.skew import Lookup
+from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 _STEPS_PER_CHECK = 3
@@ -104,7 +105,11 @@ def _page_rank(pairs: DataFrame, damping: float, tolerance: float) -> DataFrame:
         return nodes.frame.withColumn("score", F.lit(0.0))
     restart = (1 - damping) / nodes.rows
     # A weightless loop brings each product its own last score, for measuring the change.
-    edges = links.union(nodes.frame.select("product", "product", F.lit(0))).persist()
+    edges = links.union(nodes.frame.select("product", "product", F.lit(0)))
+    # Laid out once for the shuffle that every step would repeat: the sum's, or else the join's.
+    key = "product" if nodes.fits_broadcast else "other"
+    edges = edges.repartition(shuffle_partitions(pairs.sparkSession), key)
+    edges = edges.sortWithinPartitions(key).persist()
 
     sent = F.col("product").alias("other"), (score / strength).alias("rate")
     received = (
