@@ -80,7 +80,7 @@ class DatedTable:
             rows.write.partitionBy(self.date_column).parquet(staging)
             for name in emptied:
                 folders.create(self.spark, f"{staging}/{self.date_column}={name}")
-            written = folders.partition_values(self.spark, staging, self.date_column)
+            written = self._dates_in(staging)
             manifest = self._manifest(revision - 1) | dict.fromkeys(written, revision)
             folders.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
 
@@ -102,7 +102,7 @@ class DatedTable:
         return [
             self._folder(revision, name)
             for revision in range(1, newest)
-            for name in folders.partition_values(self.spark, self._folder(revision), self.date_column)
+            for name in self._dates_in(self._folder(revision))
             if current[name] != revision
         ]
 
@@ -114,10 +114,16 @@ class DatedTable:
                 newest += 1 << bit
         return newest
 
+    def _dates_in(self, folder: str) -> list[str]:
+        return folders.partition_values(self.spark, folder, self.date_column)
+
     def _manifest(self, revision: int) -> dict[str, int]:
-        if not revision:
-            return {}
-        return json.loads(folders.read_text(self.spark, f"{self._folder(revision)}/{_MANIFEST}"))
+        """The revision that holds each date. A table from before manifests is listed instead."""
+        path = f"{self._folder(revision)}/{_MANIFEST}"
+        if folders.exists(self.spark, path):
+            return json.loads(folders.read_text(self.spark, path))
+        earlier = range(1, revision + 1)
+        return {name: each for each in earlier for name in self._dates_in(self._folder(each))}
 
     def _folder(self, revision: int, partition: str | None = None) -> str:
         folder = f"{self.path}/revision={revision}"

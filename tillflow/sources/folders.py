@@ -29,6 +29,12 @@ def scheme(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[0].getUri().getScheme()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, as other libraries need it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
