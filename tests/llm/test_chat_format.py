@@ -37,14 +37,14 @@ def least_cost(logged: str, costs: Costs) -> int:
 @pytest.mark.parametrize("costs", [Costs(), Costs(5, 1, 4), Costs(4, 5, 1)])
 def test_no_repair_is_cheaper(costs):
     for logged in ("".join(each) for size in range(1, 5) for each in product(ROLES, repeat=size)):
-        edits = chat_format.cheapest_edits(tuple(map(ROLES.get, logged)), "start", None, costs)
-        turns = [role for e in edits for role in (*e.inserted, not e.merged and e.role) if role]
-        assert re.fullmatch("s?(ua)+", "".join(role[0] for role in turns))
-        assert sum(edit.cost for edit in edits) == least_cost(logged, costs)
+        moves = chat_format.cheapest_repair(tuple(map(ROLES.get, logged)), "start", "end", costs)
+        turns = [role for m in moves for role in (*m.inserted, not m.merged and m.exit) if role]
+        assert re.fullmatch("s?(ua)+e", "".join(role[0] for role in turns))
+        assert sum(move.cost for move in moves) == least_cost(logged, costs)
 
 
 def formatted(spark, rows: list[tuple], costs: Costs = Costs()) -> dict:
-    """Each conversation's text, merges, relabellings, insertions and cost, with its parts joined."""
+    """Each conversation's text, merges, relabellings, insertions and cost, over all its parts."""
     messages = cluttered(spark.createDataFrame(rows, CONVERSATIONS))
     parts = defaultdict(list)
     for part in chat_format.format_chats(messages, costs, SHORT).orderBy("part").collect():
@@ -90,7 +90,8 @@ def test_cutting_long_conversations_into_parts_changes_nothing(spark):
 
 
 def test_the_query_renders_every_sample_message_in_a_legal_chat(spark):
-    chats = {row.conv_id: row for row in queries.repaired_chats(spark, sample_dir("sf0.01")).collect()}
+    result = queries.repaired_chats(spark, sample_dir("sf0.01"))
+    chats = {row.conv_id: row for row in result.collect()}
     messages = sample_rows("conversations", "conv_id", "text")
     assert all(text in chats[conv_id].rendered for conv_id, text in messages)
     assert sum(chat.n_messages for chat in chats.values()) == len(messages)

@@ -22,12 +22,13 @@ from tillflow.llm.text import text_or_empty
 from tillflow.operators.ordered import scan_large_groups, sum_so_far
 from tillflow.operators.skew import split_hot_groups
 from tillflow.session import Limit
+from tillflow.workspace import materialize
 
 # The most messages that are repaired and rendered together, in one row of the result.
 MAX_PART_MESSAGES = Limit("spark.tillflow.llm.maxPartMessages", 1_000)
 
 # The automaton's state is the role of the turn that is open.
-START, SYSTEM, USER, ASSISTANT = STATES = ("start", "system", "user", "assistant")
+START, SYSTEM, USER, ASSISTANT, END = STATES = ("start", "system", "user", "assistant", "end")
 NEXT_ROLES = {START: (USER, SYSTEM), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 # Role names that logs use, in lower case.
 ROLE_NAMES = {
@@ -36,7 +37,20 @@ ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "model"),
 }
 
-_EDIT = "struct<closes: boolean, inserted: array<string>, role: string, merged: boolean, cost: int>"
+_MOVES = (
+    "array<struct<entry string, exit string, cost long, inserted array<string>, merged boolean>>"
+)
+_ARROW_MOVES = pa.list_(
+    pa.struct(
+        {
+            "entry": pa.string(),
+            "exit": pa.string(),
+            "cost": pa.int64(),
+            "inserted": pa.list_(pa.string()),
+            "merged": pa.bool_(),
+        }
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -58,14 +72,21 @@ class Template:
     joiner: str = "\n\n"
 
 
-class Edit(NamedTuple):
-    """What happens at one message; or, without a `role`, at the end of the conversation."""
+class Move(NamedTuple):
+    """One way to take in a message, which then has the role `exit`, after empty `inserted` turns.
+
+    A move may also end the conversation, or stand for the cheapest way through many messages.
+    """
 
-    closes: bool
-    inserted: tuple[str, ...]
-    role: str | None
-    merged: bool
+    entry: str
+    exit: str
     cost: int
+    inserted: tuple[str, ...] = ()
+    merged: bool = False
+
+
+# The moves that are open at one point, in order of preference.
+Step = Sequence[Move]
 
 
 def format_chats(
@@ -87,153 +108,144 @@ def format_chats(
     rows = rows.toDF("conv_id", "turn", "role", "text")
     short, long = split_hot_groups(rows, ["conv_id"], MAX_PART_MESSAGES)
     parts = _gather(short.withColumn("part", F.lit(0).cast("long")))
-    parts = parts.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string")})
+    parts = parts.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
     if long is not None:
         parts = parts.unionByName(_parts_of_long_conversations(long, costs))
 
-    @F.arrow_udf(f"array<{_EDIT}>")
+    @F.arrow_udf(_MOVES)
     def repair(roles: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
         cases = zip(map(tuple, roles.to_pylist()), entries.to_pylist(), exits.to_pylist())
-        edits = [cheapest_edits(*case, costs) for case in cases]
-        return pa.array([[edit._asdict() for edit in each] for each in edits])
+        return pa.array([cheapest_repair(*case, costs) for case in cases], _ARROW_MOVES)
 
-    edits, logged = F.col("edits"), F.col("messages.role")
-    relabelled = F.filter(logged, lambda role, i: ~role.eqNullSafe(edits[i]["role"]))
-    opened = F.transform(
-        edits, lambda edit: F.array_append(edit["inserted"], F.when(~edit["merged"], edit["role"]))
-    )
-    return parts.withColumn("edits", repair(logged, "entry", "exit")).select(
+    def opened(move: Column) -> Column:
+        own = F.when(~move["merged"], F.nullif(move["exit"], F.lit(END)))
+        return F.array_compact(F.array_append(move["inserted"], own))
+
+    moves, logged = F.col("moves"), F.col("messages.role")
+    relabelled = F.filter(logged, lambda role, i: ~role.eqNullSafe(moves[i]["exit"]))
+    return parts.withColumn("moves", repair(logged, "entry", "exit")).select(
         "conv_id",
         "part",
         F.size("messages").alias("n_messages"),
-        F.size(F.array_remove("edits.merged", False)).alias("n_merged"),
+        F.size(F.array_remove("moves.merged", False)).alias("n_merged"),
         F.size(relabelled).alias("n_relabelled"),
-        F.size(F.flatten("edits.inserted")).alias("n_inserted"),
-        F.aggregate("edits.cost", F.lit(0), lambda total, cost: total + cost).alias("cost"),
-        F.array_compact(F.flatten(opened)).alias("roles"),
-        _render(edits, F.col("messages.text"), template).alias("rendered"),
+        F.size(F.flatten("moves.inserted")).alias("n_inserted"),
+        F.aggregate("moves.cost", F.lit(0).cast("long"), lambda a, b: a + b).alias("cost"),
+        F.flatten(F.transform(moves, opened)).alias("roles"),
+        _render(moves, F.col("messages.text"), template).alias("rendered"),
     )
 
 
 @lru_cache(maxsize=1024)
-def cheapest_edits(
-    roles: tuple[str | None, ...], entry: str, exit: str | None, costs: Costs
-) -> tuple[Edit, ...] | None:
-    """The cheapest edits that lead from state `entry` to `exit`; None if none do.
-
-    Without an `exit` the conversation ends, and a last edit completes it.
-    """
-    endings = {state: _ending(state, costs) for state in STATES}
-    if exit is None:
-        to_go = [{state: edit.cost for state, edit in endings.items()}]
-    else:
-        to_go = [{state: 0 if state == exit else math.inf for state in STATES}]
-    for role in reversed(roles):
-        after = to_go[-1]
-        to_go.append(
-            {s: min(e.cost + after[e.role] for e in _choices(s, role, costs)) for s in STATES}
-        )
-    if to_go.pop()[entry] == math.inf:
-        return None
-    state, edits = entry, []
-    for role, after in zip(roles, reversed(to_go)):
-        edits.append(min(_choices(state, role, costs), key=lambda e: e.cost + after[e.role]))
-        state = edits[-1].role
-    return (*edits, endings[state]) if exit is None else tuple(edits)
-
-
-@lru_cache(maxsize=256)
-def _choices(state: str, logged: str | None, costs: Costs) -> list[Edit]:
-    """Every sensible way to take in a message, in order of preference."""
+def cheapest_repair(
+    roles: tuple[str | None, ...], entry: str, exit: str, costs: Costs
+) -> list[Move]:
+    """A move for each logged role, and a last one if `exit` is the end, from state `entry` on."""
+    steps = _steps(roles, exit == END, costs)
+    return [step[choice] for step, choice in zip(steps, _cheapest_paths(steps, exit)[entry])]
+
+
+def _cheapest_paths(steps: Sequence[Step], exit: str) -> dict[str, list[int]]:
+    """For each state from which `exit` can be reached: which move to take at each step."""
+    best: list[dict[str, int]] = []
+    to_go = {exit: 0}
+    for step in reversed(steps):
+        after, to_go, chosen = to_go, {}, {}
+        for choice, move in enumerate(step):
+            cost = move.cost + after.get(move.exit, math.inf)
+            if cost < to_go.get(move.entry, math.inf):
+                to_go[move.entry], chosen[move.entry] = cost, choice
+        best.append(chosen)
 
-    def relabelling(role: str) -> int:
-        return costs.relabel * (role != logged)
+    def follow(state: str) -> Iterator[int]:
+        for step, chosen in zip(steps, reversed(best)):
+            yield chosen[state]
+            state = step[chosen[state]].exit
 
-    choices = [
-        Edit(state != START, inserted, role, False, costs.insert * len(inserted) + relabelling(role))
-        for inserted, role in _new_turns(state)
-    ]
-    if state != START:
-        choices.append(Edit(False, (), state, True, costs.merge + relabelling(state)))
-    return sorted(choices, key=_preference)
+    return {entry: list(follow(entry)) for entry in to_go}
 
 
-def _preference(edit: Edit) -> tuple:
-    return edit.cost, len(edit.inserted), edit.merged, edit.role, edit.inserted
+def _as_one_step(steps: Sequence[Step]) -> Step:
+    """The cheapest way through all the steps between any two states, in order of preference."""
+    ways = sorted(
+        (path, Move(entry, exit, sum(step[choice].cost for step, choice in zip(steps, path))))
+        for exit in STATES
+        for entry, path in _cheapest_paths(steps, exit).items()
+    )
+    return [move for _, move in ways]
 
 
-def _new_turns(state: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The roles that may follow, each with the empty turns before it. Two never reach more."""
-    for role in NEXT_ROLES[state]:
-        yield (), role
-        yield from (((role,), later) for later in NEXT_ROLES[role])
+def _steps(roles: Sequence[str | None], ends: bool, costs: Costs) -> list[Step]:
+    missing = {SYSTEM: (USER, ASSISTANT), USER: (ASSISTANT,), ASSISTANT: ()}
+    ending = [Move(role, END, costs.insert * len(empty), empty) for role, empty in missing.items()]
+    return [_message_step(role, costs) for role in roles] + [ending] * ends
 
 
-def _ending(state: str, costs: Costs) -> Edit:
-    missing = {ASSISTANT: (), USER: (ASSISTANT,)}.get(state, (USER, ASSISTANT))
-    return Edit(state != START, missing, None, False, costs.insert * len(missing))
+@lru_cache(maxsize=64)
+def _message_step(logged: str | None, costs: Costs) -> Step:
+    """Every sensible way to take in a message. Two empty turns would reach no more than one."""
+    moves = [Move(role, role, costs.merge, merged=True) for role in ROLE_NAMES]
+    for state, roles in NEXT_ROLES.items():
+        for role in roles:
+            moves.append(Move(state, role, 0))
+            moves += [Move(state, later, costs.insert, (role,)) for later in NEXT_ROLES[role]]
+    priced = [m._replace(cost=m.cost + costs.relabel * (m.exit != logged)) for m in moves]
+    return sorted(priced, key=lambda move: (move.cost, len(move.inserted), move.merged))
 
 
 def _parts_of_long_conversations(rows: DataFrame, costs: Costs) -> DataFrame:
-    """Cut conversations into parts, each with the states in which the best repair enters and leaves.
-
-    Each part is summed up as its cost between any two states. The same search over these summaries
-    then fixes the states at the cuts, so no task sees more of a conversation than a part or them.
-    """
-
-    @F.arrow_udf("array<struct<entry: string, exit: string, cost: long>>")
-    def crossings(roles: pa.Array, are_last: pa.Array) -> pa.Array:
-        cases = zip(map(tuple, roles.to_pylist()), are_last.to_pylist())
-        return pa.array([_crossings(*case, costs) for case in cases])
+    """Cut conversations into parts, with the states in which the best repair enters and leaves."""
 
-    @F.arrow_udf("array<struct<entry: string, exit: string, cost: long>>")
-    def route(summaries: pa.Array) -> pa.Array:
-        return pa.array([_cheapest_route(each) for each in summaries.to_pylist()])
+    @F.arrow_udf(_MOVES)
+    def as_one_step(roles: pa.Array, are_last: pa.Array) -> pa.Array:
+        cases = zip(roles.to_pylist(), are_last.to_pylist())
+        return pa.array([_as_one_step(_steps(*case, costs)) for case in cases], _ARROW_MOVES)
 
     size = MAX_PART_MESSAGES.value(rows.sparkSession)
     numbered = scan_large_groups(
         rows, ["conv_id"], ["turn", "role", "text"], number=sum_so_far(F.lit(1))
     )
     parts = _gather(numbered.withColumn("part", F.expr(f"(number - 1) div {size}")), "group_rows")
+    # Wrapped in a struct, a null id equals itself.
+    parts = parts.withColumn("key", F.struct("conv_id"))
     is_last = (F.col("part") + 1) * size >= F.col("group_rows")
-    summary = F.struct("part", crossings("messages.role", is_last).alias("crossings"))
-    states = (
-        parts.select("conv_id", summary.alias("summary"))
-        .groupBy(F.struct("conv_id").alias("key"))
-        .agg(F.sort_array(F.collect_list("summary"))["crossings"].alias("summaries"))
-        .select("key", F.posexplode(route("summaries")).alias("part", "crossing"))
-    )
-    routed = parts.withColumn("key", F.struct("conv_id")).join(states, ["key", "part"])
-    return routed.select("conv_id", "part", "messages", "crossing.entry", "crossing.exit")
-
-
-def _crossings(roles: tuple[str | None, ...], is_last: bool, costs: Costs) -> list[dict]:
-    """The cheapest way through a part between each pair of states, in order of preference."""
-    found = [
-        (list(map(_preference, edits)), entry, exit, sum(edit.cost for edit in edits))
-        for entry in STATES
-        for exit in ((None,) if is_last else STATES)
-        if (edits := cheapest_edits(roles, entry, exit, costs))
-    ]
-    return [dict(entry=entry, exit=exit, cost=cost) for _, entry, exit, cost in sorted(found)]
-
-
-def _cheapest_route(parts: Sequence[list[dict]]) -> list[dict]:
-    """One crossing of each part, such that they connect and cost least."""
-    best: list[dict[str, dict]] = []
-    to_go: dict[str | None, float] = {None: 0}
-    for crossings in reversed(parts):
-        after, to_go, chosen = to_go, {}, {}
-        for crossing in crossings:
-            cost = crossing["cost"] + after[crossing["exit"]]
-            if cost < to_go.get(crossing["entry"], math.inf):
-                to_go[crossing["entry"]], chosen[crossing["entry"]] = cost, crossing
-        best.append(chosen)
-    state, route = START, []
-    for chosen in reversed(best):
-        route.append(chosen[state])
-        state = route[-1]["exit"]
-    return route
+    steps = parts.select("key", "part", as_one_step("messages.role", is_last).alias("step"))
+    routed = parts.join(_route(steps, max(size, 2)), ["key", "part"])
+    return routed.select("conv_id", "part", "messages", "entry", "exit")
+
+
+def _route(steps: DataFrame, size: int) -> DataFrame:
+    """The `entry` and `exit` of each `part` on the cheapest path through the `step`s of its `key`.
+
+    Runs of `size` steps are summed up as one, level upon level, until a single run is left. The
+    states are then handed down again, so that no task ever holds more than a run.
+    """
+
+    def read(runs: pa.Array) -> list[list[Step]]:
+        return [[[Move(**move) for move in step] for step in run] for run in runs.to_pylist()]
+
+    @F.arrow_udf(_MOVES)
+    def as_one_step(runs: pa.Array) -> pa.Array:
+        return pa.array(map(_as_one_step, read(runs)), _ARROW_MOVES)
+
+    @F.arrow_udf(_MOVES)
+    def choose(runs: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
+        chosen = [
+            [step[choice] for step, choice in zip(run, _cheapest_paths(run, exit)[entry])]
+            for run, entry, exit in zip(read(runs), entries.to_pylist(), exits.to_pylist())
+        ]
+        return pa.array(chosen, _ARROW_MOVES)
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "step")))["step"]
+    runs = steps.groupBy("key", F.expr(f"part div {size}")).agg(in_order)
+    runs = materialize(runs.toDF("key", "part", "run"))
+    if runs.where(F.col("part") > 0).isEmpty():
+        bounded = runs.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        above = _route(runs.select("key", "part", as_one_step("run").alias("step")), size)
+        bounded = runs.join(above, ["key", "part"])
+    moves = bounded.select("key", "part", F.posexplode(choose("run", "entry", "exit")))
+    return moves.selectExpr("key", f"part * {size} + pos AS part", "col.entry", "col.exit")
 
 
 def _known_role() -> Column:
@@ -246,15 +258,17 @@ def _gather(rows: DataFrame, *constants: str) -> DataFrame:
     return rows.groupBy("conv_id", "part", *constants).agg(messages.alias("messages"))
 
 
-def _render(edits: Column, texts: Column, template: Template) -> Column:
+def _render(moves: Column, texts: Column, template: Template) -> Column:
     end = F.lit(template.end_of_turn)
 
     def opening(role: Column) -> Column:
         return F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
 
-    def piece(edit: Column, text: Column) -> Column:
-        empty_turns = F.transform(edit["inserted"], lambda role: F.concat(opening(role), end))
-        lead = F.when(edit["merged"], template.joiner).otherwise(opening(edit["role"]))
-        return F.concat_ws("", F.when(edit["closes"], end), empty_turns, lead, text)
+    def piece(move: Column, text: Column) -> Column:
+        closing = F.when(move["entry"] != START, end)
+        empty_turns = F.transform(move["inserted"], lambda role: F.concat(opening(role), end))
+        own_turn = opening(F.nullif(move["exit"], F.lit(END)))
+        new_turn = F.concat_ws("", closing, empty_turns, own_turn)
+        return F.concat_ws("", F.when(move["merged"], template.joiner).otherwise(new_turn), text)
 
-    return F.array_join(F.zip_with(edits, texts, piece), "")
+    return F.array_join(F.zip_with(moves, texts, piece), "")
