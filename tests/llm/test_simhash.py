@@ -67,12 +67,13 @@ def test_one_row_of_each_group_stays_and_rows_without_an_id(spark, rows):
     assert documents_left(left) == Counter([*{row for row in rows if row[0] in firsts}, *nameless])
 
 
-def test_crowded_shards_lose_no_link(spark):
+@pytest.mark.parametrize("most_trees", [32, 6])
+def test_crowded_shards_lose_no_link(spark, most_trees):
     dice = random.Random(2)
     flips = (dice.sample(range(40), dice.randrange(3, 9)) for _ in range(400))
     prints = {value: value for value in (-77 ^ sum(1 << bit for bit in bits) for bits in flips)}
     frame = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    with settings(spark, {simhash.MAX_TREE_NODES.key: 30}):
+    with settings(spark, {simhash.MAX_TREE_NODES.key: 30, simhash.MAX_SHARD_TREES.key: most_trees}):
         found = dict(connected_components(simhash.link_fingerprints(frame, 4)).collect())
     expected = least_reachable(prints, 4)
     pairings = {(found.get(value, value), expected[value]) for value in prints}

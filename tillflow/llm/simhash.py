@@ -3,8 +3,9 @@
 Equal fingerprints are merged first, so a group of copies counts as one. The others are sharded by
 blocks of their bits: two fingerprints within the radius agree on some blocks, and so share a shard.
 Each shard becomes a BK-tree that its own members search. A crowded shard becomes several trees of
-bounded size, each of which is broadcast to the members of the others. No link is missed, and a
-task passes on only enough of the links it finds to keep their groups connected.
+bounded size, each of which is broadcast to the members of the others. One that would need too many
+trees is sharded again by its remaining bits, so work never grows with the square of a group. No
+link is missed, and a task passes on only enough of its links to keep their groups connected.
 """
 
 from itertools import combinations
@@ -20,11 +21,13 @@ from tillflow.llm.components import connected_components, spanning_links
 from tillflow.llm.ragged import Ragged
 from tillflow.llm.text import bind, lower_ascii, spare_name, text_or_empty, word_windows, words_of
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import Limit
-from tillflow.workspace import stored
+from tillflow.session import Limit, shuffle_partitions
+from tillflow.workspace import materialize, stored
 
 # The most fingerprints of one shard that are expected in a single tree.
 MAX_TREE_NODES = Limit("spark.tillflow.llm.maxTreeNodes", 1_024)
+# The most trees of one shard.
+MAX_SHARD_TREES = Limit("spark.tillflow.llm.maxShardTrees", 32)
 
 _BITS = 64
 _MEAN_SHARD_SIZE = 256
@@ -98,10 +101,6 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     """Links `(a, b)` that connect the different `fingerprint`s as all pairs within `radius` do."""
 
-    def build(batch: pa.RecordBatch) -> Columns:
-        parents = bk_trees.build_trees(Ragged.from_lists(batch["nodes"]))
-        return dict(zip(batch.column_names, batch.columns), parents=parents.to_lists())
-
     def search(batch: pa.RecordBatch) -> Columns:
         nodes, parents, probes = map(Ragged.from_lists, batch.columns)
         asked, found = bk_trees.search_trees(nodes, parents, probes, radius)
@@ -112,29 +111,58 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     def comparisons(batch: pa.RecordBatch) -> np.ndarray:
         return entries_of("nodes")(batch) * entries_of("probes")(batch)
 
-    def trees_of(members: DataFrame, tree: Column) -> DataFrame:
-        nodes = F.sort_array(F.collect_list("fingerprint")).alias("nodes")
-        groups = members.groupBy("mask", "bits", tree.cast("long").alias("tree")).agg(nodes)
-        schema = "mask long, bits long, tree long, nodes array<long>, parents array<int>"
-        return map_batches(groups, build, schema, entries_of("nodes"), _HASHES_AT_ONCE)
-
     masks = F.array(*map(F.lit, shard_masks(distinct.count(), radius))).cast("array<long>")
-    members = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    ordinary, crowded = split_hot_groups(members, ["mask", "bits"], MAX_TREE_NODES)
-    searches = trees_of(ordinary, F.lit(0)).selectExpr("nodes", "parents", "nodes AS probes")
-    if crowded is not None:
-        count = F.ceil(F.col("group_rows") / MAX_TREE_NODES.value(distinct.sparkSession))
-        trees = Lookup.of(trees_of(crowded, F.pmod(F.xxhash64("fingerprint"), count)))
-        probes = trees.frame.selectExpr(
-            "mask", "bits", "nodes AS probes", "explode(sequence(0, tree)) AS tree"
-        )
-        spread = probes.repartition(distinct.sparkSession.sparkContext.defaultParallelism)
-        across = trees.join(spread, ["mask", "bits", "tree"])
-        searches = searches.union(across.select(*searches.columns))
+    searches = _searches(distinct.select("fingerprint", F.explode(masks).alias("mask")), radius)
     return map_batches(searches, search, "a long, b long", comparisons, _COMPARISONS_AT_ONCE)
 
 
+def _searches(members: DataFrame, radius: int) -> DataFrame:
+    """Rows of a tree (`nodes`, `parents`) and its `probes`, in which all members of a shard meet.
+
+    A shard is the rows of `members` with one `mask` and the same bits of `fingerprint` under it.
+    """
+    spark, shard = members.sparkSession, ["mask", "bits"]
+    members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    ordinary, crowded = split_hot_groups(members, shard, MAX_TREE_NODES)
+    searches = _trees(ordinary, F.lit(0)).selectExpr("nodes", "parents", "nodes AS probes")
+    if crowded is None:
+        return searches
+
+    count = F.ceil(F.col("group_rows") / MAX_TREE_NODES.value(spark))
+    is_huge = (count > MAX_SHARD_TREES.value(spark)) & (F.bit_count("mask") < _BITS - radius)
+    trees = Lookup.of(_trees(crowded.where(~is_huge), F.pmod(F.xxhash64("fingerprint"), count)))
+    probes = trees.frame.selectExpr(*shard, "nodes AS probes", "explode(sequence(0, tree)) AS tree")
+    across = trees.join(probes.repartition(shuffle_partitions(spark)), [*shard, "tree"])
+    searches = searches.union(across.select(*searches.columns))
+
+    finer = F.explode(_finer_masks(F.col("mask"), radius)).alias("mask")
+    again = materialize(crowded.where(is_huge).select("fingerprint", finer))
+    return searches if again.isEmpty() else searches.union(_searches(again.distinct(), radius))
+
+
+def _trees(members: DataFrame, tree: Column) -> DataFrame:
+    def build(batch: pa.RecordBatch) -> Columns:
+        parents = bk_trees.build_trees(Ragged.from_lists(batch["nodes"]))
+        return dict(zip(batch.column_names, batch.columns), parents=parents.to_lists())
+
+    nodes = F.sort_array(F.collect_list("fingerprint")).alias("nodes")
+    groups = members.groupBy("mask", "bits", tree.cast("long").alias("tree")).agg(nodes)
+    schema = "mask long, bits long, tree long, nodes array<long>, parents array<int>"
+    return map_batches(groups, build, schema, entries_of("nodes"), _HASHES_AT_ONCE)
+
+
+def _finer_masks(mask: Column, radius: int) -> Column:
+    """The mask widened by each of `radius + 1` blocks into which its free bits fall."""
+    bits = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
+    free = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def widened(block: int) -> Column:
+        own = F.filter(free, lambda _, i: i % (radius + 1) == block)
+        return F.aggregate(own, mask, lambda total, bit: total.bitwiseOR(bit))
+
+    return F.array(*map(widened, range(radius + 1)))
+
+
 def shard_masks(count: int, radius: int) -> list[int]:
     """Masks such that two fingerprints within `radius` are equal under at least one.
 
