@@ -2,11 +2,16 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus
 tables. It works on everything that the stage before it kept. All but the last return documents.
+
+To run it: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm import corpus, decontamination, quality_rules, queries, secret_scan, simhash
+from tillflow.session import session_builder
 from tillflow.workspace import stored
 
 
@@ -51,3 +56,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = stored(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folder given on the command line, and write its result."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -83,7 +83,7 @@ def test_merged_spans_are_cut_out_and_clean_rows_stay(spark):
 def test_empty_tables(spark):
     nothing, items = table(spark, []), table(spark, ITEMS, "item_id")
     assert decontamination.find_contamination(nothing, items).isEmpty()
-    found = decontamination.find_contamination(table(spark, [(1, "a b")]), table(spark, [], "item_id"))
+    found = decontamination.find_contamination(table(spark, [(1, "a b")]), items.where("false"))
     assert counted(found, "doc_id", "n_words", "n_hit") == Counter([(1, 2, 0)])
 
 

@@ -88,7 +88,8 @@ def test_the_filter_measures_once_without_python_or_a_shuffle(spark, capsys):
 
 def test_no_documents_give_an_empty_ledger(spark, tmp_path):
     ledger = quality_rules.write_ledger(table(spark, []), str(tmp_path / "ledger"))
-    assert quality_rules.apply_policy(ledger).isEmpty() and quality_rules.ablations(ledger).isEmpty()
+    assert quality_rules.apply_policy(ledger).isEmpty()
+    assert quality_rules.ablations(ledger).isEmpty()
 
 
 def test_the_query_measures_the_sample_corpus_and_agrees_with_its_labels(spark):

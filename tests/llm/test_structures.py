@@ -30,7 +30,8 @@ def ragged(rows: list[list[int]]) -> Ragged:
 @given(st.lists(st.lists(st.integers(0, 9), max_size=6), max_size=5), st.integers(0, 20))
 def test_rebatching_keeps_rows_and_fills_batches(sizes, limit):
     batches = [pa.record_batch({"t": pa.array(["x" * n for n in b], pa.string())}) for b in sizes]
-    result = [[len(t) + 1 for t in b["t"].to_pylist()] for b in rebatch(batches, bytes_of("t", 1), limit)]
+    weigh = bytes_of("t", 1)
+    result = [weigh(batch).tolist() for batch in rebatch(batches, weigh, limit)]
     assert sum(result, []) == [n + 1 for n in sum(sizes, [])]
     assert all(len(batch) == 1 or 0 < sum(batch) <= limit for batch in result)
     assert all(sum(one) + other[0] > limit for one, other in zip(result, result[1:]))
@@ -65,7 +66,8 @@ def assert_index_is_right(strings: list[bytes], folder, page_rows: int) -> None:
     suffixes = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
     codes = {byte: code for code, byte in enumerate(sorted(set(b"".join(strings))), 1)}
     shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
-    assert index.transform.tolist() == [codes[strings[n][i - 1]] if i else 0 for _, n, i in suffixes]
+    preceding = [codes[strings[n][i - 1]] if i else 0 for _, n, i in suffixes]
+    assert index.transform.tolist() == preceding
     assert index.common.tolist() == [0, *shared]
     assert index.suffix_array(rows).tolist() == [rows.offsets[n] + i for _, n, i in suffixes]
     assert not os.listdir(folder)
@@ -87,10 +89,11 @@ def test_bk_trees_find_exactly_the_near_nodes(radius):
     dice = random.Random(radius)
 
     def cluster(size: int) -> list[int]:
-        flips = [sum(1 << b for b in dice.sample(range(14), dice.randrange(6))) for _ in range(size)]
+        places = (dice.sample(range(14), dice.randrange(6)) for _ in range(size))
+        flips = [sum(1 << bit for bit in bits) for bits in places]
         return [dice.choice([0, -1]) ^ each for each in flips]
 
-    trees, probes = ragged([cluster(n) for n in (1, 90, 7)]), ragged([cluster(n) for n in (9, 40, 0)])
+    trees, probes = (ragged(list(map(cluster, sizes))) for sizes in ((1, 90, 7), (9, 40, 0)))
     asked, found = bk_trees.search_trees(trees, bk_trees.build_trees(trees), probes, radius)
     assert sorted(zip(asked.tolist(), found.tolist())) == [
         (i, j)

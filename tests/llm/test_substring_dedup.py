@@ -85,8 +85,9 @@ def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(lengt
 
 
 def test_the_query_agrees_on_the_sample_corpus(spark):
+    expected = by_brute_force(sample_rows("documents", "doc_id", "text"), 100)
     result = queries.removed_repeats(spark, sample_dir("sf0.01"))
     assert counted(result, *result.columns) == Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(sample_rows("documents", "doc_id", "text"), 100)
+        for doc_id, size, spans, kept in expected
     )

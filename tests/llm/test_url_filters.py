@@ -26,7 +26,7 @@ def test_parsing_and_the_longest_rule_without_any_labels(spark):
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com/en/?to=a://b", "example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/en/?to=a://b", "example.com", "/en/", "example.com/en/", "block"),
-        ("a://m.www.example.com/en/#x", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("a://m.www.example.com/en/#", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("a://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("a://Ä.example.net:80/es/\n1", "Ä.example.net:80", "/es/\n1", None, "allow"),
         ("://net?/es/", "net", "", None, "allow"),

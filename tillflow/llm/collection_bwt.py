@@ -134,7 +134,7 @@ class _Scan:
         self, transform: np.ndarray, common: np.ndarray, is_old: np.ndarray, mine: slice
     ) -> None:
         def least(after: np.ndarray, through: np.ndarray) -> np.ndarray:
-            """The least common prefix in each range of rows; backwards, as gaps then cost nothing."""
+            """The least common prefix in each range of rows. Taken backwards, gaps cost nothing."""
             bounds = np.stack([after[::-1], through[::-1]], axis=1).ravel() + 1
             return np.minimum.reduceat(common, bounds)[-2::-2]
 

@@ -51,5 +51,5 @@ def spanning_links(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray,
 def _merges(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one of least hash among itself and its neighbours."""
     ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    offers = links.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "best")
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import Columns, bytes_of, map_batches
@@ -42,7 +42,9 @@ _SHARD_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 100_000
 _SEPARATOR, _FIRST_WORD = 1, 2
 _SPANS = "array<struct<start: long, end: long>>"
-_FINDINGS = f"doc_id long, text_hash long, n_words long, items array<long>, words {_SPANS}"
+_FINDINGS = (
+    f"doc_id long, text_hash long, n_words long, items array<long>, words {_SPANS}, bytes {_SPANS}"
+)
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_WORD_BYTE = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
@@ -98,11 +100,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     `n_words`, `n_hit` (words inside any occurrence), `item_ids` (ascending) and `spans`, the merged
     occurrences as `(start, end)` in UTF-8 bytes. Rows equal in id and text, null or not, give one.
     """
-    texts = documents.select("doc_id", _text_hash().alias("text_hash"), F.col("text").cast("binary"))
+    data = F.col("text").cast("binary")
+    texts = documents.select("doc_id", _text_hash().alias("text_hash"), data)
     findings = (_search(texts, block) for block in _broadcast_blocks(benchmark, window))
 
-    def gathered(column: str):
-        return F.flatten(F.collect_list(column)).alias(column)
+    def gathered(column: str) -> Column:
+        return F.flatten(F.collect_set(column)).alias(column)
 
     merged = (
         reduce(DataFrame.unionByName, findings)
@@ -138,7 +141,7 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     return with_text(left, cut).drop(key, finding)
 
 
-def _text_hash():
+def _text_hash() -> Column:
     return F.xxhash64(text_or_empty())
 
 
@@ -154,7 +157,7 @@ def _broadcast_blocks(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
     count = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / limit)
     blocks = [items]
     if count > 1:
-        placed = materialize(scan_large_groups(items, [], ["item_id", "text"], end=sum_so_far(size)))
+        placed = materialize(scan_large_groups(items, [], items.columns, end=sum_so_far(size)))
         blocks = [placed.where(F.expr(f"(end - 1) div {limit}") == i) for i in range(count)]
     for block in blocks:
         yield spark.sparkContext.broadcast(_Windows.of(block.toArrow(), window))
@@ -185,8 +188,7 @@ def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
             ),
         }
 
-    schema = f"{_FINDINGS}, bytes {_SPANS}"
-    return map_batches(texts, search_shard, schema, bytes_of("text"), _SHARD_BYTES)
+    return map_batches(texts, search_shard, _FINDINGS, bytes_of("text"), _SHARD_BYTES)
 
 
 def _occurrences(words: _Words, windows: _Windows) -> np.ndarray:

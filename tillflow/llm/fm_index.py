@@ -59,7 +59,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive symbols, and every `sampling`-th suffix position."""
+    """The Burrows-Wheeler transform of positive symbols, with every `sampling`-th position."""
 
     def __init__(self, symbols: np.ndarray, sampling: int = 16):
         text = np.append(symbols, 0).astype(np.int32)
@@ -96,7 +96,8 @@ class FMIndex:
         positions, waiting, steps = np.empty_like(rows), np.arange(len(rows)), 0
         while len(rows):
             arrived = self._is_sampled[rows]
-            positions[waiting[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            samples = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[waiting[arrived]] = samples + steps
             symbols, ranks = self._transform.symbol_and_rank(rows[~arrived])
             rows, waiting, steps = self._first_rows[symbols] + ranks, waiting[~arrived], steps + 1
         return positions

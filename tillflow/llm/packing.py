@@ -1,7 +1,7 @@
 """Vector best-fit packing of documents into training sequences.
 
 A sequence has three capacities: tokens, documents, and attention cost, the summed squares of its
-pieces' lengths. Pieces are taken longest first. Each goes to the best of the open sequences in which
+pieces' lengths. Pieces are taken longest first. Each goes to the best open sequence in which
 it fits under every capacity, and opens a new one only if there is none.
 """
 
@@ -36,7 +36,7 @@ class Packer:
     max_tokens: int = 1024
     max_documents: int = 128
     max_attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     score: Literal["norm", "dot"] = "norm"
 
     @property
@@ -45,7 +45,7 @@ class Packer:
         return min(self.max_tokens, math.isqrt(self.max_attention or self.max_tokens**2))
 
     def pack(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence and offset of each piece, placed in the given order. Ties go to the oldest."""
+        """The sequence and offset of each piece, placed in this order. Ties go to the oldest."""
         attention = self.max_attention or self.max_tokens**2
         capacity = np.array([self.max_tokens, self.max_documents, attention], float)
         weights = np.array(self.weights) / capacity**2

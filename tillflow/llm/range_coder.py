@@ -104,15 +104,17 @@ class _Model:
         credit = np.zeros_like(self.credit)
         guessed = np.flatnonzero(hits[0] | hits[1])
         where = situations[guessed]
-        parts = self.weights[:, where] * [self.frequencies[ids[guessed]], *(h[guessed] for h in hits)]
+        chances = [self.frequencies[ids[guessed]], *(hit[guessed] for hit in hits)]
+        parts = self.weights[:, where] * chances
         for row, shares in zip(credit[1:], parts[1:] * _FULL_CREDIT // parts.sum(axis=0)):
             np.add.at(row, where, shares)
-        credit[0] = np.bincount(situations, minlength=_SITUATIONS) * _FULL_CREDIT - credit.sum(axis=0)
+        in_all = np.bincount(situations, minlength=_SITUATIONS) * _FULL_CREDIT
+        credit[0] = in_all - credit.sum(axis=0)
         return credit
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> bytes:
-    """The code of one or more ids below `vocabulary`: each lane's length, then each lane's words."""
+    """The code of one or more ids below `vocabulary`: the lanes' lengths, then their words."""
     if vocabulary > MAX_VOCABULARY or ids.max() >= vocabulary:
         raise ValueError(f"Ids must be below a vocabulary size of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))

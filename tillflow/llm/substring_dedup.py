@@ -31,6 +31,7 @@ from tillflow.llm.ragged import Ragged, expand_ranges, run_heads
 from tillflow.llm.text import bind, merge_spans, positions, span, text_or_empty, without_byte_spans
 from tillflow.operators.skew import split_hot_groups
 from tillflow.session import Limit
+from tillflow.sources import folders
 from tillflow.workspace import run_folder, stored
 
 # The most different segments of one anchor that are indexed together.
@@ -45,14 +46,16 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _OFFSET_BITS = 31
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, scratch: str | None = None) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 100, scratch: str | None = None
+) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which also begins earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings may
     overlap, never cross documents, and are judged on the input. Reads `doc_id` and `text`.
 
     Returns a row for each input row: `doc_id`, `n_bytes`, `spans` (the maximal removed runs as
-    `(start, end)`) and `kept`, the remaining bytes, which may be cut inside a character. A null text
+    `(start, end)`) and `kept`, the other bytes, which may be cut inside a character. A null text
     is empty. Rows equal in id and text count as one document; different texts with one id follow
     each other by checksum. A row without an id has no place in the order and stays whole.
 
@@ -60,7 +63,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, scratch: str | None
     """
     if length < 2:
         raise ValueError("A repeat must be at least 2 bytes long")
-    scratch = scratch or run_folder(documents.sparkSession, "suffix-sorting")
+    spark = documents.sparkSession
+    scratch = folders.uri(spark, scratch or run_folder(spark, "suffix-sorting"))
     # `origin` is the place of a text's first byte among all texts with its id.
     texts = documents.select(
         "doc_id",
@@ -143,7 +147,7 @@ def _find_segments(batch: pa.RecordBatch, length: int, anchor_length: int) -> Co
 
 
 def _segments(texts: Ragged, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
-    """Each segment's text, first window, end and anchor, and whether the anchor recurs beside it."""
+    """Each segment's text, first window, end and anchor, and whether the anchor recurs nearby."""
     changes, anchors = _anchor_sites(texts.values, length, anchor_length)
     text_ends = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
     cuts = np.sort(np.concatenate([changes, texts.offsets, text_ends]))
@@ -187,7 +191,7 @@ def _anchor_sites(data: np.ndarray, length: int, anchor_length: int) -> tuple[np
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each substring of `length` bytes, not counting the last 7 bytes, which are slack."""
+    """A hash of each substring of `length` bytes. The last 7 bytes of `data` are only slack."""
     loaded = min(length, 8)
     words = np.ndarray(len(data) - 6 - loaded, "<u8", data, strides=(1,))
     hashes = (words << np.uint64(64 - 8 * loaded)) * np.uint64(_MULTIPLIER)
@@ -200,14 +204,14 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _doublings(width: int, target: int) -> Iterator[int]:
-    """The shifts by which pairs of stretches, overlapping at last, grow from `width` to `target`."""
+    """The shifts by which joining two stretches, again and again, grows `width` to `target`."""
     while step := min(width, target - width):
         yield step
         width += step
 
 
 def _earliest_copies(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """Each different shared segment as a text of its own, where it first occurs, with its anchor."""
+    """Each different shared segment, with its anchor, as a text at the place it first occurs."""
     data = F.col("data")
 
     def cut(segment: Column) -> Column:
@@ -228,7 +232,7 @@ def _earliest_copies(texts: DataFrame, shared: DataFrame, length: int) -> DataFr
 
 
 def _sort_suffixes(segments: DataFrame, length: int, scratch: str) -> DataFrame:
-    """The edges of the windows that repeat among different segments, a bounded collection at a time."""
+    """The edges of the windows that repeat among different segments, indexed in bounded runs."""
 
     def sort(batch: pa.RecordBatch) -> Columns:
         members = pa.Table.from_struct_array(batch["members"].flatten())

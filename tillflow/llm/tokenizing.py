@@ -54,7 +54,10 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text followed by `end_id`. Null is empty; invalid UTF-8 is U+FFFD."""
         data = Ragged.from_binary(texts)
-        ids = self._by_fragments(data) if self._splits_words else self._encode_each(data.to_binary())
+        if self._splits_words:
+            ids = self._by_fragments(data)
+        else:
+            ids = self._encode_each(data.to_binary())
         ended = np.insert(ids.values, ids.offsets[1:], end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
@@ -108,7 +111,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def worker_encoder(path: str) -> Encoder:
-    """This process's encoder for a vocabulary. It keeps to the one core that Spark gave the task."""
+    """This process's encoder for a vocabulary. It keeps to the one core that a task has."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
