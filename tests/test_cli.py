@@ -64,7 +64,8 @@ def test_table_jobs_write_their_output(spark, tmp_path, awkward_dir, job):
 
 
 def test_recovery_and_warehouse_loads(spark, tmp_path, awkward_dir):
-    run(f"recover --data-dir {awkward_dir} --topic-folder {tmp_path}/to --output {tmp_path}/journal")
+    places = f"--topic-folder {tmp_path}/to --output {tmp_path}/journal"
+    run(f"recover --data-dir {awkward_dir} {places}")
     run(f"load-warehouse --lines {awkward_dir}/retail_lines.parquet --output {tmp_path} --name a")
     for name in ("to", "journal", "load=a/facts"):
         assert list((tmp_path / name).rglob("*.parquet"))

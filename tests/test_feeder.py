@@ -4,10 +4,11 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import EXPORT_HEADER, frame, line
-from tests.support import at, rows_of
+from tests.support import rows_of
 from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
 from tillflow.session import MAX_GROUP_ROWS, MAX_MESSAGE_BYTES, settings
@@ -90,7 +91,8 @@ def test_the_size_of_chunks_changes_no_published_byte(spark, long_ledger, assemb
 
 
 def test_an_invoice_too_large_for_a_message_is_named(spark, long_ledger, tight_limits):
-    with settings(spark, {MAX_MESSAGE_BYTES.key: 3_000}), pytest.raises(Exception, match="Invoice 1 "):
+    small_messages = settings(spark, {MAX_MESSAGE_BYTES.key: 3_000})
+    with small_messages, pytest.raises(PySparkException, match="Invoice 1 needs"):
         feeder.encode_records(feeder.assemble_invoices(long_ledger)).collect()
 
 

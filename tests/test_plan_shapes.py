@@ -71,15 +71,17 @@ def test_the_feeder_shuffles_lines_once_and_a_sample_of_keys(spark, explain, mon
 
 
 def test_the_late_report_fetches_payloads_without_parsing_them_again(spark, explain):
-    plan = explain(topic_audits.late_invoices(tables.invoice_messages(spark, sample_dir("sf0.001"))))
+    messages = tables.invoice_messages(spark, sample_dir("sf0.001"))
+    plan = explain(topic_audits.late_invoices(messages))
     assert "msg_value" in plan and "from_json" not in plan
 
 
 def test_the_clock_guard_parses_few_payloads_a_second_time(spark):
     messages = tables.invoice_messages(spark, sample_dir("sf0.01"))
     limit = F.col("broker_time") + timedelta(minutes=1)
-    suspects = messages.where(payloads.may_be_stamped_after(F.col("msg_value").cast("string"), limit))
-    ahead = [invoices.topic_invoices(m).where(F.col("timestamp") > limit) for m in (messages, suspects)]
+    text, is_ahead = F.col("msg_value").cast("string"), F.col("timestamp") > limit
+    suspects = messages.where(payloads.may_be_stamped_after(text, limit))
+    ahead = [invoices.topic_invoices(rows).where(is_ahead) for rows in (messages, suspects)]
     assert 0 < ahead[0].count() == ahead[1].count() <= suspects.count() < 0.05 * messages.count()
 
 

@@ -104,6 +104,7 @@ def test_rejects_are_mended_from_earlier_invoices_and_published_once(spark, tmp_
     assert rows_of(recovery.recovered_invoices(topic.read(spark))) == [(0, 5, at("10:02"), 13)]
     (sent,) = topic.read(spark).collect()
     expected = payload("10:02:00", items=[item(4, 3), item(1, sku="B")], number="C7")
-    assert sent.msg_key == b"key" and json.loads(expected).items() <= json.loads(sent.msg_value).items()
+    assert sent.msg_key == b"key"
+    assert json.loads(expected).items() <= json.loads(sent.msg_value).items()
     kept = recovery.read_unrecoverable(spark, journal).select("msg_offset", "msg_value")
     assert rows_of(kept) == [(offset, text.encode()) for offset, text in enumerate(damaged[1:], 6)]

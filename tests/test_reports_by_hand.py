@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests import builders
-from tests.builders import archived, item, line, messages, payload
+from tests.builders import archived, line, messages, payload
 from tests.support import at, rows_of
 from tillflow.plans.catalog import PLANS
 
@@ -28,7 +28,8 @@ def report(spark, tmp_path):
 
 def arriving(*records):
     """A topic of `(arrival, payload)` pairs."""
-    return [messages(text, first_offset=n, arrival=when)[0] for n, (when, text) in enumerate(records)]
+    rows = messages(*(text for _, text in records))
+    return [{**row, "broker_time": at(when)} for row, (when, _) in zip(rows, records)]
 
 
 def test_a_load_covers_less_than_sixty_seconds_and_reaches_over_midnight(report):
@@ -107,7 +108,8 @@ def test_weeks_are_compared_over_spellings_and_by_the_size_of_a_loss(report):
 def test_tied_countries_share_a_rank_and_an_empty_hour_leaves_no_previous_one(report):
     sales = [("10", "A", 2), ("10", "B", 1), ("10", "B", 1), ("10", "C", 1), ("11", "C", 1)]
     archive = [archived(time=f"{hour}:00:00", country=c, quantity=q) for hour, c, q in sales]
-    assert report("country_hourly_ranking", archive=[*archive, archived(time="12:00", country="A")]) == [
+    archive.append(archived(time="12:00", country="A"))
+    assert report("country_hourly_ranking", archive=archive) == [
         (at("10:00"), "A", 5, 0.25, 1, None),
         (at("10:00"), "B", 5, 0.5, 1, None),
         (at("10:00"), "C", 2.5, 0.25, 3, None),
@@ -119,7 +121,7 @@ def test_tied_countries_share_a_rank_and_an_empty_hour_leaves_no_previous_one(re
 def test_a_wave_needs_half_returns_and_ends_at_an_empty_minute(report):
     minutes = {0: "R", 1: "RO", 2: "ROO", 3: "R", 5: "R", 6: "R"}
     kinds = {"R": "RETURN", "O": "ORDER"}
-    sent = [payload(f"10:0{m}:00", kinds[kind]) for m, letters in minutes.items() for kind in letters]
+    sent = [payload(f"10:0{minute}", kinds[kind]) for minute in minutes for kind in minutes[minute]]
     assert report("return_wave_episodes", topic=messages(*sent)) == [
         (at("10:00"), at("10:02"), 1, 2, -2.5),
         (at("10:05"), at("10:07"), 0, 2, -5),
@@ -128,7 +130,9 @@ def test_a_wave_needs_half_returns_and_ends_at_an_empty_minute(report):
 
 def test_percentiles_round_their_position_up(report):
     archive = [archived(quantity=quantity) for quantity in range(1, 11)]
-    assert report("order_value_percentiles", archive=archive) == [("FR", 10, 13.75, 12.5, 22.5, 25, 25)]
+    assert report("order_value_percentiles", archive=archive) == [
+        ("FR", 10, 13.75, 12.5, 22.5, 25, 25)
+    ]
 
 
 def test_classes_change_at_exactly_80_and_95_percent(report):
@@ -174,7 +178,8 @@ def test_an_invoice_with_both_signs_counts_on_both_sides(report):
 
 def test_exactly_five_times_the_median_is_no_outlier(report):
     ledger = [line(price=price) for price in ("1.9999", "2", "9", "11", "50", "50.0001")]
-    assert [row[4:] for row in report("price_outlier_lines", ledger)] == [(1.9999, 10), (50.0001, 10)]
+    outliers = report("price_outlier_lines", ledger)
+    assert [row[4:] for row in outliers] == [(1.9999, 10), (50.0001, 10)]
 
 
 def test_elasticity_needs_twenty_observations(report):
@@ -196,7 +201,7 @@ def test_customers_with_equal_values_get_equal_scores(report):
 
 def test_cohorts_count_calendar_months_and_ignore_returns(report):
     ledger = [line(customer=n, time="2024-01-31 23:59:59") for n in (1, 2)]
-    ledger += [line(time="2024-02-01", price=None), line(customer=2, quantity=-1, time="2024-02-01")]
+    ledger += [line(time=str(FEB_1), price=None), line(customer=2, quantity=-1, time=str(FEB_1))]
     assert report("customer_cohort_retention", ledger) == [
         (JAN_1, 0, 2, 2, 1, 5),
         (JAN_1, 1, 1, 2, 0.5, 0),
@@ -222,12 +227,13 @@ def test_simultaneous_arrivals_do_not_close_each_others_minutes(report):
 
 
 def test_copies_are_equal_byte_for_byte_and_named_by_the_first_to_arrive(report):
-    sent = arriving(*((time, payload()) for time in ("12:00", "11:00", "11:00")), ("10:00", f"{payload()} "))
+    copies = [(time, payload()) for time in ("12:00", "11:00", "11:00")]
+    sent = arriving(*copies, ("10:00", f"{payload()} "))
     assert report("resent_message_audit", topic=sent) == [(0, 1, 3, at("11:00"), at("12:00"), 5)]
 
 
 def test_gaps_of_one_offset_and_of_very_many(report):
-    topic = [messages(None, first_offset=offset)[0] for offset in (5, 6, 8, 2**17, 2**17 + 1, 2**40)]
+    topic = [messages(None, first_offset=n)[0] for n in (5, 6, 8, 2**17, 2**17 + 1, 2**40)]
     gaps = [row[1:3] for row in report("topic_offset_gaps", topic=topic)]
     assert gaps == [(7, 7), (9, 2**17 - 1), (2**17 + 2, 2**40 - 1)]
 

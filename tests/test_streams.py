@@ -88,7 +88,11 @@ def stopped_early(spark):
 
 @pytest.mark.parametrize(
     "start",
-    [kpi_streams.start_time_kpis, kpi_streams.start_country_kpis, kpi_streams.start_deduplicated_kpis],
+    [
+        kpi_streams.start_time_kpis,
+        kpi_streams.start_country_kpis,
+        kpi_streams.start_deduplicated_kpis,
+    ],
 )
 def test_a_restart_without_input_writes_the_minutes_that_had_closed(feed, stopped_early, start):
     with stopped_early:

@@ -1,3 +1,3 @@
 """Invoice analytics for online retail on PySpark, in batch and on streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -69,7 +69,8 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mend the landed topic's rejected records where possible, and publish them again."""
-    recovery.recover_rejects(tables.invoice_messages(spark, args.data_dir), _topic(args), args.output)
+    messages = tables.invoice_messages(spark, args.data_dir)
+    recovery.recover_rejects(messages, _topic(args), args.output)
 
 
 def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:

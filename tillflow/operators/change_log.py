@@ -21,8 +21,8 @@ _SCHEMA = (
 def item_changes(exports: DataFrame, ledger: DataFrame) -> DataFrame:
     """The items that each file inserts, updates or deletes, with their units before and after.
 
-    An item is an invoice's lines with one code and price. A file's version of an invoice is compared
-    with that of the last earlier file to have one, or else with the ledger. Unreadable lines and
+    An item is an invoice's lines with one code and price. A file's invoice is compared with
+    its version in the last earlier file to have one, or else with the ledger. Unreadable lines and
     those without an invoice number take no part.
     """
     units = F.coalesce("quantity", F.lit(0)).alias("units")

@@ -40,7 +40,8 @@ def net_sales_bridge(lines: DataFrame) -> DataFrame:
         .agg(F.max("now").alias("now"), F.max("then").alias("then"))
     )
     now, then = F.col("now.sales"), F.col("then.sales")
-    volume = sum_or_zero(_share(then, F.col("now.units") - F.col("then.units"), F.col("then.units")))
+    old_units = F.col("then.units")
+    volume = sum_or_zero(_share(then, F.col("now.units") - old_units, old_units))
     returns = sum_or_zero(F.col("now.returns")) - sum_or_zero(F.col("then.returns"))
     return paired.groupBy("country", month).agg(
         volume.alias("volume_effect"),

@@ -71,7 +71,8 @@ def split_hot_groups(
 
     groups = keyed.select("_group")
     if max_rows > _SAMPLED_AT_LIMIT:
-        suspects = larger_than(_SAMPLED_AT_LIMIT // 2, groups.sample(_SAMPLED_AT_LIMIT / max_rows, 0))
+        sample = groups.sample(_SAMPLED_AT_LIMIT / max_rows, seed=0)
+        suspects = larger_than(_SAMPLED_AT_LIMIT // 2, sample)
         if suspects.rows == 0:
             return frame, None
         groups = suspects.join(groups, "_group", "semi")

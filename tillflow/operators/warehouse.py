@@ -1,6 +1,6 @@
 """A reporting warehouse: the ledger as a fact table with product, customer and country dimensions.
 
-Each load adds a folder `load=<name>` with its new members and its facts, in one rename. Nothing that
+Each load adds a folder `load=<name>` with its new members and facts, in one rename. Nothing that
 an earlier load wrote is ever changed, so keys stay stable. One load runs at a time.
 """
 

@@ -245,7 +245,8 @@ RECOVER_REJECTED_MESSAGES_SQL = f"""{WITH_TOPIC_INVOICES}, offers AS (
 ), judged AS (
     SELECT *, items IS NOT NULL AND coalesce(complete, true) AS recovered
     FROM inspected LEFT JOIN (
-        SELECT msg_partition, msg_offset, count(amount) = count(*) AS complete, sum(amount) AS amount
+        SELECT msg_partition, msg_offset, count(amount) = count(*) AS complete,
+            sum(amount) AS amount
         FROM amounts GROUP BY ALL
     ) USING (msg_partition, msg_offset)
     WHERE reason IS NOT NULL
@@ -262,7 +263,8 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "recovery")
     topic, journal = FolderTopic(f"{folder}/topic"), f"{folder}/journal"
     recovery.recover_rejects(tables.invoice_messages(spark, data_dir), topic, journal)
-    recovered = recovery.recovered_invoices(topic.read(spark)).withColumn("status", F.lit("recovered"))
+    published = recovery.recovered_invoices(topic.read(spark))
+    recovered = published.withColumn("status", F.lit("recovered"))
     lost = recovery.read_unrecoverable(spark, journal).withColumn("status", F.lit("unrecoverable"))
     both = recovered.unionByName(lost, allowMissingColumns=True)
     return money_as_double(both.select(*RECORD_ID, "status", "timestamp", "total_cost"))
@@ -271,7 +273,7 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star_schema(
     spark: SparkSession, data_dir: str, second_load_from: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Fill a warehouse in two loads, and return its daily sales by product, customer and country."""
+    """Fill a warehouse in two loads, and return daily sales by product, customer and country."""
     lines = tables.retail_lines(spark, data_dir)
     store = warehouse.Warehouse(spark, run_folder(spark, "warehouse"))
     is_early = F.col("invoicedate") < midnight(second_load_from)

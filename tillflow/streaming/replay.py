@@ -51,7 +51,7 @@ class Replay:
 
     @classmethod
     def as_of(cls, messages: DataFrame, times: Sequence[str], folder: str) -> "Replay":
-        """Deliveries from 0 on that bring each partition to where it stood at each of the UTC times.
+        """Deliveries from 0 on that bring each partition to where it stood at each UTC time.
 
         The last one has the rest.
         """
@@ -59,8 +59,9 @@ class Replay:
         ends = (F.max(F.when(arrival < F.to_timestamp(F.lit(time)), offset)) for time in times)
         partitions = Lookup.of(messages.groupBy("msg_partition").agg(F.array(*ends).alias("ends")))
         held_at = F.size(F.filter("ends", lambda end: offset <= end))
-        numbered = partitions.join(messages, "msg_partition").withColumn("ends", len(times) - held_at)
-        return cls(numbered.withColumnRenamed("ends", "delivery"), F.col("delivery"), folder)
+        joined = partitions.join(messages, "msg_partition")
+        numbered = joined.withColumn("delivery", len(times) - held_at).drop("ends")
+        return cls(numbered, F.col("delivery"), folder)
 
     def stream(self) -> DataFrame:
         """The records delivered so far, and those still to come."""
