@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus
-tables. It works on everything that the stage before it kept. All but the last return documents.
+tables. It works on everything that the stage before it kept. All but the last return documents,
+with whatever extra columns they came with. Every stage takes texts of any length whole, and gives
+no rows for none.
 
 To run it: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -16,27 +18,39 @@ from tillflow.workspace import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects."""
+    """Drop the documents that the current quality policy rejects, null and empty ones among them.
+
+    Each row is judged alone, whatever its id. A value exactly at a rule's limit passes.
+    """
     return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies, once.
+
+    Texts without words are copies of each other. Rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of benchmark items out of the texts."""
+    """Cut the passages of benchmark items out of the texts, and drop those that had nothing else.
+
+    Null and empty texts are clean. Repeated rows and rows without an id are cut like any others.
+    """
     return decontamination.remove_contamination(docs, corpus.benchmark(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of each secret."""
+    """Put a marker in place of each secret. Every row stays, and a null text stays null."""
     return secret_scan.redact_secrets(docs, queries.secret_scanner())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 1,024 tokens."""
+    """Tokenize the documents, and give each piece its place in a sequence of 1,024 tokens.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are each packed.
+    """
     return queries.pack(docs)
 
 

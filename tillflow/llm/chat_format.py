@@ -97,6 +97,7 @@ def format_chats(
     Messages are ordered by turn, then role and text, nulls first; repeated rows each count. Rows
     without a `conv_id` form one conversation. A null or unknown role is always relabelled. Of
     equally cheap repairs the one is taken whose edits are cheaper at the first point of difference.
+    A null text is empty, a long one stays whole, other columns are ignored, and no rows give none.
 
     There is a row for every `MAX_PART_MESSAGES` messages: `conv_id`, `part` (from 0), `n_messages`,
     `n_merged`, `n_relabelled`, `n_inserted`, `cost`, `roles` (of the turns that begin in it) and

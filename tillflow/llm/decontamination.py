@@ -99,6 +99,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     without an id is listed as -1. Matches never cross documents. Returns `doc_id`, `text_hash`,
     `n_words`, `n_hit` (words inside any occurrence), `item_ids` (ascending) and `spans`, the merged
     occurrences as `(start, end)` in UTF-8 bytes. Rows equal in id and text, null or not, give one.
+    A null text has no words, and one longer than a shard is a shard by itself. Other columns are
+    ignored. No documents give no rows, and no items no hits.
     """
     data = F.col("text").cast("binary")
     texts = documents.select("doc_id", _text_hash().alias("text_hash"), data)
@@ -125,7 +127,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """`documents` with the spans of `find_contamination` cut out of their texts.
 
-    A document that has only contaminated words goes altogether. Clean rows do not change.
+    A document that has only contaminated words goes altogether. Clean rows do not change, be they
+    null, empty or repeated, and all columns are passed on.
     """
     key, finding = spare_name(), spare_name()
     dirty = find_contamination(documents, benchmark, window).where(F.col("n_hit") > 0)

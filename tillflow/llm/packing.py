@@ -89,6 +89,7 @@ def pack_documents(
     Returns the rows of `cut_into_pieces` with their `sequence_id` and `offset` in it. A null or
     empty text is the end id alone. Rows with a null id and repeated rows are packed like any
     others. Pieces of equal length are taken by id, so the result does not depend on partitioning.
+    A text of any length is packed whole, other columns are ignored, and no rows give none.
 
     Pieces are hashed into pools that are packed apart from each other. There are enough pools to
     expect at most `pool_pieces` in each, even if every byte were a token.

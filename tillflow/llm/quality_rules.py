@@ -70,6 +70,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
 
     A null or empty text measures 0 throughout and fails `too_few_words` only. Rows are judged one
     by one, so null ids and repeated rows stay as they are. A value exactly at a limit passes.
+    A text of any length is measured whole, other columns are ignored, and no rows give none.
     """
     return _with_entry(documents, F.col("doc_id"))
 

@@ -143,7 +143,8 @@ def shard_manifest(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
     Reads `doc_id` and `text`. Returns `doc_id`, `size`, `text_crc32`, `virtual_slot`, `shard` and
     `position`, the document's place in its shard from 0. Ids decide the slot, so a large group of
     equal texts spreads like any others. A null id has a slot like any other, rows with one id share
-    a slot and get consecutive positions, and a null text has size 1.
+    a slot and get consecutive positions, and a null text has size 1. A long text is never divided.
+    Other columns are ignored, and no rows give none.
     """
     placed = documents.select(
         "doc_id",

@@ -45,6 +45,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the least
     id that can be reached over links. Texts without words, null ones included, have fingerprint 0
     and link like any others. A row without an id links too, but never names a component.
+    A tied bit is 0. Long texts count whole, other columns are ignored, and no rows give none.
     """
     prints = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))

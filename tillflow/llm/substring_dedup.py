@@ -58,6 +58,7 @@ def remove_repeats(
     `(start, end)`) and `kept`, the other bytes, which may be cut inside a character. A null text
     is empty. Rows equal in id and text count as one document; different texts with one id follow
     each other by checksum. A row without an id has no place in the order and stays whole.
+    A text of any length is searched whole, other columns are ignored, and no rows give none.
 
     The index files go under `scratch`, by default in the shared folder, and are deleted again.
     """

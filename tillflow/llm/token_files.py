@@ -44,6 +44,7 @@ def write_token_files(
 
     A block covers `block_bytes` of text, or one longer document. A null or empty text is the end
     id alone. A null `doc_id` comes first; rows with one id are each written, in order of text.
+    Other columns are ignored, and no rows give a store that reads as empty.
     """
     ids_before = 0
 

@@ -117,6 +117,7 @@ def judge_urls(
     `bad_share_bound`, its host's posterior mean less `deviations` standard deviations, exceeds
     `max_bad_share`. A host without labels has the prior of its nearest labelled ancestor; a null
     or hostless URL has that of all pages. Repeated rows are each judged, and all alike.
+    URLs of any length are read whole. No pages give no rows; no outcomes leave only the rules.
 
     Returns `page_id`, `host`, `path`, `rule` (null if none fits), `verdict`, `bad_share` and
     `bad_share_bound`.
