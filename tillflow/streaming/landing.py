@@ -63,7 +63,8 @@ def _read_outcome(spark: SparkSession, path: str, outcome: str, schema: str) ->
 def start_item_landing(messages: DataFrame, output: Output) -> StreamingQuery:
     """Append a typed row for each item of each invoice to a table partitioned by `day`."""
     lines = item_lines(parse_invoices(messages)).drop("broker_time")
-    return append_files(lines.withColumn("day", F.to_date("timestamp")), output, "parquet", ["day"])
+    by_day = lines.withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
+    return append_files(by_day, output, "parquet", ["day"])
 
 
 def start_price_check(

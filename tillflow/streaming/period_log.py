@@ -34,6 +34,7 @@ class PeriodLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Add a batch's rows, once however often the batch is run, and return their periods."""
         by_period = rows.withColumns({"to": F.col("period"), "from": F.lit(batch_id)})
+        by_period = by_period.hint("rebalance", "to")
         written = write_batch(by_period, f"{self.path}/_incoming", batch_id, ["to", "from"])
         periods = list(map(int, folders.partition_values(self.spark, written, "to")))
         for period in periods:
