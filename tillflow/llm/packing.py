@@ -18,6 +18,7 @@ from tillflow.llm.batches import Columns, bytes_of, map_batches, prepare_workers
 from tillflow.llm.ragged import Ragged, expand_ranges
 from tillflow.llm.text import text_or_empty
 from tillflow.llm.tokenizing import worker_encoder
+from tillflow.session import shuffle_partitions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH_BYTES = 4 << 20
@@ -138,8 +139,12 @@ def pack_pieces(pieces: DataFrame, packer: Packer, pools: int) -> DataFrame:
         members = members.append_column("sequence_id", [sequences + (pool[0].as_py() << 32)])
         return members.append_column("offset", [offsets])
 
-    prepare_workers(pieces.sparkSession)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
+    spark = pieces.sparkSession
+    prepare_workers(spark)
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).cast("int")
+    # Pools are dealt to tasks in turn. Hashing so few keys would load them unevenly.
+    tasks = min(pools, 2 * shuffle_partitions(spark))
+    pooled = pieces.withColumn("pool", pool).repartitionById(tasks, "pool")
     return pooled.groupBy("pool").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
 
