@@ -1,11 +1,13 @@
 """The streaming application and its KPI streams, run to the end of the landed topic."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions import payloads
 from tillflow.functions.times import HOUR, MINUTE, TEN_MINUTES, period_start
 from tillflow.operators import kpis
 from tillflow.operators.invoices import RECORD_ID, topic_invoices
@@ -22,7 +24,7 @@ from tillflow.plans.common import (
     with_delivery_watermarks,
 )
 from tillflow.plans.invoices import INVOICE_SUMMARY_SQL
-from tillflow.schemas import MONEY
+from tillflow.schemas import INVOICE_MESSAGES, MONEY
 from tillflow.sources.tables import (
     invoice_message_stream,
     invoice_messages,
@@ -30,7 +32,7 @@ from tillflow.sources.tables import (
     read_parquet,
 )
 from tillflow.sources.topic import FolderTopic, LandedTopic, configured_kafka
-from tillflow.streaming import app, kpi_streams
+from tillflow.streaming import app, kpi_streams, landing
 from tillflow.streaming.kpi_streams import Windowing
 from tillflow.streaming.outputs import (
     SHORT_TIMER,
@@ -47,6 +49,26 @@ def _written(spark: SparkSession, output: Output, schema: str = kpis.TIME_KPI_SC
     return kpis.flatten_window(read_json(spark, output.path, schema))
 
 
+LAND_TOPIC_RECORDS_SQL = """
+SELECT msg_offset, msg_partition, broker_time, try(decode(msg_key)) AS msg_key,
+    try(decode(msg_value)) AS msg_value
+FROM invoice_messages"""
+
+
+def land_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the topic from its earliest offsets, store its records, and return them as text.
+
+    The topic is the Kafka topic that the session names, or else the records in `data_dir`.
+    """
+    folder = run_folder(spark, "landing")
+    topic = configured_kafka(spark) or LandedTopic(f"{data_dir}/invoice_messages.parquet")
+    messages = replace(topic, starting_offsets="earliest").subscribe(spark, f"{folder}/position")
+    output = Output.under(folder, "records", every=None)
+    landing.start_record_landing(messages, output).awaitTermination()
+    texts = {name: payloads.decode(F.col(name)) for name in ("msg_key", "msg_value")}
+    return read_parquet(spark, output.path, INVOICE_MESSAGES).withColumns(texts)
+
+
 INVOICE_SUMMARY_STREAM_SQL = INVOICE_SUMMARY_SQL
 
 

@@ -29,6 +29,11 @@ PRICE_FINDING_SCHEMA = (
 )
 
 
+def start_record_landing(messages: DataFrame, output: Output) -> StreamingQuery:
+    """Keep every record as it came, in the table that the audits, replays and repairs read."""
+    return append_files(messages.select(*schemas.INVOICE_MESSAGES.names), output)
+
+
 def start_validation(messages: DataFrame, output: Output) -> StreamingQuery:
     """Pass invoices on to `outcome=accepted` and quarantine the rest in `outcome=rejected`.
 

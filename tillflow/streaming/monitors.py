@@ -19,6 +19,7 @@ from tillflow.streaming import (
 from tillflow.streaming.outputs import Output
 
 _JOBS = {
+    "records": landing.start_record_landing,
     "validation": landing.start_validation,
     "item_lines": landing.start_item_landing,
     "deduplicated_kpis": kpi_streams.start_deduplicated_kpis,
