@@ -80,6 +80,12 @@ def test_merged_spans_are_cut_out_and_clean_rows_stay(spark):
     assert documents_left(left) == Counter([*clean, (3, "Café: ? Né, ."), (None, "A , then more")])
 
 
+def test_a_phrase_that_many_windows_share_is_searched_once(spark):
+    items = table(spark, [(number, "no " * 1_000) for number in range(300)], "item_id")
+    row = decontamination.find_contamination(table(spark, [(1, "No! " * 10**5)]), items).first()
+    assert (row.n_hit, row.item_ids, row.spans) == (10**5, list(range(300)), [(0, 399_998)])
+
+
 def test_empty_tables(spark):
     nothing, items = table(spark, []), table(spark, ITEMS, "item_id")
     assert decontamination.find_contamination(nothing, items).isEmpty()

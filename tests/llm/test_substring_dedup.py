@@ -67,6 +67,13 @@ def test_crowded_anchors_are_divided_without_losing_a_repeat(spark):
         assert_exact(spark, rows, 12)
 
 
+def test_megabyte_copies_and_periodic_texts(spark):
+    text = random.Random(1).randbytes(500_000).hex()
+    rows = [(1, text), (2, text), (3, "xyz" * 10**6)]
+    result = substring_dedup.remove_repeats(table(spark, rows))
+    assert dict(result.select("doc_id", "kept").collect()) == {1: text.encode(), 2: b"", 3: b"xyz"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert_exact(spark, [], 100)
 

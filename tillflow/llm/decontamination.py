@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.batches import Columns, bytes_of, map_batches
 from tillflow.llm.fm_index import FMIndex
-from tillflow.llm.ragged import Ragged, expand_ranges, offsets_of
+from tillflow.llm.ragged import Ragged, expand_ranges, offsets_of, run_heads
 from tillflow.llm.text import (
     merge_spans,
     spare_name,
@@ -36,7 +36,7 @@ from tillflow.session import Limit
 from tillflow.workspace import materialize
 
 # The most benchmark text that is broadcast and searched for at once, but for one item.
-MAX_BENCHMARK_BYTES = Limit("spark.tillflow.llm.maxBenchmarkBytes", 16 << 20)
+MAX_BENCHMARK_BYTES = Limit("spark.tillflow.llm.maxBenchmarkBytes", 8 << 20)
 
 _SHARD_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 100_000
@@ -73,13 +73,13 @@ class _Words:
 
 @dataclass(frozen=True)
 class _Windows:
-    """The phrases to search for: runs of `symbols`, each with the id of its item."""
+    """The different phrases to search for: runs of `symbols`, each with the ids of its items."""
 
     vocabulary: pa.Array
     symbols: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    item_ids: np.ndarray
+    item_ids: Ragged
 
     @classmethod
     def of(cls, items: pa.Table, width: int) -> "_Windows":
@@ -88,8 +88,12 @@ class _Windows:
         counts = np.where(sizes > 0, np.maximum(sizes - width, 0) + 1, 0)
         starts = expand_ranges(words.symbols.offsets[:-1], counts)
         lengths = np.repeat(np.minimum(sizes, width), counts)
-        item_ids = np.repeat(items["item_id"].to_numpy(), counts)
-        return cls(words.vocabulary, words.symbols.values, starts, lengths, item_ids)
+        symbols = words.symbols.values
+        phrases = Ragged(symbols[expand_ranges(starts, lengths)], offsets_of(lengths))
+        numbers = phrases.to_binary().dictionary_encode().indices.to_numpy()
+        firsts = np.unique(numbers, return_index=True)[1]
+        item_ids = _sets(np.repeat(items["item_id"].to_numpy(), counts), numbers, len(firsts))
+        return cls(words.vocabulary, symbols, starts[firsts], lengths[firsts], item_ids)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -169,9 +173,10 @@ def _broadcast_blocks(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
 def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
     def search_shard(shard: pa.RecordBatch) -> Columns:
         words = _Words.of(shard["text"])
-        firsts, ends, item_ids = _occurrences(words, block.value)
+        firsts, ends, phrases = _occurrences(words, block.value)
         symbols, rows = words.symbols, shard.num_rows
-        pairs = np.unique(np.stack([symbols.owner_of(firsts), item_ids]), axis=1)
+        found = _sets(phrases, symbols.owner_of(firsts), rows)
+        item_ids = block.value.item_ids.take(found.values)
         firsts, ends = _merge_overlaps(firsts, ends)
         owners = symbols.owner_of(firsts)
 
@@ -184,7 +189,7 @@ def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
             "doc_id": shard["doc_id"],
             "text_hash": shard["text_hash"],
             "n_words": symbols.lengths,
-            "items": Ragged.from_owners(pairs[1], pairs[0], rows).to_lists(),
+            "items": _sets(item_ids.values, found.owners[item_ids.owners], rows).to_lists(),
             "words": per_document(firsts, ends, symbols.offsets),
             "bytes": per_document(
                 words.edges[firsts, 0], words.edges[ends - 1, 1], words.text_starts
@@ -195,7 +200,7 @@ def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
 
 
 def _occurrences(words: _Words, windows: _Windows) -> np.ndarray:
-    """Three rows, with a column per occurrence: its first word, its end, and the item's id."""
+    """Three rows, with a column per occurrence: its first word, its end, and its phrase."""
     symbols = words.symbols
     index = FMIndex(np.insert(symbols.values + _FIRST_WORD, symbols.offsets[1:], _SEPARATOR))
     separators = symbols.offsets[1:] + np.arange(len(symbols))
@@ -209,10 +214,17 @@ def _occurrences(words: _Words, windows: _Windows) -> np.ndarray:
         phrases = translated[windows.symbols[expand_ranges(windows.starts[some], lengths)]]
         which, positions = index.find(Ragged(phrases, offsets_of(lengths)))
         firsts = positions - np.searchsorted(separators, positions)
-        found.append(np.stack([firsts, firsts + lengths[which], windows.item_ids[some][which]]))
+        found.append(np.stack([firsts, firsts + lengths[which], first + which]))
     return np.concatenate(found, axis=1)
 
 
+def _sets(values: np.ndarray, owners: np.ndarray, rows: int) -> Ragged:
+    """For each of `rows` owners, its different values."""
+    order = np.lexsort([values, owners])
+    order = order[run_heads(values[order]) | run_heads(owners[order])]
+    return Ragged.from_owners(values[order], owners[order], rows)
+
+
 def _merge_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.sort(starts), np.sort(ends)
     opens = np.ones(len(starts), bool)

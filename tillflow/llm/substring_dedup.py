@@ -133,7 +133,7 @@ def _find_segments(batch: pa.RecordBatch, length: int, anchor_length: int) -> Co
     """
     texts = Ragged.from_binary(batch["data"])
     owners, starts, ends, anchors, recurs = _segments(texts, length, anchor_length)
-    _, firsts, groups, counts = np.unique(anchors, True, True, True)
+    _, firsts, groups, counts = np.unique_all(anchors)
     recurring = np.flatnonzero(recurs | (counts[groups] > 1))
     rows = np.concatenate([np.sort(firsts), recurring])
     owners = owners[rows]
@@ -213,9 +213,8 @@ def _doublings(width: int, target: int) -> Iterator[int]:
 
 def _earliest_copies(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """Each different shared segment, with its anchor, as a text at the place it first occurs."""
-    data = F.col("data")
 
-    def cut(segment: Column) -> Column:
+    def cut(data: Column, segment: Column) -> Column:
         start, end = segment["start"], segment["end"]
         return F.struct(
             (F.col("origin") + start).alias("origin"),
@@ -223,9 +222,11 @@ def _earliest_copies(texts: DataFrame, shared: DataFrame, length: int) -> DataFr
             data.substr(start + 1, end - start + (length - 1)).alias("data"),
         )
 
+    # Unless it is bound, Spark copies the whole text out of its row for each segment.
+    pieces = bind(F.col("data"), lambda data: F.transform("segments", lambda each: cut(data, each)))
     joined = texts.join(shared, ["doc_id", "origin"])
     return (
-        joined.select("doc_id", F.inline(F.transform("segments", cut)))
+        joined.select("doc_id", F.inline(pieces))
         .groupBy("anchor", "data")
         .agg(F.min(F.struct("doc_id", "origin")).alias("first"))
         .select("first.*", "anchor", "data")

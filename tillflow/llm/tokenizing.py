@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tillflow.llm.ragged import Ragged, offsets_of
 
 _REMEMBERED_FRAGMENTS = 1_000_000
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 64
 # A rare word to stand between fragments. There is a safe cut on either side of it.
 _DIVIDER = b" q"
@@ -69,7 +69,8 @@ class Encoder:
         rows[is_new] = len(self._known) + np.arange(np.count_nonzero(is_new))
         new = fragments.dictionary.filter(is_new)
         table = self._known_ids.followed_by(self._encode_fragments(new))
-        if len(table) <= _REMEMBERED_FRAGMENTS and table.values.nbytes <= _REMEMBERED_BYTES:
+        size = table.values.nbytes + self._known.nbytes + new.nbytes
+        if len(table) <= _REMEMBERED_FRAGMENTS and size <= _REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
         ids = table.take(rows[fragments.indices.to_numpy()])
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
