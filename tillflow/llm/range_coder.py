@@ -7,14 +7,14 @@ All arithmetic is on integers: the decoder retraces the encoder exactly, on any
 
 import numpy as np
 
-_LANE_IDS = 1024
+_LANE_IDS = 512
 _ORDER_2_SLOT_BITS = 18
 # Order-0 frequencies add up to at most 2^20 and mixing weights to 2^10, so a mixture has 30 bits.
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 10
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
-_REFRESH_STEPS = 64
+_REFRESH_STEPS = 32
 _MAX_STREAK = 3
 _SITUATIONS = 2 * (_MAX_STREAK + 1) ** 2
 _FULL_CREDIT = 256
@@ -41,9 +41,9 @@ class _Model:
 
     def predict(self) -> None:
         """Set each lane's mixture for the coming step."""
-        entries = [table.take(slots) for table, slots in zip(self.tables, self.slots)]
-        self.guesses = [(entry >> 2).astype(np.int64) for entry in entries]
-        self.streaks = [entry & _MAX_STREAK for entry in entries]
+        self.entries = [table.take(slots) for table, slots in zip(self.tables, self.slots)]
+        self.guesses = [entry >> 2 for entry in self.entries]
+        self.streaks = [entry & _MAX_STREAK for entry in self.entries]
         agree = self.guesses[0] == self.guesses[1]
         self.situation = (self.streaks[0] * 8 + self.streaks[1] * 2 + agree).astype(np.int64)
         self.scale, *self.masses = (row.take(self.situation) for row in self.weights)
@@ -67,16 +67,20 @@ class _Model:
             is_after_other = other <= guess if order else other < guess
             start = self.scale * self.below.take(guess) + self.masses[1 - order] * is_after_other
             order_0 -= np.minimum(np.maximum(points - start, 0), mass)
-        return self.id_at.take(order_0 // self.scale, mode="clip").astype(np.int64)
+        return self.id_at.take(order_0 // self.scale, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that came. Where lanes share a context, the last lane's entry stays."""
         hits = [guess == ids for guess in self.guesses]
-        for table, slots, guess, streak, hit in zip(
-            self.tables, self.slots, self.guesses, self.streaks, hits
+        newcomers = ids << 2
+        for table, slots, entry, streak, hit in zip(
+            self.tables, self.slots, self.entries, self.streaks, hits
         ):
-            streak = np.minimum(streak + 2 * hit.view(np.int8) - 1, _MAX_STREAK)
-            table[slots] = np.where(streak < 0, ids << 2, (guess << 2) + streak)
+            # A hit lengthens the streak and a miss shortens it. A guess without one is replaced.
+            after_hit = entry + (streak < _MAX_STREAK)
+            after_miss = newcomers + (entry - 1 - newcomers) * (streak > 0)
+            table[slots] = after_miss + (after_hit - after_miss) * hit
+        ids = ids.astype(np.int64)
         self.unlearned.append((ids, self.situation, *hits))
         pair = (self.slots[0] * MAX_VOCABULARY + ids).view(np.uint64) * 0x9E3779B97F4A7C15
         self.slots = [ids, (pair >> (64 - _ORDER_2_SLOT_BITS)).view(np.int64)]
@@ -92,10 +96,12 @@ class _Model:
             self.credit += self._credit(ids, situations, hits) - self.credit // 2
             self.unlearned = []
         smoothed = self.counts * 64 + 1
-        self.frequencies = smoothed * ((1 << _FREQUENCY_BITS) - len(smoothed)) // smoothed.sum() + 1
-        self.below = np.cumsum(self.frequencies) - self.frequencies
+        spare = (1 << _FREQUENCY_BITS) - len(smoothed)
+        self.frequencies = (smoothed * spare // smoothed.sum() + 1).astype(np.int32)
+        self.below = np.cumsum(self.frequencies, dtype=np.int32) - self.frequencies
         self.id_at = None
-        self.weights = self.credit * ((1 << _WEIGHT_BITS) - 1) // self.credit.sum(axis=0)
+        shares = self.credit * ((1 << _WEIGHT_BITS) - 1) // self.credit.sum(axis=0)
+        self.weights = shares.astype(np.int32)
         self.weights[0] = (1 << _WEIGHT_BITS) - self.weights[1:].sum(axis=0)
         self.weights[1:] <<= _FREQUENCY_BITS
 
@@ -105,7 +111,7 @@ class _Model:
         guessed = np.flatnonzero(hits[0] | hits[1])
         where = situations[guessed]
         chances = [self.frequencies[ids[guessed]], *(hit[guessed] for hit in hits)]
-        parts = self.weights[:, where] * chances
+        parts = self.weights[:, where].astype(np.int64) * chances
         for row, shares in zip(credit[1:], parts[1:] * _FULL_CREDIT // parts.sum(axis=0)):
             np.add.at(row, where, shares)
         in_all = np.bincount(situations, minlength=_SITUATIONS) * _FULL_CREDIT
@@ -121,31 +127,35 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
     model = _Model(vocabulary, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words = np.zeros(lanes * (steps + 2), np.uint32)
-    firsts = np.arange(lanes) * (steps + 2)
+    words = np.zeros(lanes * (steps + 1), np.uint32)
+    firsts = np.arange(lanes) * (steps + 1)
     cursors = firsts.copy()
-    for column in np.ascontiguousarray(grid.T):
-        column = column.astype(np.int64)
-        model.predict()
-        start, width = model.interval(column)
-        unit = span >> _TOTAL_BITS
-        rise = unit * start.view(np.uint64)
-        low += rise
-        span = unit * width.view(np.uint64)
-        carries = cursors[low < rise]
+
+    def raise_low(rise: np.ndarray | int) -> None:
+        """An overflow is carried into the words that the lane has already written."""
+        carries = cursors[np.add(low, rise, out=low) < rise]
         while len(carries):
             carries -= 1
             words[carries] += 1
             carries = carries[words[carries] == 0]
+
+    for column in np.ascontiguousarray(grid.T, np.int32):
+        model.predict()
+        start, width = model.interval(column)
+        unit = span >> _TOTAL_BITS
+        raise_low(unit * start.astype(np.uint64))
+        span = unit * width.astype(np.uint64)
         narrow = np.flatnonzero(span < _WORD)
         words[cursors[narrow]] = low[narrow] >> _WORD_BITS
         cursors[narrow] += 1
         low[narrow] <<= _WORD_BITS
         span[narrow] <<= _WORD_BITS
         model.learn(column)
-    words[cursors], words[cursors + 1] = low >> _WORD_BITS, low % _WORD
-    lengths = cursors + 2 - firsts
-    used = words.reshape(lanes, -1)[np.arange(steps + 2) < lengths[:, None]]
+    # A last word followed by zeros lies in each lane's final range.
+    raise_low(_WORD - 1)
+    words[cursors] = low >> _WORD_BITS
+    lengths = cursors + 1 - firsts
+    used = words.reshape(lanes, -1)[np.arange(steps + 1) < lengths[:, None]]
     return lengths.astype("<u2").tobytes() + used.astype("<u4").tobytes()
 
 
@@ -154,7 +164,8 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     lanes, steps = _shape(count)
     lengths = np.frombuffer(code, "<u2", lanes).astype(np.int64)
     words = np.frombuffer(code, "<u4", offset=2 * lanes).astype(np.uint64)
-    cursors = np.cumsum(lengths) - lengths + 2
+    words = np.insert(words, np.cumsum(lengths), 0)
+    cursors = np.cumsum(lengths + 1) - lengths + 1
     model = _Model(vocabulary, lanes)
     above_low = (words[cursors - 2] << _WORD_BITS) | words[cursors - 1]
     span = np.full(lanes, 2**64 - 1, np.uint64)
@@ -164,8 +175,8 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
         unit = span >> _TOTAL_BITS
         grid[step] = column = model.find((above_low // unit).view(np.int64))
         start, width = model.interval(column)
-        above_low -= unit * start.view(np.uint64)
-        span = unit * width.view(np.uint64)
+        above_low -= unit * start.astype(np.uint64)
+        span = unit * width.astype(np.uint64)
         narrow = np.flatnonzero(span < _WORD)
         above_low[narrow] = (above_low[narrow] << _WORD_BITS) | words[cursors[narrow]]
         cursors[narrow] += 1

@@ -64,7 +64,10 @@ class Encoder:
     def _by_fragments(self, data: Ragged) -> Ragged:
         cuts = _safe_cuts(data)
         fragments = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        rows = pc.index_in(fragments.dictionary, self._known).fill_null(-1).to_numpy().copy()
+        # The batch's fragments are the fewer, so the known ones are looked up among them.
+        places = pc.index_in(self._known, fragments.dictionary)
+        rows = np.full(len(fragments.dictionary), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
         is_new = rows < 0
         rows[is_new] = len(self._known) + np.arange(np.count_nonzero(is_new))
         new = fragments.dictionary.filter(is_new)
