@@ -1,6 +1,7 @@
 import pytest
 
 from tests import builders
+from tests.support import TIGHT_LIMITS
 from tillflow import session
 
 
@@ -10,6 +11,8 @@ def spark():
         session.session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -27,14 +30,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small inputs take the paths meant for hot keys and large lookups."""
-    limits = {
-        session.MAX_GROUP_ROWS.key: 6,
-        session.MAX_BASKET_PRODUCTS.key: 4,
-        session.MAX_BROADCAST_BYTES.key: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session.settings(spark, limits):
+    with session.settings(spark, TIGHT_LIMITS):
         yield
 
 

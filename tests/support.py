@@ -9,7 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillflow import session
+
 TABLES = ("retail_lines", "retail_exports", "invoice_messages", "invoice_archive")
+# So low that small inputs take the paths meant for hot keys and large lookups.
+TIGHT_LIMITS = {
+    session.MAX_GROUP_ROWS.key: 6,
+    session.MAX_BASKET_PRODUCTS.key: 4,
+    session.MAX_BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def sample_dir(scale: str) -> str:

@@ -1,13 +1,15 @@
 """Every plan against the SQL that states its result."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
-from itertools import repeat
+from functools import cache
 
 import pytest
 
 from tests import builders
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import TIGHT_LIMITS, assert_matches_sql, sample_dir
 from tillflow.plans.catalog import PLANS
+from tillflow.session import settings
 
 EXACT = [name for name, plan in PLANS.items() if plan.sql]
 OPEN_ENDED = [name for name, plan in PLANS.items() if not plan.sql]
@@ -37,28 +39,32 @@ def empty_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(PLANS[name].run(spark, data_dir), PLANS[name].sql, data_dir)
-
-
 @pytest.fixture(scope="module")
-def sessions(spark, empty_dir):
-    """Separate sessions, so that a plan can run on three sets of tables at once."""
-    # PySpark sets up its callbacks for batch handlers on first use, which is not thread-safe.
-    check(spark, "invoice_summary_stream", empty_dir)
-    return [spark.newSession() for _ in range(3)]
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The comparisons of all selected tests, under way side by side: each one mostly waits."""
+    data_dirs = {"sample": sample_dir("sf0.01"), "empty": empty_dir}
+    session_of = cache(lambda _thread: spark.newSession())
 
+    def compare(name, tables):
+        own, data_dir = session_of(threading.get_ident()), data_dirs.get(tables, awkward_dir)
+        with settings(own, TIGHT_LIMITS if tables == "tight limits" else {}):
+            assert_matches_sql(PLANS[name].run(own, data_dir), PLANS[name].sql, data_dir)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_awkward_and_empty_tables(sessions, name, awkward_dir, empty_dir):
-    data_dirs = [sample_dir("sf0.01"), awkward_dir, empty_dir]
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, sessions, repeat(name), data_dirs))
-
-
-@pytest.mark.parametrize("name", WITH_SIZE_CHECKS)
-def test_hot_groups_and_large_lookups_change_no_result(spark, name, awkward_dir, tight_limits):
-    check(spark, name, awkward_dir)
+    # PySpark sets up its callbacks for batch handlers on first use, which is not thread-safe.
+    compare("invoice_summary_stream", "empty")
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(7) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [(name, "tight limits") for name in WITH_SIZE_CHECKS]
+    + [(name, tables) for name in EXACT for tables in ("sample", "awkward", "empty")],
+)
+def test_a_plan_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
