@@ -105,8 +105,14 @@ def invoice_number(text: Column) -> Column:
 
 
 def encode_items(items: Column) -> Column:
-    """Items as comma-separated JSON objects, with nulls written out."""
-    return F.btrim(F.to_json(items, _WITH_NULLS), F.lit("[]"))
+    """Items as a JSON array of objects, with nulls written out."""
+    return F.to_json(items, _WITH_NULLS)
+
+
+def join_encoded_items(arrays: Column) -> Column:
+    """One JSON array with the items of several non-empty ones from `encode_items`."""
+    contents = F.transform(arrays, lambda array: F.btrim(array, F.lit("[]")))
+    return F.concat(F.lit("["), F.array_join(contents, ","), F.lit("]"))
 
 
 def encode_invoice(
@@ -120,7 +126,7 @@ def encode_invoice(
         invoice_type.alias("type"),
     )
     opening = F.rtrim(F.to_json(header, _WITH_NULLS), F.lit("}"))
-    return F.concat(opening, F.lit(',"items":['), encoded_items, F.lit("]}")).cast("binary")
+    return F.concat(opening, F.lit(',"items":'), encoded_items, F.lit("}")).cast("binary")
 
 
 def may_be_stamped_after(text: Column, limit: Column) -> Column:

@@ -77,7 +77,7 @@ def nest_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def whole_invoices(chunks: DataFrame) -> DataFrame:
     """Read chunks as a row per invoice: its keys, `item_count` and all its `items`."""
-    return _rejoin(chunks, F.flatten)
+    return _rejoin(chunks, F.flatten, F.col("items"))
 
 
 def _items() -> Column:
@@ -95,14 +95,10 @@ def _in_chunks(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.groupBy(*keys, "item_count", (F.col("slice") + 1).alias("chunk")).agg(_items())
 
 
-def _rejoin(
-    chunks: DataFrame, join: Callable[[Column], Column], items: Column | None = None
-) -> DataFrame:
-    """A row per invoice. `join` gets the `items` of an invoice's several chunks, in order."""
+def _rejoin(chunks: DataFrame, join: Callable[[Column], Column], items: Column) -> DataFrame:
+    """A row per invoice. `join` gets the value of `items` for each of its several chunks."""
     keys = chunks.drop("chunk", "items").columns
-    several = chunks.where(F.col("chunk") > 0)
-    if items is not None:
-        several = several.withColumn("items", items)
+    several = chunks.where(F.col("chunk") > 0).withColumn("items", items)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "items")))["items"]
     joined = several.groupBy(*keys).agg(join(in_order).alias("items"))
     return chunks.where(F.col("chunk") == 0).select(*keys, "items").union(joined)
@@ -172,7 +168,7 @@ def encode_records(chunks: DataFrame) -> DataFrame:
     error = F.format_string("Invoice %s needs %d bytes, too many for a message", "invoice_no", size)
     joined = _rejoin(
         chunks.withColumn("items", payloads.encode_items(F.col("items"))),
-        join=lambda texts: F.array_join(texts, ","),
+        join=payloads.join_encoded_items,
         items=F.when(size > limit, F.raise_error(error)).otherwise(F.col("items")),
     )
     return joined.select(
