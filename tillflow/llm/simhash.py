@@ -52,11 +52,14 @@ def near_duplicate_groups(
     distinct = stored(distinct, "distinct-fingerprints")
     components = connected_components(link_fingerprints(distinct, max_distance))
 
-    members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(firsts, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = components.toDF("fingerprint", "component")
+    firsts = linked.join(distinct, "fingerprint").groupBy("component")
+    # Spark can split a large component's part of a join only if neither side is an aggregate.
+    firsts = materialize(firsts.agg(F.min("first_id").alias("linked_id")))
+    named = distinct.join(linked.join(firsts, "component"), "fingerprint", "left")
+    named = named.select("fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
+    joined = prints.join(stored(named, "fingerprint-groups"), "fingerprint")
+    return joined.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
