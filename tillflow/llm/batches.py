@@ -47,6 +47,8 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, weigh, limit):
             yield pa.RecordBatch.from_pydict(work(batch), schema=result)
+        # The worker outlives the task, and Arrow would hold on to the memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

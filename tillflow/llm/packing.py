@@ -21,7 +21,7 @@ from tillflow.llm.tokenizing import worker_encoder
 from tillflow.session import shuffle_partitions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -133,6 +133,7 @@ def pack_pieces(pieces: DataFrame, packer: Packer, pools: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces. A sequence's pool is in its id's upper half."""
 
     def pack(pool: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         order = [("length", "descending"), *((c, "ascending") for c in ("doc_id", "piece", "ids"))]
         members = members.drop_columns("pool").sort_by(order)
         sequences, offsets = packer.pack(members["length"].to_numpy())

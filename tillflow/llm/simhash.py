@@ -128,7 +128,9 @@ def _searches(members: DataFrame, radius: int) -> DataFrame:
     spark, shard = members.sparkSession, ["mask", "bits"]
     members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
     ordinary, crowded = split_hot_groups(members, shard, MAX_TREE_NODES)
-    searches = _trees(ordinary, F.lit(0)).selectExpr("nodes", "parents", "nodes AS probes")
+    # Building and searching in one task would start a second Python worker for every core.
+    own = stored(_trees(ordinary, F.lit(0)).select("nodes", "parents"), "trees")
+    searches = own.selectExpr("nodes", "parents", "nodes AS probes")
     if crowded is None:
         return searches
 
