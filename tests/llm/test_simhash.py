@@ -67,6 +67,13 @@ def test_one_row_of_each_group_stays_and_rows_without_an_id(spark, rows):
     assert documents_left(left) == Counter([*{row for row in rows if row[0] in firsts}, *nameless])
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, any_limits):
+    copied, own, other = sorted(prose(seed, 80) for seed in range(3))
+    rows = [(1, copied), (5, copied), (5, own), (5, other), (5, other), (6, other)]
+    left = simhash.drop_near_duplicates(cluttered(table(spark, rows)))
+    assert documents_left(left) == Counter([(1, copied), (5, own), (5, other)])
+
+
 @pytest.mark.parametrize("most_trees", [32, 6])
 def test_crowded_shards_lose_no_link(spark, most_trees):
     dice = random.Random(2)

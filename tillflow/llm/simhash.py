@@ -12,14 +12,22 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import bk_trees
 from tillflow.llm.batches import Columns, entries_of, map_batches
 from tillflow.llm.components import connected_components, spanning_links
 from tillflow.llm.ragged import Ragged
-from tillflow.llm.text import bind, lower_ascii, spare_name, text_or_empty, word_windows, words_of
+from tillflow.llm.text import (
+    bind,
+    lower_ascii,
+    spare_name,
+    text_hash,
+    text_or_empty,
+    word_windows,
+    words_of,
+)
 from tillflow.operators.skew import Lookup, split_hot_groups
 from tillflow.session import Limit, shuffle_partitions
 from tillflow.workspace import materialize, stored
@@ -47,19 +55,8 @@ def near_duplicate_groups(
     and link like any others. A row without an id links too, but never names a component.
     A tied bit is 0. Long texts count whole, other columns are ignored, and no rows give none.
     """
-    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = stored(distinct, "distinct-fingerprints")
-    components = connected_components(link_fingerprints(distinct, max_distance))
-
-    linked = components.toDF("fingerprint", "component")
-    firsts = linked.join(distinct, "fingerprint").groupBy("component")
-    # Spark can split a large component's part of a join only if neither side is an aggregate.
-    firsts = materialize(firsts.agg(F.min("first_id").alias("linked_id")))
-    named = distinct.join(linked.join(firsts, "component"), "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
-    joined = prints.join(stored(named, "fingerprint-groups"), "fingerprint")
-    return joined.select("doc_id", "fingerprint", "component_id")
+    members = _with_leaders(documents, F.col("doc_id"), shingle_words, max_distance)
+    return members.select("doc_id", "fingerprint", F.col("leader").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -67,21 +64,42 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, unchanged: the one with the least id.
 
-    Of rows that share that id, the one with the least text stays. Rows without an id all stay.
+    Different texts with one id are each judged in their own group; within one, the least hash of
+    the text stays. A repeated row stays once, and rows without an id all stay.
+
+    Only the rows to drop are listed, so no text is shuffled while their list fits a broadcast.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    copy, row = spare_name(), F.struct("*").alias("document")
-    numbered = documents.withColumn(
-        copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    )
-    single = numbered.where(F.col(copy) == 1).drop(copy).select("doc_id", row)
-    kept = single.join(firsts, "doc_id", "semi").select("document.*")
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    key = spare_name()
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    members = _with_leaders(documents, name, shingle_words, max_distance).where(name.isNotNull())
+    counts = members.groupBy(name.alias(key), (name == F.col("leader")).alias("leads")).count()
+    listed = Lookup.of(counts.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
+
+    keyed = documents.withColumn(key, F.struct("doc_id", text_hash()))
+    kept, repeated = listed.join(keyed, key, "anti"), listed.frame.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(listed.hinted(repeated), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def _with_leaders(documents: DataFrame, name: Column, shingle_words: int, radius: int) -> DataFrame:
+    """The rows of `fingerprints`, each with `leader`: the least `name` in its group."""
+    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min(name).alias("least_equal"))
+    distinct = stored(distinct, "distinct-fingerprints")
+    components = connected_components(link_fingerprints(distinct, radius))
+
+    linked = components.toDF("fingerprint", "component")
+    leaders = linked.join(distinct, "fingerprint").groupBy("component")
+    # Spark can split a large component's part of a join only if neither side is an aggregate.
+    leaders = materialize(leaders.agg(F.min("least_equal").alias("least_linked")))
+    named = distinct.join(linked.join(leaders, "component"), "fingerprint", "left")
+    named = named.select("fingerprint", F.coalesce("least_linked", "least_equal").alias("leader"))
+    return prints.join(stored(named, "fingerprint-groups"), "fingerprint")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """`doc_id` and `fingerprint`: the bits that are set in over half of the shingles' XXH64.
+    """`doc_id`, `text_hash` and `fingerprint`: the bits set in over half of the shingles' XXH64.
 
     Shingles are of words with A-Z lower-cased; a text with too few words is a single shingle.
     """
@@ -93,12 +111,12 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
     def vote(batch: pa.RecordBatch) -> Columns:
         bits = _majority_bits(Ragged.from_lists(batch["hashes"]))
-        return {"doc_id": batch["doc_id"], "fingerprint": bits}
+        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": bits}
 
     words = words_of(lower_ascii(text_or_empty()))
     hashes = F.transform(bind(words, shingles), lambda shingle: F.xxhash64(shingle))
-    hashed = documents.select("doc_id", hashes.alias("hashes"))
-    schema = "doc_id long, fingerprint long"
+    hashed = documents.select("doc_id", text_hash(), hashes.alias("hashes"))
+    schema = "doc_id long, text_hash long, fingerprint long"
     return map_batches(hashed, vote, schema, entries_of("hashes", 256), _HASHES_AT_ONCE)
 
 

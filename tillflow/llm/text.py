@@ -16,6 +16,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_hash() -> Column:
+    """A hash that tells apart the texts of rows with one id. Null and empty hash alike."""
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z lower-cased and all other letters left as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
