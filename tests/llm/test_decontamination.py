@@ -80,6 +80,15 @@ def test_merged_spans_are_cut_out_and_clean_rows_stay(spark):
     assert documents_left(left) == Counter([*clean, (3, "Café: ? Né, ."), (None, "A , then more")])
 
 
+def test_a_document_goes_if_cutting_joins_its_words_into_a_window(spark, any_limits):
+    interrupted = QUESTION.replace(" if ", " if two three ")
+    rows = [(1, "Say two two three three"), (None, interrupted), (1, "Say two two three again")]
+    left = decontamination.remove_contamination(
+        cluttered(table(spark, rows)), table(spark, ITEMS, "item_id")
+    )
+    assert documents_left(left) == Counter([(1, "Say two  again")])
+
+
 def test_a_phrase_that_many_windows_share_is_searched_once(spark):
     items = table(spark, [(number, "no " * 1_000) for number in range(300)], "item_id")
     row = decontamination.find_contamination(table(spark, [(1, "No! " * 10**5)]), items).first()

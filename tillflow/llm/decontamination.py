@@ -8,7 +8,7 @@ Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z l
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +25,7 @@ from tillflow.llm.ragged import Ragged, expand_ranges, offsets_of, run_heads
 from tillflow.llm.text import (
     merge_spans,
     spare_name,
+    text_hash,
     text_or_empty,
     total_length,
     with_text,
@@ -33,7 +34,7 @@ from tillflow.llm.text import (
 from tillflow.operators.ordered import scan_large_groups, sum_so_far
 from tillflow.operators.skew import Lookup
 from tillflow.session import Limit
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, stored
 
 # The most benchmark text that is broadcast and searched for at once, but for one item.
 MAX_BENCHMARK_BYTES = Limit("spark.tillflow.llm.maxBenchmarkBytes", 8 << 20)
@@ -43,7 +44,8 @@ _WINDOWS_AT_ONCE = 100_000
 _SEPARATOR, _FIRST_WORD = 1, 2
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = (
-    f"doc_id long, text_hash long, n_words long, items array<long>, words {_SPANS}, bytes {_SPANS}"
+    "doc_id long, text_hash long, text binary, n_words long, items array<long>,"
+    f" words {_SPANS}, bytes {_SPANS}"
 )
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_WORD_BYTE = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
@@ -106,17 +108,45 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     A null text has no words, and one longer than a shard is a shard by itself. Other columns are
     ignored. No documents give no rows, and no items no hits.
     """
-    data = F.col("text").cast("binary")
-    texts = documents.select("doc_id", _text_hash().alias("text_hash"), data)
-    findings = (_search(texts, block) for block in _broadcast_blocks(benchmark, window))
+    texts = documents.select("doc_id", text_hash(), "text")
+    return _findings(texts, _broadcast_blocks(benchmark, window)).drop("text")
+
+
+def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """`documents` with the spans of `find_contamination` cut out, so that no text has a window.
+
+    What is left of a text is searched again. The document goes altogether if that has no words, or
+    if the words on both sides of a cut now form a window. Clean rows do not change, be they null,
+    empty or repeated, and all columns are passed on.
+    """
+    blocks = list(_broadcast_blocks(benchmark, window))
+    found = _findings(documents.select("doc_id", text_hash(), "text"), blocks)
+    dirty = stored(found.where(F.col("n_hit") > 0), "contaminated-texts")
+    remains = dirty.withColumn("text", without_byte_spans(F.col("text"), F.col("spans")))
+
+    key, spans, goes = spare_name(), spare_name(), spare_name()
+    name = F.struct("doc_id", "text_hash").alias(key)
+    is_lost = (F.col("n_words") == 0) | (F.col("n_hit") > 0)
+    verdicts = _findings(remains, blocks).select(name, is_lost.alias(goes))
+    cuts = Lookup.of(dirty.select(name, F.col("spans").alias(spans)).join(verdicts, key))
+
+    joined = cuts.join(documents.withColumn(key, F.struct("doc_id", text_hash())), key, "left")
+    left = joined.where(~F.col(goes).eqNullSafe(True))
+    cut = F.when(F.col(spans).isNotNull(), without_byte_spans(F.col("text"), F.col(spans)))
+    return with_text(left, cut).drop(key, spans, goes)
+
+
+def _findings(texts: DataFrame, blocks: Iterable[Broadcast]) -> DataFrame:
+    """The rows of `find_contamination`. Those with a hit also keep their `text`, as bytes."""
 
     def gathered(column: str) -> Column:
         return F.flatten(F.collect_set(column)).alias(column)
 
+    texts = texts.select("doc_id", "text_hash", F.col("text").cast("binary"))
     merged = (
-        reduce(DataFrame.unionByName, findings)
+        reduce(DataFrame.unionByName, (_search(texts, block) for block in blocks))
         .groupBy("doc_id", "text_hash", "n_words")
-        .agg(*map(gathered, ("items", "words", "bytes")))
+        .agg(*map(gathered, ("items", "words", "bytes")), F.max("text").alias("text"))
     )
     return merged.select(
         "doc_id",
@@ -125,33 +155,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         total_length(merge_spans(F.col("words"))).alias("n_hit"),
         F.sort_array(F.array_distinct("items")).alias("item_ids"),
         merge_spans(F.col("bytes")).alias("spans"),
+        "text",
     )
 
 
-def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """`documents` with the spans of `find_contamination` cut out of their texts.
-
-    A document that has only contaminated words goes altogether. Clean rows do not change, be they
-    null, empty or repeated, and all columns are passed on.
-    """
-    key, finding = spare_name(), spare_name()
-    dirty = find_contamination(documents, benchmark, window).where(F.col("n_hit") > 0)
-    cuts = dirty.select(
-        F.struct("doc_id", "text_hash").alias(key),
-        F.struct("spans", (F.col("n_hit") == F.col("n_words")).alias("is_all")).alias(finding),
-    )
-    keyed = documents.withColumn(key, F.struct("doc_id", _text_hash().alias("text_hash")))
-    joined = Lookup.of(cuts).join(keyed, key, "left")
-    left = joined.where(~F.col(finding)["is_all"].eqNullSafe(True))
-    spans = F.col(finding)["spans"]
-    cut = F.when(spans.isNotNull(), without_byte_spans(F.col("text"), spans))
-    return with_text(left, cut).drop(key, finding)
-
-
-def _text_hash() -> Column:
-    return F.xxhash64(text_or_empty())
-
-
 def _broadcast_blocks(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
     """The benchmark's windows, in one or more blocks of measured size."""
     spark = benchmark.sparkSession
@@ -179,6 +186,7 @@ def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
         item_ids = block.value.item_ids.take(found.values)
         firsts, ends = _merge_overlaps(firsts, ends)
         owners = symbols.owner_of(firsts)
+        has_hit = np.bincount(owners, minlength=rows) > 0
 
         def per_document(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.Array:
             fields = [starts - origins[owners], ends - origins[owners]]
@@ -188,6 +196,7 @@ def _search(texts: DataFrame, block: Broadcast) -> DataFrame:
         return {
             "doc_id": shard["doc_id"],
             "text_hash": shard["text_hash"],
+            "text": pc.if_else(has_hit, shard["text"], None),
             "n_words": symbols.lengths,
             "items": _sets(item_ids.values, found.owners[item_ids.owners], rows).to_lists(),
             "words": per_document(firsts, ends, symbols.offsets),
