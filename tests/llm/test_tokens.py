@@ -167,3 +167,15 @@ def test_no_documents_give_no_tokens_and_no_sequences(spark, tmp_path):
     token_files.write_token_files(table(spark, []), path, vocabulary, END)
     assert token_files.read_token_files(spark, path).isEmpty()
     assert packing.pack_documents(table(spark, []), vocabulary, END).isEmpty()
+
+
+def test_the_rows_of_a_hot_id_are_spread_over_the_pools(spark):
+    rows = [(None, "copy")] * 300 + [(7, f"text {i}") for i in range(300)]
+    rows += [(10 + i, "alone") for i in range(300)]
+    packed = packing.pack_documents(
+        cluttered(table(spark, rows)), vocabulary_path(BYTE_LEVEL), END, pool_pieces=100
+    ).collect()
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 150
+    assert Counter((row.doc_id, row.ids) for row in packed) == Counter(
+        (doc_id, as_bytes(ids_of(text, BYTE_LEVEL))) for doc_id, text in rows
+    )

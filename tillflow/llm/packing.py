@@ -18,9 +18,13 @@ from tillflow.llm.batches import Columns, bytes_of, map_batches, prepare_workers
 from tillflow.llm.ragged import Ragged, expand_ranges
 from tillflow.llm.text import text_or_empty
 from tillflow.llm.tokenizing import worker_encoder
-from tillflow.session import shuffle_partitions
+from tillflow.operators.skew import split_hot_groups
+from tillflow.session import Limit, shuffle_partitions
+from tillflow.workspace import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+# The most rows with one id that share a pool; by default a quarter of the pool's size.
+MAX_ID_ROWS_SETTING = "spark.tillflow.llm.maxIdRows"
 _BATCH_BYTES = 2 << 20
 
 
@@ -93,12 +97,23 @@ def pack_documents(
     A text of any length is packed whole, other columns are ignored, and no rows give none.
 
     Pieces are hashed into pools that are packed apart from each other. There are enough pools to
-    expect at most `pool_pieces` in each, even if every byte were a token.
+    expect at most `pool_pieces` in each, even if every byte were a token. The pieces of an id that
+    very many rows share are salted by their place in the input, so their pools depend on it.
     """
+
+    def cut(texts: DataFrame) -> DataFrame:
+        return cut_into_pieces(texts, tokenizer_path, end_id, packer.piece_tokens)
+
     most_pieces = F.sum(F.floor(F.octet_length(text_or_empty()) / packer.piece_tokens) + 1)
     pools = math.ceil((documents.agg(most_pieces).first()[0] or 1) / pool_pieces)
-    pieces = cut_into_pieces(documents, tokenizer_path, end_id, packer.piece_tokens)
-    return pack_pieces(pieces, packer, pools)
+    id_rows = Limit(MAX_ID_ROWS_SETTING, math.ceil(pool_pieces / 4))
+    ordinary, hot = split_hot_groups(documents.select("doc_id", "text"), ["doc_id"], id_rows)
+    pieces = cut(ordinary).withColumn("salt", F.lit(None).cast("long"))
+    if hot is not None:
+        # Once stored, a salt stays the same if a task has to be run again.
+        salted = cut(hot).withColumn("salt", F.monotonically_increasing_id())
+        pieces = pieces.union(stored(salted, "salted-pieces"))
+    return _pack_in_pools(pieces, packer, pools)
 
 
 def cut_into_pieces(
@@ -129,7 +144,7 @@ def cut_into_pieces(
     return map_batches(texts, cut, PIECES, bytes_of("text"), _BATCH_BYTES)
 
 
-def pack_pieces(pieces: DataFrame, packer: Packer, pools: int) -> DataFrame:
+def _pack_in_pools(pieces: DataFrame, packer: Packer, pools: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces. A sequence's pool is in its id's upper half."""
 
     def pack(pool: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
@@ -142,10 +157,10 @@ def pack_pieces(pieces: DataFrame, packer: Packer, pools: int) -> DataFrame:
 
     spark = pieces.sparkSession
     prepare_workers(spark)
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).cast("int")
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "salt"), F.lit(pools)).cast("int")
     # Pools are dealt to tasks in turn. Hashing so few keys would load them unevenly.
     tasks = min(pools, 2 * shuffle_partitions(spark))
-    pooled = pieces.withColumn("pool", pool).repartitionById(tasks, "pool")
+    pooled = pieces.withColumn("pool", pool).drop("salt").repartitionById(tasks, "pool")
     return pooled.groupBy("pool").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
 
