@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of benchmark items out of the texts, and drop those that had nothing else.
+    """Cut the passages of benchmark items out of the texts.
 
+    A document goes if it had nothing else, or if the cut joins its words into another passage.
     Null and empty texts are clean. Repeated rows and rows without an id are cut like any others.
     """
     return decontamination.remove_contamination(docs, corpus.benchmark(spark, sf_dir))
