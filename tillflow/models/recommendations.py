@@ -4,23 +4,28 @@ Each product a customer has bought votes for its k nearest neighbours, the produ
 ordered with it. Work grows with k times the purchases, not with customers times products.
 """
 
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.general import filled, ratio
+from tillflow.functions.general import filled, ratio, sum_or_null
 from tillflow.functions.times import midnight
 from tillflow.operators import baskets, ordered
 from tillflow.operators.customers import customer_orders
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import shuffle_partitions
+from tillflow.session import unfolding_partitions
 from tillflow.workspace import materialize
 
 # The vote that each purchase gives to popular products, shared by their numbers of buyers.
 _POPULARITY_VOTE = 1.0
 # Votes are summed as whole millionths, so that scores do not depend on the order of the rows.
 _VOTE_UNITS = 1_000_000
+# The neighbours of best sellers that every executor gets: a few megabytes. No score depends on it.
+_BROADCAST_NEIGHBOURS = 50_000
 
 
 def recommend(
@@ -39,52 +44,112 @@ def recommend(
         history.groupBy("customerid", "stockcode").agg(F.count("*").alias("times"))
     )
     partners = baskets.Baskets.of(history).best_partners(neighbours, min_baskets)
-    votes = (
-        _neighbour_votes(partners, purchases)
-        .unionByName(_popularity_votes(purchases, count))
-        .unionByName(purchases, allowMissingColumns=True)
-    )
-    scores = votes.groupBy("customerid", "stockcode").agg(
-        F.sum(F.col("vote").cast("long")).alias("votes"), F.max("times").alias("times")
-    )
-    new = scores.where(F.col("times").isNull())
-    order = [F.desc("votes"), "stockcode"]
-    best = ordered.top_per_group(new, ["customerid"], order, count, "rec_rank")
-    score = F.col("votes") / _VOTE_UNITS
-    return best.select("customerid", "rec_rank", "stockcode", score.alias("score"))
+    catalog = _Catalog.of(purchases, partners, ceil(_BROADCAST_NEIGHBOURS / (neighbours + 1)))
 
+    def best_of(ballots: DataFrame) -> DataFrame:
+        votes = catalog.votes(ballots).groupBy("customerid", "product")
+        new = votes.agg(sum_or_null(F.col("vote")).alias("votes")).where(filled("votes"))
+        order = [F.desc("votes"), "product"]
+        return ordered.top_per_group(new, ["customerid"], order, count, "rec_rank")
 
-def _neighbour_votes(partners: DataFrame, purchases: DataFrame) -> DataFrame:
-    neighbours = Lookup.of(partners.select("stockcode", "partner", "confidence"))
-    # With a customer's purchases in one task, their votes are summed before they are shuffled.
+    # With a customer's ballots in one task, their votes are summed and ranked without a shuffle.
     ordinary, hot = split_hot_groups(purchases, ["customerid"])
-    voters = ordinary.repartition(shuffle_partitions(purchases.sparkSession), "customerid")
+    partitions = unfolding_partitions(lines.sparkSession, purchases.count() * (neighbours + 2))
+    best = best_of(catalog.ballots(ordinary, count).repartition(partitions, "customerid"))
     if hot is not None:
-        voters = voters.unionByName(hot.drop("group_rows"))
-    return neighbours.join(voters, "stockcode").select(
-        "customerid",
-        F.col("partner").alias("stockcode"),
-        (F.col("times") * F.col("confidence") * _VOTE_UNITS).alias("vote"),
-    )
+        best = best.unionByName(best_of(catalog.ballots(hot.drop("group_rows"), count)))
+    named, score = catalog.codes.join(best, "product"), F.col("votes") / _VOTE_UNITS
+    return named.select("customerid", "rec_rank", "stockcode", score.alias("score"))
 
 
-def _popularity_votes(purchases: DataFrame, count: int) -> DataFrame:
-    """Votes for just so many best sellers that `count` of them are new to the customer."""
-    order = [F.desc("buyers"), "stockcode"]
-    products = purchases.groupBy("stockcode").agg(F.count("*").alias("buyers"))
-    ranked = ordered.scan_large_groups(
-        products,
-        by=[],
-        order=order,
-        place=ordered.sum_so_far(F.lit(1)),
-        all_buyers=ordered.group_sum("buyers"),
-    )
-    popular = Lookup.of(
-        ranked.select("place", "stockcode", ratio("buyers", "all_buyers").alias("share"))
-    )
-    customers = purchases.groupBy("customerid").agg(
-        F.sum("times").alias("times"), (F.count("*") + count).alias("places")
-    )
-    wanted = customers.withColumn("place", F.explode(F.sequence(F.lit(1), "places")))
-    vote = F.col("times") * F.col("share") * (_POPULARITY_VOTE * _VOTE_UNITS)
-    return popular.join(wanted, "place").select("customerid", "stockcode", vote.alias("vote"))
+@dataclass(frozen=True)
+class _Catalog:
+    """Each `stockcode` with its `place` by buyers, its `share` of them, and its `neighbours`.
+
+    `codes` gives each a number, `product`, that sorts like the code. A product is listed among its
+    own neighbours, without a weight. The `best_sellers` are few enough to be broadcast however many
+    `others` there are, so only a purchase of one of those carries neighbours through a shuffle.
+    """
+
+    codes: Lookup
+    best_sellers: Lookup
+    others: Lookup
+
+    @classmethod
+    def of(cls, purchases: DataFrame, partners: DataFrame, best_sellers: int) -> "_Catalog":
+        """Number and rank the products, and set the first `best_sellers` of them apart."""
+        position = ordered.sum_so_far(F.lit(1))
+        buyers = purchases.groupBy("stockcode").agg(F.count("*").alias("buyers"))
+        numbered = ordered.scan_large_groups(buyers, [], ["stockcode"], product=position)
+        numbered = numbered.withColumn("product", F.col("product").cast("int"))
+        codes = Lookup.of(numbered.select("stockcode", "product"))
+        ranked = ordered.scan_large_groups(
+            numbered,
+            by=[],
+            order=[F.desc("buyers"), "product"],
+            place=position,
+            all_buyers=ordered.group_sum("buyers"),
+        )
+        partners = partners.join(codes.hinted(codes.frame.toDF("partner", "product")), "partner")
+        entries = ranked.unionByName(partners, allowMissingColumns=True)
+        neighbour = F.struct(F.col("confidence").alias("weight"), "product")
+        products = materialize(
+            entries.groupBy("stockcode").agg(
+                F.max("place").alias("place"),
+                F.max_by("product", "place").alias("product"),
+                F.max(ratio("buyers", "all_buyers")).alias("share"),
+                F.sort_array(F.collect_list(neighbour)).alias("neighbours"),
+            )
+        )
+        leads = F.col("place") <= best_sellers
+        return cls(codes, Lookup.of(products.where(leads)), Lookup.of(products.where(~leads)))
+
+    def ballots(self, purchases: DataFrame, count: int) -> DataFrame:
+        """What each `customerid` votes for so many `times`, in few bytes.
+
+        A purchase votes for its neighbours, and a customer for just so many popular products that
+        `count` are new to them. A ballot has the `place` of a best seller that was bought, or the
+        number of popular `places` among the best sellers, or else its own `weights` and `products`.
+        """
+        places, last = F.col("places"), F.lit(self.best_sellers.rows)
+        customers = purchases.groupBy("customerid").agg(
+            F.sum("times").alias("times"), (F.count("*") + count).alias("places")
+        )
+        further = (
+            customers.where(places > last)
+            .withColumn("place", F.explode(F.sequence(last + 1, places)))
+            .join(_columns(self.others, "place", _popularity().alias("neighbours")), "place")
+        )
+        leading = _columns(self.best_sellers, "stockcode", "place")
+        rare = purchases.join(leading, "stockcode", "anti").join(
+            _columns(self.others, "stockcode", "neighbours"), "stockcode"
+        )
+        # Two flat arrays take less than half the bytes of an array of pairs.
+        flat = [F.col("neighbours")[name].alias(f"{name}s") for name in ("weight", "product")]
+        kinds = (
+            purchases.join(leading, "stockcode").drop("stockcode"),
+            customers.withColumn("places", F.least(places, last)),
+            *(rows.select("customerid", "times", *flat) for rows in (further, rare)),
+        )
+        return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
+
+    def votes(self, ballots: DataFrame) -> DataFrame:
+        """Each `vote` of a `customerid` for a `product`. A null vote marks what they bought."""
+        place = F.explode(F.coalesce(F.sequence(F.lit(1), "places"), F.array("place")))
+        placed = ballots.withColumn("place", place)
+        carried = F.arrays_zip(F.col("weights").alias("weight"), F.col("products").alias("product"))
+        looked_up = F.when(filled("places"), _popularity()).otherwise(F.col("neighbours"))
+        unfolded = self.best_sellers.join(placed, "place", "left").select(
+            "customerid", "times", F.inline(F.coalesce(carried, looked_up))
+        )
+        vote = F.col("times") * F.col("weight") * _VOTE_UNITS
+        return unfolded.select("customerid", "product", vote.cast("long").alias("vote"))
+
+
+def _popularity() -> Column:
+    """The vote that a product gets for being popular, in the shape of `neighbours`."""
+    return F.array(F.struct((F.col("share") * _POPULARITY_VOTE).alias("weight"), "product"))
+
+
+def _columns(table: Lookup, *columns: Column | str) -> DataFrame:
+    return table.hinted(table.frame.select(*columns))

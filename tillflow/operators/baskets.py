@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tillflow.functions.general import filled, ratio
 from tillflow.operators.ordered import top_per_group
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_BASKET_PRODUCTS, MAX_GROUP_ROWS, shuffle_partitions
+from tillflow.session import (
+    MAX_BASKET_PRODUCTS,
+    MAX_GROUP_ROWS,
+    shuffle_partitions,
+    unfolding_partitions,
+)
 from tillflow.workspace import materialize
 
 
@@ -24,21 +29,25 @@ class Baskets:
 
     `lines` has the `invoiceno` and `stockcode` of each ordered line, and `most_lines` is the most
     of one invoice. `products` has each `stockcode`, its number `product` and its `baskets`.
+    `line_pairs` counts the pairs of lines within the invoices that are small enough for stripes.
     """
 
     lines: DataFrame
     products: Lookup
     count: int
     most_lines: int
+    line_pairs: int
 
     @classmethod
     def of(cls, ledger: DataFrame) -> "Baskets":
         """Count the ledger's baskets and number its products."""
         ordered = ledger.where(filled("invoiceno", "stockcode") & (F.col("quantity") > 0))
         lines = ordered.select("invoiceno", "stockcode")
-        sizes = lines.groupBy("invoiceno").count()
-        count, most_lines = sizes.agg(F.count("*"), F.max("count")).first()
-        return cls(lines, numbered_by_rarity(lines.distinct()), count, most_lines or 0)
+        sizes, size = lines.groupBy("invoiceno").count(), F.col("count")
+        paired = F.when(size <= MAX_BASKET_PRODUCTS.value(ledger.sparkSession), size * (size - 1))
+        count, most_lines, twice = sizes.agg(F.count("*"), F.max(size), F.sum(paired)).first()
+        products = numbered_by_rarity(lines.distinct())
+        return cls(lines, products, count, most_lines or 0, (twice or 0) // 2)
 
     def items(self, min_baskets: int) -> DataFrame:
         """The lines of the products that are in at least `min_baskets`, with their numbers."""
@@ -88,8 +97,9 @@ class Baskets:
     def _partner_counts(self, items: DataFrame) -> DataFrame:
         """Count the stripes of each product, in several `shards` if it is in very many baskets."""
         spark = items.sparkSession
+        partitions = unfolding_partitions(spark, self.line_pairs)
         stripes = (
-            nest(items)
+            nest(items.repartition(partitions, "invoiceno"))
             .select("*", F.posexplode("products").alias("position", "product"))
             .select("invoiceno", "product", after("products", "position").alias("stripe"))
         )
@@ -97,7 +107,7 @@ class Baskets:
             self.products.join(stripes, "product")
             .withColumn("shards", F.ceil(F.col("baskets") / MAX_GROUP_ROWS.value(spark)))
             .withColumn("shard", F.pmod(F.xxhash64("invoiceno"), "shards"))
-            .repartition("product", "shard")
+            .repartition(partitions, "product", "shard")
             .withColumn("other", F.explode("stripe"))
             .groupBy("product", "shard", "shards", "other")
             .agg(F.count("*").alias("pair_baskets"))
