@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -15,6 +16,7 @@ from tillflow.llm.batches import bytes_of, rebatch
 from tillflow.llm.collection_bwt import build_index
 from tillflow.llm.components import spanning_links
 from tillflow.llm.fm_index import FMIndex, suffix_array
+from tillflow.llm.fragment_index import FragmentIndex
 from tillflow.llm.ragged import Ragged, offsets_of
 from tillflow.llm.simhash import shard_masks
 
@@ -125,6 +127,28 @@ def test_the_range_coder_gives_back_its_input(count, vocabulary):
     assert np.array_equal(range_coder.decode(code, count, vocabulary), ids)
 
 
+@pytest.mark.parametrize(("vocabulary", "checksum"), [(5_000, 2203660741), (70_000, 280451677)])
+def test_the_range_code_stays_that_of_stored_files(vocabulary, checksum):
+    numbers = np.arange(30_000)
+    ids = (numbers**2 // 7 % 1_009 * (numbers % 5)).astype(np.uint32)
+    code = range_coder.encode(ids, vocabulary)
+    assert zlib.crc32(code) == checksum
+    assert np.array_equal(range_coder.decode(code, len(ids), vocabulary), ids)
+
+
+@pytest.mark.parametrize("slot_bits", [1, 6, 22])
+def test_fragments_are_found_whole_however_they_collide(monkeypatch, slot_bits):
+    monkeypatch.setattr("tillflow.llm.fragment_index._SLOT_BITS", slot_bits)
+    dice = random.Random(slot_bits)
+    texts = [bytes(dice.choices(b"\0\x0f\x10", [9, 1, 1], k=n % 20)) for n in range(10_000)]
+    fragments, index, numbers = Ragged.from_binary(pa.array(texts)), FragmentIndex(), {}
+    for added in ([], texts[:50], texts[:5_000]):
+        new = [text for text in dict.fromkeys(added) if text not in numbers]
+        index.add(pa.array(new, pa.binary()))
+        numbers |= {text: number for number, text in enumerate(new, len(numbers))}
+        assert index.find(fragments).tolist() == [numbers.get(text, -1) for text in texts]
+
+
 def test_the_range_coder_learns_from_each_order():
     def bits_per_id(ids) -> float:
         return 8 * len(range_coder.encode(np.array(ids, np.uint32), 50_000)) / len(ids)

@@ -55,6 +55,20 @@ def test_fragments_give_the_ids_of_whole_texts(vocabulary, texts):
     assert ids.to_lists().to_pylist() == [ids_of(text, name) for text in texts]
 
 
+def test_any_character_beside_a_word_gives_the_ids_of_whole_texts(vocabulary):
+    name, encoder = vocabulary
+    # Made-up texts: each character, combining accents too, at every kind of place in a word.
+    texts = [f"{c} a{c}b J{c} É{c}s\n{c}'S I{c}1 {c}\u030c{c}" for c in map(chr, range(0x500))]
+    ids = encoder.encode(pa.array(texts), END)
+    assert ids.to_lists().to_pylist() == [ids_of(text, name) for text in texts]
+
+
+def test_plain_words_go_to_the_model_without_normalizing_and_splitting(monkeypatch):
+    encoder, text = Encoder(vocabulary_path(WORD_LEVEL)), "Größere\nÉléphants unheardof WORDS"
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode(pa.array([text]), END).values.tolist() == ids_of(text, WORD_LEVEL)
+
+
 def test_other_tokenizers_get_whole_texts(tmp_path):
     definition = json.loads(whole_text_tokenizer(vocabulary_path(BYTE_LEVEL)).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -18,8 +18,11 @@ _REFRESH_STEPS = 32
 _MAX_STREAK = 3
 _SITUATIONS = 2 * (_MAX_STREAK + 1) ** 2
 _FULL_CREDIT = 256
+# An id's count starts at 1 and rises by so much each time that it comes.
+_SIGHTING = 64
+_ID_BITS = _FREQUENCY_BITS - 1
 
-MAX_VOCABULARY = 1 << (_FREQUENCY_BITS - 1)
+MAX_VOCABULARY = 1 << _ID_BITS
 
 
 class _Model:
@@ -31,73 +34,79 @@ class _Model:
     """
 
     def __init__(self, vocabulary: int, lanes: int):
-        self.counts = np.zeros(vocabulary, np.int64)
+        self.counts = np.ones(vocabulary, np.uint64)
         self.credit = np.full((3, _SITUATIONS), _FULL_CREDIT, np.int64)
         self.tables = [np.zeros(size, np.int32) for size in (vocabulary, 1 << _ORDER_2_SLOT_BITS)]
         self.slots = [np.zeros(lanes, np.int64)] * 2
+        self.last_hash = np.zeros(lanes, np.uint64)
+        self.entries = np.empty((2, lanes), np.int32)
+        self.every_id = np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary))
         self.unlearned: list[tuple[np.ndarray, ...]] = []
         self.steps = 0
         self._refresh()
 
     def predict(self) -> None:
         """Set each lane's mixture for the coming step."""
-        self.entries = [table.take(slots) for table, slots in zip(self.tables, self.slots)]
-        self.guesses = [entry >> 2 for entry in self.entries]
-        self.streaks = [entry & _MAX_STREAK for entry in self.entries]
-        agree = self.guesses[0] == self.guesses[1]
-        self.situation = (self.streaks[0] * 8 + self.streaks[1] * 2 + agree).astype(np.int64)
-        self.scale, *self.masses = (row.take(self.situation) for row in self.weights)
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's id begins in its mixture, and how wide it is."""
-        start, width = self.scale * self.below.take(ids), self.scale * self.frequencies.take(ids)
-        for guess, mass in zip(self.guesses, self.masses):
-            start += mass * (guess < ids)
-            width += mass * (guess == ids)
-        return start, width
+        for table, slots, entries in zip(self.tables, self.slots, self.entries):
+            table.take(slots, out=entries, mode="clip")
+        self.guesses = self.entries >> 2
+        self.streaks = self.entries.astype(np.int8) & _MAX_STREAK
+        agree = (self.guesses[0] == self.guesses[1]).view(np.int8)
+        self.situation = self.streaks[0] * 8 + self.streaks[1] * 2 + agree
+        weights = self.weights.take(self.situation, axis=1, mode="clip")
+        self.scale, self.masses = weights[0], weights[1:]
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self.id_at is None:
-            self.id_at = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.frequencies)
+            self.id_at = np.repeat(self.every_id, self.frequencies)
         # A guess's mass lies at the start of its interval. Take out what is passed of either mass.
-        order_0 = points.copy()
-        for order, (guess, mass) in enumerate(zip(self.guesses, self.masses)):
-            other = self.guesses[1 - order]
-            is_after_other = other <= guess if order else other < guess
-            start = self.scale * self.below.take(guess) + self.masses[1 - order] * is_after_other
-            order_0 -= np.minimum(np.maximum(points - start, 0), mass)
-        return self.id_at.take(order_0 // self.scale, mode="clip")
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that came. Where lanes share a context, the last lane's entry stays."""
-        hits = [guess == ids for guess in self.guesses]
-        newcomers = ids << 2
-        for table, slots, entry, streak, hit in zip(
-            self.tables, self.slots, self.entries, self.streaks, hits
-        ):
-            # A hit lengthens the streak and a miss shortens it. A guess without one is replaced.
-            after_hit = entry + (streak < _MAX_STREAK)
-            after_miss = newcomers + (entry - 1 - newcomers) * (streak > 0)
-            table[slots] = after_miss + (after_hit - after_miss) * hit
-        ids = ids.astype(np.int64)
-        self.unlearned.append((ids, self.situation, *hits))
-        pair = (self.slots[0] * MAX_VOCABULARY + ids).view(np.uint64) * 0x9E3779B97F4A7C15
-        self.slots = [ids, (pair >> (64 - _ORDER_2_SLOT_BITS)).view(np.int64)]
+        passed = points - self.scale * self.below.take(self.guesses, mode="clip")
+        second_leads = _if_negative(self.guesses[1] - self.guesses[0])
+        passed[0] -= self.masses[1] & second_leads
+        passed[1] -= self.masses[0] & ~second_leads
+        passed = np.minimum(passed & ~_if_negative(passed), self.masses)
+        order_0 = (points - passed[0] - passed[1]).view(np.uint32) // self.scale.view(np.uint32)
+        return self.id_at.take(order_0, mode="clip").astype(np.int32)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the ids that came. Gives where each began in its mixture, and how wide it was."""
+        places, errors = ids.astype(np.int64), self.guesses - ids
+        hits = errors == 0
+        before, within = self.masses & _if_negative(errors), self.masses * hits.astype(np.int32)
+        start = self.scale * self.below.take(places, mode="clip") + before[0] + before[1]
+        width = self.scale * self.frequencies.take(places, mode="clip") + within[0] + within[1]
+
+        self._follow(places, errors, hits)
+        self.unlearned.append((places, self.situation, *hits))
         self.steps += 1
         if self.steps % _REFRESH_STEPS == 0 or self.steps.bit_count() == 1:
             self._refresh()
+        return start.astype(np.uint64), width.astype(np.uint64)
+
+    def _follow(self, ids: np.ndarray, errors: np.ndarray, hits: np.ndarray) -> None:
+        """Update the guesses. Where lanes share a context, the last lane's entry stays."""
+        # A hit lengthens the streak and a miss shortens it. A guess without one is replaced.
+        is_spent = self.streaks == 0
+        longer, shorter = hits & (self.streaks < _MAX_STREAK), ~(hits | is_spent)
+        self.entries += (longer.view(np.int8) - shorter.view(np.int8)).astype(np.int32)
+        self.entries -= errors * (is_spent.view(np.int8) * 4).astype(np.int32)
+        for table, slots, entries in zip(self.tables, self.slots, self.entries):
+            table[slots] = entries
+        hashed = ids.view(np.uint64) * 0x9E3779B97F4A7C15
+        pair = (self.last_hash << _ID_BITS) + hashed
+        self.slots = [ids, (pair >> (64 - _ORDER_2_SLOT_BITS)).view(np.int64)]
+        self.last_hash = hashed
 
     def _refresh(self) -> None:
         """Turn counts into frequencies and weights: often at first, then at a steady pace."""
         if self.unlearned:
             ids, situations, *hits = map(np.concatenate, zip(*self.unlearned))
-            self.counts += np.bincount(ids, minlength=len(self.counts))
+            np.add.at(self.counts, ids, np.uint64(_SIGHTING))
             self.credit += self._credit(ids, situations, hits) - self.credit // 2
             self.unlearned = []
-        smoothed = self.counts * 64 + 1
-        spare = (1 << _FREQUENCY_BITS) - len(smoothed)
-        self.frequencies = (smoothed * spare // smoothed.sum() + 1).astype(np.int32)
+        spare = (1 << _FREQUENCY_BITS) - len(self.counts)
+        self.frequencies = (self.counts * spare // self.counts.sum()).astype(np.int32) + 1
         self.below = np.cumsum(self.frequencies, dtype=np.int32) - self.frequencies
         self.id_at = None
         shares = self.credit * ((1 << _WEIGHT_BITS) - 1) // self.credit.sum(axis=0)
@@ -107,13 +116,15 @@ class _Model:
 
     def _credit(self, ids: np.ndarray, situations: np.ndarray, hits: list) -> np.ndarray:
         """Each order's summed share in the probabilities that the ids were given, by situation."""
-        credit = np.zeros_like(self.credit)
-        guessed = np.flatnonzero(hits[0] | hits[1])
-        where = situations[guessed]
-        chances = [self.frequencies[ids[guessed]], *(hit[guessed] for hit in hits)]
-        parts = self.weights[:, where].astype(np.int64) * chances
-        for row, shares in zip(credit[1:], parts[1:] * _FULL_CREDIT // parts.sum(axis=0)):
-            np.add.at(row, where, shares)
+        credit, weights = np.zeros_like(self.credit), self.weights.astype(np.int64)
+        # In odd situations the orders agree, so that a hit of one is a hit of both.
+        guessed_mass = weights[1:] + weights[:0:-1] * (np.arange(_SITUATIONS) % 2)
+        for row, hit, own, guessed in zip(credit[1:], hits, weights[1:], guessed_mass):
+            right = np.flatnonzero(hit)
+            where = situations.take(right).astype(np.int64)
+            frequencies = self.frequencies.take(ids.take(right))
+            chance = weights[0].take(where) * frequencies + guessed.take(where)
+            np.add.at(row, where, (own * _FULL_CREDIT).take(where) // chance)
         in_all = np.bincount(situations, minlength=_SITUATIONS) * _FULL_CREDIT
         credit[0] = in_all - credit.sum(axis=0)
         return credit
@@ -124,65 +135,78 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if vocabulary > MAX_VOCABULARY or ids.max() >= vocabulary:
         raise ValueError(f"Ids must be below a vocabulary size of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
-    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
     model = _Model(vocabulary, lanes)
+    grid = np.zeros((lanes, steps), model.every_id.dtype)
+    grid.ravel()[: len(ids)] = ids
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words = np.zeros(lanes * (steps + 1), np.uint32)
-    firsts = np.arange(lanes) * (steps + 1)
-    cursors = firsts.copy()
-
-    def raise_low(rise: np.ndarray | int) -> None:
-        """An overflow is carried into the words that the lane has already written."""
-        carries = cursors[np.add(low, rise, out=low) < rise]
-        while len(carries):
-            carries -= 1
-            words[carries] += 1
-            carries = carries[words[carries] == 0]
-
+    # Between two words of a lane, `low` overflows at most once.
+    lengths, overflowed = np.zeros(lanes, np.int64), np.zeros(lanes, bool)
+    written = []
     for column in np.ascontiguousarray(grid.T, np.int32):
         model.predict()
-        start, width = model.interval(column)
-        unit = span >> _TOTAL_BITS
-        raise_low(unit * start.astype(np.uint64))
-        span = unit * width.astype(np.uint64)
-        narrow = np.flatnonzero(span < _WORD)
-        words[cursors[narrow]] = low[narrow] >> _WORD_BITS
-        cursors[narrow] += 1
-        low[narrow] <<= _WORD_BITS
+        start, width = model.advance(column)
+        span >>= _TOTAL_BITS
+        start *= span
+        span *= width
+        low += start
+        overflowed |= low < start
+        is_narrow = span < _WORD
+        (narrow,) = is_narrow.nonzero()
+        places, lows = lengths[narrow], low[narrow]
+        written.append((narrow, places, lows, overflowed[narrow]))
+        overflowed &= ~is_narrow
+        lengths[narrow] = places + 1
+        low[narrow] = lows << _WORD_BITS
         span[narrow] <<= _WORD_BITS
-        model.learn(column)
     # A last word followed by zeros lies in each lane's final range.
-    raise_low(_WORD - 1)
-    words[cursors] = low >> _WORD_BITS
-    lengths = cursors + 1 - firsts
-    used = words.reshape(lanes, -1)[np.arange(steps + 1) < lengths[:, None]]
-    return lengths.astype("<u2").tobytes() + used.astype("<u4").tobytes()
+    low += _WORD - 1
+    written.append((np.arange(lanes), lengths, low, overflowed | (low < _WORD - 1)))
+    return _joined(lengths + 1, *map(np.concatenate, zip(*written)))
+
+
+def _joined(
+    lengths: np.ndarray, lanes: np.ndarray, places: np.ndarray, lows: np.ndarray, carry: np.ndarray
+) -> bytes:
+    """Put each word in its place in its lane, and carry overflows into the words before it."""
+    positions = (np.cumsum(lengths) - lengths)[lanes] + places
+    words = np.empty(len(positions), "<u4")
+    words[positions] = (lows >> _WORD_BITS).astype("<u4")
+    carries = positions[carry]
+    while len(carries):
+        carries -= 1
+        words[carries] += 1
+        carries = carries[words[carries] == 0]
+    return lengths.astype("<u2").tobytes() + words.tobytes()
 
 
 def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     """The `count` ids that `encode` turned into `code`."""
     lanes, steps = _shape(count)
     lengths = np.frombuffer(code, "<u2", lanes).astype(np.int64)
-    words = np.frombuffer(code, "<u4", offset=2 * lanes).astype(np.uint64)
-    words = np.insert(words, np.cumsum(lengths), 0)
+    words = np.insert(np.frombuffer(code, "<u4", offset=2 * lanes), np.cumsum(lengths), 0)
     cursors = np.cumsum(lengths + 1) - lengths + 1
     model = _Model(vocabulary, lanes)
-    above_low = (words[cursors - 2] << _WORD_BITS) | words[cursors - 1]
+    above_low = (words[cursors - 2].astype(np.uint64) << _WORD_BITS) | words[cursors - 1]
     span = np.full(lanes, 2**64 - 1, np.uint64)
-    grid = np.empty((steps, lanes), np.uint32)
+    grid = np.empty((steps, lanes), model.every_id.dtype)
     for step in range(steps):
         model.predict()
-        unit = span >> _TOTAL_BITS
-        grid[step] = column = model.find((above_low // unit).view(np.int64))
-        start, width = model.interval(column)
-        above_low -= unit * start.astype(np.uint64)
-        span = unit * width.astype(np.uint64)
-        narrow = np.flatnonzero(span < _WORD)
-        above_low[narrow] = (above_low[narrow] << _WORD_BITS) | words[cursors[narrow]]
-        cursors[narrow] += 1
+        span >>= _TOTAL_BITS
+        grid[step] = column = model.find((above_low // span).astype(np.int32))
+        start, width = model.advance(column)
+        above_low -= span * start
+        span *= width
+        (narrow,) = (span < _WORD).nonzero()
+        places = cursors[narrow]
+        above_low[narrow] = (above_low[narrow] << _WORD_BITS) | words[places]
+        cursors[narrow] = places + 1
         span[narrow] <<= _WORD_BITS
-        model.learn(column)
-    return grid.T.ravel()[:count]
+    return grid.T.ravel()[:count].astype(np.uint32)
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """A mask of all bits for each negative 32-bit value, and of none for the others."""
+    return values >> 31
 
 
 def _shape(count: int) -> tuple[int, int]:

@@ -4,16 +4,19 @@ Text repeats its words. Texts are therefore cut where the tokenizer itself would
 fragments that this worker has not met before go through it. The ids are those of the whole texts.
 """
 
+import codecs
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+from tillflow.llm.fragment_index import FragmentIndex
 from tillflow.llm.ragged import Ragged, offsets_of
 
 _REMEMBERED_FRAGMENTS = 1_000_000
@@ -23,6 +26,9 @@ _FRAGMENTS_PER_CALL = 64
 _DIVIDER = b" q"
 # The word-splitting pattern of vocabularies with word ends. Byte-level ones have theirs built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END = "</w>"
+# The bytes of one word of Latin-1 letters, in which the normalizers below change only the case.
+_PLAIN_WORD = r"\A[ \n]?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+\z"
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -45,11 +51,14 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(definition))
+        parts = json.loads(definition)
+        self._splits_words = _splits_words(parts)
+        has_plain_words = self._splits_words and _marks_plain_words(parts)
+        self._plain_words = _PlainWords(self._tokenizer) if has_plain_words else None
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._divider = self._encode_each(pa.array([_DIVIDER])).values
-        self._known = pa.array([], pa.binary())
-        self._known_ids = self._encode_each(self._known)
+        self._known = FragmentIndex()
+        self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text followed by `end_id`. Null is empty; invalid UTF-8 is U+FFFD."""
@@ -62,30 +71,43 @@ class Encoder:
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
     def _by_fragments(self, data: Ragged) -> Ragged:
-        cuts = _safe_cuts(data)
-        fragments = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        # The batch's fragments are the fewer, so the known ones are looked up among them.
-        places = pc.index_in(self._known, fragments.dictionary)
-        rows = np.full(len(fragments.dictionary), -1)
-        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        is_new = rows < 0
-        rows[is_new] = len(self._known) + np.arange(np.count_nonzero(is_new))
-        new = fragments.dictionary.filter(is_new)
-        table = self._known_ids.followed_by(self._encode_fragments(new))
-        size = table.values.nbytes + self._known.nbytes + new.nbytes
+        text = _folded(data.values) if self._plain_words else data.values
+        fragments = Ragged(text, _safe_cuts(data, bool(self._plain_words)))
+        rows = self._known.find(fragments)
+        unknown = np.flatnonzero(rows < 0)
+        new = fragments.take(unknown).to_binary().dictionary_encode()
+        rows[unknown] = len(self._known_ids) + new.indices.to_numpy()
+        new_ids = self._encode_fragments(new.dictionary).to_binary()
+        table = pa.concat_arrays([self._known_ids, new_ids])
+        size = table.nbytes + self._known.listed_bytes + new.dictionary.nbytes
         if len(table) <= _REMEMBERED_FRAGMENTS and size <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
-        ids = table.take(rows[fragments.indices.to_numpy()])
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
+            self._known.add(new.dictionary)
+            self._known_ids = table
+        # Arrow copies a row's bytes at once, where numpy would go id by id.
+        packed = Ragged.from_binary(table.take(rows))
+        ends = packed.offsets[np.searchsorted(fragments.offsets, data.offsets)]
+        return Ragged(packed.values.view("<u4"), ends // 4)
 
     def _encode_fragments(self, fragments: pa.Array) -> Ragged:
+        """Normalizing and splitting cost more than merging, so plain words go without them."""
+        if not self._plain_words:
+            return self._encode_in_runs(fragments)
+        is_word = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = fragments.filter(is_word)
+        word_ids = self._plain_words.encode(words)
+        # A vocabulary that lacks a letter may drop the end of a word.
+        if len(word_ids) != len(words):
+            return self._encode_in_runs(fragments)
+        return _interleave(word_ids, self._encode_in_runs(fragments.filter(~is_word)), ~is_word)
+
+    def _encode_in_runs(self, fragments: pa.Array) -> Ragged:
         """A call of the tokenizer costs more than a word, so most fragments go in joined runs."""
         data = Ragged.from_binary(fragments)
         opens_safely = np.isin(data.values[data.offsets[:-1]], list(b" \n.,"))
         joinable = np.flatnonzero(opens_safely & _ends_visible(data.values)[data.offsets[1:] - 1])
         if len(self._divider) != 1 or not len(joinable):
             return self._encode_each(fragments)
-        bounds = np.append(np.arange(0, len(joinable), _FRAGMENTS_PER_CALL), len(joinable))
+        bounds = _call_bounds(len(joinable))
         divided = pc.binary_join_element_wise(fragments.take(joinable), b"", _DIVIDER)
         runs = self._encode_each(pc.binary_join(Ragged(divided, bounds).to_lists(), b""))
 
@@ -97,8 +119,7 @@ class Encoder:
         joined = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
         is_left = np.ones(len(data), bool)
         is_left[joinable[np.repeat(is_sound, np.diff(bounds))]] = False
-        every = joined.followed_by(self._encode_each(fragments.filter(is_left)))
-        return every.take(np.argsort(np.argsort(is_left, kind="stable"), kind="stable"))
+        return _interleave(joined, self._encode_each(fragments.filter(is_left)), is_left)
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, np.uint32)], []
@@ -113,6 +134,31 @@ class Encoder:
         return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
 
+class _PlainWords:
+    """A tokenizer's model alone, for words that need no more than a change of alphabet."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[list(ids.values())] = [token.endswith(_WORD_END) for token in ids]
+        # What the model sees for each byte of a letter, once that is in lower case.
+        byte_level, seen = pre_tokenizers.ByteLevel(add_prefix_space=False), {}
+        for letter in filter(str.isalpha, [*string.ascii_letters, *map(chr, range(0xC0, 0x100))]):
+            ((spelling, _),) = byte_level.pre_tokenize_str(letter.lower())
+            seen.update(zip(letter.encode(), spelling))
+        self._alphabet = "".join(seen.get(byte, " ") for byte in range(256))
+
+    def encode(self, words: pa.Array) -> Ragged:
+        """The ids of the words, cut after each id that ends one."""
+        runs = pc.binary_join(Ragged(words, _call_bounds(len(words))).to_lists(), b" ")
+        texts = [codecs.charmap_decode(run, None, self._alphabet)[0] for run in runs.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+        return Ragged(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(path: str) -> Encoder:
     """This process's encoder for a vocabulary. It keeps to the one core that a task has."""
@@ -120,21 +166,44 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _call_bounds(count: int) -> np.ndarray:
+    return np.append(np.arange(0, count, _FRAGMENTS_PER_CALL), count)
+
+
+def _interleave(first: Ragged, second: Ragged, is_second: np.ndarray) -> Ragged:
+    """The rows of both, each in its order, with the second's where `is_second` holds."""
+    rows = np.where(is_second, len(first) + np.cumsum(is_second), np.cumsum(~is_second)) - 1
+    return first.followed_by(second).take(rows)
+
+
+def _steps(definition: dict, part: str, members: str) -> list[dict]:
+    step = definition.get(part)
+    return step.get(members, [step]) if step else []
+
+
+def _marks_plain_words(definition: dict) -> bool:
+    """Whether a plain word reaches the model as its lower-case bytes, and gets its end marked."""
+    splitting = _steps(definition, "pre_tokenizer", "pretokenizers")
+    return (
+        {"type": "Lowercase"} in _steps(definition, "normalizer", "normalizers")
+        and [step["type"] for step in splitting] == ["Split", "ByteLevel"]
+        and splitting[0]["invert"]
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and all(token["special"] for token in definition.get("added_tokens", []))
+    )
+
+
 def _splits_words(definition: dict) -> bool:
     """Whether the tokenizer is of a kind for which `_safe_cuts` are known to change no id."""
 
-    def steps(part: str, members: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(members, [step]) if step else []
-
     def splits(step: dict) -> bool:
         if step["type"] == "ByteLevel":
             return step.get("use_regex", True)
         return step.get("pattern") == {"Regex": _WORD_PATTERN} and step["behavior"] == "Removed"
 
-    splitting = steps("pre_tokenizer", "pretokenizers")
+    splitting = _steps(definition, "pre_tokenizer", "pretokenizers")
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        all(step in _LOCAL_NORMALIZERS for step in _steps(definition, "normalizer", "normalizers"))
         and bool(splitting)
         and splits(splitting[0])
         and not any(step.get("add_prefix_space") for step in splitting)
@@ -142,16 +211,32 @@ def _splits_words(definition: dict) -> bool:
     )
 
 
-def _safe_cuts(data: Ragged) -> np.ndarray:
+def _folded(text: np.ndarray) -> np.ndarray:
+    """The bytes with spaces for line feeds and A-Z in lower case, so that more fragments repeat.
+
+    A capital stays before a byte beyond ASCII, where an accent may combine with one case only.
+    """
+    is_capital = (text - ord("A")) < 26
+    is_capital[:-1] &= text[1:] < 128
+    to_space = (text == ord("\n")).view(np.uint8) * (ord(" ") - ord("\n"))
+    return text + to_space + is_capital.view(np.uint8) * (ord("a") - ord("A"))
+
+
+def _safe_cuts(data: Ragged, plain_words: bool) -> np.ndarray:
     """Byte positions that no token spans, among them the ends of all texts.
 
     They lie before a space or line feed that follows a visible character, and before a full stop or
-    comma that follows an ASCII letter.
+    comma that follows an ASCII letter. With `plain_words`, any visible ASCII character that is no
+    letter counts as a full stop, after any Latin-1 letter.
     """
     text = data.values
     is_letter = ((text | 0x20) - ord("a")) < 26
     is_gap = (text == ord(" ")) | (text == ord("\n"))
-    is_stop = (text == ord(".")) | (text == ord(","))
+    if plain_words:
+        is_stop = ((text - ord("!")) < 94) & ~is_letter
+        is_letter[1:] |= (text[:-1] == 0xC3) & ((text[1:] >> 6) == 2) & ((text[1:] | 0x20) != 0xB7)
+    else:
+        is_stop = (text == ord(".")) | (text == ord(","))
     is_cut = np.zeros(len(text) + 1, bool)
     is_cut[1:-1] = (_ends_visible(text)[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:])
     is_cut[data.offsets] = True
