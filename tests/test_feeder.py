@@ -11,7 +11,7 @@ from tests.builders import EXPORT_HEADER, frame, line
 from tests.support import rows_of
 from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
-from tillflow.session import MAX_GROUP_ROWS, MAX_MESSAGE_BYTES, settings
+from tillflow.session import MAX_GROUP_ROWS, MAX_MESSAGE_BYTES, MAX_NESTED_ROWS, settings
 from tillflow.sources import tables, topic
 from tillflow.streaming.kpi_streams import start_deduplicated_kpis
 from tillflow.streaming.outputs import Output
@@ -90,6 +90,40 @@ def test_the_size_of_chunks_changes_no_published_byte(spark, long_ledger, assemb
         assert rows_of(feeder.encode_records(assemble(long_ledger))) == records
 
 
+def ten_line_invoices(spark, count):
+    copies = spark.range(10 * count).crossJoin(F.broadcast(frame(spark, "retail_lines", [line()])))
+    return copies.withColumn("invoiceno", (F.col("id") % count).cast("string")).drop("id")
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_a_larger_ledger_is_nested_in_more_tasks_of_the_same_size(spark, count):
+    with settings(spark, {MAX_NESTED_ROWS.key: 4_000}):
+        chunks = feeder.assemble_invoices(ten_line_invoices(spark, count))
+    sizes = [size for _, size in chunks.groupBy(F.spark_partition_id()).sum("item_count").collect()]
+    assert sum(sizes) == 10 * count and max(sizes) < 6_000
+
+
+def test_assembly_keeps_null_headers_empty_texts_and_repeated_lines(spark, any_limits):
+    blank = dict.fromkeys(schemas.RETAIL_LINES.names)
+    lines = [*[blank] * 8, *[line("", code="")] * 2, line(None), line(None, quantity=-3)]
+    figures = feeder.invoice_figures(feeder.assemble_invoices(frame(spark, "retail_lines", lines)))
+    assert rows_of(figures.drop("timestamp")) == [
+        (None, None, "ORDER", 8, 0, None, None),
+        (None, "FR", "ORDER", 1, 1, 1, Decimal("2.5")),
+        (None, "FR", "RETURN", 1, 1, 3, Decimal("-7.5")),
+        ("", "FR", "ORDER", 2, 1, 2, Decimal("5")),
+    ]
+    assert feeder.assemble_invoices(frame(spark, "retail_lines", [])).collect() == []
+
+
+def test_the_sample_that_sizes_the_tasks_also_finds_a_long_invoice(spark):
+    lines = frame(spark, "retail_lines", [line(None)] * 3_000 + [line("1")] * 900 + [line("2")])
+    with settings(spark, {MAX_GROUP_ROWS.key: 1_000}):
+        chunks = feeder.assemble_invoices(lines)
+    kinds = chunks.select("invoice_no", "item_count", F.col("chunk") > 0).distinct()
+    assert rows_of(kinds) == [(None, 3_000, True), ("1", 900, False), ("2", 1, False)]
+
+
 def test_an_invoice_too_large_for_a_message_is_named(spark, long_ledger, tight_limits):
     small_messages = settings(spark, {MAX_MESSAGE_BYTES.key: 3_000})
     with small_messages, pytest.raises(PySparkException, match="Invoice 1 needs"):

@@ -70,6 +70,12 @@ def test_the_feeder_shuffles_lines_once_and_a_sample_of_keys(spark, explain, mon
     assert [nodes(plan, "Sample") for plan in plans] == [1]
 
 
+def test_lines_are_nested_only_after_their_shuffle(spark, explain):
+    plan = explain(feeder.assemble_invoices(tables.retail_lines(spark, sample_dir("sf0.001"))))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps[: steps.index("Exchange")] == ["Scan", "Project"]
+
+
 def test_the_late_report_fetches_payloads_without_parsing_them_again(spark, explain):
     messages = tables.invoice_messages(spark, sample_dir("sf0.001"))
     plan = explain(topic_audits.late_invoices(messages))

assemble_invoices: shuffle lines before nesting them, in tasks of bounded size

Symptom: Nesting a large ledger spilled to disk, and a task's memory grew with its input split.
Evidence: The partial collect_list sorted every line of a split before the shuffle, yet hardly shrank it. On 5 million lines that stage held up to 235 MB of execution memory a task, the next largest 70 MB.
Fix: nest_items shuffles the flat lines by invoice and collects them afterwards. The sample that finds long invoices now also estimates the row count, so there is a partition for every spark.tillflow.maxNestedRows lines, and at least three a core, without another scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 624 s, shuffle 2.23 -> 2.26 GB, spill 2.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2333 -> 2324 s, shuffle 13.34 -> 13.76 GB, spill 13.91 -> 0.00 GB, read 5.48 -> 5.41 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 38 -> 151 MB; with hot keys, at 1 GB of input CPU 595 -> 729 s, shuffle 2.22 -> 2.25 GB, spill 1.99 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,7 +19,7 @@ from tillflow.functions.general import sum_or_null
 from tillflow.operators import invoices, kpis
 from tillflow.operators.ordered import with_even_slices
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_MESSAGE_BYTES
+from tillflow.session import MAX_MESSAGE_BYTES, MAX_NESTED_ROWS
 from tillflow.sources.tables import read_lines_csv
 from tillflow.sources.topic import FolderTopic, Topic
 from tillflow.workspace import stored
@@ -68,9 +68,10 @@ def invoice_dates(lines: DataFrame) -> DataFrame:
 def nest_items(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack the item fields of each group of `keys` into chunks, keeping repeats.
 
-    Items are sorted, so that a retried task writes the same bytes.
+    Items are sorted, so that a retried task writes the same bytes. Rows are shuffled before they
+    are collected: collecting first would sort each whole input split and hardly shrink the shuffle.
     """
-    ordinary, long = split_hot_groups(rows, keys)
+    ordinary, long = split_hot_groups(rows, keys, task_limit=MAX_NESTED_ROWS)
     chunks = _as_only_chunk(ordinary.groupBy(*keys).agg(_items()))
     return chunks if long is None else chunks.unionByName(_in_chunks(long, keys))
 

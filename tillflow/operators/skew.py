@@ -1,7 +1,8 @@
 """Joins and groupings that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tillflow.workspace import materialize
 _SALTS = 16
 # A group at the limit has about this many rows in the sample, and is a suspect from half as many.
 _SAMPLED_AT_LIMIT = 200
+# A small table is scanned in one task per core. Grouping it takes more memory, and so more tasks.
+_MIN_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,10 @@ class Lookup:
 
 
 def split_hot_groups(
-    frame: DataFrame, keys: Sequence[str], limit: Limit = MAX_GROUP_ROWS
+    frame: DataFrame,
+    keys: Sequence[str],
+    limit: Limit = MAX_GROUP_ROWS,
+    task_limit: Limit | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups that one task can hold from those of larger groups.
 
@@ -61,25 +67,46 @@ def split_hot_groups(
 
     To spare a shuffle of all keys, only the groups that stand out in a thin sample are counted. The
     chance to overlook a hot one, which would cost time but no row, is below one in 10^14.
+
+    With `task_limit`, the first frame is shuffled by `keys` into partitions of up to about that
+    many rows. The same sample tells how many are needed.
     """
-    max_rows = limit.value(frame.sparkSession)
+    spark = frame.sparkSession
+    max_rows = limit.value(spark)
     keyed = frame.select("*", F.struct(*keys).alias("_group"))
-
-    def larger_than(size: int, groups: DataFrame) -> Lookup:
-        sizes = groups.groupBy("_group").agg(F.count("*").alias("group_rows"))
-        return Lookup.of(sizes.where(F.col("group_rows") > size))
-
     groups = keyed.select("_group")
+
+    sample, share, suspect_rows = groups, 1, max_rows
     if max_rows > _SAMPLED_AT_LIMIT:
-        sample = groups.sample(_SAMPLED_AT_LIMIT / max_rows, seed=0)
-        suspects = larger_than(_SAMPLED_AT_LIMIT // 2, sample)
-        if suspects.rows == 0:
-            return frame, None
-        groups = suspects.join(groups, "_group", "semi")
-    hot = larger_than(max_rows, groups)
-    if hot.rows == 0:
-        return frame, None
-    return (
-        hot.join(keyed, "_group", "anti").drop("_group"),
-        hot.join(keyed, "_group").drop("_group"),
-    )
+        share, suspect_rows = _SAMPLED_AT_LIMIT / max_rows, _SAMPLED_AT_LIMIT // 2
+        sample = groups.sample(share, seed=0)
+    if task_limit is None:
+        hot, tasks = _larger_than(suspect_rows, sample), None
+    else:
+        hot, sampled_rows = _larger_than_with_total(suspect_rows, sample)
+        needed = ceil(sampled_rows / share / task_limit.value(spark))
+        tasks = max(needed, _MIN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    if share < 1 and hot.rows > 0:
+        hot = _larger_than(max_rows, hot.join(groups, "_group", "semi"))
+
+    ordinary, large = frame, None
+    if hot.rows > 0:
+        ordinary = hot.join(keyed, "_group", "anti").drop("_group")
+        large = hot.join(keyed, "_group").drop("_group")
+    return (ordinary.repartition(tasks, *keys) if tasks else ordinary), large
+
+
+def _larger_than(size: int, groups: DataFrame) -> Lookup:
+    sizes = groups.groupBy("_group").agg(F.count("*").alias("group_rows"))
+    return Lookup.of(sizes.where(F.col("group_rows") > size))
+
+
+def _larger_than_with_total(size: int, groups: DataFrame) -> tuple[Lookup, int]:
+    """The groups of more than `size` rows, and from the same pass the number of all rows."""
+    # A group is a struct, and not null even if all its keys are.
+    is_total = F.col("_group").isNull()
+    sizes = groups.rollup("_group").agg(F.count("*").alias("group_rows"))
+    found = Lookup.of(sizes.where(is_total | (F.col("group_rows") > size)))
+    totals = [row.group_rows for row in found.frame.where(is_total).collect()]
+    larger = replace(found, frame=found.frame.where(~is_total), rows=found.rows - len(totals))
+    return larger, sum(totals)

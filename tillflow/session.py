@@ -42,6 +42,8 @@ class Limit:
 
 # The most rows of one group that go to a single task, or into a single stored chunk.
 MAX_GROUP_ROWS = Limit("spark.tillflow.maxGroupRows", 100_000)
+# The lines that one task nests into invoices. A typical line takes about 500 bytes of its memory.
+MAX_NESTED_ROWS = Limit("spark.tillflow.maxNestedRows", 400_000)
 # The largest message that the feeder builds. Spark's values end a little above the default.
 MAX_MESSAGE_BYTES = Limit("spark.tillflow.maxMessageBytes", 2_000_000_000)
 # The largest table that is broadcast.
