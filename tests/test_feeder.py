@@ -7,11 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import EXPORT_HEADER, frame, line
-from tests.support import rows_of
+from tests.builders import EXPORT_HEADER, frame, line, write_file
+from tests.support import assert_matches_sql, rows_of
 from tillflow import schemas
 from tillflow.operators import feeder, invoices, kpis
-from tillflow.session import MAX_GROUP_ROWS, MAX_MESSAGE_BYTES, MAX_NESTED_ROWS, settings
+from tillflow.plans.catalog import PLANS
+from tillflow.session import (
+    MAX_GROUP_ROWS,
+    MAX_MESSAGE_BYTES,
+    MAX_NESTED_ROWS,
+    MAX_SHUFFLED_SPLIT_BYTES,
+    settings,
+)
 from tillflow.sources import tables, topic
 from tillflow.streaming.kpi_streams import start_deduplicated_kpis
 from tillflow.streaming.outputs import Output
@@ -146,6 +153,25 @@ def test_an_invoice_is_counted_or_rejected_whole(spark, tmp_path, any_limits):
     assert sum(len(json.loads(row.msg_value)["items"]) for row in kept) == 22
 
 
+@pytest.mark.parametrize("name", ["lines_to_kpis_end_to_end", "assemble_invoices"])
+def test_a_ledger_is_shuffled_from_small_splits(spark, tmp_path, name):
+    lines = [line("1"), line("1"), line(None), line("2", price=None), line("3", time=None)]
+    file = tmp_path / "retail_lines.parquet"
+    write_file(file, "retail_lines", lines)
+    context, group = spark.sparkContext, str(tmp_path)
+    splits = 10 * context.defaultParallelism
+    context.setJobGroup(group, name)
+    with settings(spark, {MAX_SHUFFLED_SPLIT_BYTES.key: file.stat().st_size // splits}):
+        result = PLANS[name].run(spark, str(tmp_path))
+    context.setJobGroup(None, None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= splits
+    assert_matches_sql(result, PLANS[name].sql, str(tmp_path))
+
+
 def test_an_invoice_of_300000_lines_is_one_message_and_one_order(spark, tmp_path):
     one = frame(spark, "retail_lines", [line("1", price="1")]).coalesce(1)
     many = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300_000)))).drop("copy")

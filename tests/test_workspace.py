@@ -43,3 +43,12 @@ def test_a_sessions_own_tuning_is_kept(spark):
     own.conf.set("spark.sql.files.openCostInBytes", "16m")
     assert session.configure(own).conf.get("spark.sql.files.openCostInBytes") == "16m"
     assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+@pytest.mark.parametrize("own, used", [("1g", 8 * 1024 * 1024), ("16k", 16 * 1024)])
+def test_splits_are_only_made_smaller_and_only_for_a_block(spark, own, used):
+    key = "spark.sql.files.maxPartitionBytes"
+    with session.settings(spark, {key: own}):
+        with session.small_splits(spark):
+            assert int(spark.conf.get(key)) == used
+        assert spark.conf.get(key) == own

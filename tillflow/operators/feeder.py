@@ -8,6 +8,7 @@ an invoice nor a record depends on the size of a chunk.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillflow.functions.general import sum_or_null
 from tillflow.operators import invoices, kpis
 from tillflow.operators.ordered import with_even_slices
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_MESSAGE_BYTES, MAX_NESTED_ROWS
+from tillflow.session import MAX_MESSAGE_BYTES, MAX_NESTED_ROWS, small_splits
 from tillflow.sources.tables import read_lines_csv
 from tillflow.sources.topic import FolderTopic, Topic
 from tillflow.workspace import stored
@@ -109,7 +110,7 @@ def assemble_invoices(lines: DataFrame) -> DataFrame:
     """Chunks of an invoice per header, holding just its own lines, with quantities made positive.
 
     Every line lands in exactly one invoice and a return is negated once, by its type, so the
-    invoices' costs add up to the ledger.
+    invoices' costs add up to the ledger. Write those of a large ledger under `small_splits`.
     """
     rows = rename_columns(classify_lines(lines))
     rows = rows.withColumn("quantity", measures.units(F.col("quantity")))
@@ -198,7 +199,9 @@ def item_by_item(nested: DataFrame) -> DataFrame:
 def publish_invoices(lines: DataFrame, topic: Topic, conserve_money: bool = False) -> None:
     """Publish the ledger: by `assemble_invoices` if `conserve_money`, else `assemble_by_number`."""
     assemble = assemble_invoices if conserve_money else assemble_by_number
-    topic.publish(encode_records(assemble(lines)))
+    records = encode_records(assemble(lines))
+    with small_splits(lines.sparkSession) if conserve_money else nullcontext():
+        topic.publish(records)
 
 
 def publish_csv_ledger(
@@ -220,7 +223,7 @@ def run_ledger_to_kpis(
     An invoice without a time, a quantity or a price is rejected whole, and its message is kept
     with its payload at `rejects_path`.
     """
-    topic.publish(encode_records(assemble_invoices(lines)))
+    publish_invoices(lines, topic, conserve_money=True)
     messages = topic.read(lines.sparkSession)
     inspected = invoices.enrich(invoices.inspect_messages(messages, _OWN_INVOICE))
     rejected = F.col("reason").isNotNull()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import format_time
 from tillflow.operators import feeder, kpis
 from tillflow.plans.common import LINE_AMOUNT, LINE_TYPE, TIME_KPIS, money_as_double
+from tillflow.session import small_splits
 from tillflow.sources.tables import read_json, read_parquet, retail_lines
 from tillflow.sources.topic import FolderTopic
 from tillflow.workspace import run_folder
@@ -105,7 +106,8 @@ def assemble_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of nested invoices that conserves money, and return each one's figures."""
     path = run_folder(spark, "invoices")
     assembled = feeder.assemble_invoices(retail_lines(spark, data_dir))
-    assembled.write.parquet(path)
+    with small_splits(spark):
+        assembled.write.parquet(path)
     return money_as_double(feeder.invoice_figures(read_parquet(spark, path, assembled.schema)))
 
 
