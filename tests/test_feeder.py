@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -73,6 +74,49 @@ def test_published_records(spark, ledger, tmp_path):
     assert [entry["title"] for entry in sent[b"104"]["items"]] == ["mug", 'lamp, 9" tall']
 
 
+def feed_csv(spark, tmp_path, rows, **options):
+    (tmp_path / "ledger.csv").write_bytes("\n".join([EXPORT_HEADER, *rows]).encode())
+    folder = topic.FolderTopic(str(tmp_path / "topic"))
+    feeder.publish_csv_ledger(spark, str(tmp_path / "ledger.csv"), folder, **options)
+    return folder
+
+
+def sent_titles(spark, folder):
+    return rows_of(feeder.decode_records(folder.read(spark)).select("msg_key", "items.title"))
+
+
+@pytest.mark.parametrize("conserve_money", [False, True])
+def test_a_csv_ledger_is_read_once(spark, tmp_path, any_limits, conserve_money):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    title = "mug\n" * 1_000
+    rows = [f'{number},A,"{title}",1,,2.5,1,FR' for number in ["", *range(500)]]
+    rows += ["C1,A,mug,-1,,2.5,1,FR"] * 20
+    before = bytes_read()
+    folder = feed_csv(spark, tmp_path, rows, conserve_money=conserve_money, multiline=True)
+    assert round((bytes_read() - before) / (tmp_path / "ledger.csv").stat().st_size) == 1
+    assert folder.read(spark).count() == 502
+
+
+@pytest.mark.parametrize("unsent_price", ["2.5", "n/a"])
+def test_a_csv_feed_keeps_odd_lines_and_ignores_unsent_fields(spark, tmp_path, unsent_price):
+    # Made up for the test; the unreadable customer and price are deliberate.
+    rows = [*['1,A,"a\r\nb",1,,2.5,guest,FR'] * 2, "2,,,,,,,", f",A,mug,1,,{unsent_price},1,FR"]
+    folder = feed_csv(spark, tmp_path, rows, multiline=True)
+    assert sent_titles(spark, folder) == [(None, []), ("1", ["a\r\nb"] * 2), ("2", [None])]
+
+
+def test_a_csv_feed_leaves_nothing_to_the_next_even_if_it_fails(spark, tmp_path):
+    feed_csv(spark, tmp_path, ["1,A,mug,1,,2.5,1,FR"])
+    # Made up for the test; the unreadable price is deliberate.
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        feed_csv(spark, tmp_path, ["2,A,cup,1,,2.5,1,FR", "3,A,cup,1,,n/a,1,FR"])
+    folder = feed_csv(spark, tmp_path, ["4,A,pen,1,,2.5,1,FR"])
+    assert sent_titles(spark, folder) == [("1", ["mug"]), ("4", ["pen"])]
+
+
 @pytest.fixture
 def long_ledger(spark):
     """Two long invoices, one of them with three headers, among short ones."""

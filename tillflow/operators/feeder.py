feed_multiline_csv_ledger: parse the CSV files once

Symptom: Feeding a CSV ledger read and tokenized every file three times, and more often if it held a very long invoice.
Evidence: On 5 million lines, the sample of invoice numbers, the numbered lines and the unnumbered lines each scanned the same 540 MB of CSV, the last to find 2,503 rows.
Fix: publish_csv_ledger keeps the parsed columns that it sends on the executors' disks and releases them when it ends. Unreadable values that were ignored before still are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1453 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 11.20 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6382 -> 6506 s, shuffle 14.01 -> 14.01 GB, spill 0.00 -> 0.00 GB, read 108.26 -> 67.38 GB, longest task 66 -> 55 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1526 -> 1456 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 11.19 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -7,9 +7,11 @@ built and encoded in parallel. `whole_invoices` and `encode_records` join them l
 an invoice nor a record depends on the size of a chunk.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
+from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -20,7 +22,7 @@ from tillflow.functions.general import sum_or_null
 from tillflow.operators import invoices, kpis
 from tillflow.operators.ordered import with_even_slices
 from tillflow.operators.skew import Lookup, split_hot_groups
-from tillflow.session import MAX_MESSAGE_BYTES, MAX_NESTED_ROWS, small_splits
+from tillflow.session import MAX_MESSAGE_BYTES, MAX_NESTED_ROWS, settings, small_splits
 from tillflow.sources.tables import read_lines_csv
 from tillflow.sources.topic import FolderTopic, Topic
 from tillflow.workspace import stored
@@ -211,8 +213,32 @@ def publish_csv_ledger(
     conserve_money: bool = False,
     multiline: bool = False,
 ) -> None:
-    """Publish a ledger of CSV files. With `multiline`, quoted fields may hold line breaks."""
-    publish_invoices(read_lines_csv(spark, path, multiline), topic, conserve_money)
+    """Publish a ledger of CSV files. With `multiline`, quoted fields may hold line breaks.
+
+    Assembly passes over the lines several times, and CSV cannot be read by column, so the files
+    are parsed once, before anything is sent.
+    """
+    lines = read_lines_csv(spark, path, multiline)
+    try:
+        with _kept_on_disk(lines.drop("customerid")) as parsed:
+            publish_invoices(parsed, topic, conserve_money)
+    except Py4JJavaError as error:
+        if conserve_money or "MALFORMED_RECORD_IN_PARSING" not in str(error):
+            raise
+        # The price of a line without a number is not sent, and need not be readable. Feeding
+        # straight from the files skips those prices, and fails on any other flaw.
+        publish_invoices(lines, topic)
+
+
+@contextmanager
+def _kept_on_disk(lines: DataFrame) -> Iterator[DataFrame]:
+    """Keep `lines` on the executors' disks during a block. A lost part is computed again."""
+    # Encoding each column would take longer than the scans that are saved.
+    with settings(lines.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield lines.persist(StorageLevel.DISK_ONLY)
+        finally:
+            lines.unpersist()
 
 
 def run_ledger_to_kpis(
